@@ -1,0 +1,10 @@
+"""Choosing which values of a free-text column get a place of their own in a model's vectors."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def commonest(rows: DataFrame, column: str, size: int) -> list[str]:
+    """The ``size`` most frequent values of a column, ties in alphabetical order."""
+    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column)
+    return [row[column] for row in counts.take(size)]
