@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.analytics.money import stay_payments
-from bunkhouse.sources.scratch import materialize_measured
+from bunkhouse.sources.scratch import materialize_measured, scratch_folder
 from bunkhouse.sources.tables import open_tables
 
 CURRENT_YEAR_START = date(2025, 8, 1)
@@ -52,5 +52,8 @@ def predict_pending_payment(spark: SparkSession, data_dir: str, cutoff: date = C
 
     hasher = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=HASHED_COLUMNS)
     model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4).fit(hasher.transform(cases))
-    scored = model.transform(hasher.transform(current))
+    # The saved model lacks the training summary, which holds the session and so cannot be sent to executors.
+    path = scratch_folder(spark, "payment-risk-model")
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(current))
     return scored.select("payment_id", "is_pending", vector_to_array("probability")[1].alias("risk"))
