@@ -37,8 +37,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def read_tables(folder: str) -> dict[str, list[dict]]:
-    return {spec.name: pq.read_table(f"{folder}/{spec.name}.parquet").to_pylist() for spec in INPUTS}
+def read_tables(folder: str, *names: str) -> dict[str, list[dict]]:
+    """The named tables of a data folder, or all of them."""
+    names = names or [spec.name for spec in INPUTS]
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}
 
 
 def records(result: DataFrame) -> list[dict]:
