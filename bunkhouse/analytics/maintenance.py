@@ -9,7 +9,7 @@ from bunkhouse.model.feeds import MAINTENANCE_LINE
 from bunkhouse.model.spec import MONEY
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.ordered import value_counts, with_rank
-from bunkhouse.operators.rows import last_per_key, small_table, stack
+from bunkhouse.operators.rows import last_per_key, small_table
 from bunkhouse.sources.deliveries import load_dates
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import open_tables

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.analytics.stays import rooms_with_free_beds, stay_periods
-from bunkhouse.functions.dates import month_start, months_spanning
-from bunkhouse.functions.numbers import exact_mean, or_zero, percentage
+from bunkhouse.functions.dates import months_spanning
+from bunkhouse.functions.numbers import or_zero, percentage, rounded_ratio
 from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.history import validity
@@ -19,6 +19,9 @@ from bunkhouse.sources.tables import open_tables
 SUMMER_FIRST_DAY = date(2026, 6, 10)
 SUMMER_LAST_DAY = date(2026, 7, 31)
 
+# So many months fit into the bits of a 64-bit number.
+MONTHS_PER_BLOCK = 60
+
 
 def bed_day_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used and offered bed-days per dormitory and month, with the month's peak, over all months that stays span."""
@@ -82,14 +85,34 @@ def free_beds_for_period(
     return with_rank(offers, ["city"], "monthly_price", "price_rank")
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _counted_months(versions: DataFrame) -> DataFrame:
+    """Give each version, per ``block`` of months, the ``months`` in which no later version of its room is valid.
+
+    The months of a block are the bits of one number, so a version need not become one row per month to compete.
+    """
+    size = MONTHS_PER_BLOCK
+    lowest, highest = f"greatest(first_month - block * {size}, 0)", f"least(last_month - block * {size}, {size - 1})"
+    blocks = versions.withColumn("block", F.expr(f"explode(sequence(first_month DIV {size}, last_month DIV {size}))"))
+    valid = blocks.withColumn("months", F.expr(f"shiftleft(2L, int({highest})) - shiftleft(1L, int({lowest}))"))
+    # With one version left per range of months, the window is small however many versions a room has.
+    latest = last_per_key(valid.drop("first_month", "last_month"), ["room_code", "block", "months"], ["room_key"])
+    newest_first = Window.partitionBy("room_code", "block").orderBy(F.desc("room_key"))
+    taken = F.bit_or("months").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return latest.withColumn("taken", taken).withColumn("months", F.expr("months & ~coalesce(taken, 0)"))
+
+
 def room_stock_by_month(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
     """Rooms, beds and the mean price per room type on the first of every month, as the room history has them.
 
     Where several versions of a room are valid on a day, the one made last counts.
     """
     versions = validity(open_tables(spark, data_dir)["dim_room"]).select(
-        F.date_add(F.last_day(F.date_sub("first_day", 1)), 1).alias("first_month"),
-        month_start(F.least("last_day", F.lit(as_of))).alias("last_month"),
+        (_month_number(F.date_sub("first_day", 1)) + 1).alias("first_month"),
+        _month_number(F.least("last_day", F.lit(as_of))).alias("last_month"),
         "room_code",
         "room_key",
         "room_type_name",
@@ -97,16 +120,21 @@ def room_stock_by_month(spark: SparkSession, data_dir: str, as_of: date = OPENIN
         "monthly_price",
         "room_status",
     )
-    # With one version left per room and range of months, a room fits in a task, and its months need no shuffle.
-    ranges = last_per_key(versions.filter("first_month <= last_month"), ["room_code", "first_month", "last_month"], ["room_key"])
-    monthly = ranges.repartition("room_code").withColumn("month_start", F.explode(months_spanning("first_month", "last_month")))
+    measures = {
+        "rooms_count": F.count("*"),
+        "beds": F.sum("capacity"),
+        "under_maintenance": F.count_if(F.col("room_status") == "Maintenance"),
+        "prices": F.sum("monthly_price"),
+    }
     return (
-        last_per_key(monthly.drop("first_month", "last_month"), ["room_code", "month_start"], ["room_key"])
-        .groupBy("month_start", "room_type_name")
-        .agg(
-            F.count("*").alias("rooms_count"),
-            F.sum("capacity").alias("beds"),
-            F.count_if(F.col("room_status") == "Maintenance").alias("under_maintenance"),
-            exact_mean("monthly_price").alias("avg_price"),
-        )
+        _counted_months(versions.filter("first_month <= last_month"))
+        .groupBy("room_type_name", "block", "months")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .selectExpr("*", f"explode(sequence(0, {MONTHS_PER_BLOCK - 1})) AS bit")
+        .filter("bit_get(months, bit) = 1")
+        .withColumn("month", F.expr(f"int(block * {MONTHS_PER_BLOCK} + bit)"))
+        .groupBy(F.expr("make_date(int(month DIV 12), month % 12 + 1, 1) AS month_start"), "room_type_name")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .withColumn("avg_price", rounded_ratio(F.col("prices"), F.col("rooms_count")))
+        .drop("prices")
     )

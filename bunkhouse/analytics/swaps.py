@@ -50,10 +50,24 @@ def largest_exchange(wished: dict[Wish, int]) -> dict[Wish, int]:
     return granted
 
 
-def _grant(wishes: pd.DataFrame) -> pd.DataFrame:
-    wishes = wishes.sort_values(["room_type_id", "preferred_room_type_id"])
-    wished = dict(zip(zip(wishes["room_type_id"], wishes["preferred_room_type_id"]), wishes["count"]))
-    return wishes.assign(count=list(largest_exchange(wished).values()))
+def _quotas(counts: DataFrame) -> DataFrame:
+    """Reduce the ``count`` of each dormitory's wishes to the number that can be granted.
+
+    A dormitory has at most one wish per pair of room types, so its wishes fit in one row however many live there.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def granted(dormitories: pd.Series) -> pd.Series:
+        def grant(wishes) -> list[int]:
+            wished = {(wish["room_type_id"], wish["preferred_room_type_id"]): wish["count"] for wish in wishes}
+            return list(largest_exchange(wished).values())
+
+        return dormitories.map(grant)
+
+    wishes = F.sort_array(F.collect_list(F.struct("room_type_id", "preferred_room_type_id", "count")))
+    dormitories = counts.groupBy("dormitory_id").agg(wishes.alias("wishes")).filter("size(wishes) > 1")
+    paired = dormitories.select("dormitory_id", F.inline(F.arrays_zip("wishes", granted("wishes"))).alias("wish", "count"))
+    return paired.select("dormitory_id", "wish.room_type_id", "wish.preferred_room_type_id", "count")
 
 
 def room_swap_cycles(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
@@ -67,10 +81,8 @@ def room_swap_cycles(spark: SparkSession, data_dir: str, as_of: date = OPENING_D
     residents = tables["room_assignments"].filter(stay_covers(as_of)).join(tables["applications"], "application_id")
     misplaced = residents.join(tables["rooms"], "room_id").filter("room_type_id != preferred_room_type_id")
     candidates = with_position(misplaced.select("assignment_id", *wish), wish, ["assignment_id"], "place")
-    candidates = materialize(candidates, "swap-candidates")
 
-    counts = candidates.groupBy(*wish).count()
-    quotas = counts.groupBy("dormitory_id").applyInPandas(_grant, counts.schema)
+    quotas = _quotas(candidates.groupBy(*wish).count())
     for name, same, other in (("left_before", *wish[1:]), ("entered_before", *wish[:0:-1])):
         earlier = Window.partitionBy("dormitory_id", same).orderBy(other)
         quotas = quotas.withColumn(name, F.sum("count").over(earlier) - F.col("count"))

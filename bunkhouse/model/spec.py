@@ -74,6 +74,7 @@ class TableSpec:
     """A table's schema and rules.
 
     ``id`` names the column that other tables point at, and ``key`` the columns by which a merge matches rows.
+    New rows are handed an id, unless it is a ``derived_id``, which follows from the key.
     """
 
     name: str
@@ -83,6 +84,7 @@ class TableSpec:
     checks: tuple[Rule, ...] = ()
     unique: tuple[Unique, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    derived_id: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -13,6 +13,7 @@ DIM_DATE = TableSpec(
     ),
     id="date_key",
     key=("full_date",),
+    derived_id=True,
 )
 
 DIM_DORMITORY = TableSpec(

@@ -27,7 +27,7 @@ def densify(
     if entities is not None:
         packed = entities.join(packed, key, "left")
     if cluster_by is not None:
-        packed = packed.hint("rebalance", cluster_by)
+        packed = packed.repartitionByRange(cluster_by, key)
     kept = [column for column in packed.columns if column != "_measures"]
     grid = packed.withColumn("_periods", periods).select("*", F.explode("_periods").alias(period))
     return grid.withColumn("_found", F.try_element_at("_measures", period)).select(*kept, period, "_found.*")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import Lookup
@@ -10,6 +10,9 @@ from bunkhouse.model.spec import TableSpec
 
 ID_LANES = 16384
 
+# Returns the table in which the codes of a parent are looked up.
+Parents = Callable[[TableSpec], DataFrame]
+
 
 def assign_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
     """Give every row that has no id a distinct one above ``last_id``. ``key`` must tell those rows apart.
@@ -20,13 +23,13 @@ def assign_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int
     """
     if id_column not in rows.columns:
         rows = rows.withColumn(id_column, F.lit(None).cast("bigint"))
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(id_column, *key)).cast("bigint")
-    fresh = (place - 1) * ID_LANES + F.col("_lane") + (last_id + 1)
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(ID_LANES)))
-    return laned.withColumn(id_column, F.coalesce(id_column, fresh)).drop("_lane")
+    lane = f"pmod(xxhash64({', '.join(key)}), {ID_LANES})"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {id_column}, {', '.join(key)})"
+    fresh = F.expr(f"{last_id}L + (bigint({place}) - 1) * {ID_LANES} + {lane} + 1")
+    return rows.withColumn(id_column, F.coalesce(id_column, fresh))
 
 
-def resolve_codes(lines: DataFrame, lookups: Iterable[Lookup], read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+def resolve_codes(lines: DataFrame, lookups: Iterable[Lookup], read: Parents) -> DataFrame:
     """Swap natural codes for the parents' ids, skipping lines with a null or unknown code.
 
     These are plain inner joins on purpose: Spark broadcasts a parent that it finds small and otherwise splits the

@@ -22,8 +22,8 @@ def collapse(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     others = [column for column in rows.columns if column not in key]
     if not others:
         return rows.groupBy(*key).agg(F.count("*").alias(COPIES))
-    collapsed = rows.groupBy(*key).agg(F.max(F.struct(*others)).alias("_row"), F.count("*").alias(COPIES))
-    return collapsed.select(*key, "_row.*", COPIES)
+    collapsed = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(others)})) AS _row"), F.count("*").alias(COPIES))
+    return collapsed.selectExpr(*key, "_row.*", COPIES)
 
 
 def compare(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,8 +33,8 @@ def compare(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFra
     """
     shared = [column for column in source.columns if column in target.columns and column not in key]
     inherited = [column for column in target.columns if column not in source.columns]
-    stored = target.select(*key, *inherited, F.struct(*shared).alias("_stored"))
-    change = F.when(F.col("_stored").isNull(), INSERTED).when(differs("_stored", shared), UPDATED).otherwise(UNCHANGED)
+    stored = target.selectExpr(*key, *inherited, f"struct({', '.join(shared)}) AS _stored")
+    change = F.when(F.isnull("_stored"), INSERTED).when(differs("_stored", shared), UPDATED).otherwise(UNCHANGED)
     return source.join(stored, list(key), "left").withColumn(CHANGE, change).drop("_stored")
 
 
@@ -45,7 +45,7 @@ def upserts(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFra
     before the join, so even a key on most of the rows cannot crowd one task.
     """
     compared = compare(target, collapse(source, key), key)
-    return compared.filter((F.col(CHANGE) != UNCHANGED) | (F.col(COPIES) > 1))
+    return compared.filter(f"{CHANGE} != '{UNCHANGED}' OR {COPIES} > 1")
 
 
 def inserts(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,7 +71,12 @@ def deletes(target: DataFrame, snapshot: DataFrame, key: Sequence[str]) -> DataF
     return target.join(listed, list(key), "left_anti").withColumn(CHANGE, F.lit(DELETED))
 
 
+def replacements(outdated: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The changes that swap some stored rows for others, without comparing them."""
+    return outdated.withColumn(CHANGE, F.lit(DELETED)).unionByName(recomputed.withColumn(CHANGE, F.lit(INSERTED)))
+
+
 def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target after a change set. While Spark can broadcast the changed keys, the target is not shuffled."""
-    untouched = target.join(changes, list(key), "left_anti").select(*target.columns)
-    return untouched.unionByName(changes.filter(F.col(CHANGE) != DELETED).select(*target.columns))
+    untouched = target.join(changes, list(key), "left_anti").selectExpr(*target.columns)
+    return untouched.union(changes.filter(f"{CHANGE} != '{DELETED}'").selectExpr(*target.columns))

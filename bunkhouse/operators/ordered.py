@@ -1,43 +1,54 @@
 """Running totals, ranks and predecessors within groups of any size.
 
 A window over a group runs in one task, however large the group. These operators first cut the rows into even
-slices by group and order, so a hot group spans many slices. The window then runs per slice, and each slice is told
-what came before it. Only a group that crosses a slice boundary needs telling, so that table has fewer rows than
-there are slices and can be broadcast.
+slices by group and order, so a hot group spans many slices. The window then runs per slice, and the last row of each
+slice hands on what the next needs to know. That makes at most one row per slice, which can always be broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bunkhouse.sources.scratch import materialize
+from bunkhouse.sources.scratch import materialize, materialize_measured
 
 _SLICE = "_slice"
-_CARRIED = "_carried"
+_HANDED_ON = "_handed_on"
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices in sort order. They rest on a sample, so they are written once to keep them fixed."""
-    return materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """The rows with the number of their slice, in sort order, and the window over a group's rows within a slice."""
+    sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+    return sliced, Window.partitionBy(_SLICE, *group).orderBy(*order)
 
 
-def _join_carried(rows: DataFrame, slices: DataFrame, group: Sequence[str], carried: Column) -> DataFrame:
-    crossing = slices.select(_SLICE, *group, carried.alias(_CARRIED)).dropna(subset=[_CARRIED])
-    return rows.join(F.broadcast(crossing), [_SLICE, *group], "left")
+def _hand_on(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, combine: Callable[[Column], Column]
+) -> DataFrame:
+    """Tell each row the combined ``value`` of the rows with which its group ended earlier slices; null if it did not."""
+    # The slices rest on a sample, so they are written once to keep them fixed.
+    sliced, last_slice = materialize_measured(sliced, "slices", F.max(_SLICE))
+    if not last_slice:
+        return sliced.withColumn(_HANDED_ON, F.lit(None))
+    row = F.struct(*group, *order, value.alias("_value"))
+    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(row), F.max(row)).alias("ends"))
+    marks = ends.select(_SLICE, F.posexplode("ends").alias("_is_last", "row")).select(_SLICE, "_is_last", "row.*")
+    so_far = Window.partitionBy(*group).orderBy(_SLICE, "_is_last")
+    told = marks.withColumn(_HANDED_ON, combine(F.expr("IF(_is_last = 1, _value, NULL)")).over(so_far))
+    openings = told.filter("_is_last = 0").select(_SLICE, *group, _HANDED_ON)
+    return sliced.join(F.broadcast(openings), [_SLICE, *group], "left")
 
 
 def with_total_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column | str, name: str
 ) -> DataFrame:
-    """Add the summed weight of the earlier rows of the group. Groups are not null, and ``order`` has no ties."""
-    sliced = _sliced(rows, group, order)
-    earlier = (Window.unboundedPreceding, -1)
-    in_slice = F.sum(weight).over(Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(*earlier))
-    slices = sliced.groupBy(_SLICE, *group).agg(F.sum(weight).alias("_weight"))
-    carried = F.sum("_weight").over(Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(*earlier))
-    joined = _join_carried(sliced.withColumn(name, in_slice), slices, group, carried)
-    return joined.select(*rows.columns, (F.coalesce(name, F.lit(0)) + F.coalesce(_CARRIED, F.lit(0))).alias(name))
+    """Add the summed weight of the earlier rows of the group. Nothing is null, and ``order`` has no ties."""
+    weight = F.col(weight) if isinstance(weight, str) else weight
+    sliced, window = _sliced(rows, group, order)
+    running = sliced.withColumn(name, F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+    before = F.col(name) - weight + F.coalesce(_HANDED_ON, F.lit(0))
+    return _hand_on(running, group, order, F.col(name), F.sum).select(*rows.columns, before.alias(name))
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -47,12 +58,10 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], n
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the value that a non-null column has in the group's previous row; null for the first row."""
-    sliced = _sliced(rows, group, order)
-    in_slice = F.lag(column).over(Window.partitionBy(_SLICE, *group).orderBy(*order))
-    slices = sliced.groupBy(_SLICE, *group).agg(F.max_by(column, F.struct(*order)).alias("_last"))
-    carried = F.lag("_last").over(Window.partitionBy(*group).orderBy(_SLICE))
-    joined = _join_carried(sliced.withColumn(name, in_slice), slices, group, carried)
-    return joined.select(*rows.columns, F.coalesce(name, _CARRIED).alias(name))
+    sliced, window = _sliced(rows, group, order)
+    lagged = sliced.withColumn(name, F.lag(column).over(window))
+    told = _hand_on(lagged, group, order, F.col(column), partial(F.last, ignorenulls=True))
+    return told.select(*rows.columns, F.coalesce(name, _HANDED_ON).alias(name))
 
 
 def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

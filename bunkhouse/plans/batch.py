@@ -1,9 +1,9 @@
 """Changing several tables at once: validated, and published together or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bunkhouse.model.spec import Rule, TableSpec, Unique
@@ -18,6 +18,9 @@ from bunkhouse.sources.tables import Tables
 
 CHANGE_KINDS = (INSERTED, UPDATED, DELETED)
 
+# Inserts alone just add a folder to a table. Once it has this many, it is rewritten into one.
+MOST_FOLDERS = 100
+
 
 @dataclass(frozen=True, order=True)
 class Violation:
@@ -60,6 +63,11 @@ class _Staged:
         return self.changes.get(INSERTED) == self.count
 
 
+def _counts(predicates: Iterable[str]) -> Column:
+    """Aggregate: an array with the number of rows that satisfy each SQL predicate."""
+    return F.expr(f"array({', '.join(f'count_if({predicate})' for predicate in predicates)})")
+
+
 class Batch:
     """The next release of an area while it is being put together. Different tables may be staged concurrently.
 
@@ -72,28 +80,32 @@ class Batch:
         self.spark = area.spark
         self.base = area.latest()
         self.violations: list[Violation] = []
+        self._stored: dict[str, DataFrame] = {}
         self._staged: dict[str, _Staged] = {}
+        self._unchecked: list[_Staged] = []
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """The table before this batch."""
-        return self.base.read(self.spark, spec)
+        if spec.name not in self._stored:
+            self._stored[spec.name] = self.base.read(self.spark, spec)
+        return self._stored[spec.name]
 
     def table(self, spec: TableSpec) -> DataFrame:
         """The table as this batch would leave it."""
         staged = self._staged.get(spec.name)
         if staged is None or staged.replaces or staged.only_inserts:
             return self._with_inserts(spec)
-        return apply_changes(self.stored(spec), staged.rows, spec.key)
+        return apply_changes(self.stored(spec), staged.rows, [spec.id] if spec.id else spec.key)
 
     def identities(self, spec: TableSpec) -> DataFrame:
         """The ids and keys of :meth:`table`. Updates change neither, so they need not be applied."""
         staged = self._staged.get(spec.name)
         rows = self.table(spec) if staged and staged.changes.get(DELETED) else self._with_inserts(spec)
-        return rows.select(*dict.fromkeys((spec.id, *spec.key)))
+        return rows.selectExpr(*dict.fromkeys((spec.id, *spec.key)))
 
     def merge(self, spec: TableSpec, changes: DataFrame, number_by: Sequence[str] = ()) -> DataFrame:
         """Stage a change set and return it as written. New rows get unused ids, by ``number_by`` or else the key."""
-        if spec.id:
+        if spec.id and not spec.derived_id:
             changes = assign_ids(changes, spec.id, number_by or spec.key, self.base.files(spec).last_id)
         repeats = [Rule("repeat", ", ".join(spec.key), f"{COPIES} > 1")] if COPIES in changes.columns else []
         return self._stage(spec, changes, [*spec.rules, *repeats], CHANGE_KINDS)
@@ -104,13 +116,19 @@ class Batch:
             rows = rows.withColumn(spec.id, F.monotonically_increasing_id() + 1)
         return self._stage(spec, rows, spec.rules, ())
 
+    def check_keys(self) -> None:
+        """Add the broken unique and foreign keys of the tables staged since the last check to the violations."""
+        unchecked, self._unchecked = self._unchecked, []
+        for found in run_together(self.spark, self._key_violations, unchecked):
+            self.violations.extend(found)
+
     def publish(self, **note) -> Release:
         """Publish every staged table, or raise :class:`Refused`. The note also gets the counts of changed rows."""
-        staged = [self._staged[name] for name in sorted(self._staged)]
         if not self.violations:
-            self.violations = sum(run_together(self.spark, self._key_violations, staged), [])
+            self.check_keys()
         if self.violations:
             raise Refused(self.violations)
+        staged = [self._staged[name] for name in sorted(self._staged)]
         files = run_together(self.spark, self._final_files, staged)
         changes = {table.spec.name: table.changes for table in staged if not table.replaces}
         tables = {table.spec.name: table_files for table, table_files in zip(staged, files)}
@@ -121,24 +139,29 @@ class Batch:
         if staged and staged.replaces:
             return staged.rows
         if staged and staged.changes[INSERTED]:
-            return self.stored(spec).unionByName(staged.rows.filter(F.col(CHANGE) == INSERTED).select(*spec.columns))
+            return self.stored(spec).unionByName(staged.rows.filter(f"{CHANGE} = '{INSERTED}'").drop(CHANGE))
         return self.stored(spec)
 
     def _stage(self, spec: TableSpec, rows: DataFrame, rules: Sequence[Rule], kinds: Sequence[str]) -> DataFrame:
-        measures = {"count": "count(*)", "last_id": f"max({spec.id or 0})"}
-        measures |= {kind: f"count_if({CHANGE} = '{kind}')" for kind in kinds}
-        measures |= {f"rule_{number}": f"count_if({rule.broken})" for number, rule in enumerate(rules)}
+        remains = f"{CHANGE} != '{DELETED}'" if kinds else "true"
         observation = Observation()
-        observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+        observed = rows.observe(
+            observation,
+            F.expr("count(*) AS count"),
+            F.expr(f"coalesce(max({spec.id or 0}), 0) AS last_id"),
+            _counts(f"{CHANGE} = '{kind}'" for kind in kinds).alias("changes"),
+            _counts(f"({rule.broken}) AND {remains}" for rule in rules).alias("broken"),
+        )
         conformed = conform(observed, spec, CHANGE) if kinds else conform(observed, spec)
         path = self.area.write(spec.name, conformed)
 
         seen = observation.get
-        broken = ((rule, seen[f"rule_{number}"]) for number, rule in enumerate(rules))
+        broken = zip(rules, seen["broken"])
         self.violations.extend([Violation(spec.name, rule.kind, rule.column, count) for rule, count in broken if count])
         written = self.spark.read.schema(conformed.schema).parquet(path)
-        changes = {kind: seen[kind] for kind in kinds}
-        self._staged[spec.name] = _Staged(spec, path, written, seen["count"], seen["last_id"] or 0, changes)
+        changes = dict(zip(kinds, seen["changes"]))
+        self._staged[spec.name] = _Staged(spec, path, written, seen["count"], seen["last_id"], changes)
+        self._unchecked.append(self._staged[spec.name])
         return written
 
     def _key_violations(self, staged: _Staged) -> list[Violation]:
@@ -147,15 +170,15 @@ class Batch:
         unique = [*spec.unique, Unique(spec.key)] if staged.replaces and spec.key else spec.unique
         if not staged.count or not (unique or spec.foreign_keys):
             return []
+        table = self.table(spec)
         findings = [
-            ("unique", ", ".join(rule.columns), duplicate_keys(self.table(spec), rule.columns, rule.where))
-            for rule in unique
+            ("unique", ", ".join(rule.columns), duplicate_keys(table, rule.columns, rule.where)) for rule in unique
         ]
         for key in spec.foreign_keys:
-            used = staged.rows.select(key.column).distinct()
-            findings.append(("parent", key.column, orphans(used, key.column, self.identities(key.parent), key.parent.id)))
-        labelled = stack(rows.selectExpr(f"'{kind}' AS kind", f"'{column}' AS name") for kind, column, rows in findings)
-        return [Violation(spec.name, *row) for row in labelled.groupBy("kind", "name").count().collect()]
+            used, parents = staged.rows.select(key.column).distinct(), self.identities(key.parent)
+            findings.append(("parent", key.column, orphans(used, key.column, parents, key.parent.id)))
+        counts = stack(rows.selectExpr(f"{place} AS place", "count(*)") for place, (*_, rows) in enumerate(findings))
+        return [Violation(spec.name, *findings[place][:2], count) for place, count in counts.collect() if count]
 
     def _final_files(self, staged: _Staged) -> TableFiles:
         if staged.replaces:
@@ -163,7 +186,7 @@ class Batch:
         before = self.base.files(staged.spec)
         if not staged.count and before.paths:
             return before
-        if staged.only_inserts:
+        if staged.only_inserts and len(before.paths) < MOST_FOLDERS:
             paths = [*before.paths, staged.path]
         else:
             paths = [self.area.write(staged.spec.name, self.table(staged.spec))]

@@ -1,7 +1,7 @@
 """Jobs that maintain one dimension by itself."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from bunkhouse.model.spec import TableSpec
 from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.model.warehouse import DIM_DATE, DIM_DORMITORY, DIM_FEATURE, DIM_ROOM, DIM_STAFF
-from bunkhouse.operators.merge import inserts, upserts
 from bunkhouse.operators.ordered import with_position
 from bunkhouse.plans import star
 from bunkhouse.plans.batch import Batch, Refused
@@ -26,7 +25,7 @@ log = logging.getLogger(__name__)
 def _maintain(
     spark: SparkSession,
     dimension: TableSpec,
-    find_changes: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
+    find_changes: star.FindChanges,
     date_column: str,
     states: Iterable[tuple[date | None, DataFrame]],
 ) -> DataFrame:
@@ -38,7 +37,7 @@ def _maintain(
     area = Area(spark, scratch_folder(spark, spec.name))
     for day, rows in states:
         batch = Batch(area)
-        changes = find_changes(batch.stored(spec), rows, spec.key)
+        changes = find_changes(batch.stored(spec), rows)
         batch.merge(spec, changes.withColumn(date_column, F.lit(day).cast("date")))
         try:
             batch.publish()
@@ -62,9 +61,8 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_dormitory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the dormitory dimension from the store, then overwrite it from each delivery, keeping its keys."""
     tables = open_tables(spark, data_dir)
-    sources = [(None, tables["dormitories"]), *_delivered(tables, "dormitory")]
-    states = [(day, star.dormitory_rows(rows)) for day, rows in sources]
-    return _maintain(spark, DIM_DORMITORY, upserts, "last_change_date", states)
+    states = [(None, tables["dormitories"]), *_delivered(tables, "dormitory")]
+    return _maintain(spark, DIM_DORMITORY, star.dormitory_changes, "last_change_date", states)
 
 
 def build_dim_staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +70,14 @@ def build_dim_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     dormitories = tables["dormitories"]
     delivered = [(day, lines.join(dormitories, "dorm_code", "left_semi")) for day, lines in _delivered(tables, "staff")]
-    states = [(day, star.staff_rows(rows)) for day, rows in [(None, tables["staff"]), *delivered]]
-    return _maintain(spark, DIM_STAFF, upserts, "last_change_date", states)
+    return _maintain(spark, DIM_STAFF, star.staff_changes, "last_change_date", [(None, tables["staff"]), *delivered])
 
 
 def build_dim_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the insert-only feature dimension from the built-in lists, then from each delivery's feature lists."""
     tables = open_tables(spark, data_dir)
-    sources = [(None, star.built_in_feature_lists(tables["rooms"])), *_delivered(tables, "room")]
-    states = [(day, star.feature_rows(lists)) for day, lists in sources]
-    return _maintain(spark, DIM_FEATURE, inserts, "first_load_date", states)
+    states = [(None, star.built_in_feature_lists(tables["rooms"])), *_delivered(tables, "room")]
+    return _maintain(spark, DIM_FEATURE, star.feature_changes, "first_load_date", states)
 
 
 def numbered_versions(dim_room: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from bunkhouse.model.feeds import MAINTENANCE_LINE
 from bunkhouse.model.spec import TableSpec, unconstrained
 from bunkhouse.model.store import OPENING_DATE
-from bunkhouse.model.warehouse import DIM_DORMITORY, DIM_ROOM, FACT_OCCUPANCY
+from bunkhouse.model.warehouse import FACT_OCCUPANCY
 from bunkhouse.operators.merge import CHANGE, UNCHANGED, upserts
 from bunkhouse.operators.rows import last_per_key
 from bunkhouse.plans import star
 from bunkhouse.plans.batch import Batch, Refused
 from bunkhouse.plans.refresh import Refresh, scratch_warehouse
+from bunkhouse.session import run_steps
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
 from bunkhouse.sources.tables import Tables, open_tables
@@ -50,25 +51,22 @@ def build_fact_occupancy(spark: SparkSession, data_dir: str, as_of: date = OPENI
     """
     tables = open_tables(spark, data_dir)
     steps = Refresh(tables, scratch_warehouse(tables), as_of)
-    steps.together(partial(steps.add_dates, ["room_assignments"]), steps.overwrite_dormitories, steps.version_rooms)
-    fact = steps.rebuild_occupancy()
+    rooms, _ = run_steps(spark, steps.key_rooms, partial(steps.add_dates, ["room_assignments"]))
+    steps.rebuild_occupancy(rooms)
     try:
         fact = steps.publish().read(spark, FACT_OCCUPANCY)
     except Refused as refusal:
         log.warning("The occupancy fact was not published: %s", refusal)
-    return (
-        fact.join(steps.batch.identities(DIM_DORMITORY), "dormitory_key")
-        .join(steps.batch.table(DIM_ROOM).filter("is_current"), "room_key")
-        .select(
-            "date_key",
-            "dorm_code",
-            "room_code",
-            F.col("occupied_beds").cast("int"),
-            "room_capacity",
-            F.col("available_beds").cast("int"),
-            F.col("occupancy_rate").cast("decimal(12,2)"),
-            F.col("monthly_revenue").cast("decimal(12,2)"),
-        )
+        fact = star.occupancy_rows(tables, rooms)
+    return fact.join(rooms, "room_key").selectExpr(
+        "date_key",
+        "dorm_code",
+        "room_code",
+        "CAST(occupied_beds AS int)",
+        "room_capacity",
+        "CAST(available_beds AS int)",
+        "CAST(occupancy_rate AS decimal(12,2))",
+        "CAST(monthly_revenue AS decimal(12,2))",
     )
 
 
@@ -77,16 +75,11 @@ def build_fact_maintenance(spark: SparkSession, data_dir: str, as_of: date = OPE
     tables = open_tables(spark, data_dir)
     steps = Refresh(tables, scratch_warehouse(tables), as_of)
     add_dates = partial(steps.add_dates, ["maintenance_requests"])
-    steps.together(add_dates, steps.overwrite_dormitories, steps.overwrite_staff, steps.version_rooms)
-    steps.rebuild_maintenance()
+    rooms, *_ = run_steps(spark, steps.key_rooms, add_dates, steps.overwrite_staff)
+    steps.rebuild_maintenance(rooms)
     warehouse = Tables.of_releases(spark, steps.publish())
-    return (
-        warehouse["fact_maintenance"]
-        .join(warehouse["dim_dormitory"], "dormitory_key")
-        .join(warehouse["dim_room"].filter("is_current"), "room_key")
-        .join(warehouse["dim_staff"], "staff_key")
-        .select("date_key", "dorm_code", "room_code", "staff_code", "issue_type", *REQUEST_MEASURES)
-    )
+    coded = warehouse["fact_maintenance"].join(rooms, "room_key").join(warehouse["dim_staff"], "staff_key")
+    return coded.select("date_key", "dorm_code", "room_code", "staff_code", "issue_type", *REQUEST_MEASURES)
 
 
 def build_bridge_room_feature(
@@ -95,7 +88,7 @@ def build_bridge_room_feature(
     """Rebuild the bridge between the current room versions and the listed features."""
     tables = open_tables(spark, data_dir)
     steps = Refresh(tables, scratch_warehouse(tables), as_of)
-    steps.together(steps.add_features, steps.version_rooms)
+    run_steps(spark, steps.add_features, steps.version_rooms)
     steps.rebuild_bridge(features)
     warehouse = Tables.of_releases(spark, steps.publish())
     return (

@@ -1,15 +1,16 @@
 """How the rows of the star schema follow from the store. Nothing here reads or writes files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.dates import completion_days, date_key, month_start
-from bunkhouse.functions.numbers import exact_mean, or_zero, percentage
+from bunkhouse.functions.numbers import exact_mean, percentage
 from bunkhouse.functions.text import list_items, readable_name
-from bunkhouse.model.warehouse import DIM_FEATURE
+from bunkhouse.model.warehouse import DIM_DATE, DIM_DORMITORY, DIM_FEATURE, DIM_STAFF
 from bunkhouse.operators.densify import densify
+from bunkhouse.operators.merge import inserts, upserts
 from bunkhouse.operators.rows import any_of, stack
 from bunkhouse.sources.tables import Tables
 
@@ -24,29 +25,37 @@ DATE_SOURCES = {
     "maintenance_requests": ("request_date",),
 }
 
+# Takes a dimension and its source rows, and returns the change set that brings the dimension up to date.
+FindChanges = Callable[[DataFrame, DataFrame], DataFrame]
 
-def date_rows(store: Tables, sources: Iterable[str] = DATE_SOURCES) -> DataFrame:
-    """The dates in use in some store tables, with their calendar parts. Gaps are not filled."""
+
+def used_dates(store: Tables, sources: Iterable[str] = DATE_SOURCES) -> DataFrame:
+    """The distinct dates in use in some store tables, as ``full_date``. Gaps are not filled."""
     days = stack(
         store[table].selectExpr(f"explode(array({', '.join(DATE_SOURCES[table])})) AS full_date") for table in sources
     )
-    return days.distinct().select(
-        date_key("full_date").alias("date_key"),
-        "full_date",
-        F.month("full_date").alias("month_number"),
-        F.quarter("full_date").alias("quarter_number"),
-        F.year("full_date").alias("year_number"),
-    )
+    return days.distinct()
+
+
+def with_date_parts(days: DataFrame) -> DataFrame:
+    parts = {"date_key": date_key, "month_number": F.month, "quarter_number": F.quarter, "year_number": F.year}
+    return days.withColumns({name: part("full_date") for name, part in parts.items()})
+
+
+def date_changes(dim_date: DataFrame, days: DataFrame) -> DataFrame:
+    """The changes that add missing dates to the date dimension, which never loses one."""
+    return with_date_parts(inserts(dim_date, days, DIM_DATE.key))
 
 
-def dormitory_rows(dormitories: DataFrame) -> DataFrame:
-    return dormitories.select("dorm_code", "dorm_name", "city", "district")
+def dormitory_changes(dim_dormitory: DataFrame, dormitories: DataFrame) -> DataFrame:
+    """The changes that overwrite the dormitory dimension in place. It has no address."""
+    return upserts(dim_dormitory, dormitories.select("dorm_code", "dorm_name", "city", "district"), DIM_DORMITORY.key)
 
 
-def staff_rows(staff: DataFrame) -> DataFrame:
-    """Staff with their full name, which is null if either part is."""
-    full_name = F.concat("first_name", F.lit(" "), "last_name")
-    return staff.select("staff_code", full_name.alias("full_name"), "position_name")
+def staff_changes(dim_staff: DataFrame, staff: DataFrame) -> DataFrame:
+    """The changes that overwrite the staff dimension in place. The full name is null if either part is."""
+    named = staff.selectExpr("staff_code", "concat(first_name, ' ', last_name) AS full_name", "position_name")
+    return upserts(dim_staff, named, DIM_STAFF.key)
 
 
 def room_states(store: Tables) -> DataFrame:
@@ -67,45 +76,70 @@ def built_in_feature_lists(rooms: DataFrame) -> DataFrame:
     return rooms.select(codes.alias("feature_codes"))
 
 
-def feature_rows(lists: DataFrame) -> DataFrame:
-    """The distinct features in a ``feature_codes`` column, with readable names. Overlong codes are left out."""
-    codes = lists.select(F.explode(list_items("feature_codes")).alias("feature_code")).distinct()
+def listed_features(lists: DataFrame) -> DataFrame:
+    """Each distinct ``feature_code`` in a ``feature_codes`` column. Overlong codes are left out."""
+    codes = lists.select(F.explode(list_items("feature_codes")).alias("feature_code"))
     unfit = any_of(rule.broken for rule in DIM_FEATURE.rules if rule.column == "feature_code")
-    return codes.filter(~unfit).withColumn("feature_name", readable_name("feature_code"))
+    return codes.filter(~unfit).distinct()
+
+
+def with_feature_names(features: DataFrame) -> DataFrame:
+    return features.withColumn("feature_name", readable_name("feature_code"))
+
+
+def feature_changes(dim_feature: DataFrame, lists: DataFrame) -> DataFrame:
+    """The changes that add the unseen features of some lists to the feature dimension, which never alters a row."""
+    return with_feature_names(inserts(dim_feature, listed_features(lists), DIM_FEATURE.key))
 
 
 def keyed_rooms(store: Tables, dim_dormitory: DataFrame, dim_room: DataFrame) -> DataFrame:
-    """Every room's id and capacity, with the keys of its dormitory and of its current version."""
-    dormitories = store["dormitories"].join(dim_dormitory, "dorm_code").select("dormitory_id", "dormitory_key")
+    """Every room's id and capacity, with the codes and keys of its dormitory and of its current version."""
+    dormitories = store["dormitories"].join(dim_dormitory, "dorm_code")
     versions = dim_room.filter("is_current").select("room_code", "room_key")
     rooms = store["rooms"].join(dormitories, "dormitory_id").join(versions, "room_code")
-    return rooms.select("room_id", "capacity", "dormitory_key", "room_key")
+    return rooms.select("room_id", "capacity", "dorm_code", "dormitory_key", "room_code", "room_key")
 
 
-def occupancy_rows(store: Tables, rooms: DataFrame) -> DataFrame:
-    """One row for each of the :func:`keyed_rooms` in every month in which any stay starts.
+def _stays_by_start(store: Tables) -> DataFrame:
+    return store["room_assignments"].withColumn("date_key", date_key(month_start("assigned_from")))
 
-    A stay counts in its start month only, once per payment, whether paid or pending. The rate may pass 100.
+
+def start_months(store: Tables) -> Column:
+    """An array of the date keys of all months in which any stay starts. The calendar bounds its size."""
+    return _stays_by_start(store).agg(F.sort_array(F.collect_set("date_key"))).scalar()
+
+
+def billed_starts(store: Tables) -> DataFrame:
+    """``occupied_beds`` and ``monthly_revenue`` per ``room_id`` and ``date_key``, where there are any.
+
+    A stay counts in its start month only, once per payment, whether paid or pending.
     """
-    stays = store["room_assignments"].withColumn("date_key", date_key(month_start("assigned_from")))
-    billed = store["payments"].groupBy("assignment_id").agg(F.count("*").alias("beds"), F.sum("amount_paid").alias("due"))
-    started = (
-        stays.join(billed, "assignment_id")
+    per_stay = store["payments"].groupBy("assignment_id").agg(F.count("*").alias("beds"), F.sum("amount_paid").alias("due"))
+    return (
+        _stays_by_start(store)
+        .join(per_stay, "assignment_id")
         .groupBy("room_id", "date_key")
         .agg(F.sum("beds").alias("occupied_beds"), F.sum("due").cast("decimal(18,2)").alias("monthly_revenue"))
     )
-    months = stays.agg(F.collect_set("date_key")).scalar()
-    grid = densify(started, "room_id", "date_key", months, rooms, cluster_by="dormitory_key")
-    occupied, capacity = F.coalesce("occupied_beds", F.lit(0)), F.col("capacity")
-    return grid.select(
+
+
+def occupancy_rate() -> Column:
+    """``occupied_beds`` as a percentage of the room's ``capacity``. It may pass 100."""
+    return percentage(F.col("occupied_beds"), F.col("capacity"), precision=18)
+
+
+def occupancy_rows(store: Tables, rooms: DataFrame) -> DataFrame:
+    """One row for each of the :func:`keyed_rooms` in each of the :func:`start_months`, 0 where nothing was billed."""
+    grid = densify(billed_starts(store), "room_id", "date_key", start_months(store), rooms, cluster_by="dormitory_key")
+    return grid.withColumn("rate", occupancy_rate()).selectExpr(
         "date_key",
         "dormitory_key",
         "room_key",
-        occupied.alias("occupied_beds"),
-        capacity.alias("room_capacity"),
-        F.greatest(capacity - occupied, F.lit(0)).alias("available_beds"),
-        percentage(occupied, capacity, precision=18).alias("occupancy_rate"),
-        or_zero("monthly_revenue"),
+        "coalesce(occupied_beds, 0) AS occupied_beds",
+        "capacity AS room_capacity",
+        "capacity - least(coalesce(occupied_beds, 0), capacity) AS available_beds",
+        "coalesce(rate, 0) AS occupancy_rate",
+        "coalesce(monthly_revenue, 0) AS monthly_revenue",
     )
 
 

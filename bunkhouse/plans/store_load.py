@@ -8,14 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.model.feeds import MAPPINGS, FeedMapping
+from bunkhouse.model.feeds import MAPPINGS, FeedMapping, archive_of
 from bunkhouse.model.spec import Field, TableSpec
 from bunkhouse.model.store import STORE
-from bunkhouse.operators.keys import resolve_codes
+from bunkhouse.operators.keys import Parents, resolve_codes
 from bunkhouse.operators.merge import deletes, inserts, upserts
 from bunkhouse.operators.rows import small_table, stack
-from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, adopt
-from bunkhouse.session import run_together
+from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, Violation, adopt
+from bunkhouse.session import run_steps, run_together
 from bunkhouse.sources.deliveries import Delivery, archived_deliveries
 from bunkhouse.sources.releases import Area, Release
 from bunkhouse.sources.scratch import scratch_folder
@@ -23,6 +23,8 @@ from bunkhouse.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
 
+LAST_LOAD = "last_load_date"
+
 APPLICATION_IDS = TableSpec(
     "applications",
     (Field("application_code", "string"), Field("application_id", "bigint")),
@@ -42,21 +44,24 @@ def parents_first(mappings: Iterable[FeedMapping]) -> list[list[FeedMapping]]:
     return [waves[depth] for depth in sorted(waves)]
 
 
-def _stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame) -> None:
-    spec = mapping.table
+def _table_rows(mapping: FeedMapping, lines: DataFrame, parents: Parents) -> DataFrame:
+    """The rows that feed lines stand for, without their own ids. Lines that fail a lookup give none."""
+    sent = lines.selectExpr(*mapping.feed_columns)
+    return resolve_codes(sent.distinct() if mapping.distinct else sent, mapping.lookups, parents)
+
+
+def _stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents) -> None:
+    # The parent ids are taken from the parents, which never lose a row, so the references hold without a check.
+    spec = replace(mapping.table, foreign_keys=())
     stored = batch.stored(spec)
-    sent = lines.select(*mapping.feed_columns)
-    resolved = resolve_codes(sent.distinct() if mapping.distinct else sent, mapping.lookups, batch.identities)
-    changes = upserts(stored, resolved, spec.key)
+    changes = upserts(stored, _table_rows(mapping, lines, parents), spec.key)
     if mapping.snapshot:
         # A line that was skipped at a lookup still shows that its row exists.
-        changes = stack([changes, deletes(stored, sent, spec.key)])
+        changes = stack([changes, deletes(stored.select(spec.id, *spec.key), lines, spec.key)])
     batch.merge(spec, changes)
 
 
-def load_delivery(
-    store: Area, delivery: Delivery, mappings: Iterable[FeedMapping] = MAPPINGS.values(), thorough: bool = False
-) -> Release:
+def load_delivery(store: Area, delivery: Delivery, thorough: bool = False) -> Release:
     """Upsert one delivery by code, parents first, and publish all tables or none.
 
     Lookups see the parents after this delivery, and a line with a null or unknown code is skipped for that table only.
@@ -65,14 +70,24 @@ def load_delivery(
     once it has failed, unless it is to be ``thorough`` and find their faults as well.
     """
     batch = Batch(store)
-    for wave in parents_first(mappings):
-        run_together(store.spark, lambda mapping: _stage_table(batch, mapping, delivery.lines[mapping.row_type]), wave)
+
+    def stage(mapping: FeedMapping) -> None:
+        _stage_table(batch, mapping, delivery.lines[mapping.row_type], batch.identities)
+
+    for wave in parents_first(MAPPINGS.values()):
+        run_together(store.spark, stage, wave)
         if batch.violations and not thorough:
             break
+    if thorough:
+        batch.check_keys()
+    return _conclude(batch, delivery.load_date)
+
+
+def _conclude(batch: Batch, load_date: date) -> Release:
     try:
-        return batch.publish(load_date=delivery.load_date.isoformat(), accepted=True)
+        return batch.publish(load_date=load_date.isoformat(), accepted=True)
     except Refused as refusal:
-        return record_refusal(store, batch.base, delivery.load_date, refusal)
+        return record_refusal(batch.area, batch.base, load_date, refusal)
 
 
 def record_refusal(store: Area, base: Release, load_date: date, refusal: Refused) -> Release:
@@ -127,20 +142,46 @@ def refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return refusal_log(spark, _load_archive(spark, data_dir, thorough=True))
 
 
+def _faults_by_delivery(spec: TableSpec, rows: DataFrame, archive: DataFrame) -> dict[date, list[Violation]]:
+    """Judge all deliveries of an archive in one pass, as far as that needs no stored row. Oldest come first.
+
+    Each code counts once per delivery: as repeated, or else under the first single-row rule that it breaks.
+    """
+    rules = [rule for rule in spec.rules if rule.column != spec.id]
+    cases = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules))
+    reasons = [*((rule.kind, rule.column) for rule in rules), ("repeat", spec.code)]
+    reason = F.expr(f"IF(count(*) > 1, {len(reasons) - 1}, min(CASE {cases} END)) AS reason")
+    faults = rows.groupBy(LAST_LOAD, spec.code).agg(reason).filter("reason IS NOT NULL").drop(spec.code)
+    days = archive.selectExpr(f"load_date AS {LAST_LOAD}")
+    by_delivery: dict[date, list[Violation]] = {}
+    for day, number, count in stack([faults, days]).groupBy(LAST_LOAD, "reason").count().collect():
+        found = by_delivery.setdefault(day, [])
+        if number is not None:
+            found.append(Violation(spec.name, *reasons[number], count))
+    return dict(sorted(by_delivery.items()))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Apply every archived delivery to one store table, with its parents as stored, and return the final table.
 
-    Each delivery is accepted or refused on this table's rules alone. ``last_load_date`` is the last accepted
-    delivery that sent the row.
+    Each delivery is accepted or refused on this table's rules alone, and one with a faulty line never meets the
+    table. ``last_load_date`` is the last accepted delivery that sent the row.
     """
     tables = open_tables(spark, data_dir)
-    mapping = replace(MAPPINGS[name], table=MAPPINGS[name].table.with_date("last_load_date"))
+    spec = MAPPINGS[name].table.with_date(LAST_LOAD)
+    mapping = replace(MAPPINGS[name], table=spec)
+    lines = tables.lines(mapping.row_type).withColumnRenamed("load_date", LAST_LOAD)
+    rows, archive = _table_rows(mapping, lines, tables.read), tables.read(archive_of(mapping.row_type))
     store = Area(spark, scratch_folder(spark, name))
-    adopt(store, tables, [mapping.table, *(lookup.parent for lookup in mapping.lookups)])
-    for delivery in archived_deliveries(tables, [mapping.row_type]):
-        dated = delivery.lines[mapping.row_type].withColumn("last_load_date", F.col("load_date"))
-        load_delivery(store, Delivery(delivery.load_date, {mapping.row_type: dated}), [mapping])
-    return store.read(mapping.table)
+    faults, _ = run_steps(spark, lambda: _faults_by_delivery(spec, rows, archive), lambda: adopt(store, tables, [spec]))
+    for day, violations in faults.items():
+        if violations:
+            record_refusal(store, store.latest(), day, Refused(violations))
+        else:
+            batch = Batch(store)
+            _stage_table(batch, mapping, lines.filter(F.col(LAST_LOAD) == day), tables.read)
+            _conclude(batch, day)
+    return store.read(spec)
 
 
 def load_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks of the codes in a delivery: repeated, clashing on a unique value, or unknown."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.text import loose_form
@@ -12,26 +12,45 @@ from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import Tables, open_tables
 
 
+def _suspects(rows: DataFrame, count: Column) -> DataFrame:
+    """Write down each ``fingerprint`` whose count is above 1.
+
+    Clashes are rare. Sifting by a hash first means that only a few rows are ever shuffled in full, and as those are
+    then compared exactly, equal hashes of different values do no harm.
+    """
+    counted = rows.groupBy("fingerprint").agg(count.alias("count"))
+    return materialize(counted.filter("count > 1").drop("count"), "suspects")
+
+
 def check_repeated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes that one delivery would upsert twice. ``variants`` is 1 for plain repeats, more for conflicts.
 
     Lines whose lookups fail against the stored parents are skipped, as a load would skip them.
     """
     tables = open_tables(spark, data_dir)
+    key = ["load_date", "table_name", "code"]
 
-    def repeats(mapping: FeedMapping) -> DataFrame:
-        key = ["load_date", mapping.table.code]
-        lines = tables.lines(mapping.row_type).select("load_date", *mapping.feed_columns).dropna(subset=key)
-        variants = lines.groupBy(*lines.columns).agg((F.lit(1) if mapping.distinct else F.count("*")).alias("lines"))
-        return (
-            resolve_codes(variants, mapping.lookups, lambda parent: tables[parent.name])
-            .groupBy(*key)
-            .agg(F.sum("lines").alias("line_count"), F.count("*").alias("variants"))
-            .filter("line_count > 1")
-            .selectExpr("load_date", f"'{mapping.table.name}' AS table_name", f"{key[1]} AS code", "line_count", "variants")
-        )
+    def coded_lines(mapping: FeedMapping) -> DataFrame:
+        names = [f"'{mapping.table.name}' AS table_name", f"{mapping.table.code} AS code"]
+        lines = tables.lines(mapping.row_type).selectExpr("load_date", *names, *mapping.feed_columns)
+        return lines.filter("code IS NOT NULL").withColumn("fingerprint", F.xxhash64(*key))
 
-    return stack(map(repeats, MAPPINGS.values()))
+    lines = {mapping: coded_lines(mapping) for mapping in MAPPINGS.values()}
+    suspects = _suspects(stack(rows.select("fingerprint") for rows in lines.values()), F.count("*"))
+
+    def contents(mapping: FeedMapping) -> DataFrame:
+        rows = resolve_codes(lines[mapping].join(suspects, "fingerprint"), mapping.lookups, tables.read)
+        values = ", ".join(column for column in mapping.table.columns if column != mapping.table.id)
+        return rows.selectExpr(*key, f"{mapping.distinct} AS counts_once", f"to_json(struct({values})) AS content")
+
+    return (
+        stack(map(contents, lines))
+        .groupBy(*key, "counts_once", "content")
+        .count()
+        .groupBy(*key)
+        .agg(F.expr("sum(IF(counts_once, 1, count)) AS line_count"), F.count("*").alias("variants"))
+        .filter("line_count > 1")
+    )
 
 
 def _unique_values(rows: DataFrame, mapping: FeedMapping, *kept: str) -> DataFrame:
@@ -39,7 +58,8 @@ def _unique_values(rows: DataFrame, mapping: FeedMapping, *kept: str) -> DataFra
     feed_name = {lookup.id_column: lookup.code_column for lookup in mapping.lookups}
     columns = [feed_name.get(column, column) for rule in mapping.table.unique for column in rule.columns]
     ids = [*kept, F.lit(mapping.table.name).alias("table_name"), F.col(mapping.table.code).alias("code")]
-    return rows.dropna(subset=[mapping.table.code]).unpivot(ids, columns, "column_name", "shared_value")
+    values = rows.dropna(subset=[mapping.table.code]).unpivot(ids, columns, "column_name", "shared_value")
+    return values.withColumn("fingerprint", F.xxhash64("table_name", "column_name", "shared_value"))
 
 
 def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +74,17 @@ def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "room_assignments": tables["room_assignments"].join(tables["applications"], "application_id"),
     }
     stored = stack(_unique_values(rows, MAPPINGS[name]) for name, rows in stored_rows.items())
-    sent = stack(_unique_values(tables.lines(MAPPINGS[name].row_type), MAPPINGS[name], "load_date") for name in stored_rows)
-    claims = materialize(sent.distinct(), "claims")
+    mappings = [MAPPINGS[name] for name in stored_rows]
+    sent = stack(_unique_values(tables.lines(mapping.row_type), mapping, "load_date") for mapping in mappings)
+    held = stack([stored, sent]).filter("shared_value IS NOT NULL")
+    contested = materialize(held.join(_suspects(held, F.count_distinct("code")), "fingerprint").distinct(), "contested")
 
     rule = ["table_name", "column_name"]
-    contested = claims.withColumnRenamed("code", "claimant").join(stored, [*rule, "shared_value"])
-    kept = contested.filter("code != claimant").drop("claimant").distinct()
-    holders = stack([claims.dropna(subset=["shared_value"]), kept.join(claims, ["load_date", *rule, "code"], "left_anti")])
+    claims, owners = contested.filter("load_date IS NOT NULL"), contested.filter("load_date IS NULL").drop("load_date")
+    challenged = claims.select("load_date", *rule, "shared_value").distinct().join(owners, [*rule, "shared_value"])
+    line = ["load_date", *rule, "code"]
+    sent_again = sent.join(owners, [*rule, "code"], "left_semi").select(*line).distinct()
+    holders = stack([claims, challenged.join(sent_again, line, "left_anti")])
     return (
         holders.groupBy("load_date", *rule, "shared_value")
         .agg(F.count("*").alias("holders"), F.min("code").alias("first_code"), F.max("code").alias("last_code"))

@@ -40,3 +40,8 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def run_steps(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like :func:`run_together`, for different steps that do not depend on each other."""
+    return run_together(spark, lambda step: step(), steps)

@@ -41,12 +41,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, content: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    file_system, final = _locate(spark, f"{folder}/{name}")
-    _, unfinished = _locate(spark, f"{folder}/_{uuid4().hex}")
-    stream = file_system.create(unfinished, False)
+    unfinished = f"{folder}/_{uuid4().hex}"
+    file_system, location = _locate(spark, unfinished)
+    stream = file_system.create(location, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    if file_system.exists(final) or not file_system.rename(unfinished, final):
+    move(spark, unfinished, folder, name)
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, folder: str, name: str) -> None:
+    """Move a file or folder into a folder of the same file system. An existing name is never replaced."""
+    create_folder(spark, folder)
+    file_system, target = _locate(spark, f"{folder}/{name}")
+    if file_system.exists(target) or not file_system.rename(_locate(spark, source)[1], target):
         raise FileExistsError(f"{folder}/{name} was written by another run")

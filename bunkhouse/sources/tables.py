@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import EVENT_FEED, MASTER_FEED, archive_of
+from bunkhouse.model.spec import TableSpec
 from bunkhouse.model.store import STORE
 from bunkhouse.model.warehouse import WAREHOUSE
 from bunkhouse.sources import folders
@@ -17,12 +18,13 @@ WAREHOUSE_FOLDER = "warehouse"
 
 
 class Tables:
-    """The housing tables by name, each read with its declared schema."""
+    """The housing tables by name, each read with its declared schema. A table's files are listed only once."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, Sequence[str]], has_warehouse: bool = False):
         self.spark = spark
         self.paths = paths
         self.has_warehouse = has_warehouse
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def of_releases(cls, spark: SparkSession, *releases: Release) -> "Tables":
@@ -34,11 +36,16 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.paths:
             raise KeyError(f"There is no table {name} among {', '.join(self.paths)}")
-        return read_table(self.spark, SPECS[name], self.paths[name])
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, SPECS[name], self.paths[name])
+        return self._opened[name]
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self[spec.name]
 
     def lines(self, row_type: str) -> DataFrame:
         """The archived feed lines of exactly one row type, from all deliveries."""
-        return self[archive_of(row_type).name].filter(F.col("row_type") == row_type)
+        return self.read(archive_of(row_type)).filter(F.col("row_type") == row_type)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:

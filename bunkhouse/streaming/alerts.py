@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.model.feeds import EVENT_FEED
 from bunkhouse.model.spec import TableSpec, unconstrained
-from bunkhouse.operators.merge import CHANGE, deletes, inserts, upserts
+from bunkhouse.operators.merge import CHANGE, inserts, replacements
 from bunkhouse.operators.periods import chains, join_covering
 from bunkhouse.operators.rows import stack
 from bunkhouse.plans.batch import Batch
+from bunkhouse.session import run_steps
 from bunkhouse.sources.tables import open_tables
-from bunkhouse.streaming.inbox import Stream, replay_events
+from bunkhouse.streaming.backfill import backfill_events
+from bunkhouse.streaming.inbox import Stream
 
 REPORTS = TableSpec("reports", unconstrained(maintenance_code="string", room_code="string", request_date="date"))
 STAYS = TableSpec("stays", unconstrained(assignment_code="string", room_code="string", first_day="date", last_day="date"))
@@ -39,8 +41,11 @@ def match_requests_to_stays(stream: Stream) -> StreamingQuery:
     """Append each request that falls into a stay in its room, once, whichever of the two lines arrives first."""
 
     def stage(batch: Batch, lines: DataFrame) -> None:
-        new_reports = _add_unseen(batch, REPORTS, lines.filter("row_type = 'maintenance'").select(*REPORT_COLUMNS))
-        new_stays = _add_unseen(batch, STAYS, lines.filter("row_type = 'assignment'").select(*STAY_COLUMNS))
+        new_reports, new_stays = run_steps(
+            stream.spark,
+            lambda: _add_unseen(batch, REPORTS, lines.filter("row_type = 'maintenance'").select(*REPORT_COLUMNS)),
+            lambda: _add_unseen(batch, STAYS, lines.filter("row_type = 'assignment'").select(*STAY_COLUMNS)),
+        )
         unmet = [(new_reports, batch.table(STAYS)), (batch.stored(REPORTS), new_stays)]
         found = stack(join_covering(reports, stays, ["room_code"], "request_date") for reports, stays in unmet)
         _add_unseen(batch, MATCHES, found.select(*MATCHES.columns))
@@ -64,8 +69,7 @@ def detect_bursts(stream: Stream, gap_days: int = 7) -> StreamingQuery:
             .agg(F.max("last_day").alias("last_day"), F.sum("reports").alias("reports"))
             .filter("reports > 1")
         )
-        before = batch.stored(BURSTS).join(rooms, "room_code")
-        batch.merge(BURSTS, stack([upserts(before, bursts, BURSTS.key), deletes(before, bursts, BURSTS.key)]))
+        batch.merge(BURSTS, replacements(batch.stored(BURSTS).join(rooms, "room_code"), bursts))
 
     reports = stream.lines(EVENT_FEED).filter("row_type = 'maintenance'").select(*REPORT_COLUMNS)
     return stream.merge_batches(reports, stage)
@@ -73,13 +77,10 @@ def detect_bursts(stream: Stream, gap_days: int = 7) -> StreamingQuery:
 
 def stream_requests_during_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived event lines, and return every match of a request with a stay in the same room."""
-    stream = Stream.in_scratch(spark)
-    replay_events(open_tables(spark, data_dir), stream, match_requests_to_stays)
+    stream = backfill_events(open_tables(spark, data_dir), match_requests_to_stays, REPORT_COLUMNS + STAY_COLUMNS)
     return stream.area.read(MATCHES)
 
 
 def stream_fault_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived event lines, and return the bursts of closely spaced requests per room."""
-    stream = Stream.in_scratch(spark)
-    replay_events(open_tables(spark, data_dir), stream, detect_bursts)
-    return stream.area.read(BURSTS)
+    return backfill_events(open_tables(spark, data_dir), detect_bursts, REPORT_COLUMNS).area.read(BURSTS)

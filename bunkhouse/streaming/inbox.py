@@ -4,22 +4,17 @@ No line is ever too late for these jobs, so no watermark could bound their state
 tables instead of executor memory, where it can be queried, and where each batch is aggregated before it is shuffled.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bunkhouse.model.feeds import EVENT_FEED, MASTER_FEED
 from bunkhouse.model.spec import TableSpec
 from bunkhouse.plans.batch import Batch
-from bunkhouse.sources.deliveries import load_dates
+from bunkhouse.sources import folders
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
-from bunkhouse.sources.tables import Tables
-
-REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -44,7 +39,9 @@ class Stream:
         return Area(self.spark, self.output_dir)
 
     def lines(self, feed: TableSpec) -> DataFrame:
-        return self.spark.readStream.schema(feed.schema).parquet(self.inbox)
+        """The lines of the files that arrive in the inbox or its subfolders. Columns that a file lacks are null."""
+        folders.create_folder(self.spark, self.inbox)
+        return self.spark.readStream.schema(feed.schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -63,29 +60,3 @@ class Stream:
                 batch.publish(batch_id=batch_id)
 
         return self.start(lines.writeStream.foreachBatch(apply))
-
-
-Job = Callable[[Stream], StreamingQuery]
-
-
-def _replay(feed: DataFrame, parts: Iterable[Column], stream: Stream, job: Job) -> None:
-    for part in parts:
-        feed.filter(part).write.mode("append").parquet(stream.inbox)
-        job(stream).awaitTermination()
-
-
-def replay_events(tables: Tables, stream: Stream, job: Job, batches: int = REPLAY_BATCHES) -> None:
-    """Backfill a job from the event archive, in order of arrival. It stops and resumes between the batches."""
-    feed, line = tables[EVENT_FEED.name], F.col("line_id")
-    shares = [(batch + 1) / batches for batch in range(batches)]
-    ((ends,),) = feed.agg(F.percentile_approx(line, shares, 100)).collect()
-    cuts = sorted(set((ends or [])[:-1]))
-    after = [F.lit(True), *(line > cut for cut in cuts)]
-    until = [*(line <= cut for cut in cuts), F.lit(True)]
-    _replay(feed, (start & end for start, end in zip(after, until)), stream, job)
-
-
-def replay_deliveries(tables: Tables, stream: Stream, job: Job) -> None:
-    """Backfill a job from the master archive, one whole delivery at a time. It stops and resumes between them."""
-    feed = tables[MASTER_FEED.name]
-    _replay(feed, (F.col("load_date") == day for day in load_dates(feed)), stream, job)

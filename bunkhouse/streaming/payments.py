@@ -1,5 +1,7 @@
 """Keeping the payments table current from the event stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +13,8 @@ from bunkhouse.operators.merge import newer_rows
 from bunkhouse.operators.rows import any_of
 from bunkhouse.plans.batch import Batch, adopt
 from bunkhouse.sources.tables import Tables, open_tables
-from bunkhouse.streaming.inbox import Stream, replay_events
+from bunkhouse.streaming.backfill import backfill_events
+from bunkhouse.streaming.inbox import Stream
 
 LIVE_PAYMENTS = TableSpec(PAYMENTS.name, PAYMENTS.fields[1:] + unconstrained(last_line_id="bigint"), key=PAYMENTS.key)
 
@@ -23,7 +26,7 @@ def upsert_payments(stream: Stream, store: Tables) -> StreamingQuery:
         adopt(stream.area, store, [LIVE_PAYMENTS])
 
     def stage(batch: Batch, lines: DataFrame) -> None:
-        payments = resolve_codes(lines, mapping.lookups, lambda parent: store[parent.name])
+        payments = resolve_codes(lines, mapping.lookups, store.read)
         batch.merge(LIVE_PAYMENTS, newer_rows(batch.stored(LIVE_PAYMENTS), payments, PAYMENTS.key, "last_line_id"))
 
     invalid = any_of(rule.broken for rule in PAYMENTS.rules if rule.column in mapping.copied_columns)
@@ -33,6 +36,6 @@ def upsert_payments(stream: Stream, store: Tables) -> StreamingQuery:
 
 def stream_upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived event lines into the payments table, and return it."""
-    tables, stream = open_tables(spark, data_dir), Stream.in_scratch(spark)
-    replay_events(tables, stream, lambda stream: upsert_payments(stream, tables))
+    tables = open_tables(spark, data_dir)
+    stream = backfill_events(tables, partial(upsert_payments, store=tables), MAPPINGS[PAYMENTS.name].feed_columns)
     return stream.area.read(LIVE_PAYMENTS)

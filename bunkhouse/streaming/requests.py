@@ -1,5 +1,7 @@
 """Following maintenance requests through the event stream, in which every delivery sends the whole list again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,10 @@ from bunkhouse.operators.merge import CHANGE, DELETED, INSERTED, inserts, newer_
 from bunkhouse.operators.ordered import with_position, with_previous
 from bunkhouse.operators.rows import stack
 from bunkhouse.plans.batch import Batch
+from bunkhouse.session import run_steps
 from bunkhouse.sources.tables import Tables, open_tables
-from bunkhouse.streaming.inbox import Stream, replay_events
+from bunkhouse.streaming.backfill import backfill_events
+from bunkhouse.streaming.inbox import Stream
 
 CODE = "maintenance_code"
 
@@ -124,8 +128,12 @@ def track_status_changes(stream: Stream) -> StreamingQuery:
             "old_status = 'Completed' AND new_status = 'Open' AS reopened",
         )
         statuses = numbered.selectExpr(CODE, "new_status AS last_status", "change_number AS changes_so_far")
-        batch.merge(STATUS_CHANGES, numbered.filter("change_number > 0").withColumn(CHANGE, F.lit(INSERTED)))
-        batch.merge(LAST_STATUS, newer_rows(known, statuses, [CODE], "changes_so_far"))
+        changes = numbered.filter("change_number > 0").withColumn(CHANGE, F.lit(INSERTED))
+        run_steps(
+            stream.spark,
+            lambda: batch.merge(STATUS_CHANGES, changes),
+            lambda: batch.merge(LAST_STATUS, newer_rows(known, statuses, [CODE], "changes_so_far")),
+        )
 
     lines = maintenance_lines(stream).selectExpr("line_id", "load_date", CODE, "maintenance_status AS new_status")
     return stream.merge_batches(lines.dropna(), stage)
@@ -133,20 +141,18 @@ def track_status_changes(stream: Stream) -> StreamingQuery:
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived event lines, and return each state of a maintenance request once."""
-    stream = Stream.in_scratch(spark)
-    replay_events(open_tables(spark, data_dir), stream, drop_resent_lines)
+    stream = backfill_events(open_tables(spark, data_dir), drop_resent_lines, REQUEST_STATES.columns)
     return stream.area.read(REQUEST_STATES)
 
 
 def stream_maintenance_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived event lines, and return the maintenance totals per dormitory and week."""
-    tables, stream = open_tables(spark, data_dir), Stream.in_scratch(spark)
-    replay_events(tables, stream, lambda stream: total_by_week(stream, tables))
-    return stream.area.read(WEEKLY_TOTALS)
+    tables = open_tables(spark, data_dir)
+    columns = [CODE, "reported_room_code", "request_date", "maintenance_status", "repair_cost"]
+    return backfill_events(tables, partial(total_by_week, store=tables), columns).area.read(WEEKLY_TOTALS)
 
 
 def stream_request_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived event lines, and return every change of a request's status, reopenings included."""
-    stream = Stream.in_scratch(spark)
-    replay_events(open_tables(spark, data_dir), stream, track_status_changes)
+    stream = backfill_events(open_tables(spark, data_dir), track_status_changes, [CODE, "maintenance_status"])
     return stream.area.read(STATUS_CHANGES)

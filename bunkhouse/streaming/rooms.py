@@ -10,7 +10,8 @@ from bunkhouse.operators.history import version_changes
 from bunkhouse.plans.batch import Batch
 from bunkhouse.sources.deliveries import load_dates
 from bunkhouse.sources.tables import open_tables
-from bunkhouse.streaming.inbox import Stream, replay_deliveries
+from bunkhouse.streaming.backfill import backfill_deliveries
+from bunkhouse.streaming.inbox import Stream
 
 TRACKED = ("dorm_code", "room_type_name", "capacity", "monthly_price", "room_status")
 
@@ -58,6 +59,5 @@ def keep_room_history(stream: Stream) -> StreamingQuery:
 
 def stream_room_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived room deliveries into a new history, and return its versions."""
-    stream = Stream.in_scratch(spark)
-    replay_deliveries(open_tables(spark, data_dir), stream, keep_room_history)
+    stream = backfill_deliveries(open_tables(spark, data_dir), keep_room_history, ["room_code", *TRACKED])
     return stream.area.read(ROOM_HISTORY)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.functions.numbers import total
-from bunkhouse.model.feeds import EVENT_FEED, EVENT_ROW_TYPES
+from bunkhouse.model.feeds import ASSIGNMENT_LINE, EVENT_FEED, EVENT_ROW_TYPES, MAINTENANCE_LINE
 from bunkhouse.sources.tables import open_tables
-from bunkhouse.streaming.inbox import Stream, replay_events
+from bunkhouse.streaming.backfill import backfill_events
+from bunkhouse.streaming.inbox import Stream
 
 
 def route_events(stream: Stream) -> StreamingQuery:
@@ -24,8 +25,8 @@ def routed_lines(stream: Stream) -> DataFrame:
 
 def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the archived event lines as a stream, and return control totals of what was written."""
-    stream = Stream.in_scratch(spark)
-    replay_events(open_tables(spark, data_dir), stream, route_events)
+    columns = ASSIGNMENT_LINE.columns + MAINTENANCE_LINE.columns
+    stream = backfill_events(open_tables(spark, data_dir), route_events, columns)
     amount = F.expr("CASE route WHEN 'assignment' THEN amount_paid WHEN 'maintenance' THEN repair_cost END")
     return (
         routed_lines(stream)
