@@ -9,7 +9,7 @@ from bunkhouse.model.feeds import MAINTENANCE_LINE
 from bunkhouse.model.spec import MONEY
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.ordered import value_counts, with_rank
-from bunkhouse.operators.rows import last_per_key, small_table
+from bunkhouse.operators.rows import differing_names, last_per_key, small_table
 from bunkhouse.sources.deliveries import load_dates
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import open_tables
@@ -37,12 +37,12 @@ def request_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("load_date").over(sightings).alias("seen_before"),
         F.lead("load_date").over(sightings).alias("seen_after"),
     )
-    differing = ", ".join(f"IF(state.{column} <=> before.{column}, NULL, '{column}')" for column in attributes)
+    differing = differing_names("state", "before", attributes)
     events = compared.join(F.broadcast(calendar), "load_date").selectExpr(
         code,
         f"""stack(3,
             seen_before IS DISTINCT FROM date_before, load_date, 'added', NULL,
-            seen_before = date_before AND state != before, load_date, 'changed', concat_ws(',', {differing}),
+            seen_before = date_before AND state != before, load_date, 'changed', {differing},
             seen_after IS DISTINCT FROM date_after, date_after, 'removed', NULL
         ) AS (happened, day, change_type, changed_columns)""",
     )

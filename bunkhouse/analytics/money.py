@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkhouse.analytics.stays import resident_stays
-from bunkhouse.functions.dates import month_start, months_spanning
-from bunkhouse.functions.numbers import or_zero, percentage, total
+from bunkhouse.analytics.stays import resident_stays, stay_periods
+from bunkhouse.functions.dates import month_length, month_start, months_spanning
+from bunkhouse.functions.numbers import or_zero, percentage, rounded_ratio, total
 from bunkhouse.model.spec import TOTAL
 from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.history import validity
-from bunkhouse.operators.periods import join_covering
+from bunkhouse.operators.periods import days_in_month, join_covering
 from bunkhouse.operators.rows import last_per_key, stack
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import Tables, open_tables
@@ -126,3 +126,34 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     growth = percentage(F.col("revenue") - F.col("year_before"), F.col("year_before"), precision=20)
     return trend.withColumn("growth_rate", growth)
+
+
+def rent_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the rent that stays earned against what was billed, per dormitory and month with either, to find lost income.
+
+    A stay earns its room's present price for a whole month, and a share by days for part of one.
+    """
+    tables = open_tables(spark, data_dir)
+    rooms = tables["rooms"]
+    # Stays with the same dates earn together, so they are added up before being cut into months.
+    earned = (
+        stay_periods(tables)
+        .join(rooms, "room_id")
+        .groupBy("dormitory_id", "first_day", "last_day")
+        .agg(F.sum("monthly_price").alias("rent"))
+        .withColumn("month_start", F.explode(months_spanning("first_day", "last_day")))
+        .select("dormitory_id", "month_start", (F.col("rent") * days_in_month()).alias("rent_days"))
+    )
+    billed = (
+        stay_payments(tables)
+        .join(rooms, "room_id")
+        .select("dormitory_id", month_start("payment_month").alias("month_start"), "amount_paid")
+    )
+    rent = rounded_ratio(F.coalesce(F.sum("rent_days"), F.lit(0)), month_length("month_start"), precision=20)
+    return (
+        stack([earned, billed])
+        .groupBy("dormitory_id", "month_start")
+        .agg(rent.alias("earned"), total("amount_paid").alias("billed"))
+        .join(tables["dormitories"], "dormitory_id")
+        .selectExpr("dorm_code", "month_start", "earned", "billed", f"CAST(earned - billed AS {TOTAL}) AS unbilled")
+    )

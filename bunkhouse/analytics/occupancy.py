@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.analytics.stays import rooms_with_free_beds, stay_periods
-from bunkhouse.functions.dates import months_spanning
+from bunkhouse.functions.dates import month_length, months_spanning
 from bunkhouse.functions.numbers import or_zero, percentage, rounded_ratio
 from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.history import validity
 from bunkhouse.operators.ordered import with_rank
-from bunkhouse.operators.periods import active_counts, chains, days
+from bunkhouse.operators.periods import active_counts, chains, days, days_in_month
 from bunkhouse.operators.rows import last_per_key
 from bunkhouse.sources.tables import open_tables
 
@@ -27,17 +27,16 @@ def bed_day_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used and offered bed-days per dormitory and month, with the month's peak, over all months that stays span."""
     tables = open_tables(spark, data_dir)
     stays, rooms = stay_periods(tables), tables["rooms"]
-    days_in_month = F.expr("datediff(least(last_day, last_day(month_start)), greatest(first_day, month_start)) + 1")
     used = (
         active_counts(stays.join(rooms, "room_id"), ["dormitory_id"])
         .filter("active > 0")
         .withColumn("month_start", F.explode(months_spanning("first_day", "last_day")))
         .groupBy("dormitory_id", "month_start")
-        .agg(F.sum(F.col("active") * days_in_month).alias("used_bed_days"), F.max("active").alias("peak_beds"))
+        .agg(F.sum(F.col("active") * days_in_month()).alias("used_bed_days"), F.max("active").alias("peak_beds"))
     )
     beds = rooms.groupBy("dormitory_id").agg(F.sum("capacity").alias("beds")).join(tables["dormitories"], "dormitory_id")
     months = stays.agg(months_spanning(F.min("first_day"), F.max("last_day"))).scalar()
-    offered = F.col("beds") * F.dayofmonth(F.last_day("month_start"))
+    offered = F.col("beds") * month_length("month_start")
     return (
         densify(used, "dormitory_id", "month_start", months, beds)
         .select("dorm_code", "month_start", or_zero("used_bed_days"), offered.alias("offered_bed_days"), or_zero("peak_beds"))

@@ -1,15 +1,16 @@
-"""Every job that takes a session and a data folder and returns a table, by name."""
+"""The jobs by name: those that take a session and a data folder and return a table, and those that follow an inbox."""
 
 import inspect
 from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.analytics import allocation, features, maintenance, money, occupancy, residents, roommates, swaps
 from bunkhouse.learning import fault_clusters, payment_risk, prices, repairs
 from bunkhouse.plans import dimensions, facts, recovery, refresh, site, store_load
-from bunkhouse.quality import codes, line_rules, profiles, quarantine
+from bunkhouse.quality import audits, codes, line_rules, profiles, quarantine
 from bunkhouse.reports import store, warehouse
 from bunkhouse.sources import csv_feeds
 from bunkhouse.streaming import alerts, payments, requests, rooms, routing
@@ -65,6 +66,9 @@ JOBS: dict[str, Job] = {
         quarantine.quarantine_event_lines,
         profiles.profile_event_feed,
         profiles.approx_hot_codes,
+        audits.audit_store,
+        audits.implausible_records,
+        audits.room_history_drift,
         occupancy.bed_day_occupancy,
         occupancy.overbooked_periods,
         occupancy.vacancy_periods,
@@ -85,6 +89,7 @@ JOBS: dict[str, Job] = {
         money.pending_payment_aging,
         money.dormitory_margin_rollup,
         money.revenue_trend,
+        money.rent_roll,
         features.room_features_from_feed,
         features.revenue_by_feature,
         maintenance.request_snapshot_changes,
@@ -109,8 +114,22 @@ JOBS: dict[str, Job] = {
     )
 }
 
+STREAMS: dict[str, Callable[..., StreamingQuery]] = {
+    job.__name__: job
+    for job in (
+        routing.route_events,
+        payments.upsert_payments,
+        rooms.keep_room_history,
+        requests.drop_resent_lines,
+        requests.total_by_week,
+        requests.track_status_changes,
+        alerts.match_requests_to_stays,
+        alerts.detect_bursts,
+    )
+}
+
 
-def summary(job: Job) -> str:
+def summary(job: Callable) -> str:
     """The first paragraph of a job's description."""
     return " ".join(inspect.getdoc(job).split("\n\n")[0].split())
 

@@ -9,15 +9,18 @@ from inspect import signature
 
 from pyspark.sql import DataFrame
 
-from bunkhouse.catalog import JOBS, summary
+from bunkhouse.catalog import JOBS, STREAMS, summary
 from bunkhouse.model.store import STORE
+from bunkhouse.model.warehouse import WAREHOUSE
 from bunkhouse.plans.batch import Refused
 from bunkhouse.plans.site import Site, StageFailed
 from bunkhouse.plans.store_load import load_log, refusal_log
+from bunkhouse.reports.metastore import publish_to_metastore
 from bunkhouse.reports.warehouse import publish_views
 from bunkhouse.session import build_session
 from bunkhouse.sources.database import Database, import_tables
 from bunkhouse.sources.tables import open_tables
+from bunkhouse.streaming.inbox import Stream
 
 log = logging.getLogger("bunkhouse")
 
@@ -29,7 +32,7 @@ PARAMETER_TYPES = {date: date.fromisoformat, int: int, float: float, tuple: lamb
 
 
 def _site(args: argparse.Namespace) -> Site:
-    return Site(build_session(args.master), args.site)
+    return Site(build_session(args.master), args.site, getattr(args, "line_breaks", True))
 
 
 def _set_up(args: argparse.Namespace) -> None:
@@ -54,6 +57,16 @@ def _refresh(args: argparse.Namespace) -> None:
     _site(args).refresh(args.date)
 
 
+def _publish(args: argparse.Namespace) -> None:
+    publish_to_metastore(_site(args).warehouse, args.database)
+
+
+def _list_unused(args: argparse.Namespace) -> None:
+    site = _site(args)
+    for folder in (*site.store.unused_folders(args.keep), *site.warehouse.unused_folders(args.keep)):
+        print(folder)
+
+
 def _history(args: argparse.Namespace) -> DataFrame:
     site = _site(args)
     return (refusal_log if args.refusals else load_log)(site.spark, site.loads())
@@ -61,8 +74,8 @@ def _history(args: argparse.Namespace) -> DataFrame:
 
 def _sql(args: argparse.Namespace) -> DataFrame:
     tables = _site(args).tables()
-    for name in tables.paths:
-        tables[name].createOrReplaceTempView(name)
+    for spec in (*STORE, *WAREHOUSE):
+        tables.read(spec).createOrReplaceTempView(spec.name)
     publish_views(tables)
     return tables.spark.sql(args.statement)
 
@@ -78,8 +91,18 @@ def _run(args: argparse.Namespace) -> DataFrame:
     return job(build_session(args.master), args.data, **values)
 
 
-def _list_jobs(_args: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
+def _stream(args: argparse.Namespace) -> None:
+    job, spark = STREAMS[args.job], build_session(args.master)
+    arguments = [Stream(spark, args.inbox, args.folder, args.interval)]
+    if "store" in signature(job).parameters:
+        if not args.store:
+            raise SystemExit(f"{args.job} looks up codes; name the store with --store")
+        arguments.append(open_tables(spark, args.store))
+    job(*arguments).awaitTermination()
+
+
+def _list_jobs(args: argparse.Namespace) -> None:
+    for name, job in (STREAMS if args.streams else JOBS).items():
         print(f"{name}: {summary(job)}")
 
 
@@ -88,9 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit or the Spark defaults do not name one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    on_site, dated, with_result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    on_site, dated, from_csv, with_result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     on_site.add_argument("--site", required=True, help="folder of the store and the warehouse")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
+    from_csv.add_argument(
+        "--no-line-breaks", dest="line_breaks", action="store_false", help="no value has any, so files may be split"
+    )
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--show", type=int, default=50, help="rows to print if there is no --output")
 
@@ -99,13 +125,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("setup", _set_up, "load one folder of CSV feeds and refresh", on_site, dated).add_argument("feeds")
-    command("load", _load, "load and refresh for each waiting delivery in an inbox", on_site).add_argument("inbox")
+    command("setup", _set_up, "load a folder of CSV feeds and refresh", on_site, dated, from_csv).add_argument("feeds")
+    command("load", _load, "load and refresh for each waiting delivery", on_site, from_csv).add_argument("inbox")
     command("adopt", _adopt, "start a site from a folder of Parquet tables", on_site).add_argument("data")
     importer = command("import", _import, "copy store tables from a JDBC database", on_site)
     importer.add_argument("url")
     importer.add_argument("--tables", nargs="+", default=[spec.name for spec in STORE])
     command("refresh", _refresh, "refresh the warehouse from the store", on_site, dated)
+    command("publish", _publish, "point views in the metastore at the warehouse", on_site).add_argument("database")
+    unused = command("unused", _list_unused, "list the folders that no recent release needs", on_site)
+    unused.add_argument("--keep", type=int, default=5, help="number of releases that must stay readable")
     history = command("history", _history, "show what each load changed", on_site, with_result)
     history.add_argument("--refusals", action="store_true", help="show why loads were refused instead")
     command("sql", _sql, "query the published tables and views", on_site, with_result).add_argument("statement")
@@ -113,7 +142,14 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("job", choices=JOBS, metavar="job")
     runner.add_argument("data")
     runner.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    command("jobs", _list_jobs, "list the jobs")
+    streamer = command("stream", _stream, "keep tables current from the Parquet feed files that arrive in an inbox")
+    streamer.add_argument("job", choices=STREAMS, metavar="job")
+    streamer.add_argument("inbox")
+    streamer.add_argument("folder", help="where the job keeps its tables and its progress")
+    streamer.add_argument("--store", help="the site or folder of tables in which codes are looked up")
+    streamer.add_argument("--interval", help="look for files this often, as in '1 minute' (default: once)")
+    lister = command("jobs", _list_jobs, "list the jobs")
+    lister.add_argument("--streams", action="store_true", help="list the streaming jobs instead")
     return parser
 
 

@@ -17,6 +17,10 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_length(day: Column | str) -> Column:
+    return F.dayofmonth(F.last_day(day))
+
+
 def months_spanning(first: Column | str, last: Column | str) -> Column:
     """The first days of all months from that of ``first`` to that of ``last``; null if the months are reversed."""
     first, last = month_start(first), month_start(last)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.model.spec import Rule, TableSpec
+from bunkhouse.model.spec import ForeignKey, Rule, TableSpec, Unique
 from bunkhouse.operators.rows import any_of
 
 
@@ -35,3 +35,25 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, parent_id: str
     """The child rows whose non-null ``column`` matches no parent."""
     ids = parents.select(F.col(parent_id).alias(column))
     return children.filter(F.col(column).isNotNull()).join(ids, column, "left_anti")
+
+
+def count_broken(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """In one pass, a row per rule with its ``rule_kind``, its ``column_name`` and its number of ``violations``."""
+    counts = ", ".join(f"struct({_counted(rule.kind, rule.column, f'count_if({rule.broken})')})" for rule in rules)
+    return rows.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
+
+
+def count_shared(rows: DataFrame, rule: Unique) -> DataFrame:
+    """Like :func:`count_broken`, for the values that several rows share."""
+    shared = duplicate_keys(rows, rule.columns, rule.where)
+    return shared.selectExpr(f"struct({_counted('unique', ', '.join(rule.columns))}) AS found").select("found.*")
+
+
+def count_missing(rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
+    """Like :func:`count_broken`, for the distinct ids that match no parent."""
+    missing = orphans(rows.select(key.column).distinct(), key.column, parents, key.parent.id)
+    return missing.selectExpr(f"struct({_counted('parent', key.column)}) AS found").select("found.*")
+
+
+def _counted(kind: str, column: str, count: str = "count(*)") -> str:
+    return f"'{kind}' AS rule_kind, '{column}' AS column_name, {count} AS violations"

@@ -29,5 +29,5 @@ def densify(
     if cluster_by is not None:
         packed = packed.repartitionByRange(cluster_by, key)
     kept = [column for column in packed.columns if column != "_measures"]
-    grid = packed.withColumn("_periods", periods).select("*", F.explode("_periods").alias(period))
+    grid = packed.select("*", F.explode(periods).alias(period))
     return grid.withColumn("_found", F.try_element_at("_measures", period)).select(*kept, period, "_found.*")

@@ -1,36 +1,69 @@
 """Graph algorithms as repeated joins. Each step is written to the shared checkpoint folder and survives executors."""
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.rows import stack
 from bunkhouse.sources.scratch import materialize, materialize_measured
 
+# Send the helpers below along with their tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task joins up this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_AT_ONCE = 200
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the numbers below ``size``, the lowest one that the edges connect it with."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Swap edges for ones that connect the same vertices, but each straight to that with the lowest hash."""
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        vertices, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
+        vertices, ends = vertices[by_hash], np.argsort(by_hash)[ends]
+        centres = vertices[_lowest_connected(*np.split(ends, 2), len(vertices))]
+        yield pa.record_batch({"a": centres[centres != vertices], "b": vertices[centres != vertices]})
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of the undirected edges (``a``, ``b``) with a ``component``, which is one of its vertices.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every vertex merges into the
     neighbour, or itself, with the lowest hash. The graph loses a fixed share of its vertices per step on average,
-    so even a long chain takes a logarithmic number of steps. The hashes are seeded, and the result is repeatable.
+    so even a long chain takes a logarithmic number of steps. Each task first joins up what its own edges connect,
+    which saves most of the steps at the end.
     """
+    merges = []
 
-    def simplified(pairs: DataFrame) -> tuple[DataFrame, int]:
+    def shortened(pairs: DataFrame) -> tuple[DataFrame, int]:
         proper = pairs.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        return materialize_measured(proper, "edges", F.count("*"))
+        hashed = proper.selectExpr("*", *(f"xxhash64({len(merges)}, {end}) AS hash_{end}" for end in proper.columns))
+        return materialize_measured(hashed.mapInArrow(_as_stars, proper.schema), "edges", F.count("*"))
 
-    merges = []
-    edges, remaining = simplified(edges)
+    edges, remaining = shortened(edges)
     while remaining:
-        winner = f"IF(xxhash64({len(merges)}, a) <= xxhash64({len(merges)}, b), a, b)"
-        offers = edges.selectExpr("explode(array(a, b)) AS vertex", f"{winner} AS offer")
+        offers = edges.selectExpr("explode(array(a, b)) AS vertex", "a AS offer")
         chosen = F.expr(f"min_by(offer, xxhash64({len(merges)}, offer)) AS component")
         merge = materialize(offers.groupBy("vertex").agg(chosen), "merges")
         merges.append(merge)
         moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        edges, remaining = simplified(moved.selectExpr("new_a AS a", "new_b AS b"))
+        edges, remaining = shortened(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = merges.pop() if merges else edges.toDF("vertex", "component")
     for merge in reversed(merges):

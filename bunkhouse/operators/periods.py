@@ -64,6 +64,11 @@ def days() -> Column:
     return F.datediff("last_day", "first_day") + 1
 
 
+def days_in_month() -> Column:
+    """The number of a period's days that lie in the month of ``month_start``, which it must touch."""
+    return F.expr("datediff(least(last_day, last_day(month_start)), greatest(first_day, month_start)) + 1")
+
+
 def _bin(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / BIN_DAYS)
 

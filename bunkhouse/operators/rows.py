@@ -25,6 +25,12 @@ def differs(struct: str, columns: Iterable[str]) -> Column:
     return any_of(f"{struct}.{column} IS DISTINCT FROM {column}" for column in columns)
 
 
+def differing_names(one: str, other: str, fields: Iterable[str]) -> str:
+    """SQL for the names of the fields in which two structs differ, joined by commas. Nulls compare like values."""
+    names = (f"IF({one}.{field} <=> {other}.{field}, NULL, '{field}')" for field in fields)
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the highest ``order``. An aggregate, unlike a window, shrinks a hot key per task."""
     return _pick(rows, key, order, F.max)

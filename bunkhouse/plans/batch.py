@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bunkhouse.model.spec import Rule, TableSpec, Unique
-from bunkhouse.operators.constraints import conform, duplicate_keys, orphans
+from bunkhouse.operators.constraints import conform, count_missing, count_shared
 from bunkhouse.operators.keys import assign_ids
 from bunkhouse.operators.merge import CHANGE, COPIES, DELETED, INSERTED, UPDATED, apply_changes
 from bunkhouse.operators.rows import stack
@@ -170,15 +170,9 @@ class Batch:
         unique = [*spec.unique, Unique(spec.key)] if staged.replaces and spec.key else spec.unique
         if not staged.count or not (unique or spec.foreign_keys):
             return []
-        table = self.table(spec)
-        findings = [
-            ("unique", ", ".join(rule.columns), duplicate_keys(table, rule.columns, rule.where)) for rule in unique
-        ]
-        for key in spec.foreign_keys:
-            used, parents = staged.rows.select(key.column).distinct(), self.identities(key.parent)
-            findings.append(("parent", key.column, orphans(used, key.column, parents, key.parent.id)))
-        counts = stack(rows.selectExpr(f"{place} AS place", "count(*)") for place, (*_, rows) in enumerate(findings))
-        return [Violation(spec.name, *findings[place][:2], count) for place, count in counts.collect() if count]
+        counts = [count_shared(self.table(spec), rule) for rule in unique]
+        counts += [count_missing(staged.rows, key, self.identities(key.parent)) for key in spec.foreign_keys]
+        return [Violation(spec.name, *found) for found in stack(counts).collect() if found.violations]
 
     def _final_files(self, staged: _Staged) -> TableFiles:
         if staged.replaces:

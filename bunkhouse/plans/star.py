@@ -166,5 +166,4 @@ def maintenance_rows(store: Tables, rooms: DataFrame) -> DataFrame:
 def bridge_rows(dim_room: DataFrame, dim_feature: DataFrame, features: Sequence[str]) -> DataFrame:
     """Link every current room version to those of the listed features that exist."""
     listed = dim_feature.filter(F.col("feature_code").isin(list(features))).agg(F.collect_list("feature_key")).scalar()
-    rooms = dim_room.filter("is_current").select("room_key", listed.alias("feature_keys"))
-    return rooms.select("room_key", F.explode("feature_keys").alias("feature_key"))
+    return dim_room.filter("is_current").select("room_key", F.explode(listed).alias("feature_key"))

@@ -97,6 +97,10 @@ def record_refusal(store: Area, base: Release, load_date: date, refusal: Refused
     return store.publish(base, {}, {"load_date": load_date.isoformat(), "accepted": False, "violations": violations})
 
 
+def load_date_of(load: Release) -> date:
+    return date.fromisoformat(load.note["load_date"])
+
+
 def load_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
     """What each load did to each store table, and the table's size afterwards."""
     rows = []
@@ -104,8 +108,7 @@ def load_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
         for spec in STORE:
             changes = load.note.get("changes", {}).get(spec.name, {})
             counts = (changes.get(kind, 0) for kind in CHANGE_KINDS)
-            load_date = date.fromisoformat(load.note["load_date"])
-            rows.append((load_date, spec.name, load.note["accepted"], *counts, load.files(spec).rows))
+            rows.append((load_date_of(load), spec.name, load.note["accepted"], *counts, load.files(spec).rows))
     return small_table(
         spark,
         rows,
@@ -117,7 +120,7 @@ def load_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
 def refusal_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
     """The rules that made loads fail."""
     rows = [
-        (date.fromisoformat(load.note["load_date"]), broken["table"], broken["column"], broken["kind"], broken["count"])
+        (load_date_of(load), broken["table"], broken["column"], broken["kind"], broken["count"])
         for load in loads
         for broken in load.note.get("violations", ())
     ]

@@ -1,17 +1,35 @@
-"""Audits of stored tables, for copies and histories that did not come through a validated load."""
+"""Audits of stored tables: for copies that did not come through a validated load, and for what no rule forbids."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.model.spec import TableSpec
-from bunkhouse.model.store import STORE
-from bunkhouse.operators.constraints import orphans
-from bunkhouse.operators.history import CURRENT, validity
-from bunkhouse.operators.periods import active_counts
-from bunkhouse.operators.rows import stack
-from bunkhouse.sources.tables import Tables
+from bunkhouse.analytics.money import stay_payments
+from bunkhouse.analytics.stays import resident_stays
+from bunkhouse.model.spec import TableSpec, Unique
+from bunkhouse.model.store import MAINTENANCE_REQUESTS, PAYMENTS, ROOM_ASSIGNMENTS, STORE
+from bunkhouse.operators.constraints import count_broken, count_missing, count_shared, orphans
+from bunkhouse.operators.history import CURRENT, START, validity
+from bunkhouse.operators.periods import active_counts, join_covering, merge_periods
+from bunkhouse.operators.rows import differing_names, stack
+from bunkhouse.plans.star import room_states
+from bunkhouse.sources.tables import Tables, open_tables
+
+# What is allowed in the store but probably a mistake, as SQL on a row together with its parent.
+STAY_DOUBTS = {
+    "application not approved": "application_status != 'Approved'",
+    "starts before application": "assigned_from < application_date",
+}
+PAYMENT_DOUBTS = {
+    "billed before stay": "last_day(payment_month) < assigned_from",
+    "billed after stay": "trunc(payment_month, 'month') > assigned_to",
+}
+REQUEST_DOUBTS = {
+    "completed without date": "maintenance_status = 'Completed' AND completed_date IS NULL",
+    "open with completion date": "maintenance_status = 'Open' AND completed_date IS NOT NULL",
+    "reporter lived elsewhere": "lived_there IS NULL",
+}
 
 
 def missing_parents(tables: Tables | Mapping[str, DataFrame], specs: Iterable[TableSpec] = STORE) -> DataFrame:
@@ -35,3 +53,66 @@ def history_conflicts(history: DataFrame, code: str) -> DataFrame:
     doubled = active_counts(validity(history), [code]).filter("active > 1")
     first_overlaps = doubled.groupBy(code).agg(F.min("first_day").alias("first_overlap_day"))
     return counts.join(first_overlaps, code, "left").filter("current_versions > 1 OR first_overlap_day IS NOT NULL")
+
+
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every declared rule of the store, before trusting an adopted or imported one.
+
+    A single-row rule counts rows, a unique key the shared values, and a reference the distinct missing ids.
+    """
+    tables = open_tables(spark, data_dir)
+
+    def audit(spec: TableSpec) -> DataFrame:
+        rows = tables.read(spec)
+        counts = [count_broken(rows, [rule for rule in spec.rules if rule.kind != "size"])]
+        counts += [count_shared(rows, rule) for rule in (Unique((spec.id,)), Unique(spec.key), *spec.unique)]
+        counts += [count_missing(rows, key, tables.read(key.parent)) for key in spec.foreign_keys]
+        return stack(counts).selectExpr(f"'{spec.name}' AS table_name", "column_name", "rule_kind", "violations")
+
+    return stack(map(audit, STORE))
+
+
+def _doubts(rows: DataFrame, spec: TableSpec, doubts: Mapping[str, str]) -> DataFrame:
+    findings = ", ".join(f"IF({condition}, '{finding}', NULL)" for finding, condition in doubts.items())
+    names = [f"'{spec.name}' AS table_name", f"{spec.code} AS code"]
+    return rows.selectExpr(*names, f"explode(array({findings})) AS finding").filter("finding IS NOT NULL")
+
+
+def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stays, payments and requests that keep every rule but contradict their context, once per finding.
+
+    The reports count them like any other, so these are the rows to look at when a figure seems wrong.
+    """
+    tables = open_tables(spark, data_dir)
+    home, report = ["room_id", "student_id"], ["room_id", "student_id", "request_date"]
+    requests = tables["maintenance_requests"].withColumnRenamed("reported_by_student_id", "student_id")
+    residences = merge_periods(resident_stays(tables), home)
+    from_home = join_covering(requests.select(*report).distinct(), residences, home, "request_date")
+    located = requests.join(from_home.selectExpr(*report, "true AS lived_there"), report, "left")
+    stays = tables["room_assignments"].join(tables["applications"], "application_id")
+    return stack(
+        [
+            _doubts(stays, ROOM_ASSIGNMENTS, STAY_DOUBTS),
+            _doubts(stay_payments(tables), PAYMENTS, PAYMENT_DOUBTS),
+            _doubts(located, MAINTENANCE_REQUESTS, REQUEST_DOUBTS),
+        ]
+    )
+
+
+def room_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the room history lags the store, and so what the next refresh will do, without writing anything.
+
+    ``drift`` is 'changed' where the current version differs, 'unversioned' where a room has none, and 'departed'
+    for a current version whose room has left the store, which no refresh ever closes.
+    """
+    tables = open_tables(spark, data_dir)
+    states = room_states(tables)
+    tracked = states.drop("room_code").columns
+    versions = tables["dim_room"].filter(CURRENT).select("room_code", START, F.struct(*tracked).alias("version"))
+    compared = states.select("room_code", F.struct(*tracked).alias("room")).join(versions, "room_code", "full")
+    return compared.filter("room IS DISTINCT FROM version").selectExpr(
+        "room_code",
+        "CASE WHEN version IS NULL THEN 'unversioned' WHEN room IS NULL THEN 'departed' ELSE 'changed' END AS drift",
+        f"IF(room != version, {differing_names('room', 'version', tracked)}, NULL) AS changed_columns",
+        f"{START} AS current_since",
+    )

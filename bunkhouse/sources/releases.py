@@ -80,6 +80,16 @@ class Area:
         folders.create_text(self.spark, self._listing, f"{release.number:010d}.json", content)
         return release
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The table folders that none of the last ``keep`` releases lists. They may be removed while no run writes."""
+        if keep < 1:
+            raise ValueError("The latest release must be kept")
+        releases = self.history()[-keep:]
+        used = {path for release in releases for files in release.tables.values() for path in files.paths}
+        tables = {f"{self.root}/{name}" for name in folders.list_names(self.spark, self.root)} - {self._listing}
+        written = {f"{table}/{name}" for table in tables for name in folders.list_names(self.spark, table)}
+        return sorted(written - used)
+
     def _load(self, name: str) -> Release:
         content = json.loads(folders.read_text(self.spark, f"{self._listing}/{name}"))
         tables = {table: TableFiles(**files) for table, files in content["tables"].items()}

@@ -56,6 +56,15 @@ def test_stored_files_are_rewritten_only_for_updates_and_stay_readable(area):
     assert area.history() == [first, unchanged, extended, updated]
 
 
+def test_many_small_inserts_are_gathered_into_one_folder(area, monkeypatch):
+    monkeypatch.setattr("bunkhouse.plans.batch.MOST_FOLDERS", 2)
+    releases = [with_parents(area, (code, code)).publish() for code in "abc"]
+    assert [len(release.files(PARENTS).paths) for release in releases] == [1, 2, 1]
+    assert tuples(area.read(PARENTS), "code") == [("a",), ("b",), ("c",)]
+    replaced = set(releases[1].files(PARENTS).paths)
+    assert replaced <= set(area.unused_folders(keep=1)) and replaced.isdisjoint(area.unused_folders(keep=2))
+
+
 def test_a_writer_that_was_overtaken_cannot_publish(area):
     slow = with_parents(area, ("a", "x"))
     with_parents(area, ("b", "x")).publish()

@@ -44,7 +44,9 @@ def test_roommate_groups(spark, data_dir):
     assert tuples(roommate_groups(spark, data_dir)) == expected
 
 
-def test_components_of_long_chains(spark):
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_components_of_long_chains(request, session):
+    spark = request.getfixturevalue(session)
     edges = spark.range(3000).filter("id % 1000 != 999").selectExpr("id AS a", "id + 1 AS b")
     labels = tuples(connected_components(edges))
     assert [vertex for vertex, _ in labels] == list(range(3000))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bunkhouse.catalog import JOBS, sql_definition
+from bunkhouse.cli import main
 from bunkhouse.model.feeds import EVENT_FEED, MASTER_FEED
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.tables import open_tables
@@ -97,3 +98,13 @@ def test_a_running_job_joins_two_bursts_on_a_late_report(spark, stream, arrive):
         assert report(12, 17) == [(1, 17, 5)]
     finally:
         query.stop()
+
+
+def test_a_stream_runs_from_the_command_line(awkward_dir, stream, arrive):
+    arrive(read_tables(awkward_dir)["event_feed"])
+    command = ["stream", "total_by_week", stream.inbox, stream.output_dir]
+    with pytest.raises(SystemExit, match="--store"):
+        main(command)
+    assert main([*command, "--store", awkward_dir]) == 0
+    expected = sql_definition(requests.stream_maintenance_by_week)
+    assert_matches_sql(stream.area.read(requests.WEEKLY_TOTALS), expected, awkward_dir)
