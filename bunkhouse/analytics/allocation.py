@@ -18,7 +18,7 @@ SENIORITY = ("application_date", "application_id")
 
 
 def _waiting(tables: Tables, *statuses: str) -> DataFrame:
-    """Each student's earliest application that has one of the statuses and no stay, with the wish as ``room_type_id``."""
+    """Each student's earliest application with one of the statuses and no stay, its wish as ``room_type_id``."""
     unhoused = (
         tables["applications"]
         .filter(F.col("application_status").isin(*statuses))
@@ -59,7 +59,7 @@ def _after(rooms: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _admit(applicants: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Settle who gets which ``room_type_id``: the wish while it lasts, else that of the cheapest bed nobody wished for."""
+    """Settle who gets which ``room_type_id``: the wish while it lasts, else that of the cheapest bed left over."""
     wishes = materialize(serve(applicants, rooms, "free_beds", ["room_type_id"]), "wishes")
     granted = wishes.dropna(subset=["room_id"])
     turned_away = wishes.filter("room_id IS NULL").select("student_id", *SENIORITY, F.lit(0).alias("anywhere"))
@@ -104,8 +104,8 @@ def plan_year_allocation(spark: SparkSession, data_dir: str, as_of: date = OPENI
     year = as_of.year + (as_of.month >= 9)
     first_day, last_day = date(year, 9, 1), date(year + 1, 6, 30)
     stays = resident_stays(tables)
-    housed = stays.filter((F.col("first_day") <= last_day) & (F.col("last_day") >= first_day))
-    unhoused = _waiting(tables, "Pending", "Approved").join(housed.select("student_id").distinct(), "student_id", "left_anti")
+    housed = stays.filter((F.col("first_day") <= last_day) & (F.col("last_day") >= first_day)).select("student_id")
+    unhoused = _waiting(tables, "Pending", "Approved").join(housed.distinct(), "student_id", "left_anti")
     applicants = materialize(unhoused, "applicants")
     free = rooms_with_free_beds(tables, first_day, last_day)
     rooms = materialize(free.select("room_id", "room_type_id", "monthly_price", "free_beds"), "free-rooms")

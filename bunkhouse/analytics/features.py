@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bunkhouse.analytics.money import stay_payments
 from bunkhouse.functions.numbers import total
-from bunkhouse.functions.text import list_items, readable_name, sorted_list
+from bunkhouse.functions.text import list_items, sorted_list
+from bunkhouse.plans.star import with_feature_names
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import Tables, open_tables
 
@@ -22,10 +23,13 @@ def feature_bridge(tables: Tables) -> DataFrame:
 def room_features_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room that the feed lists features for, with their number and their sorted names."""
     tables = open_tables(spark, data_dir)
+    bridge = feature_bridge(tables)
+    # Naming takes a regular expression, so it is done once per feature instead of once per room.
+    names = with_feature_names(bridge.select("feature_code").distinct())
     return (
-        feature_bridge(tables)
+        bridge.join(materialize(names, "feature-names"), "feature_code")
         .groupBy("room_id")
-        .agg(F.count("*").cast("int").alias("feature_count"), sorted_list(readable_name("feature_code")).alias("features"))
+        .agg(F.count("*").cast("int").alias("feature_count"), sorted_list("feature_name").alias("features"))
         .join(tables["rooms"], "room_id")
         .join(tables["room_types"], "room_type_id")
         .select("room_code", "room_type_name", "feature_count", "features")

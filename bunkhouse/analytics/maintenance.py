@@ -82,7 +82,8 @@ def repeat_faults(spark: SparkSession, data_dir: str, within_days: int = 30) ->
     requests = open_tables(spark, data_dir)["maintenance_requests"]
     fault = ["room_id", "issue_type"]
     repair = "struct(completed_date, maintenance_id, assigned_staff_id)"
-    marks = requests.selectExpr(*fault, f"stack(2, request_date, NULL, completed_date, {repair}) AS (request_date, repair)")
+    both_days = f"stack(2, request_date, NULL, completed_date, {repair}) AS (request_date, repair)"
+    marks = requests.selectExpr(*fault, both_days)
     # With one row per fault and day, the window stays small even for a room that has most of the requests.
     daily = marks.dropna(subset=["request_date"]).groupBy(*fault, "request_date").agg(F.max("repair").alias("repair"))
     days_before = Window.partitionBy(*fault).orderBy("request_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -158,7 +159,9 @@ def repair_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "CAST(upper_quartile + 3 * (upper_quartile - lower_quartile) AS decimal(12,2)) AS cost_limit")
     )
     outliers = requests.join(materialize(limits, "cost-limits"), "issue_type").filter("repair_cost > cost_limit")
-    return outliers.select("maintenance_id", "issue_type", "repair_cost", "lower_quartile", "upper_quartile", "cost_limit")
+    return outliers.select(
+        "maintenance_id", "issue_type", "repair_cost", "lower_quartile", "upper_quartile", "cost_limit"
+    )
 
 
 def approx_repair_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,7 @@ def approx_repair_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("issue_type", "measure_name")
         .agg(
             F.count("*").alias("value_count"),
-            F.percentile_approx("value", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("found"),
+            F.percentile_approx("value", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("p"),
         )
-        .selectExpr("issue_type", "measure_name", "value_count", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        .selectExpr("issue_type", "measure_name", "value_count", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )

@@ -34,12 +34,12 @@ def bed_day_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("dormitory_id", "month_start")
         .agg(F.sum(F.col("active") * days_in_month()).alias("used_bed_days"), F.max("active").alias("peak_beds"))
     )
-    beds = rooms.groupBy("dormitory_id").agg(F.sum("capacity").alias("beds")).join(tables["dormitories"], "dormitory_id")
+    beds = rooms.groupBy("dormitory_id").agg(F.sum("capacity").alias("beds"))
     months = stays.agg(months_spanning(F.min("first_day"), F.max("last_day"))).scalar()
-    offered = F.col("beds") * month_length("month_start")
+    offered = (F.col("beds") * month_length("month_start")).alias("offered_bed_days")
     return (
-        densify(used, "dormitory_id", "month_start", months, beds)
-        .select("dorm_code", "month_start", or_zero("used_bed_days"), offered.alias("offered_bed_days"), or_zero("peak_beds"))
+        densify(used, "dormitory_id", "month_start", months, beds.join(tables["dormitories"], "dormitory_id"))
+        .select("dorm_code", "month_start", or_zero("used_bed_days"), offered, or_zero("peak_beds"))
         .withColumn("occupancy_rate", percentage(F.col("used_bed_days"), F.col("offered_bed_days")))
     )
 
@@ -54,7 +54,11 @@ def overbooked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         chains(stretches.filter("active > capacity"), room, 1, peak, excess)
         .groupBy(*room, "chain_start")
-        .agg(F.max("last_day").alias("last_day"), F.max("peak").alias("peak_stays"), F.sum("excess").alias("excess_bed_days"))
+        .agg(
+            F.max("last_day").alias("last_day"),
+            F.max("peak").alias("peak_stays"),
+            F.sum("excess").alias("excess_bed_days"),
+        )
         .selectExpr("room_code", "chain_start AS first_day", "last_day", "capacity", "peak_stays", "excess_bed_days")
     )
 

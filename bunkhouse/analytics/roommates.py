@@ -26,7 +26,11 @@ def roommate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         merge_periods(meetings, pair)
         .groupBy(*pair)
-        .agg(F.sum(days()).alias("shared_days"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .agg(
+            F.sum(days()).alias("shared_days"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
         .join(rooms, pair)
         .select(*pair, "shared_days", "shared_rooms", "first_day", "last_day")
     )

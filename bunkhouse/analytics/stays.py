@@ -21,9 +21,9 @@ def resident_stays(tables: Tables) -> DataFrame:
 
 
 def rooms_with_free_beds(tables: Tables, first_day: date, last_day: date) -> DataFrame:
-    """The available rooms that have ``free_beds`` on every day of a period. Stays that follow each other use one bed."""
+    """The available rooms that have ``free_beds`` on every day of a period. Successive stays use one bed."""
     # Stays that all touch the period and meet at any time also meet within it, so they need no cutting to size.
     stays = stay_periods(tables).filter((F.col("first_day") <= last_day) & (F.col("last_day") >= first_day))
     peaks = active_counts(stays, ["room_id"]).groupBy("room_id").agg(F.max("active").alias("peak"))
     rooms = tables["rooms"].filter("room_status = 'Available'").join(peaks, "room_id", "left")
-    return rooms.filter("capacity > coalesce(peak, 0)").selectExpr("*", "int(capacity - coalesce(peak, 0)) AS free_beds")
+    return rooms.selectExpr("*", "int(greatest(capacity - coalesce(peak, 0), 0)) AS free_beds").filter("free_beds > 0")

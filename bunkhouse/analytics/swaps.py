@@ -66,12 +66,13 @@ def _quotas(counts: DataFrame) -> DataFrame:
 
     wishes = F.sort_array(F.collect_list(F.struct("room_type_id", "preferred_room_type_id", "count")))
     dormitories = counts.groupBy("dormitory_id").agg(wishes.alias("wishes")).filter("size(wishes) > 1")
-    paired = dormitories.select("dormitory_id", F.inline(F.arrays_zip("wishes", granted("wishes"))).alias("wish", "count"))
+    decided = F.arrays_zip("wishes", granted("wishes"))
+    paired = dormitories.select("dormitory_id", F.inline(decided).alias("wish", "count"))
     return paired.select("dormitory_id", "wish.room_type_id", "wish.preferred_room_type_id", "count")
 
 
 def room_swap_cycles(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
-    """Arrange cycles of bed swaps within each dormitory, so that as many residents as possible get their preferred type.
+    """Arrange cycles of bed swaps within each dormitory, so that as many residents as possible get their wish.
 
     How many move between two types is settled on counts alone, one per dormitory and pair of types. The earliest
     stays get those places, and the nth resident to enter a type takes the bed of the nth to leave it.

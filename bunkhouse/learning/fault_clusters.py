@@ -1,32 +1,34 @@
 """Rooms with a similar mix of faults."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.text import loose_form
-from bunkhouse.learning.vocabulary import commonest
+from bunkhouse.learning.vocabulary import vector_places
 from bunkhouse.session import run_together
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import open_tables
 
-CLUSTERED_ISSUES = 64
+OWN_PLACES = 64
 SEEDS = (1, 2, 3)
 
 
 def _assign(shares: DataFrame, clusters: int) -> DataFrame:
-    """Give each room a ``cluster_id``, by the best of several k-means runs on the shares of the commonest issues."""
-    issues = commonest(shares, "issue", CLUSTERED_ISSUES)
-    if not issues:
+    """Give each room a ``cluster_id``, by the best of several k-means runs on its shares of the issues."""
+    place, length = vector_places(shares, "issue", OWN_PLACES)
+    if length == 1:
         return shares.selectExpr("room_id", "0 AS cluster_id")
-    profile = F.array(*(F.max(F.when(F.col("issue") == issue, F.col("share")).otherwise(0.0)) for issue in issues))
-    profiles = materialize(shares.groupBy("room_id").agg(array_to_vector(profile).alias("features")), "fault-profiles")
-    models = run_together(
-        shares.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(profiles),
-        SEEDS,
-    )
+    # Whole counts add up exactly, so equal profiles give equal vectors.
+    profile = ", ".join(f"sum(IF(place = {number}, count, 0)) / sum(count)" for number in range(length))
+    features = array_to_vector(F.expr(f"array({profile})")).alias("features")
+    profiles = materialize(shares.withColumn("place", place).groupBy("room_id").agg(features), "fault-profiles")
+    # The block solver fails where there are fewer distinct profiles than clusters.
+    k_means = partial(KMeans, k=clusters, solver="row", tol=1e-3, predictionCol="cluster_id")
+    models = run_together(shares.sparkSession, lambda seed: k_means(seed=seed).fit(profiles), SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles).drop("features")
 
 
@@ -36,9 +38,10 @@ def cluster_rooms_by_faults(spark: SparkSession, data_dir: str, clusters: int =
     ``distance`` is the Euclidean distance to the cluster's mean profile, over all issues however rare.
     """
     requests = open_tables(spark, data_dir)["maintenance_requests"]
-    busy = requests.groupBy("room_id").agg(F.count("*").alias("requests_count")).filter(f"requests_count >= {min_requests}")
+    totals = requests.groupBy("room_id").agg(F.count("*").alias("requests_count"))
+    busy = materialize(totals.filter(F.col("requests_count") >= min_requests), "busy-rooms")
     counts = requests.groupBy("room_id", loose_form("issue_type").alias("issue")).count()
-    shares = counts.join(materialize(busy, "busy-rooms"), "room_id").withColumn("share", F.expr("count / requests_count"))
+    shares = counts.join(busy, "room_id").withColumn("share", F.expr("count / requests_count"))
     members = materialize(shares.join(_assign(shares, clusters), "room_id"), "cluster-members")
 
     # These two have one row per cluster.

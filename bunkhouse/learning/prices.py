@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from bunkhouse.analytics.features import feature_bridge
 from bunkhouse.learning.effects import add_effects
-from bunkhouse.learning.vocabulary import commonest
+from bunkhouse.learning.vocabulary import vector_places
 from bunkhouse.operators.rows import stack
 from bunkhouse.session import run_together
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import Tables, open_tables
 
 FOLDS = 5
-PRICED_TRAITS = 256
+OWN_PLACES = 256
 PLACE_SHRINKAGE = 5
 
 
 def _described_rooms(tables: Tables) -> DataFrame:
-    """The rooms with their place, ``fold``, vector of ``features`` and, if priced, the logarithm of that as ``label``."""
+    """The rooms with their place, ``fold``, vector of ``features`` and the logarithm of any price as ``label``."""
     rooms = tables["rooms"]
     types = rooms.selectExpr("room_id", "concat('type ', room_type_id) AS trait")
     traits = types.union(feature_bridge(tables).selectExpr("room_id", "concat('has ', feature_code)"))
-    vocabulary = commonest(traits, "trait", PRICED_TRAITS) or ["none"]
-    listed = traits.filter(F.col("trait").isin(vocabulary)).groupBy("room_id").agg(F.collect_list("trait").alias("traits"))
+    place, length = vector_places(traits, "trait", OWN_PLACES)
+    vocabulary = [str(number) for number in range(length)]
+    listed = traits.groupBy("room_id").agg(F.collect_set(place.cast("string")).alias("traits"))
     described = (
         rooms.join(listed, "room_id", "left")
         .join(tables["dormitories"], "dormitory_id")
@@ -50,13 +51,16 @@ def _estimate_without(rooms: DataFrame, fold: int) -> DataFrame:
     ((lowest, highest),) = training.agg(F.min("label"), F.max("label")).collect()
     if lowest == highest:
         return blind.withColumn("estimate", F.lit(lowest).cast("double"))
-    return LinearRegression(solver="normal", regParam=0.002, predictionCol="estimate").fit(training).transform(blind)
+    model = LinearRegression(solver="normal", regParam=0.002).fit(training)
+    # An absurd floor or capacity must not carry a room beyond every price that was seen.
+    plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return model.transform(blind).withColumn("estimate", plausible).drop("prediction")
 
 
 def estimate_room_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a fair monthly price for every room, to reveal mispriced ones.
 
-    Type, size, floor and the common features set a base price, which the city and then the district scale. The rooms
+    Type, size, floor and features set a base price, which the city and then the district scale. The rooms
     are split into folds by id, and each fold is estimated from the others, so no room's price sways its own estimate.
     The estimate is 0 if no other fold has a priced room.
     """

@@ -45,7 +45,7 @@ def predict_completion_days(spark: SparkSession, data_dir: str, cutoff: date = C
 
 
 def forecast_monthly_requests(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
-    """Forecast the requests per issue for the twelve months from ``start``, a first of the month, beside the actual ones.
+    """Forecast the requests per issue for twelve months from ``start``, a first of the month, beside the real ones.
 
     An issue's last twelve months set its level, which grows by half the recent growth of all requests, on a
     logarithmic scale. The year is then shared out by the issue's seasonal pattern, blended with that of all issues.

@@ -1,10 +1,19 @@
-"""Choosing which values of a free-text column get a place of their own in a model's vectors."""
+"""Fitting the values of a free-text column into a model's vectors, which have a fixed length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SHARED_PLACES = 32
 
-def commonest(rows: DataFrame, column: str, size: int) -> list[str]:
-    """The ``size`` most frequent values of a column, ties in alphabetical order."""
+
+def vector_places(rows: DataFrame, column: str, own_places: int) -> tuple[Column, int]:
+    """Each value's place in a vector, and the length of that vector, which is 1 if there are no values.
+
+    The most frequent values get a place of their own. None is left out: the rest share further places by their hash.
+    """
     counts = rows.groupBy(column).count().orderBy(F.desc("count"), column)
-    return [row[column] for row in counts.take(size)]
+    frequent = [row[column] for row in counts.take(own_places)]
+    shared = SHARED_PLACES if len(frequent) == own_places else 1
+    position = F.array_position(F.lit(frequent).cast("array<string>"), F.col(column))
+    place = F.when(position > 0, position - 1).otherwise(F.pmod(F.xxhash64(column), shared) + len(frequent))
+    return place, len(frequent) + shared

@@ -98,8 +98,8 @@ def page_rank(vertices: DataFrame, edges: DataFrame, steps: int, damping: float)
     along an edge is thus the same for every vertex, and a single number carries it from step to step.
     """
     outflow = materialize(edges.groupBy("origin").agg(F.sum("weight").alias("outflow")), "outflow")
-    shares = edges.join(outflow, "origin").selectExpr("origin", "destination", f"{damping}D * weight / outflow AS share")
-    shares = materialize(shares, "shares")
+    share = (F.col("weight") / F.col("outflow") * damping).alias("share")
+    shares = materialize(edges.join(outflow, "origin").select("origin", "destination", share), "shares")
     count = max(vertices.count(), 1)
     even = 1 / count
     received = vertices.selectExpr("vertex", "0D AS received").limit(0)

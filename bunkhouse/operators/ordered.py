@@ -26,7 +26,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tupl
 def _hand_on(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, combine: Callable[[Column], Column]
 ) -> DataFrame:
-    """Tell each row the combined ``value`` of the rows with which its group ended earlier slices; null if it did not."""
+    """Tell each row the combined ``value`` of its group's rows that end earlier slices; null if there are none."""
     # The slices rest on a sample, so they are written once to keep them fixed.
     sliced, last_slice = materialize_measured(sliced, "slices", F.max(_SLICE))
     if not last_slice:

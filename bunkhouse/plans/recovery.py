@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bunkhouse.model.store import OPENING_DATE, PAYMENTS
+from bunkhouse.model.store import OPENING_DATE, ROOMS
 from bunkhouse.model.warehouse import DIM_ROOM
 from bunkhouse.plans.site import Site
 from bunkhouse.reports.warehouse import maintenance_by_dormitory
@@ -50,7 +50,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, as_of: date = OPENING_
 
     in_refresh, in_load, unbroken = (Site(spark, folder) for _ in range(3))
     in_refresh.warehouse = StoppingArea(in_refresh.warehouse, DIM_ROOM.name)
-    in_load.store = StoppingArea(in_load.store, PAYMENTS.name)
+    in_load.store = StoppingArea(in_load.store, ROOMS.name)
     for site in (in_refresh, in_load):
         with suppress(Stopped):
             run(site)

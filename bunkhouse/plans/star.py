@@ -114,7 +114,8 @@ def billed_starts(store: Tables) -> DataFrame:
 
     A stay counts in its start month only, once per payment, whether paid or pending.
     """
-    per_stay = store["payments"].groupBy("assignment_id").agg(F.count("*").alias("beds"), F.sum("amount_paid").alias("due"))
+    payments = store["payments"]
+    per_stay = payments.groupBy("assignment_id").agg(F.count("*").alias("beds"), F.sum("amount_paid").alias("due"))
     return (
         _stays_by_start(store)
         .join(per_stay, "assignment_id")

@@ -97,7 +97,10 @@ def _known_codes(tables: Tables, parents: list[FeedMapping]) -> DataFrame:
     sightings = stack(
         rows.selectExpr(f"'{parent.table.name}' AS parent", f"{parent.table.code} AS code", origin)
         for parent in parents
-        for rows, origin in ((tables[parent.table.name], "true AS stored"), (tables.lines(parent.row_type), "load_date"))
+        for rows, origin in (
+            (tables.read(parent.table), "true AS stored"),
+            (tables.lines(parent.row_type), "load_date"),
+        )
     )
     spellings = F.stack(F.lit(2), F.lit(True), "code", F.lit(False), loose_form("code")).alias("exact", "spelling")
     known = (
@@ -123,7 +126,9 @@ def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         if MAPPINGS[lookup.parent.name].row_type in MASTER_FILES
     ]
     known = _known_codes(tables, [MAPPINGS[name] for name in sorted({lookup.parent.name for _, lookup in lookups})])
-    cells = (f"{scope}, '{lookup.code_column}', '{lookup.parent.name}', {lookup.code_column}" for scope, lookup in lookups)
+    cells = (
+        f"{scope}, '{lookup.code_column}', '{lookup.parent.name}', {lookup.code_column}" for scope, lookup in lookups
+    )
     uses = tables["event_feed"].selectExpr(
         "line_id", "load_date", f"stack({len(lookups)}, {', '.join(cells)}) AS (applies, column_name, parent, code)"
     )
@@ -134,5 +139,5 @@ def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         return matched.selectExpr(*uses.columns, "coalesce(stored OR first_sent <= load_date, false) AS found")
 
     unresolved = with_found(uses.filter("applies"), exact=True).filter("NOT found")
-    reason = F.when(F.isnull("code"), "missing").when(F.col("found"), "near").otherwise("unknown")
-    return with_found(unresolved, exact=False).select("line_id", "column_name", "load_date", "code", reason.alias("reason"))
+    reason = F.when(F.isnull("code"), "missing").when(F.col("found"), "near").otherwise("unknown").alias("reason")
+    return with_found(unresolved, exact=False).select("line_id", "column_name", "load_date", "code", reason)

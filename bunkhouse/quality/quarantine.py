@@ -42,8 +42,9 @@ def judge_lines(events: DataFrame) -> DataFrame:
     judged = events.withColumns({"fault": fault, "code": code})
 
     key = ["load_date", "row_type", "code"]
-    sound = judged.filter("fault IS NULL").groupBy(*key).agg(F.count("*").alias("lines"), F.max("line_id").alias("last"))
-    repeated = materialize(sound.filter("lines > 1"), "repeated-codes")
+    sound = judged.filter("fault IS NULL")
+    by_code = sound.groupBy(*key).agg(F.count("*").alias("lines"), F.max("line_id").alias("last"))
+    repeated = materialize(by_code.filter("lines > 1"), "repeated-codes")
     verdict = F.coalesce("fault", F.expr("IF(line_id < last, 'repeat', 'clean')"))
     return judged.join(repeated, key, "left").select(*events.columns, verdict.alias("verdict"))
 

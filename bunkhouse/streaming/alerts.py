@@ -16,7 +16,9 @@ from bunkhouse.streaming.backfill import backfill_events
 from bunkhouse.streaming.inbox import Stream
 
 REPORTS = TableSpec("reports", unconstrained(maintenance_code="string", room_code="string", request_date="date"))
-STAYS = TableSpec("stays", unconstrained(assignment_code="string", room_code="string", first_day="date", last_day="date"))
+STAYS = TableSpec(
+    "stays", unconstrained(assignment_code="string", room_code="string", first_day="date", last_day="date")
+)
 MATCHES = TableSpec(
     "matches",
     unconstrained(maintenance_code="string", assignment_code="string", room_code="string", request_date="date"),

@@ -12,7 +12,7 @@ from bunkhouse.streaming.inbox import Stream
 
 
 def route_events(stream: Stream) -> StreamingQuery:
-    """Append each line, unchanged and exactly once, to the assignment, maintenance or ignored folder of its delivery."""
+    """Append each line, unchanged and exactly once, to the assignment, maintenance or ignored folder, by delivery."""
     route = F.when(F.col("row_type").isin(*EVENT_ROW_TYPES), F.col("row_type")).otherwise("ignored")
     writer = stream.lines(EVENT_FEED).withColumn("route", route).writeStream.partitionBy("route", "load_date")
     return stream.start(writer.format("parquet").option("path", f"{stream.output_dir}/lines"))

@@ -132,7 +132,7 @@ class _Builder:
             "rooms",
             "room_id",
             24,
-            lambda n: {**self.room(n), "capacity": 3 - n % 3, **parents(dormitory_id=dormitory, room_type_id=room_type)},
+            lambda n: self.room(n) | {"capacity": 3 - n % 3} | parents(dormitory_id=dormitory, room_type_id=room_type),
         )
         self.fill("staff", "staff_id", 12, lambda n: self.member(n) | parents(dormitory_id=dormitory))
         self.fill(
@@ -154,8 +154,8 @@ class _Builder:
         stay = ("room_assignments", "assignment_id")
         self.fill("payments", "payment_id", 24, lambda n: self.payment(n) | parents(assignment_id=stay))
         for number in range(24, 110):
-            assignment_id = self.one(*self.tables["room_assignments"])["assignment_id"]
-            self.tables["payments"].append({"payment_id": -number, "assignment_id": assignment_id, **self.payment(number)})
+            ids = {"payment_id": -number, "assignment_id": self.one(*self.tables["room_assignments"])["assignment_id"]}
+            self.tables["payments"].append(ids | self.payment(number))
         self.fill(
             "maintenance_requests",
             "maintenance_id",
@@ -170,13 +170,14 @@ class _Builder:
         rooms = self.tables["rooms"]
         versions = []
         for room in [*rooms[:-2], {**rooms[0], "room_code": "GONE"}]:
-            state = {**room, "dorm_name": dorm_names[room["dormitory_id"]], "room_type_name": type_names[room["room_type_id"]]}
+            names = {"dorm_name": dorm_names[room["dormitory_id"]], "room_type_name": type_names[room["room_type_id"]]}
             for number in range(25 if room is rooms[0] else self.one(1, 2, 4)):
-                start, current = self.one(self.day(), self.day().replace(day=1)), number == 0 and self.one(True, True, False)
+                start = self.one(self.day(), self.day().replace(day=1))
+                current = number == 0 and self.one(True, True, False)
                 end = None if current else self.one(None, start - timedelta(1), self.later(start), self.later(start))
                 price = self.one(room["monthly_price"], self.money())
                 dates = {"effective_start_date": start, "effective_end_date": end, "is_current": current}
-                versions.append({**state, "monthly_price": price, **dates})
+                versions.append({**room, **names, "monthly_price": price, **dates})
         self.fill("dim_room", "room_key", len(versions), versions.__getitem__)
 
     def some(self, count: int) -> list[int]:

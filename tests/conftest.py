@@ -1,7 +1,10 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
+from bunkhouse.reports.warehouse import view_maintenance, view_occupancy
 from bunkhouse.session import build_session
 from tests.campus import awkward_campus
 from tests.tables import write_tables
@@ -61,3 +64,19 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["small", "awkward", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, small_dir, awkward_dir, empty_dir):
+    """Get a job's result on a ``data_dir``. Small jobs leave most cores idle, so it is run on all three at once."""
+
+    def run(job, folder: str):
+        return job(spark, folder).toArrow()
+
+    @cache
+    def runs(job) -> dict[str, Future]:
+        # Runs that read a view back by its name would get each other's.
+        with ThreadPoolExecutor(1 if job in (view_occupancy, view_maintenance) else None) as pool:
+            return {folder: pool.submit(run, job, folder) for folder in (small_dir, awkward_dir, empty_dir)}
+
+    return lambda job, folder: runs(job)[folder].result()

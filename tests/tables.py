@@ -23,6 +23,8 @@ ARROW_TYPES = {
     MONEY: pa.decimal128(10, 2),
 }
 
+Result = DataFrame | pa.Table
+
 
 def write_rows(path: Path, spec: TableSpec, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -43,13 +45,18 @@ def read_tables(folder: str, *names: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}
 
 
-def records(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def _computed(result: Result) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def records(result: Result) -> list[dict]:
+    return _computed(result).to_pylist()
 
 
-def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+def tuples(result: Result, *columns: str) -> list[tuple]:
     """Some columns of a result, or all, as sorted tuples with nulls last."""
-    rows = (tuple(row) for row in result.select(*(columns or result.columns)).collect())
+    table = _computed(result.select(list(columns)) if columns else result)
+    rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
@@ -74,9 +81,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: Result, sql: str, folder: str) -> None:
     """Compare names, types and rows with a DuckDB statement, and their order too if the statement ends in a sort."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = _computed(result), run_sql(sql, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     if sql.splitlines()[-1].startswith("ORDER BY"):

@@ -35,7 +35,7 @@ def test_no_exchange_serves_more_residents(wished):
     assert sum(granted.values()) == max(sum(choice) for choice in choices if is_balanced(dict(zip(wished, choice))))
 
 
-def test_swaps_form_cycles_and_leave_none_possible(spark, data_dir):
+def test_swaps_form_cycles_and_leave_none_possible(result_of, data_dir):
     tables = read_tables(data_dir)
     rooms = {row["room_id"]: row for row in tables["rooms"]}
     wishes = {row["application_id"]: row["preferred_room_type_id"] for row in tables["applications"]}
@@ -45,7 +45,7 @@ def test_swaps_form_cycles_and_leave_none_possible(spark, data_dir):
         if stay["assigned_from"] <= OPENING_DATE <= stay["assigned_to"]
         if (place := rooms[stay["room_id"]])["room_type_id"] != wishes[stay["application_id"]]
     }
-    result = tuples(room_swap_cycles(spark, data_dir))
+    result = tuples(result_of(room_swap_cycles, data_dir))
     assert [row[:4] for row in result] == sorted((stay, *wish) for stay, wish in expected.items())
 
     takes = {row[0]: row[4] for row in result if row[4] is not None}
@@ -64,7 +64,7 @@ def test_a_swap_may_need_three_residents(spark, tmp_path):
     assert tuples(swaps, "assignment_id", "takes_bed_of") == [(1, 2), (2, 3), (3, 1), (4, None)]
 
 
-def test_the_year_plan_keeps_its_laws(spark, data_dir):
+def test_the_year_plan_keeps_its_laws(result_of, data_dir):
     tables = read_tables(data_dir)
     booked = [s for s in stays_with_students(tables) if s["assigned_from"] <= YEAR[1] and s["assigned_to"] >= YEAR[0]]
     with_stay = {stay["application_id"] for stay in tables["room_assignments"]}
@@ -77,16 +77,18 @@ def test_the_year_plan_keeps_its_laws(spark, data_dir):
     free, free_by_type = Counter(), Counter()
     for place in tables["rooms"]:
         own = [stay for stay in booked if stay["room_id"] == place["room_id"]]
-        peak = max((sum(b["assigned_from"] <= a["assigned_from"] <= b["assigned_to"] for b in own) for a in own), default=0)
+        at_starts = (sum(b["assigned_from"] <= a["assigned_from"] <= b["assigned_to"] for b in own) for a in own)
+        peak = max(at_starts, default=0)
         free[place["room_code"]] = max(place["capacity"] - peak, 0) * (place["room_status"] == "Available")
         free_by_type[type_names[place["room_type_id"]]] += free[place["room_code"]]
 
-    plan = records(plan_year_allocation(spark, data_dir))
+    plan = records(result_of(plan_year_allocation, data_dir))
     assert sorted(row["student_id"] for row in plan) == sorted(waiting - {stay["student_id"] for stay in booked})
     taken = Counter(row["room_code"] for row in plan if row["room_code"])
     assert taken <= free and taken.total() == min(len(plan), free.total())
     for name, beds in free_by_type.items():
-        queue = sorted((-row["waiting_days"], row["application_id"], row) for row in plan if row["preferred_room_type"] == name)
+        wishing = [row for row in plan if row["preferred_room_type"] == name]
+        queue = sorted((-row["waiting_days"], row["application_id"], row) for row in wishing)
         assert [row["got_preferred"] for *_, row in queue] == [place < beds for place in range(len(queue))]
     room_of, neighbours = {row["student_id"]: row["room_code"] for row in plan}, roommates(tables)
     for row in plan:
@@ -101,8 +103,9 @@ def test_the_year_plan_weighs_wishes_roommates_and_price(spark, tmp_path):
         room(3, capacity=1, monthly_price=Decimal(50), room_type_id=2),
     ]
     last_year = [booking(11, student_id=1), booking(13, student_id=3)]
-    waiting = [booking(n, student_id=n, application_status="Pending", application_date=date(2026, 3, n)) for n in range(1, 6)]
-    store = store_of(last_year, rooms=rooms, applications=last_year + waiting, students=[student(n) for n in range(1, 6)])
+    ids = range(1, 6)
+    waiting = [booking(n, student_id=n, application_status="Pending", application_date=date(2026, 3, n)) for n in ids]
+    store = store_of(last_year, rooms=rooms, applications=last_year + waiting, students=[student(n) for n in ids])
     plan = plan_year_allocation(spark, write_tables(tmp_path, **store))
     assert tuples(plan, "student_id", "room_code", "got_preferred", "former_roommate_id") == [
         (1, "R2", True, 3),

@@ -13,7 +13,9 @@ from tests.tables import tuples
 PARENTS = TableSpec(
     "parents", (Field("id", "bigint"), text("code", 3), text("tag", 3)), "id", ("code",), unique=(Unique(("tag",)),)
 )
-CHILDREN = TableSpec("children", (Field("parent", "bigint"),), key=("parent",), foreign_keys=(ForeignKey("parent", PARENTS),))
+CHILDREN = TableSpec(
+    "children", (Field("parent", "bigint"),), key=("parent",), foreign_keys=(ForeignKey("parent", PARENTS),)
+)
 
 
 @pytest.fixture
@@ -22,8 +24,8 @@ def area(spark, tmp_path) -> Area:
 
 
 def with_parents(area: Area, *rows: tuple) -> Batch:
-    batch = Batch(area)
-    batch.merge(PARENTS, upserts(batch.stored(PARENTS), small_table(area.spark, rows, "code string, tag string"), ["code"]))
+    batch, source = Batch(area), small_table(area.spark, rows, "code string, tag string")
+    batch.merge(PARENTS, upserts(batch.stored(PARENTS), source, ["code"]))
     return batch
 
 

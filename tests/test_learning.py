@@ -9,7 +9,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from bunkhouse.learning.fault_clusters import cluster_rooms_by_faults
+from bunkhouse.learning.fault_clusters import OWN_PLACES, cluster_rooms_by_faults
 from bunkhouse.learning.payment_risk import predict_pending_payment
 from bunkhouse.learning.prices import estimate_room_price
 from bunkhouse.learning.repairs import forecast_monthly_requests, predict_completion_days
@@ -18,6 +18,7 @@ from tests.tables import read_tables, records, tuples, write_tables
 
 CUTOFF = date(2025, 8, 1)
 FORECAST_START = date(2025, 6, 1)
+LONG_AGO = date(2020, 1, 1)
 
 
 def error(pairs) -> float:
@@ -31,7 +32,8 @@ def issue(request: dict) -> str:
 def test_pending_payments_get_higher_risks(spark, medium_dir):
     scored = tuples(predict_pending_payment(spark, medium_dir))
     current = [row for row in read_tables(medium_dir)["payments"] if row["payment_month"] >= CUTOFF]
-    assert [row[:2] for row in scored] == sorted((row["payment_id"], row["payment_status"] == "Pending") for row in current)
+    labels = sorted((row["payment_id"], row["payment_status"] == "Pending") for row in current)
+    assert [row[:2] for row in scored] == labels
     pending, paid = ([risk for _, is_pending, risk in scored if is_pending == wanted] for wanted in (True, False))
     assert (np.sign(np.subtract.outer(pending, paid)).mean() + 1) / 2 >= 0.65
 
@@ -41,7 +43,8 @@ def test_durations_beat_the_median(spark, medium_dir):
     done = [row for row in requests if row["completed_date"] and row["completed_date"] < CUTOFF]
     typical = median((row["completed_date"] - row["request_date"]).days for row in done)
     result = tuples(predict_completion_days(spark, medium_dir))
-    assert [row[0] for row in result] == sorted(row["maintenance_id"] for row in requests if row["request_date"] >= CUTOFF)
+    newer = sorted(row["maintenance_id"] for row in requests if row["request_date"] >= CUTOFF)
+    assert [row[0] for row in result] == newer
     pairs = [row[1:] for row in result if row[1] is not None]
     assert error(pairs) <= 0.85 * error((actual, typical) for actual, _ in pairs)
 
@@ -64,7 +67,8 @@ def test_the_forecast_beats_last_years_mean(spark, large_dir):
     result = tuples(forecast_monthly_requests(spark, large_dir))
     months = [date(2025 + (month < 6), month, 1) for month in range(1, 13)]
     seen = {name for name, month in monthly if month < FORECAST_START}
-    assert [row[:3] for row in result] == sorted((name, month, monthly[name, month]) for name in seen for month in months)
+    actual = sorted((name, month, monthly[name, month]) for name in seen for month in months)
+    assert [row[:3] for row in result] == actual
     assert error(row[2:] for row in result) <= 0.7 * error((row[2], last_year[row[0]] / 12) for row in result)
 
 
@@ -85,6 +89,14 @@ def test_fault_clusters(spark, request, folder, most_spread):
     assert (distances**2).sum() <= most_spread * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_rare_issues_still_tell_rooms_apart(spark, tmp_path):
+    common = [(room_id, f"common {n}") for room_id in (1, 2) for n in range(OWN_PLACES)]
+    faults = [*common, *[(3, "bats")] * 5, *[(4, "owls")] * 5]
+    requests = [repair(n, room_id=room_id, issue_type=name) for n, (room_id, name) in enumerate(faults)]
+    clusters = records(cluster_rooms_by_faults(spark, write_tables(tmp_path, maintenance_requests=requests)))
+    assert [row["distance"] for row in clusters] == pytest.approx([0] * 4, abs=1e-7)
+
+
 def test_no_model_looks_at_what_it_predicts(spark, small_dir, tmp_path):
     tables = read_tables(small_dir)
     for row in tables["payments"]:
@@ -124,10 +136,13 @@ MEAGRE_STORES = {
         rooms=[room(n, monthly_price=Decimal(100 * (n > 1))) for n in range(1, 9)],
         maintenance_requests=[
             repair(99, issue_type="Unseen"),
-            *(repair(n, room_id=2 + n % 2, request_date=date(2020, 1, 1), completed_date=date(2020, 1, 1)) for n in range(10)),
+            *(repair(n, room_id=2 + n % 2, request_date=LONG_AGO, completed_date=LONG_AGO) for n in range(10)),
         ],
     ),
     "two prices": store_of(rooms=[room(n, monthly_price=Decimal(100 + n % 2)) for n in range(1, 9)]),
+    "absurd floor": store_of(
+        rooms=[room(n, floor_number=1 + n % 2 if n else 10**9, monthly_price=Decimal(100 + n % 2)) for n in range(9)]
+    ),
 }
 
 

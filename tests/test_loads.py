@@ -35,21 +35,19 @@ def accepted_states(tables: dict):
         store = loaded or store
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", plain.TABLES)
-def test_loading_one_table(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_loading_one_table(result_of, data_dir, name):
     tables = read_tables(data_dir)
     store = plain.by_code(tables)
     feed = "event_feed" if plain.TABLES[name].startswith(("assignment", "maintenance")) else "master_feed"
     for day, lines in plain.deliveries(tables[feed]).items():
         store = plain.load(store, lines, [name], last_load_date=day) or store
     expected = [{"last_load_date": None} | row for row in store[name].values()]
-    actual = records(JOBS[f"load_{name}"](spark, data_dir))
+    actual = records(result_of(JOBS[f"load_{name}"], data_dir))
     assert_same_but_for_new_ids(actual, expected, plain.id_and_code(name)[0], tables[name])
 
 
-def test_loading_the_store(spark, data_dir):
+def test_loading_the_store(result_of, data_dir):
     expected = []
     for day, before, loaded in accepted_states(read_tables(data_dir)):
         for name, table in (loaded or before).items():
@@ -65,7 +63,7 @@ def test_loading_the_store(spark, data_dir):
                     "row_count": len(table),
                 }
             )
-    assert_same_rows(records(store_load.load_store(spark, data_dir)), expected)
+    assert_same_rows(records(result_of(store_load.load_store, data_dir)), expected)
 
 
 def test_refusal_reasons_cover_every_refused_delivery(spark, awkward_dir):
@@ -77,14 +75,14 @@ def test_refusal_reasons_cover_every_refused_delivery(spark, awkward_dir):
     assert clashes == {("students", "email", "unique", 1), ("students", "phone", "unique", 1)}
 
 
-def test_surrogate_keys_rise_with_each_delivery(spark, data_dir):
+def test_surrogate_keys_rise_with_each_delivery(result_of, data_dir):
     tables = read_tables(data_dir)
     expected = {row["application_code"]: (row["application_id"], None) for row in tables["applications"]}
     for day, lines in plain.deliveries(tables["event_feed"]).items():
         for line in lines:
             if line["row_type"] == "assignment" and line["application_code"] is not None:
                 expected.setdefault(line["application_code"], (None, day))
-    actual = records(store_load.assign_surrogate_keys(spark, data_dir))
+    actual = records(result_of(store_load.assign_surrogate_keys, data_dir))
     columns = ("application_code", "application_id", "first_load_date")
     rows = [dict(zip(columns, (code, *values))) for code, values in expected.items()]
     assert_same_but_for_new_ids(actual, rows, "application_id", tables["applications"])
@@ -107,7 +105,7 @@ def assert_dimension(actual: list[dict], expected: list[dict], key: str) -> None
     assert_same_rows(without(actual, key), expected)
 
 
-def test_dormitory_dimension(spark, data_dir):
+def test_dormitory_dimension(result_of, data_dir):
     tables = read_tables(data_dir)
     states = {
         day: [
@@ -117,11 +115,11 @@ def test_dormitory_dimension(spark, data_dir):
         ]
         for day, rows in {None: tables["dormitories"], **plain.deliveries(tables["master_feed"])}.items()
     }
-    actual = records(dimensions.build_dim_dormitory(spark, data_dir))
+    actual = records(result_of(dimensions.build_dim_dormitory, data_dir))
     assert_dimension(actual, overwritten(states, "dorm_code"), "dormitory_key")
 
 
-def test_staff_dimension(spark, data_dir):
+def test_staff_dimension(result_of, data_dir):
     tables = read_tables(data_dir)
     known = {row["dorm_code"] for row in tables["dormitories"]}
 
@@ -134,10 +132,11 @@ def test_staff_dimension(spark, data_dir):
         day: [member(row) for row in rows if day is None or (row["row_type"] == "staff" and row["dorm_code"] in known)]
         for day, rows in {None: tables["staff"], **plain.deliveries(tables["master_feed"])}.items()
     }
-    assert_dimension(records(dimensions.build_dim_staff(spark, data_dir)), overwritten(states, "staff_code"), "staff_key")
+    actual = records(result_of(dimensions.build_dim_staff, data_dir))
+    assert_dimension(actual, overwritten(states, "staff_code"), "staff_key")
 
 
-def test_feature_dimension(spark, data_dir):
+def test_feature_dimension(result_of, data_dir):
     tables = read_tables(data_dir)
     lists = [(None, "WIFI|DESK" + "|PRIVATE_BATH" * (room["room_code"] == "R101")) for room in tables["rooms"]]
     for day, lines in plain.deliveries(tables["master_feed"]).items():
@@ -149,29 +148,29 @@ def test_feature_dimension(spark, data_dir):
                 text = code.replace("_", " ")
                 name = "".join(this.lower() if last.isalnum() else this.upper() for last, this in zip(f" {text}", text))
                 expected.setdefault(code, {"feature_code": code, "feature_name": name, "first_load_date": day})
-    assert_dimension(records(dimensions.build_dim_feature(spark, data_dir)), list(expected.values()), "feature_key")
+    assert_dimension(records(result_of(dimensions.build_dim_feature, data_dir)), list(expected.values()), "feature_key")
 
 
 def stored_history(tables: dict) -> list[dict]:
     return sorted(tables["dim_room"], key=lambda version: version["room_key"])
 
 
-def test_room_dimension(spark, data_dir):
+def test_room_dimension(result_of, data_dir):
     tables = read_tables(data_dir)
     expected = plain.numbered(plain.refresh_history(stored_history(tables), plain.by_code(tables), OPENING_DATE))
-    actual = records(dimensions.build_dim_room(spark, data_dir))
+    actual = records(result_of(dimensions.build_dim_room, data_dir))
     assert_same_but_for_new_ids(actual, expected, "room_key", tables["dim_room"])
 
 
-def test_load_and_refresh_versions_rooms_after_accepted_deliveries_only(spark, data_dir):
+def test_load_and_refresh_versions_rooms_after_accepted_deliveries_only(result_of, data_dir):
     tables = read_tables(data_dir)
     history = stored_history(tables)
     for day, _, loaded in accepted_states(tables):
         history = plain.refresh_history(history, loaded, day) if loaded else history
-    assert_same_rows(records(site.load_and_refresh(spark, data_dir)), without(plain.numbered(history), "room_key"))
+    assert_same_rows(records(result_of(site.load_and_refresh, data_dir)), without(plain.numbered(history), "room_key"))
 
 
-def test_a_stopped_run_ends_like_an_unbroken_one(spark, data_dir):
+def test_a_stopped_run_ends_like_an_unbroken_one(result_of, data_dir):
     tables = read_tables(data_dir)
     store = [plain.by_code(tables), *(loaded for _, _, loaded in accepted_states(tables) if loaded)][-1]
     rooms, dormitories = plain.by_id(store, "rooms"), plain.by_id(store, "dormitories")
@@ -184,10 +183,10 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, data_dir):
             repair_cost=request["repair_cost"],
         )
     expected = [dict(zip(("dorm_code", "issue_type", "dorm_name"), key), **values) for key, values in sums.items()]
-    assert_same_rows(records(recovery.resume_after_stop(spark, data_dir)), expected)
+    assert_same_rows(records(result_of(recovery.resume_after_stop, data_dir)), expected)
 
 
-def test_setup_from_the_first_delivery(spark, data_dir):
+def test_setup_from_the_first_delivery(result_of, data_dir):
     tables = read_tables(data_dir)
     first = next(iter(plain.deliveries(tables["master_feed"], tables["event_feed"]).values()), [])
     store = plain.load(plain.by_code({}), first) or plain.by_code({})
@@ -196,7 +195,8 @@ def test_setup_from_the_first_delivery(spark, data_dir):
     expected = []
     for dormitory_id, dormitory in plain.by_id(store, "dormitories").items():
         own = {room_id for room_id, room in rooms.items() if room["dormitory_id"] == dormitory_id}
-        paid = [row["amount_paid"] for row in store["payments"].values() if stays[row["assignment_id"]]["room_id"] in own]
+        housed = {stay_id for stay_id, stay in stays.items() if stay["room_id"] in own}
+        paid = [row["amount_paid"] for row in store["payments"].values() if row["assignment_id"] in housed]
         costs = [row["repair_cost"] for row in store["maintenance_requests"].values() if row["room_id"] in own]
         expected.append(
             {
@@ -209,4 +209,4 @@ def test_setup_from_the_first_delivery(spark, data_dir):
                 "repair_cost": sum(costs),
             }
         )
-    assert_same_rows(records(site.setup_from_files(spark, data_dir)), expected)
+    assert_same_rows(records(result_of(site.setup_from_files, data_dir)), expected)

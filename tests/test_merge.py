@@ -77,7 +77,8 @@ def test_versions_are_closed_and_opened(spark):
 
 
 def test_row_rules_count_code_points_and_digits(spark):
-    spec = TableSpec("t", (text("code", 2), Field("rate", "decimal(5,2)", nullable=True)), checks=(at_least("rate", 0),))
+    fields = (text("code", 2), Field("rate", "decimal(5,2)", nullable=True))
+    spec = TableSpec("t", fields, checks=(at_least("rate", 0),))
     rows = small_table(spark, [("😀😀", 999), ("", None), ("ab ", 1000), (None, -1)], "code string, rate int")
     assert tuples(rule_violations(rows, spec.rules), "rule_kind", "bad_value") == [
         ("length", "ab "),

@@ -21,7 +21,8 @@ def stays_with_students(tables: dict) -> list[dict]:
 def roommates(tables: dict) -> dict[int, set[int]]:
     neighbours = defaultdict(set)
     for a, b in combinations(stays_with_students(tables), 2):
-        if a["room_id"] == b["room_id"] and a["assigned_from"] <= b["assigned_to"] and b["assigned_from"] <= a["assigned_to"]:
+        overlap = a["assigned_from"] <= b["assigned_to"] and b["assigned_from"] <= a["assigned_to"]
+        if overlap and a["room_id"] == b["room_id"]:
             neighbours[a["student_id"]].add(b["student_id"])
             neighbours[b["student_id"]].add(a["student_id"])
     return neighbours
@@ -36,12 +37,12 @@ def distances(neighbours: dict[int, set[int]], start: int) -> dict[int, int]:
     return hops
 
 
-def test_roommate_groups(spark, data_dir):
+def test_roommate_groups(result_of, data_dir):
     tables = read_tables(data_dir)
     neighbours = roommates(tables)
     groups = {row["student_id"]: distances(neighbours, row["student_id"]) for row in tables["students"]}
     expected = sorted((student, min(group), len(group)) for student, group in groups.items())
-    assert tuples(roommate_groups(spark, data_dir)) == expected
+    assert tuples(result_of(roommate_groups, data_dir)) == expected
 
 
 @pytest.mark.parametrize("session", ["spark", "scattered"])
@@ -53,26 +54,26 @@ def test_components_of_long_chains(request, session):
     assert len({(vertex // 1000, component) for vertex, component in labels}) == len(set(dict(labels).values())) == 3
 
 
-def test_pest_contact_distance(spark, data_dir):
+def test_pest_contact_distance(result_of, data_dir):
     tables = read_tables(data_dir)
     neighbours = roommates(tables)
     nearest = {}
-    for source in {row["reported_by_student_id"] for row in tables["maintenance_requests"] if row["issue_type"] == "Pests"}:
+    reports = [row for row in tables["maintenance_requests"] if row["issue_type"] == "Pests"]
+    for source in {row["reported_by_student_id"] for row in reports}:
         for student, hops in distances(neighbours, source).items():
             nearest[student] = min(nearest.get(student, (hops, source)), (hops, source))
-    assert tuples(pest_contact_distance(spark, data_dir)) == sorted((student, *found) for student, found in nearest.items())
+    expected = sorted((student, *found) for student, found in nearest.items())
+    assert tuples(result_of(pest_contact_distance, data_dir)) == expected
 
 
 def test_contacts_are_traced_along_a_chain_of_handover_days(spark, tmp_path):
-    first = date(2026, 1, 1)
-    stays = [
-        booking(n, student_id=n, assigned_from=first + timedelta(n), assigned_to=first + timedelta(n + 1)) for n in range(25)
-    ]
+    days = [date(2026, 1, 1) + timedelta(n) for n in range(26)]
+    stays = [booking(n, student_id=n, assigned_from=days[n], assigned_to=days[n + 1]) for n in range(25)]
     store = store_of(stays, maintenance_requests=[repair(1, issue_type="Pests", reported_by_student_id=24)])
     assert tuples(pest_contact_distance(spark, write_tables(tmp_path, **store))) == [(n, 24 - n, 24) for n in range(25)]
 
 
-def test_dormitory_move_rank(spark, data_dir):
+def test_dormitory_move_rank(result_of, data_dir):
     tables = read_tables(data_dir)
     codes = {row["dormitory_id"]: row["dorm_code"] for row in tables["dormitories"]}
     place = {room["room_id"]: codes[room["dormitory_id"]] for room in tables["rooms"]}
@@ -89,6 +90,7 @@ def test_dormitory_move_rank(spark, data_dir):
             received[destination] += scores[origin] / left[origin]
         scores = {code: 0.15 / len(codes) + 0.85 * received[code] for code in scores}
 
-    actual = records(dormitory_move_rank(spark, data_dir))
+    actual = records(result_of(dormitory_move_rank, data_dir))
     assert {row["dorm_code"]: row.pop("score") for row in actual} == pytest.approx(scores, abs=1e-12)
-    assert_same_rows(actual, [{"dorm_code": code, "moves_in": entered[code], "moves_out": left[code]} for code in scores])
+    traffic = [{"dorm_code": code, "moves_in": entered[code], "moves_out": left[code]} for code in scores]
+    assert_same_rows(actual, traffic)
