@@ -23,7 +23,8 @@ def month_length(day: Column | str) -> Column:
 
 def months_spanning(first: Column | str, last: Column | str) -> Column:
     """The first days of all months from that of ``first`` to that of ``last``; null if the months are reversed."""
-    first, last = month_start(first), month_start(last)
+    # Spark steps through local time. Ending on the month's last day keeps that month where clocks skip a midnight.
+    first, last = month_start(first), F.last_day(last)
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 

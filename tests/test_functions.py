@@ -64,3 +64,12 @@ def test_calendar_expressions(value_of):
     assert value_of(F.array(housing_year(july), housing_year(august))) == [2023, 2024]
     assert value_of(months_spanning(july, august)) == [date(2024, 7, 1), date(2024, 8, 1)]
     assert value_of(months_spanning(august, july)) is None
+
+
+def test_no_month_is_lost_where_the_clocks_skip_a_midnight(spark, value_of):
+    spark.conf.set("spark.sql.session.timeZone", "America/Asuncion")
+    try:
+        months = value_of(months_spanning(F.lit(date(2023, 10, 1)), F.lit(date(2023, 11, 1))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert months == [date(2023, 10, 1), date(2023, 11, 1)]
