@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.analytics import allocation, features, maintenance, money, occupancy, residents, roommates, swaps
 from bunkhouse.learning import fault_clusters, payment_risk, prices, repairs
-from bunkhouse.plans import dimensions, facts, recovery, refresh, site, store_load
+from bunkhouse.plans import dimensions, facts, recovery, refresh, site, store_load, table_loads
 from bunkhouse.quality import audits, codes, line_rules, profiles, quarantine
 from bunkhouse.reports import store, warehouse
 from bunkhouse.sources import csv_feeds
@@ -25,16 +25,16 @@ JOBS: dict[str, Job] = {
         recovery.resume_after_stop,
         store_load.load_store,
         store_load.refusal_reasons,
-        store_load.load_students,
-        store_load.load_dormitories,
-        store_load.load_room_types,
-        store_load.load_rooms,
-        store_load.load_staff,
-        store_load.load_applications,
-        store_load.load_room_assignments,
-        store_load.load_payments,
-        store_load.load_maintenance_requests,
-        store_load.assign_surrogate_keys,
+        table_loads.load_students,
+        table_loads.load_dormitories,
+        table_loads.load_room_types,
+        table_loads.load_rooms,
+        table_loads.load_staff,
+        table_loads.load_applications,
+        table_loads.load_room_assignments,
+        table_loads.load_payments,
+        table_loads.load_maintenance_requests,
+        table_loads.assign_surrogate_keys,
         refresh.refresh_warehouse,
         dimensions.build_dim_date,
         dimensions.build_dim_dormitory,

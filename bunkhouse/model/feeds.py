@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from bunkhouse.model import store
-from bunkhouse.model.spec import MONEY, Field, Rule, TableSpec, unconstrained
+from bunkhouse.model.spec import MONEY, Field, Lookup, Rule, TableSpec, unconstrained
 
 STUDENT_FILE = TableSpec(
     "students",
@@ -100,15 +100,6 @@ def archive_of(row_type: str) -> TableSpec:
     return MASTER_FEED if row_type in MASTER_FILES else EVENT_FEED
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """A feed column with a parent's code, and the table column that gets the parent's id."""
-
-    code_column: str
-    id_column: str
-    parent: TableSpec
-
-
 @dataclass(frozen=True)
 class FeedMapping:
     """How lines of one row type fill one store table.

@@ -69,6 +69,15 @@ class ForeignKey:
     parent: TableSpec
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A source column with a parent's code, and the table column that gets the parent's id."""
+
+    code_column: str
+    id_column: str
+    parent: TableSpec
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's schema and rules.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.model.spec import ForeignKey, Rule, TableSpec, Unique
-from bunkhouse.operators.rows import any_of
+from bunkhouse.operators.keys import Parents
+from bunkhouse.operators.rows import any_of, stack
 
 
 def conform(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
@@ -39,21 +40,24 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, parent_id: str
 
 def count_broken(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """In one pass, a row per rule with its ``rule_kind``, its ``column_name`` and its number of ``violations``."""
-    counts = ", ".join(f"struct({_counted(rule.kind, rule.column, f'count_if({rule.broken})')})" for rule in rules)
-    return rows.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
+    counts = (
+        f"struct('{rule.kind}' AS rule_kind, '{rule.column}' AS column_name, count_if({rule.broken}) AS violations)"
+        for rule in rules
+    )
+    return rows.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
 
 
 def count_shared(rows: DataFrame, rule: Unique) -> DataFrame:
     """Like :func:`count_broken`, for the values that several rows share."""
     shared = duplicate_keys(rows, rule.columns, rule.where)
-    return shared.selectExpr(f"struct({_counted('unique', ', '.join(rule.columns))}) AS found").select("found.*")
-
+    return count_broken(shared, [Rule("unique", ", ".join(rule.columns), "true")])
 
-def count_missing(rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """Like :func:`count_broken`, for the distinct ids that match no parent."""
-    missing = orphans(rows.select(key.column).distinct(), key.column, parents, key.parent.id)
-    return missing.selectExpr(f"struct({_counted('parent', key.column)}) AS found").select("found.*")
 
-
-def _counted(kind: str, column: str, count: str = "count(*)") -> str:
-    return f"'{kind}' AS rule_kind, '{column}' AS column_name, {count} AS violations"
+def count_missing(rows: DataFrame, keys: Sequence[ForeignKey], read: Parents) -> DataFrame:
+    """Like :func:`count_broken`, for the distinct ids that match no parent. All keys share one pass and one join."""
+    used = rows.selectExpr(f"posexplode(array({', '.join(key.column for key in keys)})) AS (place, id)")
+    known = stack(
+        read(key.parent).selectExpr(f"{place} AS place", f"{key.parent.id} AS id") for place, key in enumerate(keys)
+    )
+    missing = used.filter("id IS NOT NULL").distinct().join(known, ["place", "id"], "left_anti")
+    return count_broken(missing, [Rule("parent", key.column, f"place = {place}") for place, key in enumerate(keys)])

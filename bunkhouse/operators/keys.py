@@ -5,8 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.model.feeds import Lookup
-from bunkhouse.model.spec import TableSpec
+from bunkhouse.model.spec import Lookup, TableSpec
 
 ID_LANES = 16384
 

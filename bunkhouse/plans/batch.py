@@ -171,7 +171,8 @@ class Batch:
         if not staged.count or not (unique or spec.foreign_keys):
             return []
         counts = [count_shared(self.table(spec), rule) for rule in unique]
-        counts += [count_missing(staged.rows, key, self.identities(key.parent)) for key in spec.foreign_keys]
+        if spec.foreign_keys:
+            counts.append(count_missing(staged.rows, spec.foreign_keys, self.identities))
         return [Violation(spec.name, *found) for found in stack(counts).collect() if found.violations]
 
     def _final_files(self, staged: _Staged) -> TableFiles:
@@ -188,8 +189,8 @@ class Batch:
         return TableFiles(paths, rows, max(before.last_id, staged.last_id))
 
 
-def adopt(area: Area, tables: Tables, specs: Sequence[TableSpec], **note) -> Release:
-    """Publish existing tables in an area without copying them. They are trusted to keep their rules."""
+def adopt(area: Area, tables: Tables, specs: Sequence[TableSpec]) -> Area:
+    """Start an area from existing tables, unless it has its own. They are not copied, and are trusted to be sound."""
 
     def measure(spec: TableSpec) -> TableFiles:
         paths = [folders.absolute(area.spark, path) for path in tables.paths[spec.name]]
@@ -197,5 +198,8 @@ def adopt(area: Area, tables: Tables, specs: Sequence[TableSpec], **note) -> Rel
         ((rows, last_id),) = table.selectExpr("count(*)", f"coalesce(max({spec.id or 0}), 0)").collect()
         return TableFiles(paths, rows, last_id)
 
-    files = run_together(area.spark, measure, specs)
-    return area.publish(area.latest(), {spec.name: table_files for spec, table_files in zip(specs, files)}, note)
+    base = area.latest()
+    if not base.tables:
+        files = run_together(area.spark, measure, specs)
+        area.publish(base, {spec.name: table_files for spec, table_files in zip(specs, files)}, {})
+    return area

@@ -13,7 +13,7 @@ from bunkhouse.model.warehouse import DIM_DATE, DIM_DORMITORY, DIM_FEATURE, DIM_
 from bunkhouse.operators.ordered import with_position
 from bunkhouse.plans import star
 from bunkhouse.plans.batch import Batch, Refused
-from bunkhouse.plans.refresh import Refresh, scratch_warehouse
+from bunkhouse.plans.refresh import Refresh, warehouse_for
 from bunkhouse.sources.deliveries import archived_deliveries
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
@@ -89,6 +89,6 @@ def numbered_versions(dim_room: DataFrame) -> DataFrame:
 def build_dim_room(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
     """Bring the room history up to date: close the versions that differ from the store and open new ones."""
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, scratch_warehouse(tables), as_of)
+    steps = Refresh(tables, warehouse_for(tables), as_of)
     steps.version_rooms()
     return numbered_versions(steps.publish().read(spark, DIM_ROOM))

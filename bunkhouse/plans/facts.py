@@ -16,7 +16,7 @@ from bunkhouse.operators.merge import CHANGE, UNCHANGED, upserts
 from bunkhouse.operators.rows import last_per_key
 from bunkhouse.plans import star
 from bunkhouse.plans.batch import Batch, Refused
-from bunkhouse.plans.refresh import Refresh, scratch_warehouse
+from bunkhouse.plans.refresh import Refresh, warehouse_for
 from bunkhouse.session import run_steps
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
@@ -50,7 +50,7 @@ def build_fact_occupancy(spark: SparkSession, data_dir: str, as_of: date = OPENI
     A rate of 1000 or more blocks publishing. The rows are returned all the same, so that the cause can be found.
     """
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, scratch_warehouse(tables), as_of)
+    steps = Refresh(tables, warehouse_for(tables), as_of)
     rooms, _ = run_steps(spark, steps.key_rooms, partial(steps.add_dates, ["room_assignments"]))
     steps.rebuild_occupancy(rooms)
     try:
@@ -73,7 +73,7 @@ def build_fact_occupancy(spark: SparkSession, data_dir: str, as_of: date = OPENI
 def build_fact_maintenance(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
     """Rebuild the daily maintenance fact by room, staff member and issue type, under the room's dormitory."""
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, scratch_warehouse(tables), as_of)
+    steps = Refresh(tables, warehouse_for(tables), as_of)
     add_dates = partial(steps.add_dates, ["maintenance_requests"])
     rooms, *_ = run_steps(spark, steps.key_rooms, add_dates, steps.overwrite_staff)
     steps.rebuild_maintenance(rooms)
@@ -87,7 +87,7 @@ def build_bridge_room_feature(
 ) -> DataFrame:
     """Rebuild the bridge between the current room versions and the listed features."""
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, scratch_warehouse(tables), as_of)
+    steps = Refresh(tables, warehouse_for(tables), as_of)
     run_steps(spark, steps.add_features, steps.version_rooms)
     steps.rebuild_bridge(features)
     warehouse = Tables.of_releases(spark, steps.publish())

@@ -6,16 +6,14 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bunkhouse.model.feeds import MAPPINGS, FeedMapping, archive_of
-from bunkhouse.model.spec import Field, TableSpec
+from bunkhouse.model.feeds import MAPPINGS, FeedMapping
 from bunkhouse.model.store import STORE
 from bunkhouse.operators.keys import Parents, resolve_codes
-from bunkhouse.operators.merge import deletes, inserts, upserts
+from bunkhouse.operators.merge import deletes, upserts
 from bunkhouse.operators.rows import small_table, stack
-from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, Violation, adopt
-from bunkhouse.session import run_steps, run_together
+from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, adopt
+from bunkhouse.session import run_together
 from bunkhouse.sources.deliveries import Delivery, archived_deliveries
 from bunkhouse.sources.releases import Area, Release
 from bunkhouse.sources.scratch import scratch_folder
@@ -23,15 +21,6 @@ from bunkhouse.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
 
-LAST_LOAD = "last_load_date"
-
-APPLICATION_IDS = TableSpec(
-    "applications",
-    (Field("application_code", "string"), Field("application_id", "bigint")),
-    id="application_id",
-    key=("application_code",),
-).with_date("first_load_date")
-
 
 def parents_first(mappings: Iterable[FeedMapping]) -> list[list[FeedMapping]]:
     """Group mappings, given parents before children, into waves whose tables do not look each other up."""
@@ -44,17 +33,18 @@ def parents_first(mappings: Iterable[FeedMapping]) -> list[list[FeedMapping]]:
     return [waves[depth] for depth in sorted(waves)]
 
 
-def _table_rows(mapping: FeedMapping, lines: DataFrame, parents: Parents) -> DataFrame:
+def table_rows(mapping: FeedMapping, lines: DataFrame, parents: Parents) -> DataFrame:
     """The rows that feed lines stand for, without their own ids. Lines that fail a lookup give none."""
     sent = lines.selectExpr(*mapping.feed_columns)
     return resolve_codes(sent.distinct() if mapping.distinct else sent, mapping.lookups, parents)
 
 
-def _stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents) -> None:
+def stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents) -> None:
+    """Stage what one delivery's lines change in one table."""
     # The parent ids are taken from the parents, which never lose a row, so the references hold without a check.
     spec = replace(mapping.table, foreign_keys=())
     stored = batch.stored(spec)
-    changes = upserts(stored, _table_rows(mapping, lines, parents), spec.key)
+    changes = upserts(stored, table_rows(mapping, lines, parents), spec.key)
     if mapping.snapshot:
         # A line that was skipped at a lookup still shows that its row exists.
         changes = stack([changes, deletes(stored.select(spec.id, *spec.key), lines, spec.key)])
@@ -72,7 +62,7 @@ def load_delivery(store: Area, delivery: Delivery, thorough: bool = False) -> Re
     batch = Batch(store)
 
     def stage(mapping: FeedMapping) -> None:
-        _stage_table(batch, mapping, delivery.lines[mapping.row_type], batch.identities)
+        stage_table(batch, mapping, delivery.lines[mapping.row_type], batch.identities)
 
     for wave in parents_first(MAPPINGS.values()):
         run_together(store.spark, stage, wave)
@@ -80,10 +70,11 @@ def load_delivery(store: Area, delivery: Delivery, thorough: bool = False) -> Re
             break
     if thorough:
         batch.check_keys()
-    return _conclude(batch, delivery.load_date)
+    return conclude(batch, delivery.load_date)
 
 
-def _conclude(batch: Batch, load_date: date) -> Release:
+def conclude(batch: Batch, load_date: date) -> Release:
+    """Publish a staged delivery, or else record why it was refused."""
     try:
         return batch.publish(load_date=load_date.isoformat(), accepted=True)
     except Refused as refusal:
@@ -97,6 +88,11 @@ def record_refusal(store: Area, base: Release, load_date: date, refusal: Refused
     return store.publish(base, {}, {"load_date": load_date.isoformat(), "accepted": False, "violations": violations})
 
 
+def finished_loads(store: Area) -> list[Release]:
+    """The loads so far, accepted or refused, oldest first."""
+    return [release for release in store.history() if "load_date" in release.note]
+
+
 def load_date_of(load: Release) -> date:
     return date.fromisoformat(load.note["load_date"])
 
@@ -130,8 +126,7 @@ def refusal_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
 
 def _load_archive(spark: SparkSession, data_dir: str, thorough: bool) -> list[Release]:
     tables = open_tables(spark, data_dir)
-    store = Area(spark, scratch_folder(spark, "store"))
-    adopt(store, tables, STORE)
+    store = adopt(Area(spark, scratch_folder(spark, "store")), tables, STORE)
     return [load_delivery(store, delivery, thorough=thorough) for delivery in archived_deliveries(tables)]
 
 
@@ -143,104 +138,3 @@ def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every archived delivery and list, across all nine tables, the rules for which any was refused."""
     return refusal_log(spark, _load_archive(spark, data_dir, thorough=True))
-
-
-def _faults_by_delivery(spec: TableSpec, rows: DataFrame, archive: DataFrame) -> dict[date, list[Violation]]:
-    """Judge all deliveries of an archive in one pass, as far as that needs no stored row. Oldest come first.
-
-    Each code counts once per delivery: as repeated, or else under the first single-row rule that it breaks.
-    """
-    rules = [rule for rule in spec.rules if rule.column != spec.id]
-    cases = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules))
-    reasons = [*((rule.kind, rule.column) for rule in rules), ("repeat", spec.code)]
-    reason = F.expr(f"IF(count(*) > 1, {len(reasons) - 1}, min(CASE {cases} END)) AS reason")
-    faults = rows.groupBy(LAST_LOAD, spec.code).agg(reason).filter("reason IS NOT NULL").drop(spec.code)
-    days = archive.selectExpr(f"load_date AS {LAST_LOAD}")
-    by_delivery: dict[date, list[Violation]] = {}
-    for day, number, count in stack([faults, days]).groupBy(LAST_LOAD, "reason").count().collect():
-        found = by_delivery.setdefault(day, [])
-        if number is not None:
-            found.append(Violation(spec.name, *reasons[number], count))
-    return dict(sorted(by_delivery.items()))
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Apply every archived delivery to one store table, with its parents as stored, and return the final table.
-
-    Each delivery is accepted or refused on this table's rules alone, and one with a faulty line never meets the
-    table. ``last_load_date`` is the last accepted delivery that sent the row.
-    """
-    tables = open_tables(spark, data_dir)
-    spec = MAPPINGS[name].table.with_date(LAST_LOAD)
-    mapping = replace(MAPPINGS[name], table=spec)
-    lines = tables.lines(mapping.row_type).withColumnRenamed("load_date", LAST_LOAD)
-    rows, archive = _table_rows(mapping, lines, tables.read), tables.read(archive_of(mapping.row_type))
-    store = Area(spark, scratch_folder(spark, name))
-    faults, _ = run_steps(spark, lambda: _faults_by_delivery(spec, rows, archive), lambda: adopt(store, tables, [spec]))
-    for day, violations in faults.items():
-        if violations:
-            record_refusal(store, store.latest(), day, Refused(violations))
-        else:
-            batch = Batch(store)
-            _stage_table(batch, mapping, lines.filter(F.col(LAST_LOAD) == day), tables.read)
-            _conclude(batch, day)
-    return store.read(spec)
-
-
-def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert students by code; emails and phones must stay unique."""
-    return load_table(spark, data_dir, "students")
-
-
-def load_dormitories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert dormitories by code; names may be shared."""
-    return load_table(spark, data_dir, "dormitories")
-
-
-def load_room_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the room types named in the room feed; a type sent with two capacities refuses the delivery."""
-    return load_table(spark, data_dir, "room_types")
-
-
-def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert rooms by code, looking up their dormitory and room type."""
-    return load_table(spark, data_dir, "rooms")
-
-
-def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert staff by code, looking up their home dormitory; phones must stay unique."""
-    return load_table(spark, data_dir, "staff")
-
-
-def load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert applications from the assignment lines, looking up the student and the preferred room type."""
-    return load_table(spark, data_dir, "applications")
-
-
-def load_room_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert stays from the assignment lines, at most one per application; overlap and capacity are not checked."""
-    return load_table(spark, data_dir, "room_assignments")
-
-
-def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert payments from the assignment lines, looking up their stay."""
-    return load_table(spark, data_dir, "payments")
-
-
-def load_maintenance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synchronize requests with each delivered snapshot: insert, overwrite, and delete those no longer listed."""
-    return load_table(spark, data_dir, "maintenance_requests")
-
-
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a lasting map from application codes to ids; each delivery's unseen codes get ids above all earlier ones."""
-    tables = open_tables(spark, data_dir)
-    area = Area(spark, scratch_folder(spark, "application-ids"))
-    adopt(area, tables, [APPLICATION_IDS])
-    for delivery in archived_deliveries(tables, ["assignment"]):
-        codes = delivery.lines["assignment"].select("application_code").dropna()
-        batch = Batch(area)
-        unseen = inserts(batch.stored(APPLICATION_IDS), codes, APPLICATION_IDS.key)
-        batch.merge(APPLICATION_IDS, unseen.withColumn("first_load_date", F.lit(delivery.load_date)))
-        batch.publish(load_date=delivery.load_date.isoformat())
-    return area.read(APPLICATION_IDS)

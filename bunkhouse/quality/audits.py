@@ -66,7 +66,8 @@ def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = tables.read(spec)
         counts = [count_broken(rows, [rule for rule in spec.rules if rule.kind != "size"])]
         counts += [count_shared(rows, rule) for rule in (Unique((spec.id,)), Unique(spec.key), *spec.unique)]
-        counts += [count_missing(rows, key, tables.read(key.parent)) for key in spec.foreign_keys]
+        if spec.foreign_keys:
+            counts.append(count_missing(rows, spec.foreign_keys, tables.read))
         return stack(counts).selectExpr(f"'{spec.name}' AS table_name", "column_name", "rule_kind", "violations")
 
     return stack(map(audit, STORE))

@@ -7,7 +7,7 @@ import pytest
 
 from bunkhouse.catalog import JOBS
 from bunkhouse.model.store import OPENING_DATE
-from bunkhouse.plans import dimensions, recovery, site, store_load
+from bunkhouse.plans import dimensions, recovery, site, store_load, table_loads
 from tests import plain_store as plain
 from tests.tables import assert_same_rows, read_tables, records
 
@@ -82,7 +82,7 @@ def test_surrogate_keys_rise_with_each_delivery(result_of, data_dir):
         for line in lines:
             if line["row_type"] == "assignment" and line["application_code"] is not None:
                 expected.setdefault(line["application_code"], (None, day))
-    actual = records(result_of(store_load.assign_surrogate_keys, data_dir))
+    actual = records(result_of(table_loads.assign_surrogate_keys, data_dir))
     columns = ("application_code", "application_id", "first_load_date")
     rows = [dict(zip(columns, (code, *values))) for code, values in expected.items()]
     assert_same_but_for_new_ids(actual, rows, "application_id", tables["applications"])
