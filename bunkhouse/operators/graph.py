@@ -102,7 +102,7 @@ def page_rank(vertices: DataFrame, edges: DataFrame, steps: int, damping: float)
     shares = materialize(edges.join(outflow, "origin").select("origin", "destination", share), "shares")
     count = max(vertices.count(), 1)
     even = 1 / count
-    received = vertices.selectExpr("vertex", "0D AS received").limit(0)
+    received = vertices.selectExpr("vertex", "0D AS received").filter("false")
     for _ in range(steps):
         flows = shares.join(received.toDF("origin", "received"), "origin", "left")
         inflow = F.expr("sum(share * score) AS received")

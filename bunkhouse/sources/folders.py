@@ -4,9 +4,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -19,7 +19,9 @@ from bunkhouse.sources import folders
 def read_table(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
     """Read Parquet folders with a table's declared schema. Without folders the table is empty."""
     if not paths:
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.type}) AS {f.name}" for f in spec.fields)).limit(0)
+        # Stated like this, Spark knows that there are no rows, and leaves out every join with them.
+        columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in spec.fields)
+        return spark.sql(f"SELECT {columns} WHERE false")
     return spark.read.schema(spec.schema).parquet(*paths)
 
 
