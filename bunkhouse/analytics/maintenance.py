@@ -57,9 +57,12 @@ def maintenance_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     months = requests.agg(months_spanning(F.min("request_date"), latest)).scalar()
     # Requests that open and close in the same months move through the backlog together.
     cohorts = (
-        requests.join(tables["rooms"].join(tables["dormitories"], "dormitory_id"), "room_id")
-        .groupBy("dorm_code", month_start("request_date").alias("opens"), month_start("completed_date").alias("closes"))
+        requests.withColumns({"opens": month_start("request_date"), "closes": month_start("completed_date")})
+        .groupBy("room_id", "opens", "closes")
         .agg(F.count("*").alias("requests"), F.min("request_date").alias("oldest"))
+        .join(tables["rooms"].join(tables["dormitories"], "dormitory_id"), "room_id")
+        .groupBy("dorm_code", "opens", "closes")
+        .agg(F.sum("requests").alias("requests"), F.min("oldest").alias("oldest"))
     )
     monthly = (
         cohorts.withColumn("until", F.coalesce("closes", F.array_max(months)))
@@ -120,13 +123,15 @@ def staff_workload_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables["maintenance_requests"].withColumnRenamed("assigned_staff_id", "staff_id")
     stays = tables["room_assignments"].withColumnRenamed("assigned_by_staff_id", "staff_id")
     handled = (
-        requests.join(tables["rooms"].selectExpr("room_id", "dormitory_id AS site_id"), "room_id")
+        requests.groupBy("staff_id", "room_id")
+        .agg(F.count("*").alias("requests"), F.expr("count_if(maintenance_status = 'Open') AS open"))
+        .join(tables["rooms"].selectExpr("room_id", "dormitory_id AS site_id"), "room_id")
         .join(staff, "staff_id")
         .groupBy("staff_id")
         .agg(
-            F.count("*").alias("requests_count"),
-            F.expr("count_if(maintenance_status = 'Open') AS open_requests"),
-            F.expr("count_if(site_id != dormitory_id) AS away_requests"),
+            F.sum("requests").alias("requests_count"),
+            F.sum("open").alias("open_requests"),
+            F.expr("sum(requests) FILTER (WHERE site_id != dormitory_id) AS away_requests"),
         )
     )
     counts = map(or_zero, ("stays_assigned", "requests_count", "open_requests", "away_requests"))

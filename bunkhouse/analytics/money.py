@@ -91,7 +91,8 @@ def dormitory_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     sums = [total("revenue").alias("revenue"), total("repair_cost").alias("repair_cost")]
-    by_dormitory = entries.join(tables["rooms"], "room_id").groupBy("dormitory_id", "year_number").agg(*sums)
+    by_room = entries.groupBy("room_id", "year_number").agg(*sums)
+    by_dormitory = by_room.join(tables["rooms"], "room_id").groupBy("dormitory_id", "year_number").agg(*sums)
     path = ["year_number", "city", "district", "dorm_code"]
     level = "CASE grouping_id() WHEN 0 THEN 'dormitory' WHEN 1 THEN 'district' WHEN 3 THEN 'city' ELSE 'all' END"
     return (

@@ -19,6 +19,7 @@ from bunkhouse.reports.metastore import publish_to_metastore
 from bunkhouse.reports.warehouse import publish_views
 from bunkhouse.session import build_session
 from bunkhouse.sources.database import Database, import_tables
+from bunkhouse.sources.releases import Area
 from bunkhouse.sources.tables import open_tables
 from bunkhouse.streaming.inbox import Stream
 
@@ -63,8 +64,10 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _list_unused(args: argparse.Namespace) -> None:
     site = _site(args)
-    for folder in (*site.store.unused_folders(args.keep), *site.warehouse.unused_folders(args.keep)):
-        print(folder)
+    # A streaming job keeps its releases in its folder itself.
+    for area in (site.store, site.warehouse, Area(site.spark, args.site)):
+        for folder in area.unused_folders(args.keep):
+            print(folder)
 
 
 def _history(args: argparse.Namespace) -> DataFrame:
@@ -133,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("--tables", nargs="+", default=[spec.name for spec in STORE])
     command("refresh", _refresh, "refresh the warehouse from the store", on_site, dated)
     command("publish", _publish, "point views in the metastore at the warehouse", on_site).add_argument("database")
-    unused = command("unused", _list_unused, "list the folders that no recent release needs", on_site)
+    unused = command("unused", _list_unused, "list what no recent release of a site or stream needs", on_site)
     unused.add_argument("--keep", type=int, default=5, help="number of releases that must stay readable")
     history = command("history", _history, "show what each load changed", on_site, with_result)
     history.add_argument("--refusals", action="store_true", help="show why loads were refused instead")

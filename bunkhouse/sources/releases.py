@@ -6,8 +6,10 @@ area takes one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bunkhouse.model.spec import TableSpec
 from bunkhouse.sources import folders
 
+_TABLE_FOLDER = re.compile("[0-9a-f]{32}")
+
 
 def read_table(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
     """Read Parquet folders with a table's declared schema. Without folders the table is empty."""
@@ -78,8 +82,11 @@ class Area:
     def publish(self, base: Release, tables: Mapping[str, TableFiles], note: dict) -> Release:
         """Publish the successor of ``base``, with the given tables replaced and all others carried over."""
         release = Release(base.number + 1, {**base.tables, **tables}, note)
-        content = json.dumps(asdict(release), indent=2)
-        folders.create_text(self.spark, self._listing, f"{release.number:010d}.json", content)
+        content = asdict(release)
+        # The area's own folders are listed without its root, so that it can be copied elsewhere.
+        for files in content["tables"].values():
+            files["paths"] = [path.removeprefix(f"{self.root}/") for path in files["paths"]]
+        folders.create_text(self.spark, self._listing, f"{release.number:010d}.json", json.dumps(content, indent=2))
         return release
 
     def unused_folders(self, keep: int) -> list[str]:
@@ -88,11 +95,17 @@ class Area:
             raise ValueError("The latest release must be kept")
         releases = self.history()[-keep:]
         used = {path for release in releases for files in release.tables.values() for path in files.paths}
-        tables = {f"{self.root}/{name}" for name in folders.list_names(self.spark, self.root)} - {self._listing}
-        written = {f"{table}/{name}" for table in tables for name in folders.list_names(self.spark, table)}
+        written = {
+            f"{self.root}/{table}/{name}"
+            for table in folders.list_names(self.spark, self.root)
+            for name in folders.list_names(self.spark, f"{self.root}/{table}")
+            if _TABLE_FOLDER.fullmatch(name)
+        }
         return sorted(written - used)
 
     def _load(self, name: str) -> Release:
         content = json.loads(folders.read_text(self.spark, f"{self._listing}/{name}"))
+        for files in content["tables"].values():
+            files["paths"] = [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in files["paths"]]
         tables = {table: TableFiles(**files) for table, files in content["tables"].items()}
         return Release(content["number"], tables, content["note"])

@@ -1,5 +1,7 @@
 """Validated, all-or-nothing publishing."""
 
+import shutil
+
 import pytest
 
 from bunkhouse.model.spec import Field, ForeignKey, TableSpec, Unique, text
@@ -67,6 +69,15 @@ def test_many_small_inserts_are_gathered_into_one_folder(area, monkeypatch):
     assert replaced <= set(area.unused_folders(keep=1)) and replaced.isdisjoint(area.unused_folders(keep=2))
 
 
+def test_a_copied_area_reads_its_own_files(area, tmp_path, tmp_path_factory):
+    with_parents(area, ("a", "x")).publish()
+    folder = str(shutil.copytree(tmp_path, tmp_path_factory.mktemp("backup") / "area"))
+    copy = Area(area.spark, folder)
+    assert tuples(copy.read(PARENTS)) == tuples(area.read(PARENTS))
+    assert all(folder in path for path in copy.read(PARENTS).inputFiles())
+    assert copy.unused_folders(keep=1) == []
+
+
 def test_a_writer_that_was_overtaken_cannot_publish(area):
     slow = with_parents(area, ("a", "x"))
     with_parents(area, ("b", "x")).publish()

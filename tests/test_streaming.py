@@ -108,3 +108,4 @@ def test_a_stream_runs_from_the_command_line(awkward_dir, stream, arrive):
     assert main([*command, "--store", awkward_dir]) == 0
     expected = sql_definition(requests.stream_maintenance_by_week)
     assert_matches_sql(stream.area.read(requests.WEEKLY_TOTALS), expected, awkward_dir)
+    assert stream.area.unused_folders(keep=1) == []
