@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.rows import differs, last_per_key
+from bunkhouse.operators.rows import any_of, differs, last_per_key
 
 CHANGE = "change"
 COPIES = "copies"
@@ -65,6 +65,18 @@ def newer_rows(target: DataFrame, source: DataFrame, key: Sequence[str], version
     return newer.withColumn(CHANGE, F.when(F.col("_stored").isNull(), INSERTED).otherwise(UPDATED)).drop("_stored")
 
 
+def increments(totals: DataFrame, entries: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """The changes that add entries, which may be negative, to the totals of their key.
+
+    Only keys whose entries do not cancel out are looked up. A row whose ``count`` falls to 0 is deleted.
+    """
+    measures = [column for column in totals.columns if column not in key]
+    summed = entries.groupBy(*key).agg(*(F.sum(name).alias(f"_{name}") for name in measures))
+    moved = summed.filter(any_of(f"_{name} != 0" for name in measures)).join(totals, list(key), "left")
+    change = f"IF({count} IS NULL, '{INSERTED}', IF({count} + _{count} = 0, '{DELETED}', '{UPDATED}')) AS {CHANGE}"
+    return moved.selectExpr(*key, *(f"coalesce({name}, 0) + _{name} AS {name}" for name in measures), change)
+
+
 def deletes(target: DataFrame, snapshot: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that remove the target rows whose key a full snapshot no longer lists."""
     listed = snapshot.select(*key).distinct()

@@ -58,7 +58,7 @@ def history_conflicts(history: DataFrame, code: str) -> DataFrame:
 def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of every declared rule of the store, before trusting an adopted or imported one.
 
-    A single-row rule counts rows, a unique key the shared values, and a reference the distinct missing ids.
+    A single-row rule counts rows, a unique key the shared values, and a foreign key the distinct missing ids.
     """
     tables = open_tables(spark, data_dir)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.model.feeds import EVENT_FEED, MAINTENANCE_LINE
 from bunkhouse.model.spec import MONEY, TOTAL, TableSpec, unconstrained
-from bunkhouse.operators.merge import CHANGE, DELETED, INSERTED, inserts, newer_rows, upserts
+from bunkhouse.operators.merge import CHANGE, INSERTED, increments, inserts, newer_rows
 from bunkhouse.operators.ordered import with_position, with_previous
 from bunkhouse.operators.rows import stack
 from bunkhouse.plans.batch import Batch
@@ -84,14 +84,12 @@ def total_by_week(stream: Stream, store: Tables) -> StreamingQuery:
 
     def stage(batch: Batch, lines: DataFrame) -> None:
         rooms = store["rooms"].join(store["dormitories"], "dormitory_id").select("room_code", "dorm_code")
-        before, totals = batch.stored(CONTRIBUTIONS), batch.stored(WEEKLY_TOTALS)
+        before = batch.stored(CONTRIBUTIONS)
         latest = newer_rows(before, lines, [CODE], "line_id").join(rooms, "room_code", "left")
         added = batch.merge(CONTRIBUTIONS, latest)
         withdrawn = before.join(added, CODE, "left_semi").withColumns({name: -F.col(name) for name in measures})
-        entries = stack(rows.select(*week, *measures) for rows in (totals, added, withdrawn)).dropna(subset=week)
-        changes = upserts(totals, entries.groupBy(*week).agg(*(F.sum(name).alias(name) for name in measures)), week)
-        emptied = F.col("requests_count") == 0
-        batch.merge(WEEKLY_TOTALS, changes.withColumn(CHANGE, F.when(emptied, DELETED).otherwise(F.col(CHANGE))))
+        entries = stack([added, withdrawn]).dropna(subset=week)
+        batch.merge(WEEKLY_TOTALS, increments(batch.stored(WEEKLY_TOTALS), entries, week, "requests_count"))
 
     lines = (
         maintenance_lines(stream)

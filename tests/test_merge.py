@@ -8,7 +8,7 @@ from bunkhouse.model.spec import Field, TableSpec, at_least, text
 from bunkhouse.operators.constraints import conform, duplicate_keys, orphans, rule_violations
 from bunkhouse.operators.history import version_changes
 from bunkhouse.operators.keys import assign_ids
-from bunkhouse.operators.merge import apply_changes, deletes, inserts, newer_rows, upserts
+from bunkhouse.operators.merge import apply_changes, deletes, increments, inserts, newer_rows, replacements, upserts
 from bunkhouse.operators.rows import small_table
 from tests.tables import tuples
 
@@ -48,6 +48,18 @@ def test_only_newer_rows_win(target, source):
     assert tuples(changes) == [("b", 22, "updated"), ("c", 0, "updated"), ("e", 1, "inserted")]
 
 
+def test_increments_touch_only_totals_that_move(source):
+    totals = source(("a", 1), ("b", 2), ("c", 3))
+    entries = source(("a", -1), ("b", 1), ("b", -1), ("c", 1), ("c", 1), ("d", 1), ("e", 1), ("e", -1))
+    changes = increments(totals, entries, ["code"], "v")
+    assert tuples(changes) == [("a", 0, "deleted"), ("c", 5, "updated"), ("d", 1, "inserted")]
+
+
+def test_a_replacement_may_reuse_a_key(source):
+    changes = replacements(source(("a", 1), ("b", 2)), source(("b", 5)))
+    assert tuples(apply_changes(source(("a", 1), ("b", 2), ("c", 3)), changes, ["code"])) == [("b", 5), ("c", 3)]
+
+
 def test_new_ids_are_distinct_higher_and_independent_of_partitioning(spark):
     rows = spark.range(40_000).selectExpr("string(id) AS code", "IF(id % 4 = 0, id, NULL) AS id")
     ids = dict(tuples(assign_ids(rows, "id", ["code"], 50_000)))
