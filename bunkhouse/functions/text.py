@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 _WORD_CHARACTERS = r"\p{L}\p{N}"
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def title_case(text: Column | str) -> Column:
     """Capitalize every run of letters and digits. Unlike ``initcap``, any other character ends a word."""
 
     def capitalize(run: Column) -> Column:
-        word = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
+        first, rest = F.substring(run, 1, 1), F.substr(run, F.lit(2))
+        # Plain ASCII spares each executor the seconds that Spark takes to load its Unicode case tables.
+        plain = F.concat(F.translate(first, ascii_lowercase, ascii_uppercase), _ascii_lower(rest))
+        word = F.when(F.octet_length(run) == F.length(run), plain).otherwise(F.concat(F.upper(first), F.lower(rest)))
         return F.when(run.rlike(f"^[{_WORD_CHARACTERS}]"), word).otherwise(run)
 
     runs = F.regexp_extract_all(text, F.lit(f"[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+"), 0)
@@ -31,7 +38,7 @@ def list_items(delimited: Column | str) -> Column:
 
 def loose_form(text: Column | str) -> Column:
     """Text without outer spaces and with ASCII letters in lower case, for matching sloppy spellings."""
-    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+    return _ascii_lower(F.trim(text))
 
 
 def sorted_list(name: Column | str) -> Column:
