@@ -84,7 +84,10 @@ def room_swap_cycles(spark: SparkSession, data_dir: str, as_of: date = OPENING_D
     candidates = with_position(misplaced.select("assignment_id", *wish), wish, ["assignment_id"], "place")
 
     quotas = _quotas(candidates.groupBy(*wish).count())
-    for name, same, other in (("left_before", *wish[1:]), ("entered_before", *wish[:0:-1])):
+    for name, same, other in (
+        ("left_before", "room_type_id", "preferred_room_type_id"),
+        ("entered_before", "preferred_room_type_id", "room_type_id"),
+    ):
         earlier = Window.partitionBy("dormitory_id", same).orderBy(other)
         quotas = quotas.withColumn(name, F.sum("count").over(earlier) - F.col("count"))
 

@@ -12,7 +12,7 @@ from bunkhouse.model.store import STORE
 from bunkhouse.operators.keys import Parents, resolve_codes
 from bunkhouse.operators.merge import deletes, upserts
 from bunkhouse.operators.rows import small_table, stack
-from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, adopt
+from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, Violation, adopt
 from bunkhouse.session import run_together
 from bunkhouse.sources.deliveries import Delivery, archived_deliveries
 from bunkhouse.sources.releases import Area, Release
@@ -97,6 +97,24 @@ def load_date_of(load: Release) -> date:
     return date.fromisoformat(load.note["load_date"])
 
 
+def last_accepted(store: Area) -> Release | None:
+    return next((load for load in reversed(finished_loads(store)) if load.note["accepted"]), None)
+
+
+def admit_deliveries(store: Area, days: Iterable[date]) -> list[date]:
+    """Those of the delivery days that are still to be loaded, oldest first.
+
+    One that is older than the last accepted delivery is refused here, because it would undo what came after it.
+    """
+    latest, admitted = last_accepted(store), []
+    for day in sorted(set(days) - set(map(load_date_of, finished_loads(store)))):
+        if latest and day < load_date_of(latest):
+            record_refusal(store, store.latest(), day, Refused([Violation("delivery", "order", "load_date", 1)]))
+        else:
+            admitted.append(day)
+    return admitted
+
+
 def load_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
     """What each load did to each store table, and the table's size afterwards."""
     rows = []

@@ -15,7 +15,7 @@ from bunkhouse.model.spec import Field, TableSpec
 from bunkhouse.operators.merge import inserts
 from bunkhouse.operators.rows import stack
 from bunkhouse.plans.batch import Batch, Refused, Violation, adopt
-from bunkhouse.plans.store_load import conclude, finished_loads, load_date_of, record_refusal, stage_table, table_rows
+from bunkhouse.plans.store_load import admit_deliveries, conclude, record_refusal, stage_table, table_rows
 from bunkhouse.session import run_steps
 from bunkhouse.sources.deliveries import archived_deliveries
 from bunkhouse.sources.releases import Area
@@ -42,6 +42,7 @@ def _faults_by_delivery(spec: TableSpec, rows: DataFrame, archive: DataFrame) ->
     reasons = [*((rule.kind, rule.column) for rule in rules), ("repeat", spec.code)]
     reason = F.expr(f"IF(count(*) > 1, {len(reasons) - 1}, min(CASE {cases} END)) AS reason")
     faults = rows.groupBy(LAST_LOAD, spec.code).agg(reason).filter("reason IS NOT NULL").drop(spec.code)
+    # Every line of the archive is counted too, without a reason, so that a faultless delivery is not overlooked.
     days = archive.selectExpr(f"load_date AS {LAST_LOAD}")
     by_delivery: dict[date, list[Violation]] = {}
     for day, number, count in stack([faults, days]).groupBy(LAST_LOAD, "reason").count().collect():
@@ -68,7 +69,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, output_dir: str |
             spec, table_rows(mapping, lines, tables.read), tables.read(archive_of(mapping.row_type))
         ),
     )
-    for day in sorted(faults.keys() - map(load_date_of, finished_loads(store))):
+    for day in admit_deliveries(store, faults):
         if faults[day]:
             record_refusal(store, store.latest(), day, Refused(faults[day]))
         else:

@@ -79,6 +79,7 @@ def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     held = stack([stored, sent]).filter("shared_value IS NOT NULL")
     contested = materialize(held.join(_suspects(held, F.count_distinct("code")), "fingerprint").distinct(), "contested")
 
+    # Lines claim a value. Its stored owner, which has no load date, keeps it unless that delivery sends the owner too.
     rule = ["table_name", "column_name"]
     claims, owners = contested.filter("load_date IS NOT NULL"), contested.filter("load_date IS NULL").drop("load_date")
     challenged = claims.select("load_date", *rule, "shared_value").distinct().join(owners, [*rule, "shared_value"])
