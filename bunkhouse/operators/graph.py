@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCHES_AT_ONCE = 200
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For each of the numbers below ``size``, the lowest one that the edges connect it with."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
@@ -37,7 +37,7 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vertices, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
         vertices, ends = vertices[by_hash], np.argsort(by_hash)[ends]
-        centres = vertices[_lowest_connected(*np.split(ends, 2), len(vertices))]
+        centres = vertices[lowest_connected(*np.split(ends, 2), len(vertices))]
         yield pa.record_batch({"a": centres[centres != vertices], "b": vertices[centres != vertices]})
 
 

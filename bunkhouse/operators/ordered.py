@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bunkhouse.sources.scratch import materialize, materialize_measured
 
 _SLICE = "_slice"
-_HANDED_ON = "_handed_on"
+_last_known = partial(F.last, ignorenulls=True)
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
@@ -23,20 +23,29 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tupl
     return sliced, Window.partitionBy(_SLICE, *group).orderBy(*order)
 
 
+def _handed_on(column: str) -> str:
+    return f"_handed_on_{column}"
+
+
 def _hand_on(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, combine: Callable[[Column], Column]
+    sliced: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    combine: Callable[[Column], Column],
 ) -> DataFrame:
-    """Tell each row the combined ``value`` of its group's rows that end earlier slices; null if there are none."""
+    """Tell each row the combined ``columns`` of its group's rows that end earlier slices; null if there are none."""
     # The slices rest on a sample, so they are written once to keep them fixed.
     sliced, last_slice = materialize_measured(sliced, "slices", F.max(_SLICE))
     if not last_slice:
-        return sliced.withColumn(_HANDED_ON, F.lit(None))
-    row = F.struct(*group, *order, value.alias("_value"))
+        return sliced.withColumns({_handed_on(column): F.lit(None) for column in columns})
+    row = F.struct(*group, *order, F.struct(*columns).alias("_values"))
     ends = sliced.groupBy(_SLICE).agg(F.array(F.min(row), F.max(row)).alias("ends"))
     marks = ends.select(_SLICE, F.posexplode("ends").alias("_is_last", "row")).select(_SLICE, "_is_last", "row.*")
     so_far = Window.partitionBy(*group).orderBy(_SLICE, "_is_last")
-    told = marks.withColumn(_HANDED_ON, combine(F.expr("IF(_is_last = 1, _value, NULL)")).over(so_far))
-    openings = told.filter("_is_last = 0").select(_SLICE, *group, _HANDED_ON)
+    last_values = F.expr("IF(_is_last = 1, _values, NULL)")
+    told = {_handed_on(column): combine(last_values[column]).over(so_far) for column in columns}
+    openings = marks.withColumns(told).filter("_is_last = 0").select(_SLICE, *group, *told)
     return sliced.join(F.broadcast(openings), [_SLICE, *group], "left")
 
 
@@ -47,8 +56,8 @@ def with_total_before(
     weight = F.col(weight) if isinstance(weight, str) else weight
     sliced, window = _sliced(rows, group, order)
     running = sliced.withColumn(name, F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)))
-    before = F.col(name) - weight + F.coalesce(_HANDED_ON, F.lit(0))
-    return _hand_on(running, group, order, F.col(name), F.sum).select(*rows.columns, before.alias(name))
+    before = F.col(name) - weight + F.coalesce(_handed_on(name), F.lit(0))
+    return _hand_on(running, group, order, [name], F.sum).select(*rows.columns, before.alias(name))
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -60,8 +69,17 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
     """Add the value that a non-null column has in the group's previous row; null for the first row."""
     sliced, window = _sliced(rows, group, order)
     lagged = sliced.withColumn(name, F.lag(column).over(window))
-    told = _hand_on(lagged, group, order, F.col(column), partial(F.last, ignorenulls=True))
-    return told.select(*rows.columns, F.coalesce(name, _HANDED_ON).alias(name))
+    told = _hand_on(lagged, group, order, [column], _last_known)
+    return told.select(*rows.columns, F.coalesce(name, _handed_on(column)).alias(name))
+
+
+def fill_forward(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace the nulls in each of the columns by its last value in the group's earlier rows."""
+    sliced, window = _sliced(rows, group, order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    filled = sliced.withColumns({column: _last_known(column).over(so_far) for column in columns})
+    told = _hand_on(filled, group, order, columns, _last_known)
+    return told.withColumns({column: F.coalesce(column, _handed_on(column)) for column in columns}).select(rows.columns)
 
 
 def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from bunkhouse.operators.ordered import with_position, with_previous, with_rank, with_total_before
+from bunkhouse.operators.ordered import fill_forward, with_position, with_previous, with_rank, with_total_before
 from bunkhouse.operators.rows import small_table
 from tests.tables import tuples
 
@@ -39,3 +39,16 @@ def test_previous(rows):
 def test_ties_share_a_rank(rows):
     expected = [(place, 1 + sum(g == group and v < value for g, _, v in ROWS)) for group, place, value in ROWS]
     assert tuples(with_rank(rows, ["g"], "v", "found"), "place", "found") == expected
+
+
+def test_each_column_is_filled_forward_by_itself(rows):
+    sparse = rows.selectExpr("g", "place", "IF(v = 0, place, NULL) AS often", "IF(place = 30, place, NULL) AS once")
+    expected = [
+        (
+            place,
+            max((p for g, p, v in ROWS[: place + 1] if g == group and v == 0), default=None),
+            30 if place >= 30 and group == ROWS[30][0] else None,
+        )
+        for group, place, _ in ROWS
+    ]
+    assert tuples(fill_forward(sparse, ["g"], ["place"], ["often", "once"]), "place", "often", "once") == expected
