@@ -41,10 +41,14 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def _joined(rows: DataFrame, findings: DataFrame, key: dict[str, Column], how: str) -> tuple[DataFrame, str]:
-    """Join the findings as one struct, under a name that no column of the rows has."""
+    """Join the findings as one struct, under a name that no column of the rows has.
+
+    The key is computed before the join, so that a text that nobody reads afterwards is not shuffled for its hash.
+    """
     name = f"finding_{uuid4().hex}"
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    return rows.join(packed, [value == F.col(name)[field] for field, value in key.items()], how), name
+    own_key = {f"{name}_{field}": value for field, value in key.items()}
+    packed = findings.select(*(F.col(field).alias(f"{name}_{field}") for field in key), F.struct("*").alias(name))
+    return rows.withColumns(own_key).join(packed, list(own_key), how).drop(*own_key), name
 
 
 def with_findings(
