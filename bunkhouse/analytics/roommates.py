@@ -63,10 +63,14 @@ def pest_contact_distance(spark: SparkSession, data_dir: str, issue_type: str =
     """The fewest roommate links from each student to anyone who reported an issue, to set inspection priorities."""
     tables = open_tables(spark, data_dir)
     slotted = with_slots(resident_stays(tables), ["room_id"])
-    stays = materialize(slotted.selectExpr("student_id AS vertex", "room_id", "first_slot", "last_slot"), "stays")
+    stays = slotted.selectExpr("student_id AS vertex", "room_id", "first_slot", "last_slot")
 
     def tell_roommates(frontier: DataFrame) -> DataFrame:
-        return lowest_overlapping(stays, stays.join(frontier, "vertex"), ["room_id"], "source")
+        # The frontier's students are settled, so their stays take no part in later hops.
+        nonlocal stays
+        marked = materialize(stays.join(frontier, "vertex", "left"), "stays")
+        stays = marked.filter("source IS NULL").drop("source")
+        return lowest_overlapping(stays, marked.filter("source IS NOT NULL"), ["room_id"], "source")
 
     reports = tables["maintenance_requests"].filter(F.col("issue_type") == issue_type)
     reached = nearest_sources(reports.selectExpr("reported_by_student_id AS vertex"), tell_roommates)

@@ -15,19 +15,22 @@ def densify(
     """Return one row per entity and period, with null measures where there are none.
 
     ``measures`` has at most one row per ``key`` and ``period``, and ``periods`` is an array of calendar periods, such
-    as a scalar subquery. Without ``entities``, the keys that have any measure are filled out.
+    as a scalar subquery, that includes theirs. Without ``entities``, the keys that have any measure are filled out.
 
-    Each entity's measures travel as one map, which the calendar bounds, and the grid is unfolded from it last.
+    Each entity's measures travel as one array, which the calendar bounds, and the grid is unfolded from it last.
     The grid, by far the largest table here, is therefore never joined or shuffled. ``cluster_by`` brings entities
     with the same value together beforehand, splitting a hot one, so that sums over the grid shrink within each task.
     """
     values = [column for column in measures.columns if column not in (key, period)]
-    entry = F.struct(period, F.struct(*values))
-    packed = measures.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("_measures"))
+    entry = F.struct(F.col(period).alias("period"), F.struct(*values).alias("found"))
+    packed = measures.groupBy(key).agg(F.collect_list(entry).alias("_measures"))
     if entities is not None:
         packed = entities.join(packed, key, "left")
     if cluster_by is not None:
         packed = packed.repartitionByRange(cluster_by, key)
     kept = [column for column in packed.columns if column != "_measures"]
-    grid = packed.select("*", F.explode(periods).alias(period))
-    return grid.withColumn("_found", F.try_element_at("_measures", period)).select(*kept, period, "_found.*")
+    # The union lists the measured periods first, so zipping pairs them with their measures and the rest with nulls.
+    measured = F.coalesce("_measures", F.array())
+    cells = F.arrays_zip(F.array_union(measured["period"], periods).alias("period"), measured["found"].alias("found"))
+    grid = packed.select(*kept, F.explode(cells).alias("_cell"))
+    return grid.select(*kept, F.col("_cell.period").alias(period), "_cell.found.*")

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunkhouse.operators.rows import stack
 from bunkhouse.sources.scratch import materialize
 
 # The last day of a period that has no end yet.
@@ -17,7 +18,6 @@ OPEN_END = date.max
 
 BIN_DAYS = 64
 MOST_BINS = 64
-_LONG_PERIODS_BIN = -(2**31)
 
 
 def active_counts(periods: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -78,12 +78,15 @@ def join_covering(points: DataFrame, periods: DataFrame, key: Sequence[str], day
 
     Periods are repeated for every bin of the calendar that they touch, and the bin is part of the join key. A point
     therefore meets only periods near it, and a hot key spreads over its bins. Very long periods, such as open-ended
-    ones, go to one extra bin instead, in which every point looks as well.
+    ones, are repeated only for the bins in which their key has points.
     """
-    first, last, extra = _bin("first_day"), _bin("last_day"), F.lit(_LONG_PERIODS_BIN).cast("bigint")
-    touched = F.when(last - first < MOST_BINS, F.sequence(first, last)).otherwise(F.array(extra))
-    binned = periods.withColumn("_bin", F.explode(F.when(F.expr("first_day <= last_day"), touched)))
-    near = points.withColumn("_bin", F.explode(F.array(_bin(day), extra))).join(binned, [*key, "_bin"])
+    first, last = _bin("first_day"), _bin("last_day")
+    is_long = last - first >= MOST_BINS
+    touched = F.when(F.expr("first_day <= last_day") & ~is_long, F.sequence(first, last))
+    points = points.withColumn("_bin", _bin(day))
+    visited = periods.filter(is_long).join(points.select(*key, "_bin").distinct(), list(key))
+    binned = stack([periods.withColumn("_bin", F.explode(touched)), visited.filter(F.col("_bin").between(first, last))])
+    near = points.join(binned, [*key, "_bin"])
     return near.filter(f"{day} BETWEEN first_day AND last_day").drop("_bin")
 
 
@@ -127,10 +130,10 @@ def lowest_overlapping(periods: DataFrame, valued: DataFrame, key: Sequence[str]
     """
     covered = valued.selectExpr(*key, value, "explode(sequence(first_slot, last_slot)) AS slot")
     by_slot = covered.groupBy(*key, "slot").agg(F.min(value).alias(value))
-    packed = by_slot.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("slot", value))).alias("lowest"))
-    arrays = packed.selectExpr(
-        *key, "transform(sequence(1, array_max(map_keys(lowest))), slot -> try_element_at(lowest, slot)) AS _lowest"
-    )
+    packed = by_slot.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("slot", value))).alias("known"))
+    gap = "array_repeat(NULL, entry.slot - coalesce(get(known, place - 1).slot, 0) - 1)"
+    filled = f"flatten(transform(known, (entry, place) -> concat({gap}, array(entry.{value}))))"
+    arrays = packed.selectExpr(*key, f"{filled} AS _lowest")
     in_range = F.expr("array_min(slice(_lowest, first_slot, last_slot - first_slot + 1))")
     found = periods.join(materialize(arrays, "slots"), list(key)).withColumn(value, in_range)
     return found.drop("_lowest").dropna(subset=[value])
