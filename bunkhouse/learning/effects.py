@@ -24,3 +24,20 @@ def add_effects(rows: DataFrame, factors: Sequence[Sequence[str]], shrinkage: fl
         joined = rows.join(materialize(effects, "effects"), list(factor), "left")
         rows = joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
     return rows
+
+
+def add_trait_effects(rows: DataFrame, traits: DataFrame, key: str, model: str, shrinkage: float) -> DataFrame:
+    """Like :func:`add_effects`, where each ``key`` has any number of rows with a ``trait``.
+
+    Each trait pulls its rows by their mean error. Traits that go together would overshoot, so the summed pull is scaled
+    by least squares. Each value of the ``model`` column is fitted by itself.
+    """
+    errors = rows.withColumn("error", F.expr("label - estimate"))
+    holders = errors.select(key, model, "error").join(traits, key)
+    effects = holders.groupBy(model, "trait").agg((F.sum("error") / (F.count("error") + shrinkage)).alias("effect"))
+    pulls = holders.join(effects, [model, "trait"]).groupBy(key, model).agg(F.sum("effect").alias("pull"))
+    pulled = materialize(errors.join(pulls, [key, model], "left").fillna(0, ["pull"]), "pulls")
+    slope = "covar_pop(error, pull) / (var_pop(pull) + 1e-9)"
+    line = F.expr(f"{slope} AS slope"), F.expr(f"avg(error) - {slope} * avg(pull) AS shift")
+    fitted = pulled.join(pulled.dropna(subset=["error"]).groupBy(model).agg(*line), model, "left")
+    return fitted.withColumn("estimate", F.expr("estimate + coalesce(shift + slope * pull, 0)")).select(rows.columns)

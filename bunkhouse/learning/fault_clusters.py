@@ -1,35 +1,61 @@
-"""Rooms with a similar mix of faults."""
+"""Rooms with a similar mix of faults.
 
-from functools import partial
+Issues are free text, so there is no vector with a place for each. This is k-means on the long table of rooms, issues
+and shares instead: the centres are a table too, and only a few numbers per cluster are ever collected.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.text import loose_form
-from bunkhouse.learning.vocabulary import vector_places
-from bunkhouse.session import run_together
-from bunkhouse.sources.scratch import materialize
+from bunkhouse.sources.scratch import materialize, materialize_measured
 from bunkhouse.sources.tables import open_tables
 
-OWN_PLACES = 64
-SEEDS = (1, 2, 3)
+# Rooms stop moving once that would lower the squared distances by less than this share.
+SMALLEST_GAIN = 0.005
+ROUNDING_ERROR = 1e-12
+# Distances are summed as whole multiples of this unit's inverse, so that equal profiles get exactly equal ones.
+SCALE = 1e18
 
 
-def _assign(shares: DataFrame, clusters: int) -> DataFrame:
-    """Give each room a ``cluster_id``, by the best of several k-means runs on its shares of the issues."""
-    place, length = vector_places(shares, "issue", OWN_PLACES)
-    if length == 1:
-        return shares.selectExpr("room_id", "0 AS cluster_id")
-    # Whole counts add up exactly, so equal profiles give equal vectors.
-    profile = ", ".join(f"sum(IF(place = {number}, count, 0)) / sum(count)" for number in range(length))
-    features = array_to_vector(F.expr(f"array({profile})")).alias("features")
-    profiles = materialize(shares.withColumn("place", place).groupBy("room_id").agg(features), "fault-profiles")
-    # The block solver fails where there are fewer distinct profiles than clusters.
-    k_means = partial(KMeans, k=clusters, solver="row", tol=1e-3, predictionCol="cluster_id")
-    models = run_together(shares.sparkSession, lambda seed: k_means(seed=seed).fit(profiles), SEEDS)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles).drop("features")
+def _per_cluster(clusters: int, aggregate: str) -> Column:
+    return F.array(*(F.expr(aggregate.format(cluster=cluster)) for cluster in range(clusters)))
+
+
+def _written(members: DataFrame, clusters: int) -> tuple[DataFrame, Column]:
+    """The members as a table, and an array with each cluster's number of rooms. A room's shares add up to one."""
+    rooms = _per_cluster(clusters, "round(sum(IF(cluster_id = {cluster}, share, 0)))")
+    members, sizes = materialize_measured(members, "cluster-members", rooms)
+    return members, F.lit([size or 1.0 for size in sizes])
+
+
+def _first_clusters(shares: DataFrame, clusters: int) -> tuple[DataFrame, Column]:
+    """Keep splitting the cluster that varies most in one issue at its mean share of that issue (Su and Dy, 2007)."""
+    members, sizes = _written(shares.withColumn("cluster_id", F.lit(0)), clusters)
+    for new in range(1, clusters):
+        mean = F.sum("share") / sizes[F.col("cluster_id")]
+        spread = F.round(F.expr("sum(share * share)") - F.sum("share") * mean, 9)
+        spreads = members.groupBy("cluster_id", "issue").agg(mean.alias("mean"), spread.alias("spread"))
+        widest = spreads.filter("spread > 0").orderBy(F.desc("spread"), "cluster_id", "issue").first()
+        if widest is None:
+            break
+        is_cut = (F.col("cluster_id") == widest.cluster_id) & (F.col("issue") == widest.issue)
+        above = members.filter(is_cut & (F.col("share") > widest.mean)).select("room_id", F.lit(new).alias("new"))
+        moved = members.join(above, "room_id", "left").withColumn("cluster_id", F.coalesce("new", "cluster_id"))
+        members, sizes = _written(moved.drop("new"), clusters)
+    return members, sizes
+
+
+def _squared_distances(members: DataFrame, sizes: Column, clusters: int) -> DataFrame:
+    """Each room with its ``squares``: the squared distance to the mean profile of every cluster."""
+    sums = _per_cluster(clusters, "sum(IF(cluster_id = {cluster}, share, 0))")
+    means = members.groupBy("issue").agg(F.zip_with(sums, sizes, lambda summed, size: summed / size).alias("centre"))
+    squared = _per_cluster(clusters, "coalesce(sum(centre[{cluster}] * centre[{cluster}]), 0)")
+    centres, norms = materialize_measured(means, "centres", squared)
+    # An issue that a room lacks adds its centre squared. Start as if it lacked all, and correct for those it has.
+    corrections = _per_cluster(clusters, f"sum(bigint(share * (share - 2 * centre[{{cluster}}]) * {SCALE})) / {SCALE}")
+    squares = F.zip_with(F.lit(norms), corrections, lambda norm, correction: F.greatest(norm + correction, F.lit(0.0)))
+    return members.join(centres, "issue").groupBy("room_id", "cluster_id").agg(squares.alias("squares"))
 
 
 def cluster_rooms_by_faults(spark: SparkSession, data_dir: str, clusters: int = 4, min_requests: int = 5) -> DataFrame:
@@ -41,20 +67,14 @@ def cluster_rooms_by_faults(spark: SparkSession, data_dir: str, clusters: int =
     totals = requests.groupBy("room_id").agg(F.count("*").alias("requests_count"))
     busy = materialize(totals.filter(F.col("requests_count") >= min_requests), "busy-rooms")
     counts = requests.groupBy("room_id", loose_form("issue_type").alias("issue")).count()
-    shares = counts.join(busy, "room_id").withColumn("share", F.expr("count / requests_count"))
-    members = materialize(shares.join(_assign(shares, clusters), "room_id"), "cluster-members")
+    shares = counts.join(busy, "room_id").selectExpr("room_id", "issue", "count / requests_count AS share")
 
-    # These two have one row per cluster.
-    sizes = F.broadcast(members.groupBy("cluster_id").agg(F.count_distinct("room_id").alias("rooms")))
-    sums = members.groupBy("cluster_id", "issue").agg(F.sum("share").alias("summed"))
-    centres = materialize(sums.join(sizes, "cluster_id").withColumn("centre", F.expr("summed / rooms")), "centres")
-    norms = F.broadcast(centres.groupBy("cluster_id").agg(F.expr("sum(centre * centre) AS norm")))
-
-    # An issue that a room lacks adds its centre squared. Start as if it lacked all, and correct for those it has.
-    return (
-        members.join(centres, ["cluster_id", "issue"])
-        .groupBy("room_id", "requests_count", "cluster_id")
-        .agg(F.expr("sum(share * (share - 2 * centre)) AS correction"))
-        .join(norms, "cluster_id")
-        .selectExpr("room_id", "requests_count", "cluster_id", "sqrt(greatest(norm + correction, 0)) AS distance")
-    )
+    members, sizes = _first_clusters(shares, clusters)
+    costs = F.expr("array(coalesce(sum(squares[cluster_id]), 0), coalesce(sum(array_min(squares)), 0))")
+    while True:
+        rooms, (now, at_best) = materialize_measured(_squared_distances(members, sizes, clusters), "distances", costs)
+        if now - at_best <= SMALLEST_GAIN * now + ROUNDING_ERROR:
+            distance = "sqrt(squares[cluster_id]) AS distance"
+            return rooms.join(busy, "room_id").selectExpr("room_id", "requests_count", "cluster_id", distance)
+        nearest = rooms.selectExpr("room_id", "int(array_position(squares, array_min(squares))) - 1 AS cluster_id")
+        members, sizes = _written(members.drop("cluster_id").join(nearest, "room_id"), clusters)

@@ -1,73 +1,50 @@
 """What a room should cost."""
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.analytics.features import feature_bridge
-from bunkhouse.learning.effects import add_effects
-from bunkhouse.learning.vocabulary import vector_places
-from bunkhouse.operators.rows import stack
-from bunkhouse.session import run_together
+from bunkhouse.learning.effects import add_effects, add_trait_effects
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import Tables, open_tables
 
 FOLDS = 5
-OWN_PLACES = 256
-PLACE_SHRINKAGE = 5
+SHRINKAGE = 3
 
+# Each sweep fits these factors in turn, and then the features. The second corrects the first and adds finer factors.
+SWEEPS = (
+    (["room_type_id"], ["city"], ["floor_number"]),
+    (["room_type_id"], ["capacity"], ["city"], ["city", "district"]),
+)
 
-def _described_rooms(tables: Tables) -> DataFrame:
-    """The rooms with their place, ``fold``, vector of ``features`` and the logarithm of any price as ``label``."""
-    rooms = tables["rooms"]
-    types = rooms.selectExpr("room_id", "concat('type ', room_type_id) AS trait")
-    traits = types.union(feature_bridge(tables).selectExpr("room_id", "concat('has ', feature_code)"))
-    place, length = vector_places(traits, "trait", OWN_PLACES)
-    vocabulary = [str(number) for number in range(length)]
-    listed = traits.groupBy("room_id").agg(F.collect_set(place.cast("string")).alias("traits"))
-    described = (
-        rooms.join(listed, "room_id", "left")
-        .join(tables["dormitories"], "dormitory_id")
-        .withColumn("traits", F.coalesce("traits", F.array()))
-    )
-    flags = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="flags")
-    assembler = VectorAssembler(inputCols=["flags", "capacity", "floor_number"], outputCol="features")
-    return assembler.transform(flags.transform(described)).selectExpr(
-        "room_id",
-        "monthly_price",
-        "city",
-        "district",
-        "features",
-        f"pmod(xxhash64(room_id), {FOLDS}) AS fold",
-        "IF(monthly_price > 0, ln(monthly_price), NULL) AS label",
-    )
 
+def _blinded_rooms(tables: Tables) -> DataFrame:
+    """Every room once per ``held_out`` fold, with the logarithm of any price as ``label`` unless it is in that fold.
 
-def _estimate_without(rooms: DataFrame, fold: int) -> DataFrame:
-    """Estimate all rooms by a ridge regression that has not seen the prices of one fold, which lose their label."""
-    blind = rooms.withColumns({"held_out": F.lit(fold), "label": F.when(F.col("fold") != fold, F.col("label"))})
-    training = blind.dropna(subset=["label"])
-    ((lowest, highest),) = training.agg(F.min("label"), F.max("label")).collect()
-    if lowest == highest:
-        return blind.withColumn("estimate", F.lit(lowest).cast("double"))
-    model = LinearRegression(solver="normal", regParam=0.002).fit(training)
-    # An absurd floor or capacity must not carry a room beyond every price that was seen.
-    plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(blind).withColumn("estimate", plausible).drop("prediction")
+    The first ``estimate`` is the mean of those labels, which lie between ``lowest`` and ``highest``.
+    """
+    rooms = tables["rooms"].join(tables["dormitories"].select("dormitory_id", "city", "district"), "dormitory_id")
+    folds = f"pmod(xxhash64(room_id), {FOLDS}) AS fold", f"explode(sequence(0, {FOLDS - 1})) AS held_out"
+    label = F.expr("IF(monthly_price > 0 AND fold != held_out, ln(monthly_price), NULL)")
+    blinded = rooms.selectExpr("*", *folds).withColumn("label", label)
+    seen = F.avg("label").alias("estimate"), F.min("label").alias("lowest"), F.max("label").alias("highest")
+    return blinded.join(F.broadcast(blinded.groupBy("held_out").agg(*seen)), "held_out")
 
 
 def estimate_room_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a fair monthly price for every room, to reveal mispriced ones.
 
-    Type, size, floor and features set a base price, which the city and then the district scale. The rooms
-    are split into folds by id, and each fold is estimated from the others, so no room's price sways its own estimate.
-    The estimate is 0 if no other fold has a priced room.
+    Type, size, floor, city, district and each feature scale the price by an effect of their own, however many there
+    are. The rooms are split into folds by id, and each fold is estimated from the others, so no room's price sways its
+    own estimate. That stays within the prices seen, and is 0 if no other fold has a priced room.
     """
-    rooms = materialize(_described_rooms(open_tables(spark, data_dir)), "described-rooms")
-    by_fold = stack(run_together(spark, lambda fold: _estimate_without(rooms, fold), range(FOLDS)))
-    places = (["held_out", "city"], ["held_out", "city", "district"])
-    fitted = add_effects(materialize(by_fold.drop("features"), "base-prices"), places, PLACE_SHRINKAGE)
-    return fitted.filter("fold = held_out").selectExpr(
-        "room_id", "monthly_price", "coalesce(exp(estimate), 0) AS estimated_price"
+    tables = open_tables(spark, data_dir)
+    features = feature_bridge(tables).withColumnRenamed("feature_code", "trait")
+    rooms = materialize(_blinded_rooms(tables), "blinded-rooms")
+    for factors in SWEEPS:
+        rooms = add_effects(rooms, [["held_out", *factor] for factor in factors], SHRINKAGE)
+        rooms = add_trait_effects(materialize(rooms, "estimates"), features, "room_id", "held_out", SHRINKAGE)
+        rooms = materialize(rooms, "estimates")
+    return rooms.filter("fold = held_out").selectExpr(
+        "room_id", "monthly_price", "coalesce(exp(least(greatest(estimate, lowest), highest)), 0) AS estimated_price"
     )

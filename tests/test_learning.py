@@ -9,7 +9,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from bunkhouse.learning.fault_clusters import OWN_PLACES, cluster_rooms_by_faults
+from bunkhouse.learning.fault_clusters import cluster_rooms_by_faults
 from bunkhouse.learning.payment_risk import predict_pending_payment
 from bunkhouse.learning.prices import estimate_room_price
 from bunkhouse.learning.repairs import forecast_monthly_requests, predict_completion_days
@@ -90,11 +90,18 @@ def test_fault_clusters(spark, request, folder, most_spread):
 
 
 def test_rare_issues_still_tell_rooms_apart(spark, tmp_path):
-    common = [(room_id, f"common {n}") for room_id in (1, 2) for n in range(OWN_PLACES)]
-    faults = [*common, *[(3, "bats")] * 5, *[(4, "owls")] * 5]
+    common = [(room_id, f"common {n}") for room_id in (1, 2) for n in range(400)]
+    faults = [*common, *[(3, "bats")] * 5, *[(4, "owls")] * 5, *[(5, "mice")] * 5]
     requests = [repair(n, room_id=room_id, issue_type=name) for n, (room_id, name) in enumerate(faults)]
     clusters = records(cluster_rooms_by_faults(spark, write_tables(tmp_path, maintenance_requests=requests)))
-    assert [row["distance"] for row in clusters] == pytest.approx([0] * 4, abs=1e-7)
+    assert [row["distance"] for row in clusters] == pytest.approx([0] * 5, abs=1e-7)
+
+
+def test_hundreds_of_features_each_have_their_own_effect(spark, tmp_path):
+    rooms = [room(n, feature_codes=f"F{n % 600}", monthly_price=Decimal(100 + 100 * (n % 2))) for n in range(6000)]
+    lines = [row | {"row_type": "room", "load_date": LONG_AGO} for row in rooms]
+    estimated = estimate_room_price(spark, write_tables(tmp_path, **store_of(rooms=rooms, master_feed=lines)))
+    assert error(tuples(estimated, "monthly_price", "estimated_price")) < 5
 
 
 def test_no_model_looks_at_what_it_predicts(spark, small_dir, tmp_path):
