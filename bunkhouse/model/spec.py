@@ -84,6 +84,10 @@ class TableSpec:
 
     ``id`` names the column that other tables point at, and ``key`` the columns by which a merge matches rows.
     New rows are handed an id, unless it is a ``derived_id``, which follows from the key.
+
+    A large table that is merged into lies in buckets, by the hash of ``bucket_by`` or else of its key. One that is
+    replaced whole may have a folder per value of ``partition_by``. ``monthly`` names the date key, part of the key,
+    of a table that has a row for nearly every month.
     """
 
     name: str
@@ -94,6 +98,9 @@ class TableSpec:
     unique: tuple[Unique, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     derived_id: bool = False
+    bucket_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    monthly: str | None = None
 
     @property
     def columns(self) -> list[str]:

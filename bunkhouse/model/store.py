@@ -4,7 +4,7 @@ from datetime import date
 
 from bunkhouse.model.spec import MONEY, Field, ForeignKey, TableSpec, Unique, at_least, not_before, one_of, text, within
 
-# The day on which the opening state of the store was taken; jobs use it when given no other run date.
+# The day on which the opening state of the store was taken.
 OPENING_DATE = date(2026, 6, 1)
 
 STUDENTS = TableSpec(

@@ -75,8 +75,11 @@ FACT_OCCUPANCY = TableSpec(
         Field("available_beds", "int"),
         Field("occupancy_rate", "decimal(5,2)"),
         Field("monthly_revenue", "decimal(12,2)"),
+        Field("fact_year", "int"),
     ),
     id="occupancy_key",
+    partition_by=("fact_year",),
+    monthly="date_key",
     key=("date_key", "dormitory_key", "room_key"),
     foreign_keys=(
         ForeignKey("date_key", DIM_DATE),
@@ -98,8 +101,10 @@ FACT_MAINTENANCE = TableSpec(
         Field("completed_requests", "int"),
         Field("repair_cost", "decimal(12,2)"),
         Field("avg_completion_days", "decimal(10,2)", nullable=True),
+        Field("fact_year", "int"),
     ),
     id="maintenance_fact_key",
+    partition_by=("fact_year",),
     key=("date_key", "dormitory_key", "room_key", "staff_key", "issue_type"),
     foreign_keys=(
         ForeignKey("date_key", DIM_DATE),

@@ -53,6 +53,17 @@ def count_shared(rows: DataFrame, rule: Unique) -> DataFrame:
     return count_broken(shared, [Rule("unique", ", ".join(rule.columns), "true")])
 
 
+def count_repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like :func:`count_shared` for a table's key. A monthly table is first folded to one row of month bits a year."""
+    if not spec.monthly:
+        return count_shared(rows, Unique(spec.key))
+    month = f"int({spec.monthly} DIV 100 % 100)"
+    others = (column for column in spec.key if column != spec.monthly)
+    years = rows.groupBy(*others, F.expr(f"{spec.monthly} - 100 * {month}"))
+    surplus = years.agg(F.expr(f"count(*) - bit_count(bit_or(shiftleft(1, {month}))) AS surplus"))
+    return count_broken(surplus, [Rule("unique", ", ".join(spec.key), "surplus > 0")])
+
+
 def count_missing(rows: DataFrame, keys: Sequence[ForeignKey], read: Parents) -> DataFrame:
     """Like :func:`count_broken`, for the distinct ids that match no parent. All keys share one pass and one join."""
     used = rows.selectExpr(f"posexplode(array({', '.join(key.column for key in keys)})) AS (place, id)")

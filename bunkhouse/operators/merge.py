@@ -38,12 +38,15 @@ def compare(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFra
     return source.join(stored, list(key), "left").withColumn(CHANGE, change).drop("_stored")
 
 
-def upserts(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def upserts(target: DataFrame, source: DataFrame, key: Sequence[str], may_repeat: bool = True) -> DataFrame:
     """The changes that insert new keys and overwrite known ones, nulls included.
 
     A key that the source repeats gives one row with ``copies`` above 1, for the caller to refuse. Collapsing comes
-    before the join, so even a key on most of the rows cannot crowd one task.
+    before the join, so even a key on most of the rows cannot crowd one task. It sorts whole rows, which a caller
+    who knows that no key ``may_repeat`` can spare.
     """
+    if not may_repeat:
+        return compare(target, source, key).filter(f"{CHANGE} != '{UNCHANGED}'")
     compared = compare(target, collapse(source, key), key)
     return compared.filter(f"{CHANGE} != '{UNCHANGED}' OR {COPIES} > 1")
 

@@ -2,23 +2,25 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bunkhouse.model.spec import Rule, TableSpec, Unique
-from bunkhouse.operators.constraints import conform, count_missing, count_shared
+from bunkhouse.model.spec import Rule, TableSpec
+from bunkhouse.operators.constraints import conform, count_missing, count_repeated_keys, count_shared
 from bunkhouse.operators.keys import assign_ids
 from bunkhouse.operators.merge import CHANGE, COPIES, DELETED, INSERTED, UPDATED, apply_changes
 from bunkhouse.operators.rows import stack
 from bunkhouse.session import run_together
 from bunkhouse.sources import folders
+from bunkhouse.sources.buckets import bucket_count, touched_paths, write_buckets
 from bunkhouse.sources.releases import Area, Release, TableFiles, read_table
 from bunkhouse.sources.tables import Tables
 
 CHANGE_KINDS = (INSERTED, UPDATED, DELETED)
 
-# Inserts alone just add a folder to a table. Once it has this many, it is rewritten into one.
+# Inserts alone just add folders to a table. Once it has this many per bucket, they are rewritten into one.
 MOST_FOLDERS = 100
 
 
@@ -68,11 +70,23 @@ def _counts(predicates: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'count_if({predicate})' for predicate in predicates)})")
 
 
+def violations_in(spec: TableSpec, counts: Sequence[DataFrame]) -> list[Violation]:
+    """Compute some counts of broken rules, which have one row per rule, in a single job."""
+    return [Violation(spec.name, *found) for found in stack(counts).collect() if found.violations] if counts else []
+
+
+def repeat_rule(spec: TableSpec) -> Rule:
+    """Broken once by each key with several ``copies``. A null is no key, and breaks a rule of its own."""
+    present = (f"{column} IS NOT NULL" for column in spec.key)
+    return Rule("repeat", ", ".join(spec.key), " AND ".join([f"{COPIES} > 1", *present]))
+
+
 class Batch:
     """The next release of an area while it is being put together. Different tables may be staged concurrently.
 
     Single-row rules are judged while the rows are written, at no extra pass. Unique and foreign keys are judged
-    on publishing. Stored rows are trusted, and a stored table is rewritten only once every rule has held.
+    on publishing. Stored rows are trusted, and are rewritten only once every rule has held, and only in the buckets
+    that a change falls into.
     """
 
     def __init__(self, area: Area):
@@ -84,18 +98,21 @@ class Batch:
         self._staged: dict[str, _Staged] = {}
         self._unchecked: list[_Staged] = []
 
-    def stored(self, spec: TableSpec) -> DataFrame:
-        """The table before this batch."""
+    def stored(self, spec: TableSpec, near: DataFrame | None = None) -> DataFrame:
+        """The table before this batch, or just those of its buckets that the rows of ``near`` fall into."""
+        files = self.base.files(spec)
+        if near is not None and files.buckets > 1:
+            return read_table(self.spark, spec, touched_paths(files, spec, near))
         if spec.name not in self._stored:
             self._stored[spec.name] = self.base.read(self.spark, spec)
         return self._stored[spec.name]
 
-    def table(self, spec: TableSpec) -> DataFrame:
-        """The table as this batch would leave it."""
+    def table(self, spec: TableSpec, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`stored`, with the changes of this batch."""
         staged = self._staged.get(spec.name)
         if staged is None or staged.replaces or staged.only_inserts:
-            return self._with_inserts(spec)
-        return apply_changes(self.stored(spec), staged.rows, [spec.id] if spec.id else spec.key)
+            return self._with_inserts(spec, near)
+        return apply_changes(self.stored(spec, near), staged.rows, [spec.id] if spec.id else spec.key)
 
     def identities(self, spec: TableSpec) -> DataFrame:
         """The ids and keys of :meth:`table`. Updates change neither, so they need not be applied."""
@@ -107,7 +124,7 @@ class Batch:
         """Stage a change set and return it as written. New rows get unused ids, by ``number_by`` or else the key."""
         if spec.id and not spec.derived_id:
             changes = assign_ids(changes, spec.id, number_by or spec.key, self.base.files(spec).last_id)
-        repeats = [Rule("repeat", ", ".join(spec.key), f"{COPIES} > 1")] if COPIES in changes.columns else []
+        repeats = [repeat_rule(spec)] if COPIES in changes.columns else []
         return self._stage(spec, changes, [*spec.rules, *repeats], CHANGE_KINDS)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -134,13 +151,13 @@ class Batch:
         tables = {table.spec.name: table_files for table, table_files in zip(staged, files)}
         return self.area.publish(self.base, tables, {**note, "changes": changes})
 
-    def _with_inserts(self, spec: TableSpec) -> DataFrame:
+    def _with_inserts(self, spec: TableSpec, near: DataFrame | None = None) -> DataFrame:
         staged = self._staged.get(spec.name)
         if staged and staged.replaces:
             return staged.rows
         if staged and staged.changes[INSERTED]:
-            return self.stored(spec).unionByName(staged.rows.filter(f"{CHANGE} = '{INSERTED}'").drop(CHANGE))
-        return self.stored(spec)
+            return self.stored(spec, near).unionByName(staged.rows.filter(f"{CHANGE} = '{INSERTED}'").drop(CHANGE))
+        return self.stored(spec, near)
 
     def _stage(self, spec: TableSpec, rows: DataFrame, rules: Sequence[Rule], kinds: Sequence[str]) -> DataFrame:
         remains = f"{CHANGE} != '{DELETED}'" if kinds else "true"
@@ -153,7 +170,7 @@ class Batch:
             _counts(f"({rule.broken}) AND {remains}" for rule in rules).alias("broken"),
         )
         conformed = conform(observed, spec, CHANGE) if kinds else conform(observed, spec)
-        path = self.area.write(spec.name, conformed)
+        path = self.area.write(spec.name, conformed, *spec.partition_by)
 
         seen = observation.get
         broken = zip(rules, seen["broken"])
@@ -166,27 +183,31 @@ class Batch:
 
     def _key_violations(self, staged: _Staged) -> list[Violation]:
         spec = staged.spec
+        counts = [count_shared(self.table(spec), rule) for rule in spec.unique]
         # A merge matches on the key, so only a replacement can repeat it.
-        unique = [*spec.unique, Unique(spec.key)] if staged.replaces and spec.key else spec.unique
-        if not staged.count or not (unique or spec.foreign_keys):
-            return []
-        counts = [count_shared(self.table(spec), rule) for rule in unique]
+        if staged.replaces and spec.key:
+            counts.append(count_repeated_keys(staged.rows, spec))
         if spec.foreign_keys:
             counts.append(count_missing(staged.rows, spec.foreign_keys, self.identities))
-        return [Violation(spec.name, *found) for found in stack(counts).collect() if found.violations]
+        return violations_in(spec, counts) if staged.count else []
 
     def _final_files(self, staged: _Staged) -> TableFiles:
         if staged.replaces:
             return TableFiles([staged.path], staged.count, staged.last_id)
-        before = self.base.files(staged.spec)
+        spec, before = staged.spec, self.base.files(staged.spec)
         if not staged.count and before.paths:
             return before
-        if staged.only_inserts and len(before.paths) < MOST_FOLDERS:
-            paths = [*before.paths, staged.path]
-        else:
-            paths = [self.area.write(staged.spec.name, self.table(staged.spec))]
         rows = before.rows + staged.changes[INSERTED] - staged.changes[DELETED]
-        return TableFiles(paths, rows, max(before.last_id, staged.last_id))
+        buckets = max(bucket_count(rows), before.buckets)
+        write = partial(write_buckets, self.area, spec, count=buckets)
+        if buckets > before.buckets:
+            paths = write(self.table(spec))
+        elif staged.only_inserts and len(before.paths) < MOST_FOLDERS * buckets:
+            paths = before.paths + (write(staged.rows.drop(CHANGE)) if buckets > 1 else [staged.path])
+        else:
+            untouched = set(before.paths) - set(touched_paths(before, spec, staged.rows))
+            paths = sorted(untouched) + write(self.table(spec, near=staged.rows))
+        return TableFiles(paths, rows, max(before.last_id, staged.last_id), buckets)
 
 
 def adopt(area: Area, tables: Tables, specs: Sequence[TableSpec]) -> Area:

@@ -26,8 +26,8 @@ class StoppingArea(Area):
         super().__init__(area.spark, area.root)
         self._table = table
 
-    def write(self, name: str, rows: DataFrame) -> str:
-        path = super().write(name, rows)
+    def write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        path = super().write(name, rows, *partition_by)
         if name == self._table:
             raise Stopped(f"Stopped after writing {path}")
         return path

@@ -20,22 +20,30 @@ from bunkhouse.sources import folders
 _TABLE_FOLDER = re.compile("[0-9a-f]{32}")
 
 
+def empty_table_sql(spec: TableSpec) -> str:
+    """Stated like this, Spark knows that there are no rows, and leaves out every join with them."""
+    columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in spec.fields)
+    return f"SELECT {columns} WHERE false"
+
+
 def read_table(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
     """Read Parquet folders with a table's declared schema. Without folders the table is empty."""
     if not paths:
-        # Stated like this, Spark knows that there are no rows, and leaves out every join with them.
-        columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in spec.fields)
-        return spark.sql(f"SELECT {columns} WHERE false")
+        return spark.sql(empty_table_sql(spec))
     return spark.read.schema(spec.schema).parquet(*paths)
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table lies. ``last_id`` is the highest id it ever held, so that deleted ids never return."""
+    """Where a table lies. ``last_id`` is the highest id it ever held, so that deleted ids never return.
+
+    If it has several ``buckets``, each path is the partition folder of one of them.
+    """
 
     paths: list[str] = field(default_factory=list)
     rows: int = 0
     last_id: int = 0
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -73,10 +81,10 @@ class Area:
         """A table as last published."""
         return self.latest().read(self.spark, spec)
 
-    def write(self, name: str, rows: DataFrame) -> str:
+    def write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder, which stays invisible until a release lists it."""
         path = f"{self.root}/{name}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return path
 
     def publish(self, base: Release, tables: Mapping[str, TableFiles], note: dict) -> Release:
@@ -101,7 +109,9 @@ class Area:
             for name in folders.list_names(self.spark, f"{self.root}/{table}")
             if _TABLE_FOLDER.fullmatch(name)
         }
-        return sorted(written - used)
+        partly_used = written & {path.rpartition("/")[0] for path in used}
+        parts = {f"{path}/{name}" for path in partly_used for name in folders.list_names(self.spark, path)}
+        return sorted((written - partly_used | parts) - used)
 
     def _load(self, name: str) -> Release:
         content = json.loads(folders.read_text(self.spark, f"{self._listing}/{name}"))

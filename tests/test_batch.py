@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from bunkhouse.model.spec import Field, ForeignKey, TableSpec, Unique, text
-from bunkhouse.operators.merge import upserts
+from bunkhouse.operators.merge import deletes, upserts
 from bunkhouse.operators.rows import small_table
 from bunkhouse.plans.batch import Batch, Refused, Violation
 from bunkhouse.sources.releases import Area
@@ -27,7 +27,7 @@ def area(spark, tmp_path) -> Area:
 
 def with_parents(area: Area, *rows: tuple) -> Batch:
     batch, source = Batch(area), small_table(area.spark, rows, "code string, tag string")
-    batch.merge(PARENTS, upserts(batch.stored(PARENTS), source, ["code"]))
+    batch.merge(PARENTS, upserts(batch.stored(PARENTS, near=source), source, ["code"]))
     return batch
 
 
@@ -69,6 +69,39 @@ def test_many_small_inserts_are_gathered_into_one_folder(area, monkeypatch):
     assert replaced <= set(area.unused_folders(keep=1)) and replaced.isdisjoint(area.unused_folders(keep=2))
 
 
+def test_a_small_change_to_a_large_table_touches_one_bucket(area, monkeypatch):
+    monkeypatch.setattr("bunkhouse.sources.buckets.ROWS_PER_BUCKET", 20)
+    rows = {str(number): str(number) for number in range(100)}
+    first = with_parents(area, *rows.items()).publish().files(PARENTS)
+    updated = with_parents(area, ("7", "new")).publish().files(PARENTS)
+    (rewritten,) = set(first.paths) - set(updated.paths)
+    assert len(first.paths) == len(updated.paths) == updated.buckets == 8
+    assert rewritten in area.unused_folders(keep=1) and set(updated.paths).isdisjoint(area.unused_folders(keep=1))
+
+    extended = with_parents(area, ("one", "one")).publish().files(PARENTS)
+    assert extended.paths[:-1] == updated.paths
+    batch = Batch(area)
+    assert len(batch.stored(PARENTS, near=small_table(area.spark, [("8",)], "code string")).inputFiles()) <= 2
+    batch.merge(PARENTS, deletes(batch.stored(PARENTS), batch.stored(PARENTS).filter("code != '8'"), ["code"]))
+    assert batch.publish().files(PARENTS).rows == len(rows)
+    del rows["8"]
+    assert tuples(area.read(PARENTS), "code", "tag") == sorted({**rows, "7": "new", "one": "one"}.items())
+
+
+def test_the_grain_of_a_monthly_table_is_checked(area):
+    grid = TableSpec("grid", (Field("date_key", "int"), Field("k", "int")), key=("date_key", "k"), monthly="date_key")
+
+    def publish(*rows: tuple) -> None:
+        batch = Batch(area)
+        batch.replace(grid, small_table(area.spark, rows, grid.schema))
+        batch.publish()
+
+    sound = [(20260101, 1), (20261201, 1), (20250101, 1), (20260102, 1), (20260101, 2)]
+    publish(*sound)
+    with pytest.raises(Refused, match="unique"):
+        publish(*sound, (20261201, 1))
+
+
 def test_a_copied_area_reads_its_own_files(area, tmp_path, tmp_path_factory):
     with_parents(area, ("a", "x")).publish()
     folder = str(shutil.copytree(tmp_path, tmp_path_factory.mktemp("backup") / "area"))
