@@ -6,37 +6,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.model.feeds import EVENT_FEED
 from bunkhouse.model.spec import TableSpec, unconstrained
-from bunkhouse.operators.merge import CHANGE, inserts, replacements
+from bunkhouse.operators.merge import replacements
 from bunkhouse.operators.periods import chains, join_covering
 from bunkhouse.operators.rows import stack
 from bunkhouse.plans.batch import Batch
 from bunkhouse.session import run_steps
 from bunkhouse.sources.tables import open_tables
 from bunkhouse.streaming.backfill import backfill_events
-from bunkhouse.streaming.inbox import Stream
+from bunkhouse.streaming.inbox import Stream, add_unseen
 
-REPORTS = TableSpec("reports", unconstrained(maintenance_code="string", room_code="string", request_date="date"))
+ROOM = ("room_code",)
+REPORTS = TableSpec(
+    "reports", unconstrained(maintenance_code="string", room_code="string", request_date="date"), bucket_by=ROOM
+)
 STAYS = TableSpec(
-    "stays", unconstrained(assignment_code="string", room_code="string", first_day="date", last_day="date")
+    "stays",
+    unconstrained(assignment_code="string", room_code="string", first_day="date", last_day="date"),
+    bucket_by=ROOM,
 )
 MATCHES = TableSpec(
     "matches",
     unconstrained(maintenance_code="string", assignment_code="string", room_code="string", request_date="date"),
+    bucket_by=ROOM,
 )
 BURSTS = TableSpec(
     "bursts",
     unconstrained(room_code="string", first_day="date", last_day="date", reports="bigint"),
     key=("room_code", "first_day"),
+    bucket_by=ROOM,
 )
 
 REPORT_COLUMNS = ("maintenance_code", "reported_room_code", "request_date")
 STAY_COLUMNS = ("assignment_code", "room_code", "assigned_from", "assigned_to")
 
 
-def _add_unseen(batch: Batch, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _add_complete(batch: Batch, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Add to a table the complete rows that it lacks, and return them. Columns count by position."""
-    complete = rows.toDF(*spec.columns).dropna()
-    return batch.merge(spec, inserts(batch.stored(spec), complete, spec.columns)).drop(CHANGE)
+    return add_unseen(batch, spec, rows.toDF(*spec.columns).dropna())
+
+
+def _in_rooms_of(rows: DataFrame, news: DataFrame) -> DataFrame:
+    return rows.join(news.select("room_code").distinct(), "room_code", "left_semi")
 
 
 def match_requests_to_stays(stream: Stream) -> StreamingQuery:
@@ -45,12 +55,15 @@ def match_requests_to_stays(stream: Stream) -> StreamingQuery:
     def stage(batch: Batch, lines: DataFrame) -> None:
         new_reports, new_stays = run_steps(
             stream.spark,
-            lambda: _add_unseen(batch, REPORTS, lines.filter("row_type = 'maintenance'").select(*REPORT_COLUMNS)),
-            lambda: _add_unseen(batch, STAYS, lines.filter("row_type = 'assignment'").select(*STAY_COLUMNS)),
+            lambda: _add_complete(batch, REPORTS, lines.filter("row_type = 'maintenance'").select(*REPORT_COLUMNS)),
+            lambda: _add_complete(batch, STAYS, lines.filter("row_type = 'assignment'").select(*STAY_COLUMNS)),
         )
-        unmet = [(new_reports, batch.table(STAYS)), (batch.stored(REPORTS), new_stays)]
+        unmet = [
+            (new_reports, _in_rooms_of(batch.table(STAYS, near=new_reports), new_reports)),
+            (_in_rooms_of(batch.stored(REPORTS, near=new_stays), new_stays), new_stays),
+        ]
         found = stack(join_covering(reports, stays, ["room_code"], "request_date") for reports, stays in unmet)
-        _add_unseen(batch, MATCHES, found.select(*MATCHES.columns))
+        _add_complete(batch, MATCHES, found.select(*MATCHES.columns))
 
     return stream.merge_batches(stream.lines(EVENT_FEED).select("row_type", *REPORT_COLUMNS, *STAY_COLUMNS), stage)
 
@@ -62,8 +75,8 @@ def detect_bursts(stream: Stream, gap_days: int = 7) -> StreamingQuery:
     """
 
     def stage(batch: Batch, lines: DataFrame) -> None:
-        rooms = _add_unseen(batch, REPORTS, lines).select("room_code").distinct()
-        daily = batch.table(REPORTS).groupBy("room_code", "request_date").count().join(rooms, "room_code")
+        new = _add_complete(batch, REPORTS, lines)
+        daily = _in_rooms_of(batch.table(REPORTS, near=new), new).groupBy("room_code", "request_date").count()
         days = daily.selectExpr("room_code", "request_date AS first_day", "request_date AS last_day", "count")
         bursts = (
             chains(days, ["room_code"], gap_days, F.sum("count").alias("reports"))
@@ -71,7 +84,7 @@ def detect_bursts(stream: Stream, gap_days: int = 7) -> StreamingQuery:
             .agg(F.max("last_day").alias("last_day"), F.sum("reports").alias("reports"))
             .filter("reports > 1")
         )
-        batch.merge(BURSTS, replacements(batch.stored(BURSTS).join(rooms, "room_code"), bursts))
+        batch.merge(BURSTS, replacements(_in_rooms_of(batch.stored(BURSTS, near=new), new), bursts))
 
     reports = stream.lines(EVENT_FEED).filter("row_type = 'maintenance'").select(*REPORT_COLUMNS)
     return stream.merge_batches(reports, stage)

@@ -2,21 +2,32 @@
 
 No line is ever too late for these jobs, so no watermark could bound their state. They keep it in published Parquet
 tables instead of executor memory, where it can be queried, and where each batch is aggregated before it is shuffled.
+A batch reads and rewrites only those buckets of a large table that its lines fall into.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bunkhouse.model.spec import TableSpec
+from bunkhouse.operators.merge import CHANGE, inserts
 from bunkhouse.plans.batch import Batch
 from bunkhouse.sources import folders
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
 
 
+def add_unseen(batch: Batch, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Add to a table the rows that it lacks, and return them."""
+    # Packed into one struct, the columns can be joined on with nulls equal to nulls.
+    content = F.struct(*spec.columns).alias("content")
+    unseen = inserts(batch.stored(spec, near=rows).select(content), rows.select(content), ["content"])
+    return batch.merge(spec, unseen.select("content.*", CHANGE)).drop(CHANGE)
+
+
 @dataclass(frozen=True)
 class Stream:
     """A folder in which Parquet files of a feed arrive, and a folder for one job's tables and progress.

@@ -26,7 +26,8 @@ def upsert_payments(stream: Stream, store: Tables) -> StreamingQuery:
 
     def stage(batch: Batch, lines: DataFrame) -> None:
         payments = resolve_codes(lines, mapping.lookups, store.read)
-        batch.merge(LIVE_PAYMENTS, newer_rows(batch.stored(LIVE_PAYMENTS), payments, PAYMENTS.key, "last_line_id"))
+        stored = batch.stored(LIVE_PAYMENTS, near=lines)
+        batch.merge(LIVE_PAYMENTS, newer_rows(stored, payments, PAYMENTS.key, "last_line_id"))
 
     invalid = any_of(rule.broken for rule in PAYMENTS.rules if rule.column in mapping.copied_columns)
     valid = stream.lines(EVENT_FEED).filter("row_type = 'assignment'").filter(~invalid)

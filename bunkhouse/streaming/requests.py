@@ -8,18 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.model.feeds import EVENT_FEED, MAINTENANCE_LINE
 from bunkhouse.model.spec import MONEY, TOTAL, TableSpec, unconstrained
-from bunkhouse.operators.merge import CHANGE, INSERTED, increments, inserts, newer_rows
+from bunkhouse.operators.merge import CHANGE, INSERTED, increments, newer_rows
 from bunkhouse.operators.ordered import with_position, with_previous
 from bunkhouse.operators.rows import stack
 from bunkhouse.plans.batch import Batch
 from bunkhouse.session import run_steps
 from bunkhouse.sources.tables import Tables, open_tables
 from bunkhouse.streaming.backfill import backfill_events
-from bunkhouse.streaming.inbox import Stream
+from bunkhouse.streaming.inbox import Stream, add_unseen
 
 CODE = "maintenance_code"
 
-REQUEST_STATES = TableSpec("request_states", MAINTENANCE_LINE.fields)
+REQUEST_STATES = TableSpec("request_states", MAINTENANCE_LINE.fields, bucket_by=(CODE,))
 
 # What each request's latest line adds to the weekly totals, so that a correction can take it back.
 CONTRIBUTIONS = TableSpec(
@@ -59,6 +59,7 @@ STATUS_CHANGES = TableSpec(
         change_number="int",
         reopened="boolean",
     ),
+    bucket_by=(CODE,),
 )
 
 
@@ -68,14 +69,8 @@ def maintenance_lines(stream: Stream) -> DataFrame:
 
 def drop_resent_lines(stream: Stream) -> StreamingQuery:
     """Append each distinct content of a maintenance line when it is first seen, and never again."""
-    # Packed into one struct, the columns can be joined on with nulls equal to nulls.
-    content = F.struct(*REQUEST_STATES.columns).alias("content")
-
-    def stage(batch: Batch, lines: DataFrame) -> None:
-        unseen = inserts(batch.stored(REQUEST_STATES).select(content), lines, ["content"])
-        batch.merge(REQUEST_STATES, unseen.select("content.*", CHANGE))
-
-    return stream.merge_batches(maintenance_lines(stream).select(content), stage)
+    states = maintenance_lines(stream).select(*REQUEST_STATES.columns)
+    return stream.merge_batches(states, lambda batch, lines: add_unseen(batch, REQUEST_STATES, lines))
 
 
 def total_by_week(stream: Stream, store: Tables) -> StreamingQuery:
@@ -84,12 +79,13 @@ def total_by_week(stream: Stream, store: Tables) -> StreamingQuery:
 
     def stage(batch: Batch, lines: DataFrame) -> None:
         rooms = store["rooms"].join(store["dormitories"], "dormitory_id").select("room_code", "dorm_code")
-        before = batch.stored(CONTRIBUTIONS)
+        before = batch.stored(CONTRIBUTIONS, near=lines)
         latest = newer_rows(before, lines, [CODE], "line_id").join(rooms, "room_code", "left")
         added = batch.merge(CONTRIBUTIONS, latest)
         withdrawn = before.join(added, CODE, "left_semi").withColumns({name: -F.col(name) for name in measures})
         entries = stack([added, withdrawn]).dropna(subset=week)
-        batch.merge(WEEKLY_TOTALS, increments(batch.stored(WEEKLY_TOTALS), entries, week, "requests_count"))
+        totals = batch.stored(WEEKLY_TOTALS, near=entries)
+        batch.merge(WEEKLY_TOTALS, increments(totals, entries, week, "requests_count"))
 
     lines = (
         maintenance_lines(stream)
@@ -111,7 +107,7 @@ def track_status_changes(stream: Stream) -> StreamingQuery:
     """Append a row for every line whose status differs from the request's line before. Lines must arrive in order."""
 
     def stage(batch: Batch, lines: DataFrame) -> None:
-        known = batch.stored(LAST_STATUS)
+        known = batch.stored(LAST_STATUS, near=lines)
         turns = (
             with_previous(lines, [CODE], ["line_id"], "new_status", "old_status")
             .filter("old_status IS DISTINCT FROM new_status")

@@ -1,17 +1,17 @@
 """Building room history continuously from arriving deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.model.feeds import MASTER_FEED
 from bunkhouse.model.spec import MONEY, TableSpec, unconstrained
-from bunkhouse.operators.history import version_changes
+from bunkhouse.operators.history import CURRENT, END, START
+from bunkhouse.operators.merge import replacements
 from bunkhouse.plans.batch import Batch
-from bunkhouse.sources.deliveries import load_dates
 from bunkhouse.sources.tables import open_tables
 from bunkhouse.streaming.backfill import backfill_deliveries
-from bunkhouse.streaming.inbox import Stream
+from bunkhouse.streaming.inbox import Stream, add_unseen
 
 TRACKED = ("dorm_code", "room_type_name", "capacity", "monthly_price", "room_status")
 
@@ -29,32 +29,41 @@ ROOM_HISTORY = TableSpec(
         is_current="boolean",
     ),
     key=("room_code", "effective_start_date"),
+    bucket_by=("room_code",),
+)
+
+# Each distinct room line so far. It tells a line that is sent again from one that is only late.
+SIGHTINGS = TableSpec(
+    "sightings",
+    (*unconstrained(room_code="string", load_date="date"), *(f for f in ROOM_HISTORY.fields if f.name in TRACKED)),
+    bucket_by=("room_code",),
 )
 
 
-def _agreed_states(lines: DataFrame) -> DataFrame:
-    """The tracked values of the rooms whose lines all agree on them."""
-    state = F.struct(*TRACKED)
-    extremes = lines.groupBy("room_code").agg(F.min(state).alias("lowest"), F.max(state).alias("highest"))
-    return extremes.filter("lowest = highest").select("room_code", "lowest.*")
+def _versions(sightings: DataFrame) -> DataFrame:
+    """The history of some rooms. A delivery whose lines disagree on a room says nothing about it."""
+    state, timeline = F.struct(*TRACKED), Window.partitionBy("room_code").orderBy(START)
+    by_delivery = sightings.groupBy("room_code", F.col("load_date").alias(START))
+    agreed = by_delivery.agg(F.max(state).alias("state"), F.count("*").alias("states")).filter("states = 1")
+    turns = agreed.withColumn("before", F.lag("state").over(timeline)).filter("before IS DISTINCT FROM state")
+    ended = turns.select("room_code", START, "state.*", F.date_sub(F.lead(START).over(timeline), 1).alias(END))
+    return ended.withColumn(CURRENT, F.isnull(END))
 
 
 def keep_room_history(stream: Stream) -> StreamingQuery:
-    """Close and open room versions after each delivery. Deliveries must arrive whole and in order.
+    """Close and open room versions as deliveries arrive, also in parts, late or twice.
 
-    One that is not later than the last applied is a replay and adds nothing.
+    Only the rooms with a line that has not been seen before are worked out again.
     """
 
-    def apply(lines: DataFrame, _batch_id: int) -> None:
-        for day in load_dates(lines):
-            batch = Batch(stream.area)
-            if day.isoformat() > batch.base.note.get("load_date", ""):
-                states = _agreed_states(lines.filter(F.col("load_date") == day))
-                batch.merge(ROOM_HISTORY, version_changes(batch.stored(ROOM_HISTORY), states, ["room_code"], day))
-                batch.publish(load_date=day.isoformat())
+    def stage(batch: Batch, lines: DataFrame) -> None:
+        rooms = add_unseen(batch, SIGHTINGS, lines).select("room_code").distinct()
+        sightings = batch.table(SIGHTINGS, near=rooms).join(rooms, "room_code", "left_semi")
+        outdated = batch.stored(ROOM_HISTORY, near=rooms).join(rooms, "room_code", "left_semi")
+        batch.merge(ROOM_HISTORY, replacements(outdated, _versions(sightings)))
 
-    rooms = stream.lines(MASTER_FEED).filter("row_type = 'room' AND room_code IS NOT NULL")
-    return stream.start(rooms.select("load_date", "room_code", *TRACKED).writeStream.foreachBatch(apply))
+    lines = stream.lines(MASTER_FEED).filter("row_type = 'room' AND room_code IS NOT NULL")
+    return stream.merge_batches(lines.select(*SIGHTINGS.columns), stage)
 
 
 def stream_room_history(spark: SparkSession, data_dir: str) -> DataFrame:

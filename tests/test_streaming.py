@@ -54,6 +54,7 @@ def fail_once(monkeypatch, job, stream: Stream, after_publishing: bool) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_other_batches_and_failures_change_nothing(spark, awkward_dir, stream, arrive, monkeypatch, name):
+    monkeypatch.setattr("bunkhouse.sources.buckets.ROWS_PER_BUCKET", 8)
     job, reads_store, table = STREAMS[name]
     if reads_store:
         job = partial(job, store=open_tables(spark, awkward_dir))
@@ -78,9 +79,11 @@ def test_every_line_is_routed_once_and_unchanged(awkward_dir, stream, arrive):
     assert_same_rows(records(routing.routed_lines(stream).drop("route")), lines)
 
 
-def test_deliveries_that_arrive_together_or_again_give_the_same_history(awkward_dir, stream, arrive):
-    for _ in range(2):
-        arrive(read_tables(awkward_dir)["master_feed"], MASTER_FEED)
+def test_deliveries_that_arrive_in_parts_late_or_again_give_the_same_history(awkward_dir, stream, arrive, monkeypatch):
+    monkeypatch.setattr("bunkhouse.sources.buckets.ROWS_PER_BUCKET", 8)
+    lines = [line for line in read_tables(awkward_dir)["master_feed"] if line["row_type"] == "room"]
+    for part in (lines[2::2], lines[1::2], lines[:1], lines):
+        arrive(part, MASTER_FEED)
         rooms.keep_room_history(stream).awaitTermination()
     assert_matches_sql(stream.area.read(rooms.ROOM_HISTORY), sql_definition(rooms.stream_room_history), awkward_dir)
 
