@@ -9,7 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.analytics import allocation, features, maintenance, money, occupancy, residents, roommates, swaps
 from bunkhouse.learning import fault_clusters, payment_risk, prices, repairs
-from bunkhouse.plans import dimensions, facts, recovery, refresh, site, store_load, table_loads
+from bunkhouse.plans import (
+    dimensions,
+    facts,
+    live_views,
+    recovery,
+    refresh,
+    retention,
+    site,
+    steps,
+    store_load,
+    table_loads,
+)
 from bunkhouse.quality import audits, codes, line_rules, profiles, quarantine
 from bunkhouse.reports import store, warehouse
 from bunkhouse.sources import csv_feeds
@@ -23,6 +34,9 @@ JOBS: dict[str, Job] = {
         site.setup_from_files,
         site.load_and_refresh,
         recovery.resume_after_stop,
+        live_views.publish_live_views,
+        steps.run_scheduled_steps,
+        retention.archive_former_students,
         store_load.load_store,
         store_load.refusal_reasons,
         table_loads.load_students,

@@ -14,6 +14,7 @@ from bunkhouse.model.store import STORE
 from bunkhouse.model.warehouse import WAREHOUSE
 from bunkhouse.plans.batch import Refused
 from bunkhouse.plans.site import Site, StageFailed
+from bunkhouse.plans.steps import BUILDS, build_step
 from bunkhouse.plans.store_load import load_log, refusal_log
 from bunkhouse.reports.metastore import publish_to_metastore
 from bunkhouse.reports.warehouse import publish_views
@@ -33,7 +34,7 @@ PARAMETER_TYPES = {date: date.fromisoformat, int: int, float: float, tuple: lamb
 
 
 def _site(args: argparse.Namespace) -> Site:
-    return Site(build_session(args.master), args.site, getattr(args, "line_breaks", True))
+    return Site(build_session(args.master), args.site)
 
 
 def _set_up(args: argparse.Namespace) -> None:
@@ -41,7 +42,7 @@ def _set_up(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
-    _site(args).run_inbox(args.inbox)
+    _site(args).run_inbox(args.inbox, args.refresh)
 
 
 def _adopt(args: argparse.Namespace) -> None:
@@ -58,6 +59,10 @@ def _refresh(args: argparse.Namespace) -> None:
     _site(args).refresh(args.date)
 
 
+def _build(args: argparse.Namespace) -> None:
+    build_step(build_session(args.master), args.site, args.table, args.date)
+
+
 def _publish(args: argparse.Namespace) -> None:
     publish_to_metastore(_site(args).warehouse, args.database)
 
@@ -87,6 +92,7 @@ def _run(args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     defaults = {parameter.name: parameter.default for parameter in list(signature(job).parameters.values())[2:]}
     values = {"as_of": date.today()} if "as_of" in defaults else {}
+    defaults |= values
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in defaults:
             raise SystemExit(f"{args.job} has no parameter {name}; it takes: {', '.join(defaults) or 'none'}")
@@ -114,12 +120,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit or the Spark defaults do not name one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    on_site, dated, from_csv, with_result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    on_site, dated, with_result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     on_site.add_argument("--site", required=True, help="folder of the store and the warehouse")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
-    from_csv.add_argument(
-        "--no-line-breaks", dest="line_breaks", action="store_false", help="no value has any, so files may be split"
-    )
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--show", type=int, default=50, help="rows to print if there is no --output")
 
@@ -128,14 +131,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("setup", _set_up, "load a folder of CSV feeds and refresh", on_site, dated, from_csv).add_argument("feeds")
-    command("load", _load, "load and refresh for each waiting delivery", on_site, from_csv).add_argument("inbox")
+    command("setup", _set_up, "load a folder of CSV feeds and refresh", on_site, dated).add_argument("feeds")
+    loader = command("load", _load, "load and refresh for each waiting delivery", on_site)
+    loader.add_argument("inbox")
+    loader.add_argument("--no-refresh", dest="refresh", action="store_false", help="leave that to the build steps")
     command("adopt", _adopt, "start a site from a folder of Parquet tables", on_site).add_argument("data")
     importer = command("import", _import, "copy store tables from a JDBC database", on_site)
     importer.add_argument("url")
     importer.add_argument("--tables", nargs="+", default=[spec.name for spec in STORE])
     command("refresh", _refresh, "refresh the warehouse from the store", on_site, dated)
-    command("publish", _publish, "point views in the metastore at the warehouse", on_site).add_argument("database")
+    command("build", _build, "build one warehouse table", on_site, dated).add_argument("table", choices=BUILDS)
+    command("publish", _publish, "create metastore views that follow every refresh", on_site).add_argument("database")
     unused = command("unused", _list_unused, "list what no recent release of a site or stream needs", on_site)
     unused.add_argument("--keep", type=int, default=5, help="number of releases that must stay readable")
     history = command("history", _history, "show what each load changed", on_site, with_result)

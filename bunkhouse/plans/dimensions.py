@@ -1,4 +1,8 @@
-"""Jobs that maintain one dimension by itself."""
+"""Jobs that maintain one dimension by itself.
+
+They publish in ``output_dir``, or else in a new checkpoint folder. A later run with the same folder carries on from the
+tables that it finds there.
+"""
 
 import logging
 from collections.abc import Iterable
@@ -7,13 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunkhouse.model.feeds import MASTER_FILES
 from bunkhouse.model.spec import TableSpec
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.model.warehouse import DIM_DATE, DIM_DORMITORY, DIM_FEATURE, DIM_ROOM, DIM_STAFF
 from bunkhouse.operators.ordered import with_position
 from bunkhouse.plans import star
 from bunkhouse.plans.batch import Batch, Refused
-from bunkhouse.plans.refresh import Refresh, warehouse_for
+from bunkhouse.plans.refresh import Refresh
 from bunkhouse.sources.deliveries import archived_deliveries
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
@@ -28,56 +32,66 @@ def _maintain(
     find_changes: star.FindChanges,
     date_column: str,
     states: Iterable[tuple[date | None, DataFrame]],
+    output_dir: str | None,
 ) -> DataFrame:
-    """Merge dated source states into a new dimension one by one, skipping any that breaks a rule.
+    """Merge dated source states into a dimension one by one, skipping any that breaks a rule.
 
-    ``date_column`` records the state that last changed each row.
+    ``date_column`` records the state that last changed each row. States that an earlier run merged are passed over.
     """
     spec = dimension.with_date(date_column)
-    area = Area(spark, scratch_folder(spark, spec.name))
+    area = Area(spark, f"{output_dir or scratch_folder(spark, 'dimension')}/maintained_{spec.name}")
+    merged = {release.note["state"] for release in area.history()}
     for day, rows in states:
-        batch = Batch(area)
+        batch, stamp = Batch(area), (day or date.min).isoformat()
+        if stamp in merged:
+            continue
+        if stamp < max(merged, default=""):
+            log.warning("The state of %s was refused: a later one has been merged", day)
+            continue
         changes = find_changes(batch.stored(spec), rows)
         batch.merge(spec, changes.withColumn(date_column, F.lit(day).cast("date")))
         try:
-            batch.publish()
+            batch.publish(state=stamp)
         except Refused as refusal:
             log.warning("The refresh of %s was refused: %s", day, refusal)
     return area.read(spec)
 
 
 def _delivered(tables: Tables, row_type: str) -> list[tuple[date, DataFrame]]:
-    return [(delivery.load_date, delivery.lines[row_type]) for delivery in archived_deliveries(tables, [row_type])]
+    deliveries = archived_deliveries(tables, [row_type], MASTER_FILES[row_type].columns)
+    return [(delivery.load_date, delivery.lines[row_type]) for delivery in deliveries]
 
 
-def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_date(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Build the sparse date dimension from the dates that applications, stays and requests use."""
-    warehouse = Area(spark, scratch_folder(spark, DIM_DATE.name))
-    steps = Refresh(open_tables(spark, data_dir), warehouse, OPENING_DATE)
+    steps = Refresh.of_job(open_tables(spark, data_dir), as_of, output_dir)
     steps.add_dates()
     return steps.publish().read(spark, DIM_DATE)
 
 
-def build_dim_dormitory(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_dormitory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the dormitory dimension from the store, then overwrite it from each delivery, keeping its keys."""
     tables = open_tables(spark, data_dir)
     states = [(None, tables["dormitories"]), *_delivered(tables, "dormitory")]
-    return _maintain(spark, DIM_DORMITORY, star.dormitory_changes, "last_change_date", states)
+    return _maintain(spark, DIM_DORMITORY, star.dormitory_changes, "last_change_date", states, output_dir)
 
 
-def build_dim_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_staff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the staff dimension from the store, then overwrite it from each delivery's staff of known dormitories."""
     tables = open_tables(spark, data_dir)
     dormitories = tables["dormitories"]
     delivered = [(day, lines.join(dormitories, "dorm_code", "left_semi")) for day, lines in _delivered(tables, "staff")]
-    return _maintain(spark, DIM_STAFF, star.staff_changes, "last_change_date", [(None, tables["staff"]), *delivered])
+    states = [(None, tables["staff"]), *delivered]
+    return _maintain(spark, DIM_STAFF, star.staff_changes, "last_change_date", states, output_dir)
 
 
-def build_dim_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the insert-only feature dimension from the built-in lists, then from each delivery's feature lists."""
     tables = open_tables(spark, data_dir)
     states = [(None, star.built_in_feature_lists(tables["rooms"])), *_delivered(tables, "room")]
-    return _maintain(spark, DIM_FEATURE, star.feature_changes, "first_load_date", states)
+    return _maintain(spark, DIM_FEATURE, star.feature_changes, "first_load_date", states, output_dir)
 
 
 def numbered_versions(dim_room: DataFrame) -> DataFrame:
@@ -86,9 +100,10 @@ def numbered_versions(dim_room: DataFrame) -> DataFrame:
     return numbered.select("room_key", "room_code", F.col("version_number").cast("int"), *DIM_ROOM.columns[2:])
 
 
-def build_dim_room(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def build_dim_room(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Bring the room history up to date: close the versions that differ from the store and open new ones."""
-    tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, warehouse_for(tables), as_of)
+    steps = Refresh.of_job(open_tables(spark, data_dir), as_of, output_dir)
     steps.version_rooms()
     return numbered_versions(steps.publish().read(spark, DIM_ROOM))

@@ -1,4 +1,8 @@
-"""Jobs that build one fact or the bridge, with only the dimensions it needs. Results show codes in place of keys."""
+"""Jobs that build one fact or the bridge, with only the dimensions it needs. Results show codes in place of keys.
+
+They publish in ``output_dir``, or else in a new checkpoint folder. A later run with the same folder carries on from the
+tables that it finds there.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -10,13 +14,12 @@ from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import MAINTENANCE_LINE
 from bunkhouse.model.spec import TableSpec, unconstrained
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.model.warehouse import FACT_OCCUPANCY
 from bunkhouse.operators.merge import CHANGE, UNCHANGED, upserts
 from bunkhouse.operators.rows import last_per_key
 from bunkhouse.plans import star
 from bunkhouse.plans.batch import Batch, Refused
-from bunkhouse.plans.refresh import Refresh, warehouse_for
+from bunkhouse.plans.refresh import Refresh
 from bunkhouse.session import run_steps
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
@@ -44,13 +47,15 @@ DAILY_MAINTENANCE = TableSpec(
 )
 
 
-def build_fact_occupancy(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def build_fact_occupancy(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the monthly snapshot of occupied beds, free beds and revenue for every room.
 
     A rate of 1000 or more blocks publishing. The rows are returned all the same, so that the cause can be found.
     """
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, warehouse_for(tables), as_of)
+    steps = Refresh.of_job(tables, as_of, output_dir)
     rooms, _ = run_steps(spark, steps.key_rooms, partial(steps.add_dates, ["room_assignments"]))
     steps.rebuild_occupancy(rooms)
     try:
@@ -70,10 +75,12 @@ def build_fact_occupancy(spark: SparkSession, data_dir: str, as_of: date = OPENI
     )
 
 
-def build_fact_maintenance(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def build_fact_maintenance(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the daily maintenance fact by room, staff member and issue type, under the room's dormitory."""
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, warehouse_for(tables), as_of)
+    steps = Refresh.of_job(tables, as_of, output_dir)
     add_dates = partial(steps.add_dates, ["maintenance_requests"])
     rooms, *_ = run_steps(spark, steps.key_rooms, add_dates, steps.overwrite_staff)
     steps.rebuild_maintenance(rooms)
@@ -83,11 +90,15 @@ def build_fact_maintenance(spark: SparkSession, data_dir: str, as_of: date = OPE
 
 
 def build_bridge_room_feature(
-    spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE, features: Sequence[str] = star.STANDARD_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    output_dir: str | None = None,
+    features: Sequence[str] = star.STANDARD_FEATURES,
 ) -> DataFrame:
     """Rebuild the bridge between the current room versions and the listed features."""
     tables = open_tables(spark, data_dir)
-    steps = Refresh(tables, warehouse_for(tables), as_of)
+    steps = Refresh.of_job(tables, as_of, output_dir)
     run_steps(spark, steps.add_features, steps.version_rooms)
     steps.rebuild_bridge(features)
     warehouse = Tables.of_releases(spark, steps.publish())
@@ -110,7 +121,7 @@ def _latest_usable_requests(tables: Tables) -> DataFrame:
     )
 
 
-def merge_fact_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fact_maintenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert freshly delivered requests into the written maintenance fact, instead of rebuilding it.
 
     Delivered measures replace stored ones of the same day, room, staff member and issue type, and ``outcome`` tells
@@ -120,16 +131,17 @@ def merge_fact_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms = tables["rooms"].join(tables["dormitories"], "dormitory_id").select("room_id", "room_code", "dorm_code")
     staff = tables["staff"].select("staff_id", "staff_code")
     grain = list(DAILY_MAINTENANCE.key)
-    area = Area(spark, scratch_folder(spark, DAILY_MAINTENANCE.name))
+    area = Area(spark, f"{output_dir or scratch_folder(spark, 'fact')}/merged_{DAILY_MAINTENANCE.name}")
 
-    rebuild = Batch(area)
-    rebuild.replace(DAILY_MAINTENANCE, star.maintenance_rows(tables, rooms).join(staff, "staff_id"))
-    rebuild.publish()
+    first_build = Batch(area)
+    if not first_build.base.tables:
+        first_build.replace(DAILY_MAINTENANCE, star.maintenance_rows(tables, rooms).join(staff, "staff_id"))
+        first_build.publish()
 
     delivered = star.summarize_requests(_latest_usable_requests(tables), *grain)
     known = delivered.join(rooms, "room_code").join(staff, "staff_code").select(*DAILY_MAINTENANCE.columns)
     merge = Batch(area)
-    changes = merge.merge(DAILY_MAINTENANCE, upserts(merge.stored(DAILY_MAINTENANCE), known, grain))
+    changes = merge.merge(DAILY_MAINTENANCE, upserts(merge.stored(DAILY_MAINTENANCE, near=known), known, grain))
     fact = merge.publish().read(spark, DAILY_MAINTENANCE)
     marked = fact.join(changes.select(*grain, CHANGE), grain, "left")
     return marked.select(*DAILY_MAINTENANCE.columns, F.coalesce(CHANGE, F.lit(UNCHANGED)).alias("outcome"))

@@ -6,21 +6,25 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import MAPPINGS, FeedMapping
 from bunkhouse.model.store import STORE
+from bunkhouse.operators.constraints import count_broken, count_shared
 from bunkhouse.operators.keys import Parents, resolve_codes
-from bunkhouse.operators.merge import deletes, upserts
+from bunkhouse.operators.merge import COPIES, deletes, upserts
 from bunkhouse.operators.rows import small_table, stack
-from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, Violation, adopt
-from bunkhouse.session import run_together
+from bunkhouse.plans.batch import CHANGE_KINDS, Batch, Refused, Violation, adopt, repeat_rule, violations_in
+from bunkhouse.session import run_steps, run_together
 from bunkhouse.sources.deliveries import Delivery, archived_deliveries
 from bunkhouse.sources.releases import Area, Release
 from bunkhouse.sources.scratch import scratch_folder
-from bunkhouse.sources.tables import open_tables
+from bunkhouse.sources.tables import STORE_FOLDER, open_tables
 
 log = logging.getLogger(__name__)
 
+OUT_OF_ORDER = Violation("delivery", "order", "load_date", 1)
+
 
 def parents_first(mappings: Iterable[FeedMapping]) -> list[list[FeedMapping]]:
     """Group mappings, given parents before children, into waves whose tables do not look each other up."""
@@ -39,37 +43,63 @@ def table_rows(mapping: FeedMapping, lines: DataFrame, parents: Parents) -> Data
     return resolve_codes(sent.distinct() if mapping.distinct else sent, mapping.lookups, parents)
 
 
-def stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents) -> None:
+def _may_repeat(delivery: Delivery) -> set[str]:
+    """The tables for which two lines have the same code, skipped or not. Only the hashes of codes are shuffled."""
+    codes = stack(
+        delivery.lines[mapping.row_type].selectExpr(f"'{name}' AS name", f"xxhash64({mapping.table.code}) AS code")
+        for name, mapping in MAPPINGS.items()
+    )
+    repeated = codes.groupBy("name", "code").count().filter("count > 1")
+    return {name for (name,) in repeated.select("name").distinct().collect()}
+
+
+def stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents, may_repeat: bool) -> None:
     """Stage what one delivery's lines change in one table."""
-    # The parent ids are taken from the parents, which never lose a row, so the references hold without a check.
+    # The parent ids are taken from the parents, which lose no row in a load, so the references hold without a check.
     spec = replace(mapping.table, foreign_keys=())
-    stored = batch.stored(spec)
-    changes = upserts(stored, table_rows(mapping, lines, parents), spec.key)
+    stored = batch.stored(spec, near=None if mapping.snapshot else lines)
+    changes = upserts(stored, table_rows(mapping, lines, parents), spec.key, may_repeat)
     if mapping.snapshot:
         # A line that was skipped at a lookup still shows that its row exists.
         changes = stack([changes, deletes(stored.select(spec.id, *spec.key), lines, spec.key)])
     batch.merge(spec, changes)
 
 
+def _all_faults(batch: Batch, mapping: FeedMapping, lines: DataFrame) -> list[Violation]:
+    """Count every unskipped line that breaks a rule, every repeated code, and every value that codes would share."""
+    spec = mapping.table
+    rows = table_rows(mapping, lines, batch.identities)
+    merged = stack([batch.stored(spec).join(rows, spec.code, "left_anti"), rows]).dropna(subset=[spec.code])
+    counts = [
+        count_broken(rows, [rule for rule in spec.rules if rule.column != spec.id]),
+        count_broken(rows.groupBy(spec.code).agg(F.count("*").alias(COPIES)), [repeat_rule(spec)]),
+        *(count_shared(merged.select(spec.code, *rule.columns).distinct(), rule) for rule in spec.unique),
+    ]
+    return violations_in(spec, counts)
+
+
 def load_delivery(store: Area, delivery: Delivery, thorough: bool = False) -> Release:
     """Upsert one delivery by code, parents first, and publish all tables or none.
 
     Lookups see the parents after this delivery, and a line with a null or unknown code is skipped for that table only.
     A repeated code or a broken rule refuses the delivery. That is recorded too, as a release with the same tables
     as before, whose note has ``accepted`` false and lists the ``violations``. The load gives up on a table's children
-    once it has failed, unless it is to be ``thorough`` and find their faults as well.
+    once it has failed, unless it is to be ``thorough`` and count every fault of every table.
     """
-    batch = Batch(store)
+    batch, repeating = Batch(store), _may_repeat(delivery)
 
     def stage(mapping: FeedMapping) -> None:
-        stage_table(batch, mapping, delivery.lines[mapping.row_type], batch.identities)
+        stage_table(batch, mapping, delivery.lines[mapping.row_type], batch.identities, mapping.table.name in repeating)
+
+    def explain(mapping: FeedMapping) -> list[Violation]:
+        return _all_faults(batch, mapping, delivery.lines[mapping.row_type])
 
     for wave in parents_first(MAPPINGS.values()):
         run_together(store.spark, stage, wave)
         if batch.violations and not thorough:
             break
-    if thorough:
-        batch.check_keys()
+    if thorough and batch.violations:
+        batch.violations = [fault for found in run_together(store.spark, explain, MAPPINGS.values()) for fault in found]
     return conclude(batch, delivery.load_date)
 
 
@@ -109,7 +139,7 @@ def admit_deliveries(store: Area, days: Iterable[date]) -> list[date]:
     latest, admitted = last_accepted(store), []
     for day in sorted(set(days) - set(map(load_date_of, finished_loads(store)))):
         if latest and day < load_date_of(latest):
-            record_refusal(store, store.latest(), day, Refused([Violation("delivery", "order", "load_date", 1)]))
+            record_refusal(store, store.latest(), day, Refused([OUT_OF_ORDER]))
         else:
             admitted.append(day)
     return admitted
@@ -142,17 +172,28 @@ def refusal_log(spark: SparkSession, loads: Sequence[Release]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def _load_archive(spark: SparkSession, data_dir: str, thorough: bool) -> list[Release]:
+def _load_archive(spark: SparkSession, data_dir: str, output_dir: str | None, thorough: bool) -> list[Release]:
     tables = open_tables(spark, data_dir)
-    store = adopt(Area(spark, scratch_folder(spark, "store")), tables, STORE)
-    return [load_delivery(store, delivery, thorough=thorough) for delivery in archived_deliveries(tables)]
+    store = Area(spark, f"{output_dir or scratch_folder(spark, 'site')}/{STORE_FOLDER}")
+    _, deliveries = run_steps(spark, lambda: adopt(store, tables, STORE), lambda: archived_deliveries(tables))
+    by_date = {delivery.load_date: delivery for delivery in deliveries}
+    for day in admit_deliveries(store, by_date):
+        load_delivery(store, by_date[day], thorough)
+    return finished_loads(store)
+
 
+def load_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every archived delivery into the nine store tables, wholly or not at all, and report what changed.
 
-def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every archived delivery into the nine store tables, wholly or not at all, and report what changed."""
-    return load_log(spark, _load_archive(spark, data_dir, thorough=False))
+    ``output_dir`` becomes a site. A later run with it loads only the deliveries that have been archived since.
+    """
+    return load_log(spark, _load_archive(spark, data_dir, output_dir, thorough=False))
 
 
 def refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every archived delivery and list, across all nine tables, the rules for which any was refused."""
-    return refusal_log(spark, _load_archive(spark, data_dir, thorough=True))
+    """Load every archived delivery and list, across all nine tables, the rules for which any was refused.
+
+    A rule on single rows counts each unskipped line that breaks it, ``repeat`` each non-null code on several lines,
+    and ``unique`` each value that several codes would hold.
+    """
+    return refusal_log(spark, _load_archive(spark, data_dir, None, thorough=True))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import MAPPINGS, archive_of
 from bunkhouse.model.spec import Field, TableSpec
-from bunkhouse.operators.merge import inserts
+from bunkhouse.operators.constraints import rule_violations
+from bunkhouse.operators.merge import COPIES, inserts
 from bunkhouse.operators.rows import stack
-from bunkhouse.plans.batch import Batch, Refused, Violation, adopt
+from bunkhouse.plans.batch import Batch, Refused, Violation, adopt, repeat_rule
 from bunkhouse.plans.store_load import admit_deliveries, conclude, record_refusal, stage_table, table_rows
 from bunkhouse.session import run_steps
-from bunkhouse.sources.deliveries import archived_deliveries
+from bunkhouse.sources.deliveries import archived_deliveries, stage_archive
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import scratch_folder
 from bunkhouse.sources.tables import open_tables
@@ -32,23 +33,13 @@ APPLICATION_IDS = TableSpec(
 ).with_date("first_load_date")
 
 
-def _faults_by_delivery(spec: TableSpec, rows: DataFrame, archive: DataFrame) -> dict[date, list[Violation]]:
-    """Judge all deliveries of an archive in one pass, as far as that needs no stored row.
-
-    Each code counts once per delivery: as repeated, or else under the first single-row rule that it breaks.
-    """
-    rules = [rule for rule in spec.rules if rule.column != spec.id]
-    cases = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules))
-    reasons = [*((rule.kind, rule.column) for rule in rules), ("repeat", spec.code)]
-    reason = F.expr(f"IF(count(*) > 1, {len(reasons) - 1}, min(CASE {cases} END)) AS reason")
-    faults = rows.groupBy(LAST_LOAD, spec.code).agg(reason).filter("reason IS NOT NULL").drop(spec.code)
-    # Every line of the archive is counted too, without a reason, so that a faultless delivery is not overlooked.
-    days = archive.selectExpr(f"load_date AS {LAST_LOAD}")
+def _faults_by_delivery(spec: TableSpec, rows: DataFrame) -> dict[date, list[Violation]]:
+    """Count the lines that break each single-row rule, and the repeated codes, of all deliveries in one job."""
+    broken = rule_violations(rows, [rule for rule in spec.rules if rule.column != spec.id])
+    repeated = rule_violations(rows.groupBy(LAST_LOAD, spec.code).agg(F.count("*").alias(COPIES)), [repeat_rule(spec)])
     by_delivery: dict[date, list[Violation]] = {}
-    for day, number, count in stack([faults, days]).groupBy(LAST_LOAD, "reason").count().collect():
-        found = by_delivery.setdefault(day, [])
-        if number is not None:
-            found.append(Violation(spec.name, *reasons[number], count))
+    for day, *found in stack([broken, repeated]).groupBy(LAST_LOAD, "rule_kind", "column_name").count().collect():
+        by_delivery.setdefault(day, []).append(Violation(spec.name, *found))
     return by_delivery
 
 
@@ -59,22 +50,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str, output_dir: str |
     table. ``last_load_date`` is the last accepted delivery that sent the row.
     """
     tables = open_tables(spark, data_dir)
-    spec = MAPPINGS[name].table.with_date(LAST_LOAD)
+    spec, sent_columns = MAPPINGS[name].table.with_date(LAST_LOAD), MAPPINGS[name].feed_columns
     mapping = replace(MAPPINGS[name], table=spec)
-    lines = tables.lines(mapping.row_type).withColumnRenamed("load_date", LAST_LOAD)
+    days, staged = stage_archive(tables.read(archive_of(mapping.row_type)), [mapping.row_type], sent_columns)
+    lines = staged.withColumnRenamed("load_date", LAST_LOAD)
     store, faults = run_steps(
         spark,
         lambda: adopt(Area(spark, output_dir or scratch_folder(spark, name)), tables, [spec]),
-        lambda: _faults_by_delivery(
-            spec, table_rows(mapping, lines, tables.read), tables.read(archive_of(mapping.row_type))
-        ),
+        lambda: _faults_by_delivery(spec, table_rows(mapping, lines, tables.read)),
     )
-    for day in admit_deliveries(store, faults):
-        if faults[day]:
+    for day in admit_deliveries(store, days):
+        if day in faults:
             record_refusal(store, store.latest(), day, Refused(faults[day]))
         else:
             batch = Batch(store)
-            stage_table(batch, mapping, lines.filter(F.col(LAST_LOAD) == day), tables.read)
+            stage_table(batch, mapping, lines.filter(F.col(LAST_LOAD) == day), tables.read, may_repeat=False)
             conclude(batch, day)
     return store.read(spec)
 
@@ -128,10 +118,10 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep a lasting map from application codes to ids; each delivery's unseen codes get ids above all earlier ones."""
     tables = open_tables(spark, data_dir)
     area = adopt(Area(spark, output_dir or scratch_folder(spark, "application-ids")), tables, [APPLICATION_IDS])
-    for delivery in archived_deliveries(tables, ["assignment"]):
+    for delivery in archived_deliveries(tables, ["assignment"], APPLICATION_IDS.key):
         codes = delivery.lines["assignment"].select("application_code").dropna()
         batch = Batch(area)
-        unseen = inserts(batch.stored(APPLICATION_IDS), codes, APPLICATION_IDS.key)
+        unseen = inserts(batch.stored(APPLICATION_IDS, near=codes), codes, APPLICATION_IDS.key)
         batch.merge(APPLICATION_IDS, unseen.withColumn("first_load_date", F.lit(delivery.load_date)))
         batch.publish(load_date=delivery.load_date.isoformat())
     return area.read(APPLICATION_IDS)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.dates import stay_covers
 from bunkhouse.functions.numbers import total
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.plans.star import summarize_requests
 from bunkhouse.sources.tables import open_tables
 
 
-def report_current_occupancy(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def report_current_occupancy(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Rooms, active stays and beds on a day, by dormitory name and room type.
 
     ``total_beds`` counts a room's capacity once per active stay, and once if it has none.
     """
     tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
     active = tables["room_assignments"].filter(stay_covers(as_of)).groupBy("room_id").agg(F.count("*").alias("stays"))
     return (
         tables["rooms"]

@@ -1,14 +1,16 @@
 """Deliveries: the lines of the five feeds that arrived on one day."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import EVENT_ROW_TYPES, MASTER_FILES, archive_of
 from bunkhouse.operators.rows import stack
+from bunkhouse.session import run_together
+from bunkhouse.sources.scratch import scratch_folder
 from bunkhouse.sources.tables import Tables
 
 ROW_TYPES = (*MASTER_FILES, *EVENT_ROW_TYPES)
@@ -28,11 +30,27 @@ def load_dates(*feeds: DataFrame) -> list[date]:
     return sorted(row.load_date for row in days.collect())
 
 
-def archived_deliveries(tables: Tables, row_types: Iterable[str] = ROW_TYPES) -> list[Delivery]:
-    """Every delivery of the archives that carry the row types, oldest first, even one with no such line."""
-    lines = {row_type: tables.lines(row_type) for row_type in row_types}
-    archives = sorted({archive_of(row_type).name for row_type in lines})
-    return [
-        Delivery(day, {row_type: rows.filter(F.col("load_date") == day) for row_type, rows in lines.items()})
-        for day in load_dates(*(tables[name] for name in archives))
-    ]
+def stage_archive(archive: DataFrame, row_types: Sequence[str], columns: Sequence[str]) -> tuple[list[date], DataFrame]:
+    """Scan an archive once, and return its delivery days and its lines with a folder per day and row type.
+
+    Only the lines of the row types are kept, and only the ``columns``, if any are named.
+    """
+    spark, split_by, seen = archive.sparkSession, ["load_date", "row_type"], Observation()
+    lines = archive.select(*split_by, *columns) if columns else archive
+    wanted = lines.observe(seen, F.collect_set(F.col("load_date").cast("string")).alias("days"))
+    staging = scratch_folder(spark, "staged-archive")
+    wanted.filter(F.col("row_type").isin(*row_types)).write.partitionBy(*split_by).parquet(staging)
+    return sorted(map(date.fromisoformat, seen.get["days"])), spark.read.schema(lines.schema).parquet(staging)
+
+
+def archived_deliveries(
+    tables: Tables, row_types: Sequence[str] = ROW_TYPES, columns: Sequence[str] = ()
+) -> list[Delivery]:
+    """Stage every delivery of the archives that carry the row types, oldest first, even one with no such line."""
+    names = sorted({archive_of(row_type).name for row_type in row_types})
+    days, lines = zip(*run_together(tables.spark, lambda name: stage_archive(tables[name], row_types, columns), names))
+
+    def part(day: date, row_type: str) -> DataFrame:
+        return lines[names.index(archive_of(row_type).name)].filter(f"load_date = '{day}' AND row_type = '{row_type}'")
+
+    return [Delivery(day, {kind: part(day, kind) for kind in row_types}) for day in sorted(set().union(*days))]

@@ -1,13 +1,14 @@
 """Finding the housing tables in a folder."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import EVENT_FEED, MASTER_FEED, archive_of
 from bunkhouse.model.spec import TableSpec
-from bunkhouse.model.store import STORE
+from bunkhouse.model.store import OPENING_DATE, STORE
 from bunkhouse.model.warehouse import WAREHOUSE
 from bunkhouse.sources import folders
 from bunkhouse.sources.releases import Area, Release, read_table
@@ -20,10 +21,11 @@ WAREHOUSE_FOLDER = "warehouse"
 class Tables:
     """The housing tables by name, each read with its declared schema. A table's files are listed only once."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, Sequence[str]], has_warehouse: bool = False):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, Sequence[str]], is_published: bool = False):
         self.spark = spark
         self.paths = paths
-        self.has_warehouse = has_warehouse
+        self.is_published = is_published
+        self.has_warehouse = is_published and all(paths[spec.name] for spec in WAREHOUSE)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -31,7 +33,7 @@ class Tables:
         """The store and warehouse tables of some releases; a table that none of them lists is empty."""
         paths = {spec.name: [] for spec in (*STORE, *WAREHOUSE)}
         paths.update({name: files.paths for release in releases for name, files in release.tables.items()})
-        return cls(spark, paths, has_warehouse=all(paths[spec.name] for spec in WAREHOUSE))
+        return cls(spark, paths, is_published=True)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.paths:
@@ -40,6 +42,13 @@ class Tables:
             self._opened[name] = read_table(self.spark, SPECS[name], self.paths[name])
         return self._opened[name]
 
+    def run_date(self, as_of: date | None, output_dir: str | None = None) -> date:
+        """The date of a job: the given one, or else today.
+
+        Only a trial run on the opening snapshot, which leaves nothing lasting, is dated the day that was taken.
+        """
+        return as_of or (date.today() if self.is_published or output_dir else OPENING_DATE)
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self[spec.name]
 

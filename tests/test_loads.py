@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -9,7 +10,8 @@ from bunkhouse.catalog import JOBS
 from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.plans import dimensions, recovery, site, store_load, table_loads
 from tests import plain_store as plain
-from tests.tables import assert_same_rows, read_tables, records
+from tests.rows import booking, store_of, student
+from tests.tables import assert_same_rows, read_tables, records, tuples, write_tables
 
 
 def without(rows, column: str) -> list[dict]:
@@ -75,6 +77,32 @@ def test_refusal_reasons_cover_every_refused_delivery(spark, awkward_dir):
     assert clashes == {("students", "email", "unique", 1), ("students", "phone", "unique", 1)}
 
 
+def test_refusal_reasons_count_every_line_and_invent_no_repeat(spark, tmp_path):
+    sent = {"load_date": date(2026, 6, 8)}
+    students = [
+        *(student(n, student_code=None) for n in (2, 3, 4)),
+        student(5, study_year=9, first_name=None),
+        student(6),
+        student(6, email=student(1)["email"]),
+    ]
+    events = [booking(1), booking(2, payment_code="PY1", amount_paid=Decimal(-5), payment_status="Bogus")]
+    feeds = {
+        "master_feed": [line | sent | {"row_type": "student"} for line in students],
+        "event_feed": [line | sent for line in events],
+    }
+    reasons = store_load.refusal_reasons(spark, write_tables(tmp_path, **store_of(**feeds)))
+    assert tuples(reasons.drop("load_date")) == [
+        ("payments", "amount_paid", "range", 1),
+        ("payments", "payment_code", "repeat", 1),
+        ("payments", "payment_status", "status", 1),
+        ("students", "email", "unique", 1),
+        ("students", "first_name", "null", 1),
+        ("students", "student_code", "null", 3),
+        ("students", "student_code", "repeat", 1),
+        ("students", "study_year", "range", 1),
+    ]
+
+
 def test_surrogate_keys_rise_with_each_delivery(result_of, data_dir):
     tables = read_tables(data_dir)
     expected = {row["application_code"]: (row["application_id"], None) for row in tables["applications"]}

@@ -52,8 +52,14 @@ def test_the_run_date_and_the_column_list_reach_the_scan(spark, small_dir):
 
 def test_a_delivery_reads_only_its_own_part_of_the_archive(spark, small_dir):
     delivery = archived_deliveries(open_tables(spark, small_dir))[0]
-    explained = plan(delivery.lines["maintenance"], "formatted")
-    assert f"EqualTo(row_type,maintenance), EqualTo(load_date,{delivery.load_date})" in explained
+    lines = delivery.lines["maintenance"]
+    assert re.search(f"PartitionFilters: .*{delivery.load_date}.*maintenance", plan(lines, "formatted"))
+    assert not any(small_dir in path for path in lines.inputFiles())
+
+
+def test_lines_without_repeats_are_merged_without_aggregating_whole_rows(scattered, small_dir):
+    payments = open_tables(scattered, small_dir)["payments"]
+    assert "Aggregate" not in plan(upserts(payments, payments.drop("payment_id"), ["payment_code"], may_repeat=False))
 
 
 def test_the_grid_of_rooms_and_months_is_unfolded_after_the_last_shuffle(scattered, small_dir):

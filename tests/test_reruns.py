@@ -1,9 +1,13 @@
 """A job that runs again with the same output folder changes nothing."""
 
+from datetime import date
+
 import pytest
 
 from bunkhouse.model.warehouse import DIMENSIONS
-from bunkhouse.plans.refresh import refresh_warehouse
+from bunkhouse.plans import dimensions, facts
+from bunkhouse.plans.refresh import refresh_warehouse, refreshed_on
+from bunkhouse.plans.store_load import load_store
 from bunkhouse.plans.table_loads import assign_surrogate_keys, load_maintenance_requests
 from bunkhouse.sources.releases import Area
 from tests.tables import read_tables, tuples, write_tables
@@ -19,7 +23,24 @@ def test_a_growing_archive_gives_the_same_ids_as_one_run(spark, awkward_dir, tmp
 
 
 def test_a_second_refresh_rewrites_no_dimension(spark, awkward_dir, tmp_path):
+    today = date.today()
     totals = [tuples(refresh_warehouse(spark, awkward_dir, output_dir=str(tmp_path))) for _ in range(2)]
     *_, first, second = Area(spark, str(tmp_path)).history()
-    assert totals[0] == totals[1]
+    assert totals[0] == totals[1] and today <= refreshed_on(second) <= date.today()
     assert all(first.files(spec) == second.files(spec) for spec in DIMENSIONS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        load_store,
+        dimensions.build_dim_date,
+        dimensions.build_dim_dormitory,
+        dimensions.build_dim_room,
+        facts.build_fact_occupancy,
+        facts.merge_fact_maintenance,
+    ],
+)
+def test_a_job_carries_on_from_its_own_output(spark, awkward_dir, tmp_path, job):
+    first, second = (tuples(job(spark, awkward_dir, output_dir=str(tmp_path)).drop("outcome")) for _ in range(2))
+    assert first and first == second and any(tmp_path.iterdir())
