@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.analytics.stays import resident_stays, rooms_with_free_beds
-from bunkhouse.functions.dates import month_start
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.ordered import with_position, with_total_before
-from bunkhouse.operators.rows import first_per_key, last_per_key, stack
-from bunkhouse.sources.scratch import materialize
+from bunkhouse.operators.periods import with_slots
+from bunkhouse.operators.rows import first_per_key, last_per_key, small_table, stack
+from bunkhouse.sources.scratch import materialize, materialize_measured
 from bunkhouse.sources.tables import Tables, open_tables
 
 SENIORITY = ("application_date", "application_id")
+HOUSEHOLD = ["room_type_id", "old_room_id", "slot"]
 
 
 def _waiting(tables: Tables, *statuses: str) -> DataFrame:
@@ -40,9 +40,10 @@ def serve(queue: DataFrame, rooms: DataFrame, places: str, group: Sequence[str])
     return with_position(queue, group, SENIORITY, "queue_position").join(slots, [*group, "queue_position"], "left")
 
 
-def allocate_waiting_applications(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def allocate_waiting_applications(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Offer the beds that are free on a day to pending applicants who prefer their type, first come, first served."""
     tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
     rooms = rooms_with_free_beds(tables, as_of, as_of)
     return (
         serve(_waiting(tables, "Pending"), rooms, "free_beds", ["room_type_id"])
@@ -68,39 +69,69 @@ def _admit(applicants: DataFrame, rooms: DataFrame) -> DataFrame:
     return materialize(stack(rows.select(*applicants.columns) for rows in (granted, second_best)), "admitted")
 
 
-def _pair_up(admitted: DataFrame, stays: DataFrame) -> DataFrame:
-    """Pair admitted applicants of one room type who once left a room they shared in the same month, latest first.
+def _households(admitted: DataFrame, stays: DataFrame) -> DataFrame:
+    """The admitted applicants of a room type who were in one room on a day when any of them moved in.
 
-    Returns one row per pair, with its ``members`` and the seniority of the one who has waited longer.
+    Two of them were roommates exactly if they are in some such household together, so no pairs need be listed.
     """
-    household = ["room_type_id", "room_id", "shared_day"]
-    # This day lies within the stay, so two stays in a room that give the same one were truly shared.
-    shared_day = F.greatest("first_day", month_start("last_day")).alias("shared_day")
-    homes = admitted.join(stays, "student_id").select(*admitted.columns, "room_id", shared_day)
-    homes = materialize(homes.distinct(), "homes")
-    shared = homes.join(materialize(homes.groupBy(*household).count().filter("count > 1"), "households"), household)
-    chosen = last_per_key(shared.drop("count"), ["student_id"], ["shared_day", "room_id"])
-    return (
-        with_position(chosen, household, SENIORITY, "place")
-        .groupBy(*household, F.expr("(place + 1) DIV 2"))
-        .agg(F.collect_list("student_id").alias("members"), F.min(F.struct(*SENIORITY)).alias("senior"))
-        .filter("size(members) = 2")
+    homes = with_slots(materialize(admitted.join(stays, "student_id"), "homes"), ["room_type_id", "room_id"])
+    slots = "explode(sequence(first_slot, last_slot)) AS slot"
+    return homes.selectExpr(*admitted.columns, "room_id AS old_room_id", slots).distinct()
+
+
+def _place_largest_parties(options: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Let each applicant side with one household, and give rooms to each type's parties of the largest size.
+
+    All rank the households alike, so the best one keeps its members and at least one party is placed.
+    """
+    sizes = options.groupBy("room_type_id").agg(F.max("party").alias("party"))
+    largest = options.join(sizes, ["room_type_id", "party"]).withColumn("lot", F.xxhash64(*HOUSEHOLD))
+    chosen = last_per_key(largest, ["student_id"], ["lot", *HOUSEHOLD])
+    parties = (
+        with_position(chosen, HOUSEHOLD, SENIORITY, "place")
+        .groupBy(*HOUSEHOLD, "party", F.expr("(place - 1) DIV party"))
+        .agg(F.sort_array(F.collect_list("student_id")).alias("members"), F.min(F.struct(*SENIORITY)).alias("senior"))
+        .filter("size(members) = party")
         .select("room_type_id", "members", "senior.*")
     )
+    served = serve(parties, rooms.join(sizes, "room_type_id"), "free_beds DIV party", ["room_type_id"])
+    each = served.dropna(subset=["room_id"]).selectExpr("*", "posexplode(members) AS (place, student_id)")
+    return each.selectExpr("room_id", "student_id", "members[(place + 1) % size(members)] AS former_roommate_id")
+
 
+def _reunite(admitted: DataFrame, stays: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Put former roommates into rooms together, until no two are left for whom a room has beds.
 
-def plan_year_allocation(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+    A ``party`` is as much of a household as fits the roomiest room. Whoever is left over tries a smaller party or
+    another household next.
+    """
+    waiting = materialize(_households(admitted, stays), "households")
+    placed = [small_table(rooms.sparkSession, [], "room_id bigint, student_id bigint, former_roommate_id bigint")]
+    while True:
+        roomiest = rooms.groupBy("room_type_id").agg(F.max("free_beds").alias("beds"))
+        sizes = waiting.groupBy(*HOUSEHOLD).count().join(roomiest, "room_type_id")
+        parties = sizes.selectExpr(*HOUSEHOLD, "least(count, beds) AS party").filter("party > 1")
+        options, count = materialize_measured(waiting.join(parties, HOUSEHOLD), "options", F.count("*"))
+        if not count:
+            return stack(placed)
+        placed.append(materialize(_place_largest_parties(options, rooms), "reunited"))
+        waiting = options.drop("party").join(placed[-1], "student_id", "left_anti")
+        rooms = materialize(_after(rooms, placed[-1]).filter("free_beds > 1"), "free-rooms")
+
+
+def plan_year_allocation(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Place everyone who waits for a bed in the coming study year, 1 September to 30 June, at once.
 
     Applicants have a pending or approved application without a stay, and no bed in that year yet. The aims rank so:
 
     1. Room wishes. A type's beds go to those who have waited longest for it; the rest get other types, while any last.
-    2. Former roommates who got the same type share a room again, as far as rooms have two free beds.
-    3. Price. Within a type the cheapest beds go first: to those pairs, then to all others, each by waiting time.
+    2. Former roommates who got the same type share a room again, the largest groups first, as far as rooms allow.
+    3. Price. Within a type the cheapest beds go first: to those groups, then to all others, each by waiting time.
 
     Returns one row per applicant, with a null room for those left without a bed.
     """
     tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
     year = as_of.year + (as_of.month >= 9)
     first_day, last_day = date(year, 9, 1), date(year + 1, 6, 30)
     stays = resident_stays(tables)
@@ -111,9 +142,7 @@ def plan_year_allocation(spark: SparkSession, data_dir: str, as_of: date = OPENI
     rooms = materialize(free.select("room_id", "room_type_id", "monthly_price", "free_beds"), "free-rooms")
 
     admitted = _admit(applicants, rooms)
-    pairs = serve(_pair_up(admitted, stays), rooms, "free_beds DIV 2", ["room_type_id"]).dropna(subset=["room_id"])
-    both_ways = "stack(2, members[0], members[1], members[1], members[0]) AS (student_id, former_roommate_id)"
-    reunited = materialize(pairs.selectExpr("room_id", both_ways), "reunited")
+    reunited = _reunite(admitted, stays, rooms)
     others = admitted.join(reunited, "student_id", "left_anti")
     alone = serve(others, _after(rooms, reunited), "free_beds", ["room_type_id"]).select("student_id", "room_id")
 

@@ -9,7 +9,6 @@ from bunkhouse.analytics.stays import resident_stays, stay_periods
 from bunkhouse.functions.dates import month_length, month_start, months_spanning
 from bunkhouse.functions.numbers import or_zero, percentage, rounded_ratio, total
 from bunkhouse.model.spec import TOTAL
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.history import validity
 from bunkhouse.operators.periods import days_in_month, join_covering
@@ -31,19 +30,23 @@ def stay_payments(tables: Tables) -> DataFrame:
     return tables["payments"].join(tables["room_assignments"], "assignment_id")
 
 
+def _prices_on(tables: Tables, days: DataFrame, day: str) -> DataFrame:
+    """The ``room_key`` and ``price_then`` for distinct room codes and days that a version covers; the highest wins."""
+    versions = validity(tables["dim_room"]).selectExpr(
+        "room_code", "first_day", "last_day", "room_key", "monthly_price AS price_then"
+    )
+    periods = last_per_key(versions, ["room_code", "first_day", "last_day"], ["room_key"])
+    covering = join_covering(days, periods, ["room_code"], day).drop("first_day", "last_day")
+    return materialize(last_per_key(covering, ["room_code", day], ["room_key"]), "prices")
+
+
 def payments_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every payment with the price its room had on the billed date; null where no version covers that date."""
     tables = open_tables(spark, data_dir)
     payments = stay_payments(tables).join(tables["rooms"], "room_id")
     billed_day = ["room_code", "payment_month"]
     payments = materialize(payments.select("payment_id", *billed_day, "amount_paid", "monthly_price"), "payments")
-
-    versions = validity(tables["dim_room"]).selectExpr(
-        "room_code", "first_day", "last_day", "room_key", "monthly_price AS price_then"
-    )
-    periods = last_per_key(versions, ["room_code", "first_day", "last_day"], ["room_key"])
-    covering = join_covering(payments.select(*billed_day).distinct(), periods, ["room_code"], "payment_month")
-    prices = materialize(last_per_key(covering.drop("first_day", "last_day"), billed_day, ["room_key"]), "prices")
+    prices = _prices_on(tables, payments.select(*billed_day).distinct(), "payment_month")
     return payments.join(prices, billed_day, "left").selectExpr(
         "payment_id",
         *billed_day,
@@ -55,9 +58,10 @@ def payments_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pending_payment_aging(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def pending_payment_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """What each student with a pending payment still owes, split by the age of the debt."""
     tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
     pending, amount, month = F.col("payment_status") == "Pending", F.col("amount_paid"), F.col("payment_month")
     measures = {
         "pending_count": F.count_if(pending),
@@ -129,21 +133,36 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.withColumn("growth_rate", growth)
 
 
+def _priced_stretches(tables: Tables) -> DataFrame:
+    """Each room's occupied stretches, cut wherever the number of ``active`` stays or the ``price_then`` may change."""
+    rooms = tables["rooms"].select("room_id", "room_code", "dormitory_id")
+    ends = "stack(2, first_day, {0}, date_add(last_day, 1), -{0}) AS (day, step)"
+    stay_steps = stay_periods(tables).selectExpr("room_id", ends.format(1))
+    price_steps = validity(tables["dim_room"]).join(rooms, "room_code").selectExpr("room_id", ends.format(0))
+    steps = stay_steps.union(price_steps).groupBy("room_id", "day").agg(F.sum("step").alias("step"))
+    timeline = Window.partitionBy("room_id").orderBy("day")
+    running = steps.withColumns({"active": F.sum("step").over(timeline), "next_day": F.lead("day").over(timeline)})
+    stretches = materialize(running.filter("active > 0").join(rooms, "room_id"), "stretches")
+    start = ["room_code", "day"]
+    priced = stretches.join(_prices_on(tables, stretches.select(start), "day"), start, "left")
+    return priced.withColumns({"first_day": F.col("day"), "last_day": F.date_sub("next_day", 1)})
+
+
 def rent_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the rent that stays earned against what was billed, per dormitory and month with either, to find lost income.
 
-    A stay earns its room's present price for a whole month, and a share by days for part of one.
+    Each day of a stay earns that day's share of the monthly price in the room history; of overlapping versions, the
+    highest key counts. Days that no version covers earn nothing, and are counted as ``unpriced_bed_days``.
     """
     tables = open_tables(spark, data_dir)
     rooms = tables["rooms"]
-    # Stays with the same dates earn together, so they are added up before being cut into months.
+    # Stretches with the same dates earn together, so they are added up before being cut into months.
     earned = (
-        stay_periods(tables)
-        .join(rooms, "room_id")
+        _priced_stretches(tables)
         .groupBy("dormitory_id", "first_day", "last_day")
-        .agg(F.sum("monthly_price").alias("rent"))
+        .agg(F.expr("sum(active * price_then) AS rent"), F.expr("sum(IF(price_then IS NULL, active, 0)) AS unpriced"))
         .withColumn("month_start", F.explode(months_spanning("first_day", "last_day")))
-        .select("dormitory_id", "month_start", (F.col("rent") * days_in_month()).alias("rent_days"))
+        .withColumns({f"{name}_days": F.col(name) * days_in_month() for name in ("rent", "unpriced")})
     )
     billed = (
         stay_payments(tables)
@@ -154,7 +173,14 @@ def rent_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         stack([earned, billed])
         .groupBy("dormitory_id", "month_start")
-        .agg(rent.alias("earned"), total("amount_paid").alias("billed"))
+        .agg(rent.alias("earned"), total("amount_paid").alias("billed"), F.sum("unpriced_days").alias("unpriced"))
         .join(tables["dormitories"], "dormitory_id")
-        .selectExpr("dorm_code", "month_start", "earned", "billed", f"CAST(earned - billed AS {TOTAL}) AS unbilled")
+        .selectExpr(
+            "dorm_code",
+            "month_start",
+            "earned",
+            "billed",
+            f"CAST(earned - billed AS {TOTAL}) AS unbilled",
+            "coalesce(unpriced, 0) AS unpriced_bed_days",
+        )
     )

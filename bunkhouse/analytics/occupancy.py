@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bunkhouse.analytics.stays import rooms_with_free_beds, stay_periods
 from bunkhouse.functions.dates import month_length, months_spanning
 from bunkhouse.functions.numbers import or_zero, percentage, rounded_ratio
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.densify import densify
 from bunkhouse.operators.history import validity
 from bunkhouse.operators.ordered import with_rank
@@ -63,9 +62,10 @@ def overbooked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vacancy_periods(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def vacancy_periods(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The unbroken runs of days on which a room stood empty, from the start of the first stay anywhere to ``as_of``."""
     tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
     stays, rooms = stay_periods(tables), tables["rooms"]
     # Every room gets one extra period for the whole span, and is empty wherever that is the only one.
     spans = rooms.select("room_id", stays.agg(F.min("first_day")).scalar(), F.lit(as_of))
@@ -108,12 +108,14 @@ def _counted_months(versions: DataFrame) -> DataFrame:
     return latest.withColumn("taken", taken).withColumn("months", F.expr("months & ~coalesce(taken, 0)"))
 
 
-def room_stock_by_month(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def room_stock_by_month(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Rooms, beds and the mean price per room type on the first of every month, as the room history has them.
 
     Where several versions of a room are valid on a day, the one made last counts.
     """
-    versions = validity(open_tables(spark, data_dir)["dim_room"]).select(
+    tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
+    versions = validity(tables["dim_room"]).select(
         (_month_number(F.date_sub("first_day", 1)) + 1).alias("first_month"),
         _month_number(F.least("last_day", F.lit(as_of))).alias("last_month"),
         "room_code",

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.dates import stay_covers
-from bunkhouse.model.store import OPENING_DATE
 from bunkhouse.operators.ordered import with_position
 from bunkhouse.sources.scratch import materialize
 from bunkhouse.sources.tables import open_tables
@@ -71,13 +70,14 @@ def _quotas(counts: DataFrame) -> DataFrame:
     return paired.select("dormitory_id", "wish.room_type_id", "wish.preferred_room_type_id", "count")
 
 
-def room_swap_cycles(spark: SparkSession, data_dir: str, as_of: date = OPENING_DATE) -> DataFrame:
+def room_swap_cycles(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Arrange cycles of bed swaps within each dormitory, so that as many residents as possible get their wish.
 
     How many move between two types is settled on counts alone, one per dormitory and pair of types. The earliest
     stays get those places, and the nth resident to enter a type takes the bed of the nth to leave it.
     """
     tables = open_tables(spark, data_dir)
+    as_of = tables.run_date(as_of)
     wish = ["dormitory_id", "room_type_id", "preferred_room_type_id"]
     residents = tables["room_assignments"].filter(stay_covers(as_of)).join(tables["applications"], "application_id")
     misplaced = residents.join(tables["rooms"], "room_id").filter("room_type_id != preferred_room_type_id")

@@ -114,3 +114,22 @@ def test_the_year_plan_weighs_wishes_roommates_and_price(spark, tmp_path):
         (4, "R3", False, None),
         (5, None, False, None),
     ]
+
+
+def test_the_year_plan_reunites_whoever_really_shared_a_room(spark, tmp_path):
+    beds = {1: 2, 2: 2, 3: 3, 4: 2, 5: 1}
+    old_rooms = [room(n, room_status="Maintenance") for n in (11, 12, 13, 14)]
+    # Students 1 and 4 left in different months. Of two trios, one has to split, and 8 or 9 then goes with 10.
+    homes = [(1, 11, date(2026, 5, 31)), (4, 11, date(2026, 6, 1))]
+    homes += [(n, 12 + n % 3 // 2, date(2026, 6, 30)) for n in (2, 3, 5, 6, 8, 9)]
+    stays = [booking(20 + n, student_id=n, room_id=old, assigned_to=end) for n, old, end in homes]
+    for number, (n, year) in enumerate([(8, 2024), (10, 2024), (9, 2025), (10, 2025)], 40):
+        dates = {"assigned_from": date(year, 1, 1), "assigned_to": date(year, 2, 1)}
+        stays.append(booking(number, student_id=n, room_id=14, **dates))
+    ids = range(1, 11)
+    waiting = [booking(n, student_id=n, application_status="Pending") for n in ids]
+    rooms = [room(n, capacity=capacity) for n, capacity in beds.items()] + old_rooms
+    store = store_of(stays, rooms=rooms, applications=stays + waiting, students=[student(n) for n in ids])
+    plan = tuples(plan_year_allocation(spark, write_tables(tmp_path, **store)), "room_code", "student_id")
+    groups = sorted([n for code, n in plan if code == f"R{number}"] for number in beds)
+    assert groups in ([[1, 4], [2, 5, 8], [3, 6], [7], [9, 10]], [[1, 4], [2, 5], [3, 6, 9], [7], [8, 10]])
