@@ -3,6 +3,7 @@
 import codecs
 import json
 import re
+import string
 from collections.abc import Iterator
 from itertools import count, pairwise
 from pathlib import Path
@@ -34,7 +35,8 @@ STEPS = {
 }
 
 # Every Unicode version treats these letters and printable ASCII alike, so Python may split words made of them.
-LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ſ"
+# The dotted capital I is left out, since it lower-cases to two characters.
+LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſ"
 BEYOND_LATIN = rf"[^\t\n\r -~{LATIN_LETTERS}]"
 
 
@@ -44,6 +46,17 @@ def _byte_alphabet() -> str:
     return "".join(chr(byte if byte > 32 and chr(byte).isprintable() else next(spare)) for byte in range(256))
 
 
+def _safe_cuts(specials: str) -> tuple[bytes, bytes]:
+    """Two translation tables. No pre-token spans two bytes whose first and second translation share a bit.
+
+    Bit 1 marks the start of a run of white space, and bit 2 punctuation after a letter, unless special tokens use it.
+    """
+    may_end_space = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
+    marks = set(string.punctuation) - set(specials)
+    before = bytes((byte not in may_end_space) + 2 * bytes([byte]).isalpha() for byte in range(256))
+    return before, bytes((byte in b" \n") + 2 * (chr(byte) in marks) for byte in range(256))
+
+
 def _steps(stage: dict | None, nested: str) -> list[dict]:
     return stage.get(nested, [stage]) if stage else []
 
@@ -58,23 +71,28 @@ class BpeTokenizer:
         rule = next((rule for rule, known in STEPS.items() if steps == known), None)
         added = settings["added_tokens"]
         has_options = any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-        has_spaces = any(len(token["content"].split()) > 1 for token in added)
-        if not rule or has_options or has_spaces or settings["model"].get("dropout"):
+        look_like_words = any(re.search(r"\s|^\w", token["content"]) for token in added)
+        if not rule or has_options or look_like_words or settings["model"].get("dropout"):
             raise ValueError(f"{path} is no byte-level tokenizer that treats each word by itself")
         self.library = Tokenizer.from_str(definition)
         self.special_ids = {token["content"]: token["id"] for token in added}
+        self.cut_tables = _safe_cuts("".join(self.special_ids))
         specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
         self._specials = re.compile(f"({specials})")
         self._unusual = re.compile(f"{BEYOND_LATIN}|{specials}")
         self._latin_rule = re.compile(rule.replace(r"\p{L}", LATIN_LETTERS).replace(r"\p{N}", "0-9"))
-        self._normalizes = rule == SPACES_DROPPED
+        self._one_word = re.compile(f" ?[{LATIN_LETTERS}]+")
+        self.folds_case = rule == SPACES_DROPPED
         self._alphabet = _byte_alphabet()
 
     def pre_tokens(self, text: str) -> list[str]:
         """The special tokens and the parts that are merged separately, spelled as in the vocabulary."""
-        if self._unusual.search(text):
+        if self._one_word.fullmatch(text):
+            parts = [text.lstrip().lower() if self.folds_case else text]
+        elif self._unusual.search(text):
             return list(self._split_by_library(text))
-        parts = self._latin_rule.findall(text.lower() if self._normalizes else text)
+        else:
+            parts = self._latin_rule.findall(text.lower() if self.folds_case else text)
         return [codecs.charmap_decode(part.encode(), "strict", self._alphabet)[0] for part in parts]
 
     def _split_by_library(self, text: str) -> Iterator[str]:
@@ -82,7 +100,7 @@ class BpeTokenizer:
             if part in self.special_ids:
                 yield part
             else:
-                normal = self.library.normalizer.normalize_str(part) if self._normalizes else part
+                normal = self.library.normalizer.normalize_str(part) if self.folds_case else part
                 yield from (spelled for spelled, _ in self.library.pre_tokenizer.pre_tokenize_str(normal))
 
 
@@ -94,32 +112,32 @@ class Slab(NamedTuple):
     bounds: np.ndarray
 
 
-def _ends_no_space() -> np.ndarray:
-    """For each byte, whether a character that ends with it is certain not to be white space."""
-    last_bytes = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
-    return ~np.isin(np.arange(256), last_bytes)
-
-
-ENDS_NO_SPACE = _ends_no_space()
+def _fold_word_starts(data: np.ndarray, cuts: np.ndarray) -> None:
+    """Make more words equal: start them with a space, and lower-case a first capital that no accent can follow."""
+    starts = cuts[:-1][np.diff(cuts) > 2]
+    starts = starts[(data[starts] == ord(" ")) | (data[starts] == ord("\n"))]
+    data[starts] = ord(" ")
+    initials = data[starts + 1]
+    data[starts[(initials >= ord("A")) & (initials <= ord("Z")) & (data[starts + 2] < 128)] + 1] += 32
 
 
-def slabs(texts: pa.Array) -> Iterator[Slab]:
-    """Cut non-null texts where a run of white space begins, which no pre-token spans. No text is copied for it."""
+def slabs(texts: pa.Array, tokenizer: BpeTokenizer) -> Iterator[Slab]:
+    """Cut non-null texts into words that can be tokenized one by one."""
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
     firsts = np.flatnonzero(np.diff(offsets[:-1] // SLAB_BYTES, prepend=-1))
     for first, end in pairwise([*firsts, len(texts)]):
-        buffer = data_buffer[offsets[first] : offsets[end]]
-        data, text_starts = np.frombuffer(buffer, np.uint8), offsets[first : end + 1] - offsets[first]
-        before_space = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+        data = bytearray(data_buffer[offsets[first] : offsets[end]])
+        before, after = (np.frombuffer(data.translate(table), np.uint8) for table in tokenizer.cut_tables)
+        text_starts = offsets[first : end + 1] - offsets[first]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[before_space + 1] = ENDS_NO_SPACE[data[before_space]]
+        is_cut[1:-1] = before[:-1] & after[1:]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer).dictionary_encode()
-        yield Slab(
-            words.dictionary.to_numpy(zero_copy_only=False).tolist(),
-            words.indices.to_numpy(),
-            np.searchsorted(cuts, text_starts),
-        )
+        if tokenizer.folds_case:
+            _fold_word_starts(np.frombuffer(data, np.uint8), cuts)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        yield Slab(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))

@@ -48,7 +48,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, en
 
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for slab in slabs(batch["text"]):
+            for slab in slabs(batch["text"], tokenizer):
                 words = pa.array(list(map(encode, slab.distinct)), pa.large_binary()).take(slab.words)
                 _, offsets, data = words.buffers()
                 bounds = np.frombuffer(offsets, np.int64, len(words) + 1)[slab.bounds].tolist()

@@ -40,7 +40,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             return sum([1 if part in whole else len(merge(part)) for part in tokenizer.pre_tokens(word)])
 
         for texts in batches:
-            for slab in slabs(texts):
+            for slab in slabs(texts, tokenizer):
                 running = np.cumsum(np.fromiter(map(count, slab.distinct), np.int64)[slab.words])
                 yield pa.array(np.diff(np.append(0, running)[slab.bounds]))
 

@@ -14,8 +14,8 @@ from tests.llm.corpora import assert_extras_survive, corpus, plan_of, prose, rea
 from tests.tables import records, tuples
 
 PARTS = [
-    *"    \n\n\t\r\x0b\x1c\x85\xa0 　᠎\x00́'.,!_-7²٣aZéÀßİſΣ中😀×",
-    *["the", "Word", "'s", "'LL", "2024", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *"    \n\n\t\r\x0b\x1c\x85\xa0\u2028\u3000\u180e\x00\u0301'.,!_-7²٣aZéÀßİſΣ中😀×",
+    *["the", "Word", "'s", "'LL", "2024", " J\u030c", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
 
@@ -39,9 +39,9 @@ def test_words_taken_one_by_one_give_the_ids_of_the_whole_text(name, monkeypatch
         special = tokenizer.special_ids
         return [special[part]] if part in special else [token.id for token in tokenizer.library.model.tokenize(part)]
 
-    for slab in bpe.slabs(pa.array(["left out", *texts])[1:]):
+    for slab in bpe.slabs(pa.array(["left out", *texts])[1:], tokenizer):
         ids = [[each for part in tokenizer.pre_tokens(word) for each in merged(part)] for word in slab.distinct]
-        found += [[each for word in slab.words[start:end] for each in ids[word]] for start, end in pairwise(slab.bounds)]
+        found += [[each for word in slab.words[a:b] for each in ids[word]] for a, b in pairwise(slab.bounds)]
     assert found == library_ids(name, texts)
 
 
