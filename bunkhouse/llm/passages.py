@@ -35,7 +35,9 @@ def _repeated_runs(digests: DataFrame, min_words: int) -> DataFrame:
     """Each document's long ``runs`` of units that occurred before, from place ``first`` up to ``stop``."""
     holders = digests.groupBy("digest", "words").agg(F.min("doc_rank").alias("earliest"), F.count("*").alias("copies"))
     repeated = materialize(holders.filter("copies > 1").drop("copies"), "repeated-units")
-    occurrences = digests.join(repeated, ["digest", "words"]).distinct().repartition(*KEY)
+    # Repeated rows are merged by place alone. Grouping by the digest too would stop Spark from splitting a hot one.
+    found = digests.join(repeated, ["digest", "words"]).groupBy(*KEY, "place")
+    occurrences = found.agg(*(F.min(name).alias(name) for name in repeated.columns)).repartition(*KEY)
     first_place = F.min("place").over(Window.partitionBy(*KEY, "digest"))
     later = occurrences.withColumn("first_place", first_place).filter("doc_rank > earliest OR place > first_place")
     run = F.col("place") - F.row_number().over(Window.partitionBy(*KEY).orderBy("place"))
