@@ -1,7 +1,7 @@
 """How the corpus operators identify a document, and how their findings get back to it.
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. The operators work on hashes and offsets, and join
-their findings to the texts last. They all treat odd rows alike:
+their findings to the texts last; texts without a finding mostly bypass that join. They all treat odd rows alike:
 
 - A null text counts as empty.
 - A lower id is earlier, and a null id is later than all others. Rows with one id tie: neither is earlier.
@@ -16,6 +16,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.llm.bloom import split_by_filter
+
 KEY = ("doc_rank", "text_hash")
 LAST_RANK = 2**63 - 1
 
@@ -40,34 +42,40 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*key, whole_text().alias("text"), *more)
 
 
-def _joined(rows: DataFrame, findings: DataFrame, key: dict[str, Column], how: str) -> tuple[DataFrame, str]:
-    """Join the findings as one struct, under a name that no column of the rows has.
+def join_finding(rows: DataFrame, findings: DataFrame, key: dict[str, Column]) -> tuple[DataFrame, str]:
+    """Give each row its finding, or null, as one struct. Also returns its name, which no column of the rows has.
 
     The key is computed before the join, so that a text that nobody reads afterwards is not shuffled for its hash.
+    Findings grow with the corpus, so they are never broadcast.
     """
     name = f"finding_{uuid4().hex}"
     own_key = {f"{name}_{field}": value for field, value in key.items()}
     packed = findings.select(*(F.col(field).alias(f"{name}_{field}") for field in key), F.struct("*").alias(name))
-    return rows.withColumns(own_key).join(packed, list(own_key), how).drop(*own_key), name
+    return rows.withColumns(own_key).join(packed.hint("merge"), list(own_key), "left").drop(*own_key), name
+
+
+def _join_few(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+    """:func:`join_finding` by document, shuffling only the documents that may have one."""
+    probe = f"probe_{uuid4().hex}"
+    hashed = docs.withColumn(probe, F.xxhash64(document_key()["doc_rank"]))
+    suspects, others = split_by_filter(hashed, findings.withColumn(probe, F.xxhash64("doc_rank")), probe)
+    joined, name = join_finding(suspects.drop(probe), findings, document_key())
+    return joined.unionByName(others.drop(probe), allowMissingColumns=True), name
 
 
-def with_findings(
-    rows: DataFrame,
-    findings: DataFrame,
-    columns: Callable[[Column], dict[str, Column]],
-    key: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Set the ``columns`` that follow from a row's finding, which is null if it has none.
+def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Set the ``columns`` that follow from a document's finding, which is null if it has none.
 
-    ``findings`` has at most one row per ``key``, by default per document.
+    ``findings`` is a written table with at most one row per ``KEY``.
     """
-    joined, name = _joined(rows, findings, key or document_key(), "left")
+    joined, name = _join_few(docs, findings)
     return joined.withColumns(columns(F.col(name))).drop(name)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``KEY`` is not among the rejected ones."""
-    return _joined(docs, rejected.select(*KEY), document_key(), "left_anti")[0]
+    """The documents whose ``KEY`` is not in a written table, which has each at most once."""
+    joined, name = _join_few(docs, rejected.select(*KEY))
+    return joined.filter(F.isnull(name)).drop(name)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

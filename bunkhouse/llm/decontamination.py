@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Both sides become templates, and windows of the templates are joined by hash. Windows that keep one distance between
-item and document form a segment. A segment counts only if its slots are filled consistently, as they are when a
-question is asked again with other parameters.
+Both sides become templates, and windows of the templates are joined by hash, behind a Bloom filter. Windows that keep
+one distance between item and document form a segment. A segment counts only if its slots are filled consistently, as
+they are when a question is asked again with other parameters.
 """
 
 from dataclasses import dataclass
@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.llm.bloom import split_by_filter
 from bunkhouse.llm.corpus import KEY, keyed_texts, whole_text, with_findings, without
 from bunkhouse.llm.templates import NAME, PLACEHOLDERS, as_templates, count_fixed
 from bunkhouse.sources.scratch import materialize, materialize_measured
 
-# The Bloom filter of the benchmark has at most 2**FILTER_BITS rows of two numbers, so it can always be broadcast.
-FILTER_BITS = 22
 SHORTEST_ITEM = 4
 # A template with fewer fixed words, such as a row of numbers, fits anything. It only matches word for word.
 FEWEST_FIXED = 3
@@ -58,21 +57,12 @@ def _window_hash() -> Column:
     return F.when(is_telling, F.col("shape")).otherwise(F.xxhash64(_within_window("words"))).alias("window_hash")
 
 
-def _possibly_known(windows: DataFrame, known: DataFrame) -> DataFrame:
-    """Pass windows through a blocked Bloom filter of the known shapes, so that few others reach a shuffle."""
-    cell = F.shiftrightunsigned("shape", 64 - FILTER_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shape >> {shift} & 63))" for shift in (0, 6, 12)))
-    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("known_bits"))
-    passes = (cell == F.col("cell")) & (F.col("known_bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(cells), passes).select(windows.columns)
-
-
 def _segments(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """Per document, item form and distance, the item's ``place`` and the document's ``word`` of each matched token."""
     item_windows = _windows(items)
     known = item_windows.select("form", F.col("start").alias("item_start"), _window_hash())
     templates = as_templates(keyed_texts(docs)).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    candidates = _possibly_known(_windows(templates), item_windows)
+    candidates, _ = split_by_filter(_windows(templates), item_windows, "shape")
     hits = candidates.select(*KEY, "start", _within_window("words").alias("found"), _window_hash())
     tokens = hits.join(known, "window_hash").select("*", F.posexplode("found").alias("step", "word"))
     token = F.struct((F.col("item_start") + F.col("step")).alias("place"), "word")

@@ -108,5 +108,5 @@ def with_secrets(docs: DataFrame, owner: str, repository: str, example_owners: i
     reported = judged.filter((F.col("detector") < len(BASE_DETECTORS)) | ~F.col("verdict").isin(*HARMLESS))
     secret = F.struct("kind", "start", "end", "value_sha256", "repositories", "owners", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", secret.alias("secret"))))
-    findings = reported.groupBy(*KEY).agg(in_order["secret"].alias("secrets"))
+    findings = materialize(reported.groupBy(*KEY).agg(in_order["secret"].alias("secrets")), "secrets")
     return with_findings(docs, findings, lambda finding: {"secrets": F.coalesce(finding["secrets"], F.array())})

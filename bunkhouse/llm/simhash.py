@@ -134,4 +134,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep the document with the lowest id of each group, unchanged. Rows that tie for that id all stay."""
     later = _grouped(docs, shingle_words, max_distance).filter("doc_rank > group_rank")
-    return without(docs, materialize(later.select(*KEY), "near-duplicates"))
+    return without(docs, materialize(later.select(*KEY).distinct(), "near-duplicates"))

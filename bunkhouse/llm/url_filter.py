@@ -9,7 +9,7 @@ broadcast, and a hot host spreads over many slices of the sort order.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.corpus import with_findings
+from bunkhouse.llm.corpus import join_finding
 from bunkhouse.operators.ordered import fill_forward, with_total_before
 from bunkhouse.sources.scratch import materialize, materialize_measured
 
@@ -89,8 +89,7 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, default: str = ALLOW)
     fitting = with_enclosing(by_domain.select("host", "path", within_domain.alias("key")), paths)
     winners = fitting.groupBy("host", "path").agg(F.max(F.try_element_at("stack", F.lit(-1))).alias("winner"))
 
-    def columns(finding: Column) -> dict[str, Column]:
-        winner = finding["winner"]
-        return {**parts, "rule": winner["rule"], "verdict": F.coalesce(winner["verdict"], F.lit(default))}
-
-    return with_findings(pages, winners, columns, key=parts)
+    judged, finding = join_finding(pages, winners, parts)
+    winner = F.col(finding)["winner"]
+    verdict = F.coalesce(winner["verdict"], F.lit(default))
+    return judged.withColumns({**parts, "rule": winner["rule"], "verdict": verdict}).drop(finding)

@@ -15,7 +15,7 @@ from tests.tables import records, tuples
 # Every credential in this file is made up for the test.
 ACCESS = "AKIA" + "MADEUP0123456789"
 HEX = "0123456789abcdef" * 2
-PARTS = ["Token", "api_key", "PASSWD", "toKen", "=", ":", " ", '"', "abc", "k3y+v/", "😀", "\n", "AKIA", ACCESS, HEX]
+PARTS = ["Token", "api_key", "PASSWD", "to\u212aen", *'=: "😀\n', "abc", "k3y+v/", "AKIA", ACCESS, HEX]
 BASE = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),

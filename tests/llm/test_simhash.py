@@ -59,7 +59,7 @@ def clustered(count: int) -> list[int]:
 def test_bit_planes_find_exactly_the_close_pairs_of_each_bucket(radius):
     prints = clustered(900)
     ends = np.repeat([1, 64, 128, 130, 900], [1, 63, 64, 2, 770])
-    found = [pair for ones, others in close_pairs(np.array(prints, np.uint64), ends, radius) for pair in zip(ones, others)]
+    found = [pair for sides in close_pairs(np.array(prints, np.uint64), ends, radius) for pair in zip(*sides)]
     pairs = combinations(range(len(prints)), 2)
     assert found == [(i, j) for i, j in pairs if j < ends[i] and (prints[i] ^ prints[j]).bit_count() <= radius]
 
