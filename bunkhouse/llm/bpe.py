@@ -14,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # A task takes about this much text at a time and remembers this many words, which bounds its memory.
-SLAB_BYTES = 2**22
+SLAB_BYTES = 2**20
 REMEMBERED_WORDS = 2**19
 
 # The two published rules for pre-tokens: one keeps white space, the other drops it.
