@@ -9,7 +9,7 @@ chance, not against an adversary. All functions are column expressions: rows are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.corpus import let
+from bunkhouse.llm.corpus import let, whole_text
 
 MODULUS = 2**16
 # Each seeded hash of a paragraph gives 16 lanes of four bits, read as the odd numbers from -15 to 15.
@@ -92,3 +92,24 @@ def with_fingerprints(docs: DataFrame, separator: str = "\n") -> DataFrame:
     Ids and repeats do not matter, and other columns pass through.
     """
     return docs.withColumn("fingerprint", multiset_hash(paragraphs_of(F.col("text"), separator)))
+
+
+def with_edits(docs: DataFrame, start: Column, end: Column, replacement: Column) -> DataFrame:
+    """Replace a span of each ``text``, and add the ``edited_text``, its ``edited_fingerprint`` and ``near_edited``.
+
+    The rows bring their ``fingerprint``, with lines as paragraphs. It is updated by just the paragraphs that the span
+    touches, and ``near_edited`` is the :func:`likeness` of the two. The span counts code points from 0 and is clipped
+    to the text. A null ``start`` is 0, and an exclusive ``end`` that is null or before it replaces nothing. A null text
+    or replacement is empty. Other columns pass through.
+    """
+    text, new = whole_text(), F.coalesce(replacement, F.lit(""))
+    first = F.greatest(start, F.lit(0)).cast("int")
+    stop = F.greatest(end, first).cast("int")
+    head, old, tail = F.left(text, first), F.substr(text, first + 1, stop - first), F.substr(text, stop + 1)
+
+    def touched(middle: Column) -> Column:
+        return paragraphs_of(F.concat(F.substring_index(head, "\n", -1), middle, F.substring_index(tail, "\n", 1)))
+
+    updated = insert_paragraphs(delete_paragraphs(F.col("fingerprint"), touched(old)), touched(new))
+    edited = docs.withColumns({"edited_text": F.concat(head, new, tail), "edited_fingerprint": updated})
+    return edited.withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from bunkhouse.llm.multiset_hash import (
     insert_paragraphs,
     likeness,
     multiset_hash,
+    paragraphs_of,
     to_hex,
+    with_edits,
     with_fingerprints,
 )
 from bunkhouse.operators.rows import small_table
@@ -49,6 +53,20 @@ def test_edits_need_only_the_stored_fingerprint_and_the_changed_paragraphs(spark
     assert tuples(rows.select(updated == multiset_hash(F.col("after")))) == [(True,), (True,)]
 
 
+def test_replacing_any_span_gives_the_fingerprint_of_the_edited_text(spark):
+    places = [None, -1, *range(9), 99]
+    edits = list(product(["ab\n\n😀c\nd", "", None], places, places, [None, "x", "\nab\n"]))
+    rows = with_fingerprints(small_table(spark, edits, "text string, start long, end long, new string"))
+    edited = with_edits(rows, F.col("start"), F.col("end"), F.col("new"))
+    results = records(edited.withColumn("afresh", multiset_hash(paragraphs_of(F.col("edited_text")))))
+    assert len(results) == len(edits)
+    for row in results:
+        text, start = row["text"] or "", max(row["start"] or 0, 0)
+        assert row["edited_text"] == text[:start] + (row["new"] or "") + text[max(row["end"] or 0, start) :]
+        assert row["edited_fingerprint"] == row["afresh"]
+        assert (row["near_edited"] == 1) == (row["afresh"] == row["fingerprint"])
+
+
 def test_likeness_estimates_the_shared_paragraphs(spark):
     def numbered(first: int, count: int) -> list[str]:
         return [str(number) for number in range(first, first + count)]
