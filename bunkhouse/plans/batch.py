@@ -1,18 +1,18 @@
 """Changing several tables at once: validated, and published together or not at all."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bunkhouse.model.spec import Rule, TableSpec
+from bunkhouse.model.spec import Rule, TableSpec, Unique
 from bunkhouse.operators.constraints import conform, count_missing, count_repeated_keys, count_shared
 from bunkhouse.operators.keys import assign_ids
 from bunkhouse.operators.merge import CHANGE, COPIES, DELETED, INSERTED, UPDATED, apply_changes
 from bunkhouse.operators.rows import stack
-from bunkhouse.session import run_together
+from bunkhouse.session import run_steps, run_together
 from bunkhouse.sources import folders
 from bunkhouse.sources.buckets import bucket_count, touched_paths, write_buckets
 from bunkhouse.sources.releases import Area, Release, TableFiles, read_table
@@ -64,6 +64,9 @@ class _Staged:
     def only_inserts(self) -> bool:
         return self.changes.get(INSERTED) == self.count
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        return apply_changes(stored, self.rows, [self.spec.id] if self.spec.id else self.spec.key)
+
 
 def _counts(predicates: Iterable[str]) -> Column:
     """Aggregate: an array with the number of rows that satisfy each SQL predicate."""
@@ -85,8 +88,8 @@ class Batch:
     """The next release of an area while it is being put together. Different tables may be staged concurrently.
 
     Single-row rules are judged while the rows are written, at no extra pass. Unique and foreign keys are judged
-    on publishing. Stored rows are trusted, and are rewritten only once every rule has held, and only in the buckets
-    that a change falls into.
+    on publishing at the latest. Stored rows are trusted, and are rewritten only once every rule has held, and only in
+    the buckets that a change falls into.
     """
 
     def __init__(self, area: Area):
@@ -112,7 +115,7 @@ class Batch:
         staged = self._staged.get(spec.name)
         if staged is None or staged.replaces or staged.only_inserts:
             return self._with_inserts(spec, near)
-        return apply_changes(self.stored(spec, near), staged.rows, [spec.id] if spec.id else spec.key)
+        return staged.applied_to(self.stored(spec, near))
 
     def identities(self, spec: TableSpec) -> DataFrame:
         """The ids and keys of :meth:`table`. Updates change neither, so they need not be applied."""
@@ -133,16 +136,15 @@ class Batch:
             rows = rows.withColumn(spec.id, F.monotonically_increasing_id() + 1)
         return self._stage(spec, rows, spec.rules, ())
 
-    def check_keys(self) -> None:
-        """Add the broken unique and foreign keys of the tables staged since the last check to the violations."""
+    def run(self, *steps: Callable[[], object]) -> None:
+        """Stage further tables at the same time, and meanwhile judge the unique and foreign keys of those so far."""
         unchecked, self._unchecked = self._unchecked, []
-        for found in run_together(self.spark, self._key_violations, unchecked):
-            self.violations.extend(found)
+        run_steps(self.spark, *steps, *(partial(self._check_keys, staged) for staged in unchecked if staged.count))
 
     def publish(self, **note) -> Release:
         """Publish every staged table, or raise :class:`Refused`. The note also gets the counts of changed rows."""
         if not self.violations:
-            self.check_keys()
+            self.run()
         if self.violations:
             raise Refused(self.violations)
         staged = [self._staged[name] for name in sorted(self._staged)]
@@ -181,15 +183,22 @@ class Batch:
         self._unchecked.append(self._staged[spec.name])
         return written
 
-    def _key_violations(self, staged: _Staged) -> list[Violation]:
+    def _rivals(self, staged: _Staged, rule: Unique) -> DataFrame:
+        """The rows of the new table that hold a staged value. Stored values are distinct, so no others can clash."""
+        if staged.replaces:
+            return staged.rows
+        values = staged.rows.select(*rule.columns).distinct()
+        return staged.applied_to(self.stored(staged.spec).join(values, list(rule.columns), "left_semi"))
+
+    def _check_keys(self, staged: _Staged) -> None:
         spec = staged.spec
-        counts = [count_shared(self.table(spec), rule) for rule in spec.unique]
+        counts = [count_shared(self._rivals(staged, rule), rule) for rule in spec.unique]
         # A merge matches on the key, so only a replacement can repeat it.
         if staged.replaces and spec.key:
             counts.append(count_repeated_keys(staged.rows, spec))
         if spec.foreign_keys:
             counts.append(count_missing(staged.rows, spec.foreign_keys, self.identities))
-        return violations_in(spec, counts) if staged.count else []
+        self.violations.extend(violations_in(spec, counts))
 
     def _final_files(self, staged: _Staged) -> TableFiles:
         if staged.replaces:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,20 @@ def load_delivery(store: Area, delivery: Delivery, thorough: bool = False) -> Re
     as before, whose note has ``accepted`` false and lists the ``violations``. The load gives up on a table's children
     once it has failed, unless it is to be ``thorough`` and count every fault of every table.
     """
-    batch, repeating = Batch(store), _may_repeat(delivery)
+    return _load(store, delivery, _may_repeat(delivery), thorough)
+
+
+def _load_in_turn(store: Area, deliveries: Sequence[Delivery], thorough: bool) -> None:
+    """Load deliveries one after the other, searching the next for repeated codes while each is loaded."""
+    loading = []
+    for delivery in deliveries:
+        repeating, *_ = run_steps(store.spark, partial(_may_repeat, delivery), *loading)
+        loading = [partial(_load, store, delivery, repeating, thorough)]
+    run_steps(store.spark, *loading)
+
+
+def _load(store: Area, delivery: Delivery, repeating: set[str], thorough: bool) -> Release:
+    batch = Batch(store)
 
     def stage(mapping: FeedMapping) -> None:
         stage_table(batch, mapping, delivery.lines[mapping.row_type], batch.identities, mapping.table.name in repeating)
@@ -95,7 +109,7 @@ def load_delivery(store: Area, delivery: Delivery, thorough: bool = False) -> Re
         return _all_faults(batch, mapping, delivery.lines[mapping.row_type])
 
     for wave in parents_first(MAPPINGS.values()):
-        run_together(store.spark, stage, wave)
+        batch.run(*(partial(stage, mapping) for mapping in wave))
         if batch.violations and not thorough:
             break
     if thorough and batch.violations:
@@ -177,8 +191,7 @@ def _load_archive(spark: SparkSession, data_dir: str, output_dir: str | None, th
     store = Area(spark, f"{output_dir or scratch_folder(spark, 'site')}/{STORE_FOLDER}")
     _, deliveries = run_steps(spark, lambda: adopt(store, tables, STORE), lambda: archived_deliveries(tables))
     by_date = {delivery.load_date: delivery for delivery in deliveries}
-    for day in admit_deliveries(store, by_date):
-        load_delivery(store, by_date[day], thorough)
+    _load_in_turn(store, [by_date[day] for day in admit_deliveries(store, by_date)], thorough)
     return finished_loads(store)
 
 

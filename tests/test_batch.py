@@ -6,7 +6,7 @@ import pytest
 
 from bunkhouse.model.spec import Field, ForeignKey, TableSpec, Unique, text
 from bunkhouse.operators.merge import deletes, upserts
-from bunkhouse.operators.rows import small_table
+from bunkhouse.operators.rows import small_table, stack
 from bunkhouse.plans.batch import Batch, Refused, Violation
 from bunkhouse.sources.releases import Area
 from bunkhouse.sources.scratch import CHECKPOINT_SETTING, materialize
@@ -39,6 +39,30 @@ def test_unique_values_are_judged_on_the_final_table(area):
     assert tuples(area.read(PARENTS), "code", "tag") == [("a", "y"), ("b", "x")]
 
 
+def test_each_value_that_a_change_makes_rows_share_counts_once(area):
+    with_parents(area, ("a", "x"), ("b", "y"), ("c", "z")).publish()
+    with pytest.raises(Refused) as refusal:
+        with_parents(area, ("d", "x"), ("e", "x"), ("f", "w"), ("b", "w"), ("g", "y")).publish()
+    assert refusal.value.violations == [Violation("parents", "unique", "tag", 2)]
+
+
+def test_a_deleted_row_frees_its_unique_value(area):
+    with_parents(area, ("a", "x")).publish()
+    batch, source = Batch(area), small_table(area.spark, [("b", "x")], "code string, tag string")
+    stored = batch.stored(PARENTS)
+    batch.merge(PARENTS, stack([upserts(stored, source, ["code"]), deletes(stored, source, ["code"])]))
+    batch.publish()
+    assert tuples(area.read(PARENTS), "code", "tag") == [("b", "x")]
+
+
+def test_keys_are_judged_while_later_tables_are_staged(area):
+    batch = with_parents(area, ("a", "x"), ("b", "x"))
+    batch.run(lambda: batch.replace(CHILDREN, batch.identities(PARENTS).selectExpr("id AS parent")))
+    assert batch.violations == [Violation("parents", "unique", "tag", 1)]
+    with pytest.raises(Refused):
+        batch.publish()
+
+
 def test_one_bad_table_holds_back_the_others(area):
     batch = with_parents(area, ("a", "x"))
     batch.replace(CHILDREN, small_table(area.spark, [(-1,), (-1,)], "parent long"))
