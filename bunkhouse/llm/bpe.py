@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# A task takes about this much text at a time and remembers this many words, which bounds its memory.
+# A task takes about this much text at a time, which bounds its memory.
 SLAB_BYTES = 2**20
-REMEMBERED_WORDS = 2**19
 
 # The two published rules for pre-tokens: one keeps white space, the other drops it.
 SPACES_KEPT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -83,7 +82,7 @@ class BpeTokenizer:
         self._latin_rule = re.compile(rule.replace(r"\p{L}", LATIN_LETTERS).replace(r"\p{N}", "0-9"))
         self._one_word = re.compile(f" ?[{LATIN_LETTERS}]+")
         self.folds_case = rule == SPACES_DROPPED
-        self._alphabet = _byte_alphabet()
+        self.alphabet = _byte_alphabet()
 
     def pre_tokens(self, text: str) -> list[str]:
         """The special tokens and the parts that are merged separately, spelled as in the vocabulary."""
@@ -93,7 +92,7 @@ class BpeTokenizer:
             return list(self._split_by_library(text))
         else:
             parts = self._latin_rule.findall(text.lower() if self.folds_case else text)
-        return [codecs.charmap_decode(part.encode(), "strict", self._alphabet)[0] for part in parts]
+        return [codecs.charmap_decode(part.encode(), "strict", self.alphabet)[0] for part in parts]
 
     def _split_by_library(self, text: str) -> Iterator[str]:
         for part in self._specials.split(text):
@@ -107,7 +106,7 @@ class BpeTokenizer:
 class Slab(NamedTuple):
     """Some consecutive texts. Text ``i`` consists of the ``distinct`` words at ``words[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.LargeStringArray
     words: np.ndarray
     bounds: np.ndarray
 
@@ -139,5 +138,4 @@ def slabs(texts: pa.Array, tokenizer: BpeTokenizer) -> Iterator[Slab]:
             _fold_word_starts(np.frombuffer(data, np.uint8), cuts)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        yield Slab(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+        yield Slab(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))

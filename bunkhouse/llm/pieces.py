@@ -2,19 +2,16 @@
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bunkhouse.llm.bpe import REMEMBERED_WORDS, BpeTokenizer, slabs
+from bunkhouse.llm.bpe import BpeTokenizer
 from bunkhouse.llm.corpus import whole_text
+from bunkhouse.llm.word_ids import ID_BYTES, MergeTable, encode_texts
 
-ID_BYTES = 4
 PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -34,26 +31,14 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, en
     its own pieces, also with a null or repeated id. Other columns are ignored.
     """
     tokenizer = BpeTokenizer(tokenizer_path)
+    table = MergeTable(tokenizer)
     end = struct.pack("<I", end_id)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merge, special_ids = tokenizer.library.model.tokenize, tokenizer.special_ids
-
-        @lru_cache(REMEMBERED_WORDS)
-        def encode(word: str) -> bytes:
-            ids = []
-            for part in tokenizer.pre_tokens(word):
-                ids += [special_ids[part]] if part in special_ids else [token.id for token in merge(part)]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for slab in slabs(batch["text"], tokenizer):
-                words = pa.array(list(map(encode, slab.distinct)), pa.large_binary()).take(slab.words)
-                _, offsets, data = words.buffers()
-                bounds = np.frombuffer(offsets, np.int64, len(words) + 1)[slab.bounds].tolist()
-                encoded = (data[start:stop].to_pybytes() + end for start, stop in pairwise(bounds))
-                rows = [row for ids in encoded for row in _cut(next(doc_ids), ids, capacity)]
+            for encoded in encode_texts(batch["text"], tokenizer, table):
+                rows = [row for ids in encoded for row in _cut(next(doc_ids), ids + end, capacity)]
                 yield pa.record_batch(list(zip(*rows)), schema=PIECE)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

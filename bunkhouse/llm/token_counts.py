@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.bpe import REMEMBERED_WORDS, BpeTokenizer, slabs
+from bunkhouse.llm.bpe import BpeTokenizer, slabs
 from bunkhouse.llm.corpus import whole_text
 
+# A task remembers the counts of this many words, which bounds its memory.
+REMEMBERED_WORDS = 2**19
+
 
 def whole_tokens(tokenizer: BpeTokenizer) -> frozenset[str]:
     """The strings that are proven to encode alone as one token.
@@ -41,7 +44,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         for texts in batches:
             for slab in slabs(texts, tokenizer):
-                running = np.cumsum(np.fromiter(map(count, slab.distinct), np.int64)[slab.words])
+                counts = np.fromiter(map(count, slab.distinct.to_numpy(zero_copy_only=False)), np.int64)
+                running = np.cumsum(counts[slab.words])
                 yield pa.array(np.diff(np.append(0, running)[slab.bounds]))
 
     return docs.withColumn("n_tokens", count_tokens(whole_text()))

@@ -3,13 +3,15 @@ from itertools import pairwise
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from bunkhouse.llm import bpe
+from bunkhouse.llm import bpe, word_ids
 from bunkhouse.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_counts, tokenizer_path
 from bunkhouse.llm.token_counts import whole_tokens, with_token_counts
+from bunkhouse.llm.word_ids import MergeTable, encode_texts, encode_words
 from tests.llm.corpora import assert_extras_survive, corpus, plan_of, prose, read_rows
 from tests.tables import records, tuples
 
@@ -40,11 +42,39 @@ def test_words_taken_one_by_one_give_the_ids_of_the_whole_text(name, monkeypatch
         return [special[part]] if part in special else [token.id for token in tokenizer.library.model.tokenize(part)]
 
     for slab in bpe.slabs(pa.array(["left out", *texts])[1:], tokenizer):
-        ids = [[each for part in tokenizer.pre_tokens(word) for each in merged(part)] for word in slab.distinct]
+        words = slab.distinct.to_pylist()
+        ids = [[each for part in tokenizer.pre_tokens(word) for each in merged(part)] for word in words]
         found += [[each for word in slab.words[a:b] for each in ids[word]] for a, b in pairwise(slab.bounds)]
     assert found == library_ids(name, texts)
 
 
+def ids_of_words(path: str, words: list[str]) -> list[list[int]]:
+    tokenizer = bpe.BpeTokenizer(path)
+    encoded = encode_words(pa.array(words, pa.large_string()), tokenizer, MergeTable(tokenizer))
+    return [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()]
+
+
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+def test_words_merged_side_by_side_get_the_ids_of_the_library(name):
+    random, latin = Random(name), "".join(map(chr, range(0x41, 0x180)))
+    alphabets = ["a", "ab", "etaoinshr", "etaoinSHRéüßŁ", latin]
+    words = ["".join(random.choices(letters, k=size % 30)) for letters in alphabets for size in range(900)]
+    words += [*latin, *(f" {word}" for word in words), "word\n", *tricky_texts(500)]
+    assert MergeTable(bpe.BpeTokenizer(tokenizer_path(name))).is_complete
+    assert ids_of_words(tokenizer_path(name), words) == library_ids(name, words)
+
+
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+def test_texts_get_the_ids_of_the_library_however_they_are_portioned(name, monkeypatch):
+    monkeypatch.setattr(bpe, "SLAB_BYTES", 300)
+    monkeypatch.setattr(word_ids, "WORDS_AT_ONCE", 7)
+    tokenizer = bpe.BpeTokenizer(tokenizer_path(name))
+    table = MergeTable(tokenizer)
+    for texts in ([], ["", ""], [" "], [*tricky_texts(3000), prose(1, 500), "x" * 5000, ""]):
+        portions = encode_texts(pa.array(texts, pa.string()), tokenizer, table)
+        assert [np.frombuffer(ids, "<u4").tolist() for part in portions for ids in part] == library_ids(name, texts)
+
+
 def changed_tokenizer(folder: Path, **changes) -> str:
     settings = json.loads(Path(tokenizer_path(COUNTING_TOKENIZER)).read_text(encoding="utf-8"))
     (folder / "changed.json").write_text(json.dumps({**settings, "added_tokens": [], **changes}))
@@ -59,6 +89,11 @@ def test_an_entry_that_the_merges_do_not_reach_is_no_whole_token(spark, tmp_path
     assert tuples(with_token_counts(corpus(spark, [(1, "abc"), (2, "ab")]), path), "n_tokens") == [(1,), (2,)]
 
 
+def test_a_vocabulary_that_lacks_some_bytes_is_left_to_the_library(tmp_path):
+    model = {"type": "BPE", "vocab": {"a": 0, "b": 1, "ab": 2}, "merges": [["a", "b"]]}
+    assert ids_of_words(changed_tokenizer(tmp_path, model=model), ["aba", "z", "bz"]) == [[2, 0], [], [1]]
+
+
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     with pytest.raises(ValueError, match="no byte-level tokenizer"):
         bpe.BpeTokenizer(changed_tokenizer(tmp_path, normalizer={"type": "NFKC"}))
