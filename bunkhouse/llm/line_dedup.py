@@ -1,10 +1,10 @@
 """Deleting the blocks of lines that a document has copied from earlier ones.
 
 Each line points to the earliest document that holds it, so a group of copies gives a star of pairs, not all pairs.
-The pairs that overlap enough are aligned by their line hashes. Texts move only once, to be edited.
+The pairs that overlap enough are aligned by their line hashes. The shorter document of a pair travels to the longer
+one, so a long document is not sent along with each of its many partners. Texts move only once, to be edited.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bunkhouse.llm.corpus import KEY, keyed_texts, with_findings
-from bunkhouse.llm.patience import align
+from bunkhouse.llm.patience import IndexedLines, common_blocks
 from bunkhouse.sources.scratch import materialize
 
 ROWS_AT_ONCE = 1000
-EDIT = pa.schema(
-    {
-        "doc_rank": pa.int64(),
-        "text_hash": pa.int64(),
-        "is_copied": pa.list_(pa.bool_()),
-        "copied_from": pa.list_(pa.int64()),
-    }
+# One task aligns a document with about this many lines of its partners, or with as many as it has itself.
+GUEST_LINES = 100_000
+COPIED = pa.schema(
+    {"doc_rank": pa.int64(), "text_hash": pa.int64(), "earlier": pa.int64(), "places": pa.list_(pa.int32())}
 )
 
 
@@ -45,62 +42,79 @@ class OverlapRules:
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
-    """Each document once, as the ``hash`` and ``size`` of each line."""
+    """Each document once, as its number of ``lines`` and the ``hash`` and ``size`` of each."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     lines = keyed_texts(docs).select(*KEY, trimmed.alias("lines"))
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
     sizes = F.transform("lines", lambda line: F.octet_length(line))
-    return lines.select(*KEY, hashes.alias("hash"), sizes.alias("size")).distinct()
+    return lines.select(*KEY, F.size("lines").alias("lines"), hashes.alias("hash"), sizes.alias("size")).distinct()
 
 
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """Each document with the ranks of the ``earlier`` ones that it should be aligned with."""
     sized = outlines.withColumn("doc_bytes", F.expr("aggregate(size, 0L, (total, size) -> total + size)"))
-    lines = sized.select(*KEY, "doc_bytes", F.inline(F.arrays_zip("hash", "size"))).filter("size > 0")
+    lines = sized.select(*KEY, "lines", "doc_bytes", F.inline(F.arrays_zip("hash", "size"))).filter("size > 0")
     holders = lines.groupBy("hash").agg(F.min("doc_rank").alias("earlier"), F.count("*").alias("copies"))
     borrowed = lines.join(materialize(holders.filter("copies > 1"), "shared-lines"), "hash")
     shared = (
         borrowed.filter("earlier < doc_rank")
-        .groupBy(*KEY, "doc_bytes", "earlier")
+        .groupBy(*KEY, "lines", "doc_bytes", "earlier")
         .agg(F.sum("size").alias("shared"), F.expr(f"sum(IF(copies <= {rules.rare_copies}, size, 0)) AS rare"))
     )
     is_bulk = F.col("shared") >= F.least(F.lit(rules.bulk_bytes), F.col("doc_bytes") / 2)
-    return shared.filter((F.col("rare") >= rules.block_bytes) | is_bulk).select(*KEY, "earlier")
-
-
-def _common_blocks(earlier: list[int], later: list[int], places: dict[int, list[int]]) -> Iterator[list[int]]:
-    """The aligned runs of lines that are unbroken in both documents, as places in the later one."""
-    # Lines that the earlier document lacks cannot align. Leaving them out keeps a long document cheap per partner.
-    candidates = sorted(place for line in set(earlier) for place in places.get(line, ()))
-    matches = [(old, candidates[new]) for old, new in align(earlier, [later[place] for place in candidates])]
-    for _, block in groupby(enumerate(matches), lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])):
-        yield [place for _, (_, place) in block]
-
-
-def _edit(document: dict, partners: Iterable[dict], block_bytes: int) -> dict:
-    hashes, sizes = document["hash"], document["size"]
-    places = defaultdict(list)
-    for place, line in enumerate(hashes):
-        places[line].append(place)
-    enough = min(block_bytes, sum(sizes))
-    copied, sources = set(), set()
-    for partner in partners:
-        for block in _common_blocks(partner["hash"], hashes, places):
-            if sum(sizes[place] for place in block) >= enough:
-                copied.update(block)
-                sources.add(partner["earlier"])
-    is_copied = [place in copied for place in range(len(hashes))]
-    return {**{name: document[name] for name in KEY}, "is_copied": is_copied, "copied_from": sorted(sources)}
-
-
-def _edits(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Align sorted rows in which each document's own outline is followed by those of its partners."""
+    return shared.filter((F.col("rare") >= rules.block_bytes) | is_bulk).select(*KEY, "lines", "earlier")
+
+
+def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The outline of each pair's longer document, the ``host``, and those of its guests, the shorter ones.
+
+    The guests of a crowded host are dealt into several ``portion``s, each of which has its own copy of the host.
+    """
+    document = F.struct("lines", *KEY)
+    sources = outlines.select(F.col("doc_rank").alias("earlier"), document.alias("source"))
+    roles = F.greatest(document, "source").alias("host"), F.least(document, "source").alias("document")
+    visits = materialize(pairs.join(sources, "earlier").select(*roles), "overlaps")
+    portions = F.ceil(F.sum("document.lines") / F.greatest(F.max("host.lines"), F.lit(GUEST_LINES)))
+    crowds = materialize(visits.groupBy("host").agg(portions.alias("portions")), "hosts")
+    guests = visits.join(crowds, "host").selectExpr("host", "document", "pmod(xxhash64(document), portions) AS portion")
+    hosts = crowds.selectExpr("host", "host AS document", "explode(sequence(0, portions - 1)) AS portion")
+    return guests.union(hosts).join(outlines.select(document.alias("document"), *KEY, "hash", "size"), "document")
+
+
+def _copied_lines(host: dict, guests: Iterable[dict], block_bytes: int) -> Iterator[dict]:
+    """For each pair with a long enough common block, the ``places`` of such blocks in the later document."""
+    indexed, host_bytes = IndexedLines(host["hash"]), sum(host["size"])
+    for guest in guests:
+        of_host, of_guest = indexed.excerpt(guest["hash"]), list(enumerate(guest["hash"]))
+        if host["doc_rank"] < guest["doc_rank"]:
+            earlier, later, whole, blocks = host, guest, sum(guest["size"]), common_blocks(of_host, of_guest)
+        else:
+            earlier, later, whole, blocks = guest, host, host_bytes, common_blocks(of_guest, of_host)
+        sizes, enough = later["size"], min(block_bytes, whole)
+        if places := [place for block in blocks if sum(sizes[at] for at in block) >= enough for place in block]:
+            yield {**{name: later[name] for name in KEY}, "earlier": earlier["doc_rank"], "places": places}
+
+
+def _alignments(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Align sorted rows in which each host's outline is followed by those of a portion of its guests."""
     parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
     rows = (row for part in parts for row in part.to_pylist())
-    groups = groupby(rows, lambda row: [row[name] for name in KEY])
-    edits = (_edit(next(group), group, block_bytes) for _, group in groups)
-    while portion := list(islice(edits, ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(portion, EDIT)
+    groups = groupby(rows, lambda row: (row["host"], row["portion"]))
+    copied = (found for _, group in groups for found in _copied_lines(next(group), group, block_bytes))
+    while some := list(islice(copied, ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, COPIED)
+
+
+def _edits(copied: DataFrame) -> DataFrame:
+    """Per document, where it has ``copied_from``, and whether each line up to the last such one ``is_copied``."""
+    lines = copied.select(*KEY, "earlier", F.explode("places").alias("place"))
+    gathered = lines.groupBy(*KEY).agg(
+        F.sort_array(F.collect_set("place")).alias("places"),
+        F.sort_array(F.collect_set("earlier")).alias("copied_from"),
+    )
+    kept_before = "array_repeat(false, place - coalesce(get(places, nth - 1), -1) - 1)"
+    marks = f"flatten(transform(places, (place, nth) -> concat({kept_before}, array(true))))"
+    return gathered.selectExpr(*KEY, f"{marks} AS is_copied", "copied_from")
 
 
 def remove_copied_lines(docs: DataFrame, rules: OverlapRules = OverlapRules(), report: bool = True) -> DataFrame:
@@ -111,18 +125,18 @@ def remove_copied_lines(docs: DataFrame, rules: OverlapRules = OverlapRules(), r
     full copy is left with an empty text, and a null text stays null. Other odd rows: see :mod:`bunkhouse.llm.corpus`.
     """
     outlines = materialize(_outlines(docs), "outlines")
-    pairs = materialize(_overlapping_pairs(outlines, rules), "overlaps")
-    own = outlines.join(pairs, list(KEY), "left_semi")
-    partners = pairs.join(outlines.select(F.col("doc_rank").alias("earlier"), "hash"), "earlier")
-    together = own.unionByName(partners, allowMissingColumns=True).repartition(*KEY)
-    in_order = together.sortWithinPartitions(*KEY, F.asc_nulls_first("earlier"))
-    edits = in_order.mapInArrow(partial(_edits, block_bytes=rules.block_bytes), from_arrow_schema(EDIT))
+    meetings = _meetings(outlines, _overlapping_pairs(outlines, rules)).repartition("host", "portion")
+    in_order = meetings.sortWithinPartitions("host", "portion", F.expr("document != host")).drop("document")
+    copied = in_order.mapInArrow(partial(_alignments, block_bytes=rules.block_bytes), from_arrow_schema(COPIED))
+
+    def unless_copied(line: Column, is_copied: Column) -> Column:
+        return F.when(~is_copied.eqNullSafe(True), line)
 
     def columns(edit: Column) -> dict[str, Column]:
-        kept = F.zip_with(F.split("text", "\n"), edit["is_copied"], lambda line, is_copied: F.when(~is_copied, line))
+        kept = F.zip_with(F.split("text", "\n"), edit["is_copied"], unless_copied)
         text = F.when(edit.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
         removed = F.size(F.array_remove(F.coalesce(edit["is_copied"], F.array()), False))
         sources = F.coalesce(edit["copied_from"], F.array())
         return {"text": text, "removed_lines": removed, "copied_from": sources} if report else {"text": text}
 
-    return with_findings(docs, materialize(edits, "line-edits"), columns)
+    return with_findings(docs, materialize(_edits(copied), "line-edits"), columns)

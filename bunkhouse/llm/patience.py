@@ -1,9 +1,12 @@
 """Patience diff: aligning two sequences by the elements that each of them has exactly once."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import groupby
 
 Match = tuple[int, int]
+PlacedLines = list[tuple[int, Hashable]]
 
 
 def _unique_places(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
@@ -47,3 +50,28 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
             matches += anchors
             regions.append((old_start, old_end, new_start, new_end))
     return sorted(matches)
+
+
+def common_blocks(old: PlacedLines, new: PlacedLines) -> Iterator[list[int]]:
+    """The aligned runs of lines that are unbroken on both sides, as places on the new one."""
+    matches = align([line for _, line in old], [line for _, line in new])
+    for _, block in groupby(enumerate(matches), lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])):
+        yield [new[at][0] for _, (_, at) in block]
+
+
+class IndexedLines:
+    """A long sequence that is to be aligned with many short ones."""
+
+    def __init__(self, lines: Sequence[Hashable]):
+        self.lines, self.places = lines, defaultdict(list)
+        for place, line in enumerate(lines):
+            self.places[line].append(place)
+
+    def excerpt(self, other: Sequence[Hashable]) -> PlacedLines:
+        """The lines that the other sequence has too, and the first of each run between them. It aligns like the whole.
+
+        A line that the other lacks never matches and only ends a block, which one such line does as well as many.
+        """
+        shared = {place for line in set(other) for place in self.places.get(line, ())}
+        needed = {0, *shared, *(place + 1 for place in shared)} - {len(self.lines)}
+        return [(place, self.lines[place]) for place in sorted(needed)]

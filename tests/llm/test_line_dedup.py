@@ -4,9 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bunkhouse.llm import line_dedup
 from bunkhouse.llm.jobs import texts_without_copied_lines
 from bunkhouse.llm.line_dedup import remove_copied_lines
-from bunkhouse.llm.patience import align
+from bunkhouse.llm.patience import IndexedLines, align, common_blocks
 from tests.llm.corpora import assert_extras_survive, corpus, in_order, prose, read_rows
 from tests.tables import records, tuples
 
@@ -73,6 +74,24 @@ def test_a_common_footer_is_no_overlap(edited):
     assert texts_of(edited, FOOTERS) == FOOTERS
 
 
+def test_a_long_document_is_not_sent_along_with_each_of_its_partners(spark):
+    lines = page(*LONG[:2000]).split("\n")
+    quotes = [(number, "\n".join(lines[number : number + 2])) for number in range(0, 2000, 4)]
+    docs = corpus(spark, [(999, "\n".join(lines)), *quotes])
+    outlines = line_dedup._outlines(docs)
+    meetings = line_dedup._meetings(outlines, line_dedup._overlapping_pairs(outlines, line_dedup.OverlapRules()))
+    assert tuples(meetings.selectExpr("sum(size(hash))")) == [(len(lines) + 2 * len(quotes),)]
+    left = "\n".join(line for number, line in enumerate(lines) if number > 999 or number % 4 > 1)
+    expected = [(999, left), *((number, text if number < 999 else "") for number, text in quotes)]
+    assert tuples(remove_copied_lines(docs), "doc_id", "text") == in_order(expected)
+
+
+def test_the_partners_of_one_document_can_be_split_over_tasks(scattered, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GUEST_LINES", 10)
+    left = tuples(remove_copied_lines(corpus(scattered, COPIES)), "doc_id", "text")
+    assert left == [COPIES[0], *((doc_id, "") for doc_id, _ in COPIES[1:])]
+
+
 def test_empty_corpus(spark):
     assert records(remove_copied_lines(corpus(spark, []))) == []
 
@@ -93,6 +112,14 @@ def test_unique_lines_align_as_far_as_possible(new):
     assert len(align(range(7), new)) == max(rising)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 12), max_size=30), st.lists(st.integers(0, 5), max_size=8))
+def test_an_excerpt_aligns_like_the_whole(long, short):
+    excerpt, whole, other = IndexedLines(long).excerpt(short), list(enumerate(long)), list(enumerate(short))
+    assert list(common_blocks(excerpt, other)) == list(common_blocks(whole, other))
+    assert list(common_blocks(other, excerpt)) == list(common_blocks(other, whole))
+
+
 def test_lines_that_repeat_are_aligned_between_anchors():
     assert align("1x2A3x4", "5x6A7x8") == [(1, 1), (3, 3), (5, 5)]
 
