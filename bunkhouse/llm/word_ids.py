@@ -16,7 +16,7 @@ ID_BYTES = 4
 # Words of this form are one pre-token, and short enough to be merged side by side. The library merges all others.
 PLAIN_WORD = f"^ ?[{LATIN_LETTERS}]{{1,24}}$"
 # So many slabs share one list of words, and so many words one matrix. This bounds the memory of a task.
-SLABS_AT_ONCE = 16
+SLABS_AT_ONCE = 8
 WORDS_AT_ONCE = 2**14
 
 
