@@ -1,97 +1,232 @@
 """Removing repeated passages by hashing the units that texts are made of.
 
 Units are normalized and grouped by digest over the whole corpus. The earliest occurrence of each stays. Runs of later
-occurrences are cut out, and reported by their offsets in the original text.
+occurrences are cut out, and reported by their offsets in the original text. A passage seldom starts and ends with a
+sentence, so a run of sentences also takes in the words beside it that have stood there before.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunkhouse.llm.bloom import split_by_filter
 from bunkhouse.llm.corpus import KEY, id_of, keyed_texts, let, with_findings
+from bunkhouse.session import run_together
 from bunkhouse.sources.scratch import materialize
 
 # The matches of each pattern, with the white space that follows them, add up to the whole text.
 UNITS = {
+    "document": r"(?s).+",
     "paragraph": r"(?s).+?(?:\n[ \t\r]*\n\s*|(?!.))",
     "line": r"[^\n]+\n*|\n+",
     "sentence": r"[^.!?。\n]+[.!?。\s]*|[.!?。\s]+",
 }
-SPANS = "array<struct<start: long, end: long, kept_in: long>>"
+LETTERS = r"\p{L}\p{M}\p{N}"
+WORD_CODES = 4096
+CUTS = "array<struct<start: long, end: long, kept_in: long, longest: long>>"
 
 
 def _units_of_text(unit: str) -> Column:
     return F.regexp_extract_all("text", F.lit(UNITS[unit]), 0)
 
 
+def _normal(unit: Column | str) -> Column:
+    # A single blank between two words is left as it is, which saves most replacements.
+    return F.lower(F.trim(F.regexp_replace(unit, f"(?! [a-z])[^{LETTERS}]+", " ")))
+
+
+def _word_count(normal: Column) -> Column:
+    blanks = F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" ")))
+    return F.when(normal == "", 0).otherwise(blanks + 1)
+
+
 def _digests(docs: DataFrame, unit: str) -> DataFrame:
-    """The ``place``, ``digest`` and number of ``words`` of every unit."""
-    units = keyed_texts(docs).select(*KEY, F.posexplode(_units_of_text(unit)).alias("place", "unit"))
-    normal = units.withColumn("unit", F.lower(F.trim(F.regexp_replace("unit", r"[^\p{L}\p{M}\p{N}]+", " "))))
-    words = "IF(unit = '', 0, octet_length(unit) - octet_length(replace(unit, ' ')) + 1) AS words"
-    return normal.selectExpr(*KEY, "place", "xxhash64(unit) AS digest", words)
+    """The ``place``, ``digest`` and number of ``words`` of every unit. Where it has none, its signs count as one."""
+    units = keyed_texts(docs).select(*KEY, F.posexplode(_units_of_text(unit)).alias("place", "written"))
+    normal = units.withColumn("unit", _normal("written"))
+    content = F.when(F.col("unit") == "", F.regexp_replace("written", r"\s+", "")).otherwise(F.col("unit"))
+    return normal.select(*KEY, "place", F.xxhash64(content).alias("digest"), _word_count(content).alias("words"))
+
+
+def _sentence_digests(docs: DataFrame) -> DataFrame:
+    """The ``place``, ``digest`` and ``words`` of every sentence, and sketches of those to its ``left`` and ``right``.
+
+    A sketch is the number of words times ``WORD_CODES``, plus a code of the nearest word.
+    """
 
+    def with_neighbours(own: Column) -> Column:
+        left = F.slice(F.array_prepend(own, ""), 1, F.size(own))
+        right = F.slice(F.array_append(own, ""), 2, F.size(own))
+        return F.arrays_zip(left, own, right).cast("array<struct<left: string, own: string, right: string>>")
 
-def _repeated_runs(digests: DataFrame, min_words: int) -> DataFrame:
-    """Each document's long ``runs`` of units that occurred before, from place ``first`` up to ``stop``."""
+    def sketch(side: str, nearest: int) -> Column:
+        code = F.pmod(F.hash(F.substring_index(unit[side], " ", nearest)), WORD_CODES)
+        return (_word_count(unit[side]).cast("long") * WORD_CODES + code).alias(side)
+
+    sentences = let(F.transform(_units_of_text("sentence"), _normal), with_neighbours)
+    units, unit = keyed_texts(docs).select(*KEY, F.posexplode(sentences).alias("place", "unit")), F.col("unit")
+    digest, words = F.xxhash64(unit["own"]).alias("digest"), _word_count(unit["own"]).alias("words")
+    return units.select(*KEY, "place", digest, words, sketch("left", -1), sketch("right", 1))
+
+
+def _seams() -> Column:
+    """Digests of a sentence with the word before it, and with the word after it. Margins match only where these do."""
+    return F.array(*(F.xxhash64("digest", F.lit(side), F.col(side) % WORD_CODES) for side in ("left", "right")))
+
+
+def _occurrences(digests: DataFrame) -> DataFrame:
+    """The rows whose digest occurs more than once, and whether each ``is_later`` than another one."""
+    digests = materialize(digests, "unit-digests")
     holders = digests.groupBy("digest", "words").agg(F.min("doc_rank").alias("earliest"), F.count("*").alias("copies"))
     repeated = materialize(holders.filter("copies > 1").drop("copies"), "repeated-units")
-    # Repeated rows are merged by place alone. Grouping by the digest too would stop Spark from splitting a hot one.
-    found = digests.join(repeated, ["digest", "words"]).groupBy(*KEY, "place")
-    occurrences = found.agg(*(F.min(name).alias(name) for name in repeated.columns)).repartition(*KEY)
+    # Repeated rows are merged without the digest. Grouping by it too would stop Spark from splitting a hot one.
+    found = digests.join(repeated, ["digest", "words"]).repartition(*KEY).groupBy(*KEY, "place", "words")
+    rest = [*digests.drop(*KEY, "place", "words").columns, "earliest"]
+    occurrences = found.agg(*(F.min(name).alias(name) for name in rest))
     first_place = F.min("place").over(Window.partitionBy(*KEY, "digest"))
-    later = occurrences.withColumn("first_place", first_place).filter("doc_rank > earliest OR place > first_place")
+    return occurrences.withColumn("is_later", F.expr("doc_rank > earliest") | (F.col("place") > first_place))
+
+
+def _runs(occurrences: DataFrame, *more: Column) -> DataFrame:
+    """The runs of units that occurred before, from place ``first`` up to ``stop``, with any ``more`` aggregates."""
     run = F.col("place") - F.row_number().over(Window.partitionBy(*KEY).orderBy("place"))
-    extent = F.struct(
+    grouped = occurrences.filter("is_later").withColumn("run", run).groupBy(*KEY, "run")
+    return grouped.agg(
         F.min("place").alias("first"),
         (F.max("place") + 1).alias("stop"),
         id_of(F.expr("max_by(earliest, shiftleft(bigint(words), 32) - place)")).alias("kept_in"),
-    )
-    runs = later.withColumn("run", run).groupBy(*KEY, "run").agg(extent.alias("extent"), F.sum("words").alias("words"))
-    long_runs = runs.filter(F.col("words") >= max(min_words, 1))
-    return long_runs.groupBy(*KEY).agg(F.sort_array(F.collect_list("extent")).alias("runs"))
+        F.max("words").alias("longest"),
+        F.sum("words").alias("words"),
+        *more,
+    ).filter("words > 0")
 
 
-def _between(units: Column, first: Column, stop: Column) -> Column:
-    return F.array_join(F.slice(units, first + 1, stop - first), "")
+def _margin_digests(docs: DataFrame, occurrences: DataFrame, runs: DataFrame) -> DataFrame:
+    """Wherever the seam at the end of some run is repeated, its digests with the 1, 2, ... ``words`` beyond it.
 
+    The margin before sentence n has the ``place`` 2n, and the one after it 2n + 1.
+    """
+    seams = occurrences.select(*KEY, "place", F.posexplode(_seams()).alias("side", "seam"))
+    # A seam that passes a filter by chance only costs work: its words are compared like all others.
+    at_ends, _ = split_by_filter(seams, runs.selectExpr("explode(array(opening, closing)) AS seam"), "seam")
+    repeated = materialize(at_ends.groupBy("seam").count().filter("count > 1").drop("count"), "repeated-seams")
+    edges = split_by_filter(seams, repeated, "seam")[0].select(*KEY, F.struct("place", "side", "seam").alias("edge"))
+    wanted = materialize(edges.groupBy(*KEY).agg(F.collect_list("edge").alias("edges")), "run-edges")
 
-def _remaining_text(units: Column, runs: Column) -> Column:
-    firsts, stops = F.array_prepend(runs["stop"], 0), F.array_append(runs["first"], F.size(units))
-    return F.array_join(F.zip_with(firsts, stops, lambda first, stop: _between(units, first, stop)), "")
+    def columns(finding: Column) -> dict[str, Column]:
+        def with_neighbours(units: Column) -> Column:
+            return F.transform(
+                finding["edges"], lambda edge: edge.withField("beside", F.get(units, edge.place + 2 * edge.side - 1))
+            )
 
+        return {"edges": F.when(finding.isNotNull(), let(_units_of_text("sentence"), with_neighbours))}
 
-def _original_offsets(units: Column, runs: Column) -> Column:
-    def add_span(spans: Column, run: Column) -> Column:
-        previous = F.size(spans) - 1
-        kept = _between(units, F.coalesce(F.get(runs, previous)["stop"], F.lit(0)), run["first"])
-        start = F.coalesce(F.get(spans, previous)["end"], F.lit(0)) + F.length(kept)
-        end = start + F.length(_between(units, run["first"], run["stop"]))
-        return F.concat(spans, F.array(F.struct(start, end, run["kept_in"])).cast(SPANS))
+    margins = keyed_texts(with_findings(docs.select("doc_id", "text"), wanted, columns), F.inline_outer("edges"))
+    once = margins.drop("text").filter("beside IS NOT NULL").repartition(*KEY).distinct()
+    beside = F.array_remove(F.split(_normal("beside"), " "), "")
+    outwards = F.posexplode(F.when(F.col("side") == 0, F.reverse(beside)).otherwise(beside)).alias("nth", "word")
+    words = once.select(*KEY, F.expr("2 * place + side AS place"), "seam", outwards)
+    so_far = Window.partitionBy(*KEY, "place").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    digest = F.bit_xor(F.xxhash64("seam", "nth", "word")).over(so_far)
+    return words.select(*KEY, "place", digest.alias("digest"), F.expr("nth + 1 AS words"))
 
-    return F.aggregate(runs, F.array().cast(SPANS), add_span)
+
+def _sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """The runs of sentences that reach ``min_words`` together with the repeated words ``before`` and ``after`` them."""
+    occurrences = materialize(_occurrences(_sentence_digests(docs)), "repeated-sentences")
+    seams = F.min_by(_seams()[0], "place").alias("opening"), F.max_by(_seams()[1], "place").alias("closing")
+    beside = F.expr(f"min_by(`left`, place) DIV {WORD_CODES} + max_by(`right`, place) DIV {WORD_CODES} AS beside")
+    # Margins cannot help a run that is too short even with all the words of the sentences beside it.
+    runs = materialize(_runs(occurrences, *seams, beside).filter(f"words + beside >= {min_words}"), "sentence-runs")
+    matching = _occurrences(_margin_digests(docs, occurrences, runs)).filter("is_later")
+    margins = materialize(matching.groupBy(*KEY, "place").agg(F.max("words").alias("words")), "run-margins")
+    before = margins.filter("place % 2 = 0").selectExpr(*KEY, "int(place DIV 2) AS first", "words AS before")
+    after = margins.filter("place % 2 = 1").selectExpr(*KEY, "int(place DIV 2) + 1 AS stop", "words AS after")
+    extended = runs.join(before, [*KEY, "first"], "left").join(after, [*KEY, "stop"], "left")
+    return extended.fillna(0, ["before", "after"]).filter(F.expr("before + words + after") >= min_words)
+
+
+def _cuts(units: Column, runs: Column) -> Column:
+    """Where sorted runs lie in the original text, with the words that they take from the units beside them."""
+
+    def length(parts: Column, first: Column | int, count: Column) -> Column:
+        return F.length(F.array_join(F.slice(parts, first, count), ""))
+
+    def add_cut(cuts: Column, run: Column) -> Column:
+        previous = F.size(cuts) - 1
+        passed = F.coalesce(F.get(runs, previous)["stop"], F.lit(0))
+        start = F.coalesce(F.get(cuts, previous)["end"], F.lit(0)) + length(units, passed + 1, run["first"] - passed)
+        end = start + length(units, run["first"] + 1, run["stop"] - run["first"])
+        return F.concat(cuts, F.array(F.struct(start, end, run["kept_in"], run["longest"])).cast(CUTS))
+
+    def margin(place: Column, word: str, first: Column | int, count: Column) -> Column:
+        words = F.regexp_extract_all(F.get(units, place), F.lit(word), 0)
+        return F.when(count > 0, length(words, first, count)).otherwise(0)
+
+    def widen(cut: Column, run: Column) -> Column:
+        before = margin(run["first"] - 1, f"[{LETTERS}]+[^{LETTERS}]*", -run["before"], run["before"])
+        after = margin(run["stop"], rf"\G[^{LETTERS}]*[{LETTERS}]+[.!?。\s]*", 1, run["after"])
+        return cut.withField("start", cut["start"] - before).withField("end", cut["end"] + after)
+
+    return F.zip_with(F.aggregate(runs, F.array().cast(CUTS), add_cut), runs, widen)
+
+
+def _merged_spans(cuts: Column) -> Column:
+    def add_cut(spans: Column, cut: Column) -> Column:
+        last = F.get(spans, F.size(spans) - 1)
+        leading = F.when(cut["longest"] > last["longest"], cut).otherwise(last)
+        both = leading.withField("start", last["start"]).withField("end", F.greatest(last["end"], cut["end"]))
+        joined = F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(both))
+        return F.when(cut["start"] <= last["end"], joined).otherwise(F.concat(spans, F.array(cut)))
+
+    merged = F.aggregate(F.sort_array(cuts), F.array().cast(CUTS), add_cut)
+    return F.transform(merged, lambda span: span.dropFields("longest"))
+
+
+def _remaining_text(text: Column, spans: Column) -> Column:
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    kept = F.zip_with(starts, ends, lambda start, end: text.substr((start + 1).cast("int"), (end - start).cast("int")))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(kept, ""))
 
 
 def remove_repeated_passages(docs: DataFrame, unit: str = "sentence", min_words: int = 20) -> DataFrame:
-    """Cut from each ``text`` the runs of units that occurred before and have ``min_words`` together.
+    """Cut from each ``text`` the units that occurred before.
 
-    A ``unit`` is a "paragraph", a "line", or a "sentence": a line cut further at sentence ends, which also finds a
-    passage that was pasted into the middle of a line. Case, punctuation and spacing do not matter. Occurrences rank by
-    id and then by place, so a passage that one text repeats is cut too. With ``min_words`` 1, every repeat goes.
+    A ``unit`` is a "document", a "paragraph", a "line", or a "sentence": a line cut further at sentence ends, which
+    also finds a passage that was pasted into the middle of a line. A repeated document always goes, and so does a
+    repeated paragraph or line however short it is; whole lines also go if the unit is the sentence. Only runs of
+    sentences need ``min_words``. Such a run is first extended, on each side, by the words of the next sentence that
+    have stood beside its end in any earlier place.
+
+    Case, punctuation and spacing do not matter, but a line, paragraph or document without words is compared by its
+    signs. Occurrences rank by id and then by place, so a passage that one text repeats is cut too.
 
     Adds ``removed_chars`` and ``removed_spans``. A span has its ``start`` and exclusive ``end`` in code points of the
-    original text, and ``kept_in``, the document that keeps its longest unit. No row is dropped: a full copy is left
+    original text, and ``kept_in``, the document that first has its longest unit. No row is dropped: a full copy is left
     with an empty text, and a null text stays null. Other odd rows: see :mod:`bunkhouse.llm.corpus`.
     """
-    digests = materialize(_digests(docs, unit), "unit-digests")
-    runs = materialize(_repeated_runs(digests, min_words), "repeated-runs")
+    kinds = ["document", "line", unit] if unit == "sentence" else sorted({"document", unit})
+
+    def runs_of(kind: str) -> DataFrame:
+        if kind == "sentence":
+            runs = _sentence_runs(docs, min_words)
+        else:
+            runs = _runs(_occurrences(_digests(docs, kind))).withColumns({"before": F.lit(0), "after": F.lit(0)})
+        return runs.select(*KEY, F.struct("first", "stop", "kept_in", "longest", "before", "after").alias(kind))
+
+    found = run_together(docs.sparkSession, runs_of, kinds)
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found).groupBy(*KEY)
+    runs = together.agg(*(F.sort_array(F.collect_list(kind)).alias(kind) for kind in kinds))
+
+    def cuts_of(kind: str, runs: Column) -> Column:
+        cuts = let(_units_of_text(kind), lambda units: _cuts(units, runs))
+        return F.when(F.size(runs) > 0, cuts).otherwise(F.array().cast(CUTS))
 
     def columns(finding: Column) -> dict[str, Column]:
-        remaining = let(_units_of_text(unit), lambda units: _remaining_text(units, finding["runs"]))
-        spans = let(_units_of_text(unit), lambda units: _original_offsets(units, finding["runs"]))
-        return {
-            "text": F.when(finding.isNull(), F.col("text")).otherwise(remaining),
-            "removed_spans": F.when(finding.isNull(), F.array().cast(SPANS)).otherwise(spans),
-        }
+        return {"removed_spans": _merged_spans(F.concat(*(cuts_of(kind, finding[kind]) for kind in kinds)))}
 
+    marked = with_findings(docs, materialize(runs, "repeated-runs"), columns)
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
-    return with_findings(docs, runs, columns).withColumn("removed_chars", removed)
+    remaining = _remaining_text(F.col("text"), F.col("removed_spans"))
+    return marked.withColumns({"text": remaining, "removed_chars": removed})
