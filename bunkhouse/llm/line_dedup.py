@@ -1,8 +1,9 @@
 """Deleting the blocks of lines that a document has copied from earlier ones.
 
-Each line points to the earliest document that holds it, so a group of copies gives a star of pairs, not all pairs.
-The pairs that overlap enough are aligned by their line hashes. The shorter document of a pair travels to the longer
-one, so a long document is not sent along with each of its many partners. Texts move only once, to be edited.
+A rare line pairs all of its few holders. A frequent line or outline points to the earliest document that holds it, so
+a large group of copies gives a star of pairs, not all pairs. The pairs are aligned by their line hashes. The shorter
+document of a pair travels to the longer one, so a long document is not sent along with each of its many partners.
+Texts move only once, to be edited.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,11 +30,12 @@ COPIED = pa.schema(
 
 @dataclass(frozen=True)
 class OverlapRules:
-    """Two documents overlap if they share ``block_bytes`` in rare lines, which occur at most ``rare_copies`` times.
+    """Two documents overlap if they share any rare line, which is one that occurs at most ``rare_copies`` times.
 
-    A frequent line says little, so a common footer pairs no documents. But many of them together are rare again:
-    sharing ``bulk_bytes``, or half the later document, is an overlap however often the lines occur. That covers groups
-    of copies of any size. An aligned block is deleted if it has ``block_bytes`` or is the whole document.
+    A frequent line says little, so a common footer pairs no documents. But many of them together are rare again: a
+    document overlaps one that is the first to hold ``bulk_bytes`` of its lines, or half of it, however often they
+    occur. It also overlaps the first document that has just the same lines, wherever each was seen first. That covers
+    groups of copies of any size. An aligned block is deleted if it has ``block_bytes`` or is the whole document.
     """
 
     rare_copies: int = 10
@@ -53,16 +55,18 @@ def _outlines(docs: DataFrame) -> DataFrame:
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """Each document with the ranks of the ``earlier`` ones that it should be aligned with."""
     sized = outlines.withColumn("doc_bytes", F.expr("aggregate(size, 0L, (total, size) -> total + size)"))
-    lines = sized.select(*KEY, "lines", "doc_bytes", F.inline(F.arrays_zip("hash", "size"))).filter("size > 0")
+    # The whole outline counts as one more line, which only full copies share.
+    parts = F.expr("array_append(arrays_zip(hash, size), named_struct('hash', xxhash64(hash), 'size', int(doc_bytes)))")
+    lines = sized.select(*KEY, "lines", "doc_bytes", F.inline(parts)).filter("size > 0")
     holders = lines.groupBy("hash").agg(F.min("doc_rank").alias("earlier"), F.count("*").alias("copies"))
-    borrowed = lines.join(materialize(holders.filter("copies > 1"), "shared-lines"), "hash")
-    shared = (
-        borrowed.filter("earlier < doc_rank")
-        .groupBy(*KEY, "lines", "doc_bytes", "earlier")
-        .agg(F.sum("size").alias("shared"), F.expr(f"sum(IF(copies <= {rules.rare_copies}, size, 0)) AS rare"))
-    )
+    repeated = materialize(holders.filter("copies > 1"), "shared-lines")
+    held = materialize(lines.join(repeated, "hash"), "held-lines")
+    rare = held.filter(F.col("copies") <= rules.rare_copies).select(*KEY, "lines", "hash")
+    by_rare_line = rare.join(rare.selectExpr("hash", "doc_rank AS earlier"), "hash").select(*KEY, "lines", "earlier")
+    shared = held.groupBy(*KEY, "lines", "doc_bytes", "earlier").agg(F.sum("size").alias("shared"))
     is_bulk = F.col("shared") >= F.least(F.lit(rules.bulk_bytes), F.col("doc_bytes") / 2)
-    return shared.filter((F.col("rare") >= rules.block_bytes) | is_bulk).select(*KEY, "lines", "earlier")
+    by_bulk = shared.filter(is_bulk).select(*KEY, "lines", "earlier")
+    return by_rare_line.union(by_bulk).filter("earlier < doc_rank").distinct()
 
 
 def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -107,7 +111,8 @@ def _alignments(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
 
 def _edits(copied: DataFrame) -> DataFrame:
     """Per document, where it has ``copied_from``, and whether each line up to the last such one ``is_copied``."""
-    lines = copied.select(*KEY, "earlier", F.explode("places").alias("place"))
+    matches = copied.select(*KEY, "earlier", F.explode("places").alias("place"))
+    lines = matches.groupBy(*KEY, "place").agg(F.min("earlier").alias("earlier"))
     gathered = lines.groupBy(*KEY).agg(
         F.sort_array(F.collect_set("place")).alias("places"),
         F.sort_array(F.collect_set("earlier")).alias("copied_from"),
@@ -120,9 +125,10 @@ def _edits(copied: DataFrame) -> DataFrame:
 def remove_copied_lines(docs: DataFrame, rules: OverlapRules = OverlapRules(), report: bool = True) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that align with an earlier, overlapping document.
 
-    With ``report``, also add the number of ``removed_lines`` and the ids that they were ``copied_from``. Lines are
-    compared without the blanks around them, and the earliest holder of a line always keeps it. No row is dropped: a
-    full copy is left with an empty text, and a null text stays null. Other odd rows: see :mod:`bunkhouse.llm.corpus`.
+    With ``report``, also add the number of ``removed_lines`` and the ids that they were ``copied_from``: for each line,
+    the earliest that it aligns with. Lines are compared without the blanks around them, and the earliest holder of a
+    line always keeps it. No row is dropped: a full copy is left with an empty text, and a null text stays null. Other
+    odd rows: see :mod:`bunkhouse.llm.corpus`.
     """
     outlines = materialize(_outlines(docs), "outlines")
     meetings = _meetings(outlines, _overlapping_pairs(outlines, rules)).repartition("host", "portion")

@@ -74,6 +74,20 @@ def test_a_common_footer_is_no_overlap(edited):
     assert texts_of(edited, FOOTERS) == FOOTERS
 
 
+def test_a_short_rare_line_pairs_all_of_its_holders(spark):
+    rows = [(600, page("RARE", "v")), (601, page("w", "RARE", "footer")), (602, page("x", "y", "RARE", "footer"))]
+    edited = records(remove_copied_lines(corpus(spark, FOOTERS + rows)))
+    assert texts_of(edited, FOOTERS + rows) == [*FOOTERS, *rows[:2], (602, page("x", "y"))]
+    assert [row["copied_from"] for row in edited if row["removed_lines"]] == [[601]]
+
+
+def test_a_copy_goes_even_if_each_of_its_lines_is_frequent_and_first_seen_elsewhere(spark):
+    sources = [(number, page(f"own{number}", f"common{number}")) for number in range(3)]
+    copies = [(number, page("common0", "common1", "common2")) for number in range(10, 30)]
+    left = tuples(remove_copied_lines(corpus(spark, sources + copies)), "doc_id", "text")
+    assert left == [*sources, copies[0], *((doc_id, "") for doc_id, _ in copies[1:])]
+
+
 def test_a_long_document_is_not_sent_along_with_each_of_its_partners(spark):
     lines = page(*LONG[:2000]).split("\n")
     quotes = [(number, "\n".join(lines[number : number + 2])) for number in range(0, 2000, 4)]
