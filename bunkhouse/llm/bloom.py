@@ -1,27 +1,5 @@
-"""A blocked Bloom filter as a small table, to keep rows that cannot match out of a shuffle."""
+"""The Bloom filter that keeps texts and digests that cannot match out of a shuffle."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from bunkhouse.operators.bloom import split_by_filter
 
-# A filter has at most 2**CELL_BITS rows of two numbers, so it can always be broadcast. It lets 8 percent of
-# strangers through at 50 million hashes, and more beyond; that costs time, but never a result.
-CELL_BITS = 22
-
-
-def _cell(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - CELL_BITS)
-
-
-def _bits(hashed: Column) -> Column:
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return first.bitwiseOR(second).bitwiseOR(third)
-
-
-def split_by_filter(rows: DataFrame, known: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose 64-bit hash in ``column`` may be among the known ones, and those whose certainly is not."""
-    hashed, cell, bits = F.col(column), f"{column}_cell", f"{column}_bits"
-    cells = known.groupBy(_cell(hashed).alias(cell)).agg(F.bit_or(_bits(hashed)).alias(bits))
-    probed = rows.join(F.broadcast(cells), _cell(hashed) == F.col(cell), "left")
-    passes = F.col(bits).bitwiseAND(_bits(hashed)) == _bits(hashed)
-    return probed.filter(passes).drop(cell, bits), probed.filter(~passes.eqNullSafe(True)).drop(cell, bits)
+__all__ = ["split_by_filter"]

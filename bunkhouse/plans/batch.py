@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bunkhouse.model.spec import Rule, TableSpec, Unique
+from bunkhouse.operators.bloom import split_by_keys
 from bunkhouse.operators.constraints import conform, count_missing, count_repeated_keys, count_shared
 from bunkhouse.operators.keys import assign_ids
 from bunkhouse.operators.merge import CHANGE, COPIES, DELETED, INSERTED, UPDATED, apply_changes
@@ -123,6 +124,16 @@ class Batch:
         rows = self.table(spec) if staged and staged.changes.get(DELETED) else self._with_inserts(spec)
         return rows.selectExpr(*dict.fromkeys((spec.id, *spec.key)))
 
+    def split(self, spec: TableSpec, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those rows of a table that a join with some written ``keys`` needs, and the others, which match none.
+
+        Telling them apart pays only if the table is large and the keys are few beside it. Otherwise all are needed.
+        """
+        size = self.base.files(spec).rows
+        if bucket_count(size) > 1 and (count := keys.count()) < size // 2:
+            return split_by_keys(rows, keys, count)
+        return rows, rows.limit(0)
+
     def merge(self, spec: TableSpec, changes: DataFrame, number_by: Sequence[str] = ()) -> DataFrame:
         """Stage a change set and return it as written. New rows get unused ids, by ``number_by`` or else the key."""
         if spec.id and not spec.derived_id:
@@ -187,8 +198,9 @@ class Batch:
         """The rows of the new table that hold a staged value. Stored values are distinct, so no others can clash."""
         if staged.replaces:
             return staged.rows
-        values = staged.rows.select(*rule.columns).distinct()
-        return staged.applied_to(self.stored(staged.spec).join(values, list(rule.columns), "left_semi"))
+        values = staged.rows.select(*rule.columns)
+        holders, _ = self.split(staged.spec, self.stored(staged.spec), values)
+        return staged.applied_to(holders.join(values.distinct(), list(rule.columns), "left_semi"))
 
     def _check_keys(self, staged: _Staged) -> None:
         spec = staged.spec

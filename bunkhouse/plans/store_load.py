@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.model.feeds import MAPPINGS, FeedMapping
+from bunkhouse.model.spec import TableSpec
 from bunkhouse.model.store import STORE
 from bunkhouse.operators.constraints import count_broken, count_shared
 from bunkhouse.operators.keys import Parents, resolve_codes
@@ -54,12 +55,25 @@ def _may_repeat(delivery: Delivery) -> set[str]:
     return {name for (name,) in repeated.select("name").distinct().collect()}
 
 
+def _named_parents(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents) -> Parents:
+    """The parents without most of the rows that no line looks up."""
+
+    def read(parent: TableSpec) -> DataFrame:
+        columns = (lookup.code_column for lookup in mapping.lookups if lookup.parent == parent)
+        codes = stack(lines.select(F.col(column).alias(parent.code)) for column in columns)
+        return batch.split(parent, parents(parent), codes)[0]
+
+    return read
+
+
 def stage_table(batch: Batch, mapping: FeedMapping, lines: DataFrame, parents: Parents, may_repeat: bool) -> None:
     """Stage what one delivery's lines change in one table."""
     # The parent ids are taken from the parents, which lose no row in a load, so the references hold without a check.
     spec = replace(mapping.table, foreign_keys=())
     stored = batch.stored(spec, near=None if mapping.snapshot else lines)
-    changes = upserts(stored, table_rows(mapping, lines, parents), spec.key, may_repeat)
+    named, _ = batch.split(spec, stored, lines.select(*spec.key))
+    rows = table_rows(mapping, lines, _named_parents(batch, mapping, lines, parents))
+    changes = upserts(named, rows, spec.key, may_repeat)
     if mapping.snapshot:
         # A line that was skipped at a lookup still shows that its row exists.
         changes = stack([changes, deletes(stored.select(spec.id, *spec.key), lines, spec.key)])
