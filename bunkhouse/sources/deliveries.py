@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bunkhouse.model.feeds import EVENT_ROW_TYPES, MASTER_FILES, archive_of
 from bunkhouse.operators.rows import stack
 from bunkhouse.session import run_together
+from bunkhouse.sources.parquet import write_parquet
 from bunkhouse.sources.scratch import scratch_folder
 from bunkhouse.sources.tables import Tables
 
@@ -39,7 +40,7 @@ def stage_archive(archive: DataFrame, row_types: Sequence[str], columns: Sequenc
     lines = archive.select(*split_by, *columns) if columns else archive
     wanted = lines.observe(seen, F.collect_set(F.col("load_date").cast("string")).alias("days"))
     staging = scratch_folder(spark, "staged-archive")
-    wanted.filter(F.col("row_type").isin(*row_types)).write.partitionBy(*split_by).parquet(staging)
+    write_parquet(wanted.filter(F.col("row_type").isin(*row_types)), staging, *split_by)
     return sorted(map(date.fromisoformat, seen.get["days"])), spark.read.schema(lines.schema).parquet(staging)
 
 

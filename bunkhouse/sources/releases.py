@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.model.spec import TableSpec
 from bunkhouse.sources import folders
+from bunkhouse.sources.parquet import write_parquet
 
 _TABLE_FOLDER = re.compile("[0-9a-f]{32}")
 
@@ -84,7 +85,7 @@ class Area:
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder, which stays invisible until a release lists it."""
         path = f"{self.root}/{name}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        write_parquet(rows, path, *partition_by)
         return path
 
     def publish(self, base: Release, tables: Mapping[str, TableFiles], note: dict) -> Release:

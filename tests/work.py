@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
-    """Yield a counter that ends up with the ``shuffled`` rows and the ``spilled`` bytes of the jobs inside."""
+    """Yield a counter that ends up with the ``shuffled`` rows and the ``buffered`` bytes of the jobs inside."""
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,4 +22,4 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     for stage in filter(tracker.getStageInfo, stages):
         figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        work.update(shuffled=figures.shuffleWriteRecords(), spilled=figures.diskBytesSpilled())
+        work.update(shuffled=figures.shuffleWriteRecords(), buffered=figures.peakExecutionMemory())
