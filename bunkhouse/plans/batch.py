@@ -16,6 +16,7 @@ from bunkhouse.operators.rows import stack
 from bunkhouse.session import run_steps, run_together
 from bunkhouse.sources import folders
 from bunkhouse.sources.buckets import bucket_count, touched_paths, write_buckets
+from bunkhouse.sources.parquet import OPEN_FILES
 from bunkhouse.sources.releases import Area, Release, TableFiles, read_table
 from bunkhouse.sources.tables import Tables
 
@@ -65,8 +66,12 @@ class _Staged:
     def only_inserts(self) -> bool:
         return self.changes.get(INSERTED) == self.count
 
+    @property
+    def identity(self) -> Sequence[str]:
+        return [self.spec.id] if self.spec.id else self.spec.key
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
-        return apply_changes(stored, self.rows, [self.spec.id] if self.spec.id else self.spec.key)
+        return apply_changes(stored, self.rows, self.identity)
 
 
 def _counts(predicates: Iterable[str]) -> Column:
@@ -212,6 +217,18 @@ class Batch:
             counts.append(count_missing(staged.rows, spec.foreign_keys, self.identities))
         self.violations.extend(violations_in(spec, counts))
 
+    def _rewrite(self, staged: _Staged, paths: Sequence[str], buckets: int) -> list[str]:
+        """Write some stored folders anew with the changes. Most rows that these leave alone are copied unshuffled.
+
+        All are shuffled if the aim is to gather small folders, or if each file would be cut into very many.
+        """
+        spec, before = staged.spec, self.base.files(staged.spec)
+        stored, kept = read_table(self.spark, spec, paths), None
+        gathers = staged.only_inserts and buckets == before.buckets
+        if not gathers and buckets <= OPEN_FILES * before.buckets:
+            stored, kept = self.split(spec, stored, staged.rows.select(*staged.identity))
+        return write_buckets(self.area, spec, staged.applied_to(stored), buckets, kept)
+
     def _final_files(self, staged: _Staged) -> TableFiles:
         if staged.replaces:
             return TableFiles([staged.path], staged.count, staged.last_id)
@@ -220,14 +237,14 @@ class Batch:
             return before
         rows = before.rows + staged.changes[INSERTED] - staged.changes[DELETED]
         buckets = max(bucket_count(rows), before.buckets)
-        write = partial(write_buckets, self.area, spec, count=buckets)
         if buckets > before.buckets:
-            paths = write(self.table(spec))
+            paths = self._rewrite(staged, before.paths, buckets)
         elif staged.only_inserts and len(before.paths) < MOST_FOLDERS * buckets:
-            paths = before.paths + (write(staged.rows.drop(CHANGE)) if buckets > 1 else [staged.path])
+            added = write_buckets(self.area, spec, staged.rows.drop(CHANGE), buckets) if buckets > 1 else [staged.path]
+            paths = before.paths + added
         else:
-            untouched = set(before.paths) - set(touched_paths(before, spec, staged.rows))
-            paths = sorted(untouched) + write(self.table(spec, near=staged.rows))
+            touched = touched_paths(before, spec, staged.rows)
+            paths = sorted(set(before.paths) - set(touched)) + self._rewrite(staged, touched, buckets)
         return TableFiles(paths, rows, max(before.last_id, staged.last_id), buckets)
 
 

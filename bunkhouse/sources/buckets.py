@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.model.spec import TableSpec
+from bunkhouse.operators.rows import stack
 from bunkhouse.sources import folders
 from bunkhouse.sources.releases import Area, TableFiles
 
@@ -27,9 +28,14 @@ def touched_paths(files: TableFiles, spec: TableSpec, rows: DataFrame) -> list[s
     return [path for path in files.paths if path.rpartition("/")[2] in touched]
 
 
-def write_buckets(area: Area, spec: TableSpec, rows: DataFrame, count: int) -> list[str]:
-    """Write rows to new folders, one per bucket that has any. A bucket with a hot key is written by several tasks."""
+def write_buckets(area: Area, spec: TableSpec, rows: DataFrame, count: int, kept: DataFrame | None = None) -> list[str]:
+    """Write rows to new folders, one per bucket that has any. A bucket with a hot key is written by several tasks.
+
+    Stored rows that are ``kept`` are written with them, by the tasks that read them and so without a shuffle.
+    """
+    copied = [] if kept is None else [kept]
     if count == 1:
-        return [area.write(spec.name, rows)]
-    path = area.write(spec.name, rows.select("*", _bucket(spec, count)).hint("rebalance", "bucket"), "bucket")
+        return [area.write(spec.name, stack([rows, *copied]))]
+    dealt, *copied = (part.select("*", _bucket(spec, count)) for part in (rows, *copied))
+    path = area.write(spec.name, stack([dealt.hint("rebalance", "bucket"), *copied]), "bucket")
     return [f"{path}/{name}" for name in folders.list_names(area.spark, path)]

@@ -37,3 +37,12 @@ def test_stored_rows_that_no_line_names_are_not_shuffled(tables, batch):
         batch.run()
     assert 0 < work["shuffled"] < SIZE // 10
     assert tuples(batch.table(STUDENTS).filter("first_name = 'Renamed'"), "student_id") == [(7,)]
+
+
+def test_stored_rows_that_do_not_change_are_published_without_a_shuffle(tables, batch):
+    stage_table(batch, MAPPINGS["students"], tables.lines("student"), batch.identities, may_repeat=False)
+    with counted_work(tables.spark) as work:
+        release = batch.publish()
+    assert 0 < work["shuffled"] < SIZE // 10
+    assert len(release.files(STUDENTS).paths) == 4
+    assert tuples(release.read(tables.spark, STUDENTS)) == tuples(batch.table(STUDENTS))
