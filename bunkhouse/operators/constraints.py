@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.model.spec import ForeignKey, Rule, TableSpec, Unique
+from bunkhouse.operators.bloom import split_by_filter
 from bunkhouse.operators.keys import Parents
 from bunkhouse.operators.rows import any_of, stack
 
+BROKEN = "broken_rules"
+
 
 def conform(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     """Select a table's columns in their declared types. A number that does not fit becomes null: see the size rules."""
@@ -53,6 +56,33 @@ def count_shared(rows: DataFrame, rule: Unique) -> DataFrame:
     return count_broken(shared, [Rule("unique", ", ".join(rule.columns), "true")])
 
 
+def count_shared_by_codes(rows: DataFrame, code: str, rule: Unique) -> DataFrame:
+    """Like :func:`count_shared`, for different codes. A value is shuffled only if its hash may occur twice."""
+    hashed = rows.select(code, *rule.columns, F.xxhash64(*rule.columns).alias("_value"))
+    suspects, _ = split_by_filter(hashed, duplicate_keys(hashed, ["_value"]), "_value")
+    return count_shared(suspects.distinct(), rule)
+
+
+def broken_places(rules: Sequence[Rule]) -> Column:
+    """An array of the places, among the rules, of those that a row breaks; null if it breaks none."""
+    places = ", ".join(f"IF({rule.broken}, {place}, NULL)" for place, rule in enumerate(rules))
+    return F.when(any_of(rule.broken for rule in rules), F.expr(f"array_except(array({places}), array(int(NULL)))"))
+
+
+def count_judged(rows: DataFrame, code: str, rules: Sequence[Rule]) -> DataFrame:
+    """Like :func:`count_broken`, for rows with their :func:`broken_places`. The same pass counts repeated codes."""
+    places = rows.selectExpr(code, f"explode(concat(array(-1), coalesce({BROKEN}, array()))) AS place")
+    groups = places.groupBy("place", F.expr(f"IF(place = -1, {code}, NULL)").alias("code")).count()
+    faults = groups.selectExpr("place", "IF(place = -1, bigint(count > 1 AND code IS NOT NULL), count) AS faults")
+    named = [("repeat", code), *((rule.kind, rule.column) for rule in rules)]
+    counts = (
+        f"struct('{kind}' AS rule_kind, '{column}' AS column_name, "
+        f"coalesce(sum(IF(place = {place}, faults, 0)), 0) AS violations)"
+        for place, (kind, column) in enumerate(named, -1)
+    )
+    return faults.filter("faults > 0").selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
+
+
 def count_repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Like :func:`count_shared` for a table's key. A monthly table is first folded to one row of month bits a year."""
     if not spec.monthly:

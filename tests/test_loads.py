@@ -103,6 +103,24 @@ def test_refusal_reasons_count_every_line_and_invent_no_repeat(spark, tmp_path):
     ]
 
 
+def test_a_refused_delivery_is_explained_without_staging_tables_that_nothing_looks_up(spark, tmp_path, monkeypatch):
+    staged, stage_table = set(), store_load.stage_table
+
+    def note_and_stage(batch, mapping, *rest) -> None:
+        staged.add(mapping.table.name)
+        stage_table(batch, mapping, *rest)
+
+    monkeypatch.setattr(store_load, "stage_table", note_and_stage)
+    sent = {"load_date": date(2026, 6, 8)}
+    feeds = {
+        "master_feed": [student(5, study_year=9) | sent | {"row_type": "student"}],
+        "event_feed": [booking(1, amount_paid=Decimal(-5)) | sent],
+    }
+    reasons = store_load.refusal_reasons(spark, write_tables(tmp_path, **store_of(**feeds)))
+    assert tuples(reasons, "column_name", "violations") == [("amount_paid", 1), ("study_year", 1)]
+    assert set(plain.TABLES) - staged == {"payments", "maintenance_requests"}
+
+
 def test_surrogate_keys_rise_with_each_delivery(result_of, data_dir):
     tables = read_tables(data_dir)
     expected = {row["application_code"]: (row["application_id"], None) for row in tables["applications"]}
