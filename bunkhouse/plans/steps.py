@@ -1,6 +1,6 @@
 """The load and the eight builds as separate steps for a scheduler. They share nothing but a site's written tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -31,6 +31,11 @@ BUILDS: dict[str, Callable[[Refresh], None]] = {
     "fact_maintenance": lambda refresh: refresh.rebuild_maintenance(refresh.room_keys()),
     "bridge_room_feature": Refresh.rebuild_bridge,
 }
+FIGURES = ("added", "changed", "removed", "row_count")
+MONTHS = range(1, 13)
+
+# The warehouse before and after each refresh, by its number.
+Rounds = Mapping[int, tuple[Release, Release]]
 
 
 def load_step(spark: SparkSession, output_dir: str, delivery: Delivery) -> None:
@@ -59,30 +64,76 @@ def build_step(spark: SparkSession, output_dir: str, table: str, run_date: date
     return release
 
 
-def _compared_rows(spark: SparkSession, spec: TableSpec, before: Release, after: Release) -> DataFrame:
-    """Each row's ``identity``, with the hash of its values as ``old`` or ``new``. A fact's own id is ignored."""
-    identity = [spec.id] if spec in DIMENSIONS else spec.key
-    values = F.xxhash64(*(column for column in spec.columns if column != spec.id))
+def _both_sides(spark: SparkSession, spec: TableSpec, identity: Sequence[str], rounds: Rounds) -> DataFrame:
+    """The rows before and after each round, with the ``digest`` of their values. A fact's own id is ignored."""
+    values = [column for column in spec.columns if column not in (spec.id, *identity)]
+    digest = f"xxhash64({', '.join(values) or 0}) AS digest"
     return stack(
-        release.read(spark, spec).select(F.to_json(F.struct(*identity)).alias("identity"), values.alias(side))
-        for side, release in (("old", before), ("new", after))
+        release.read(spark, spec).selectExpr(f"{number} AS round_number", f"{is_new} AS is_new", *identity, digest)
+        for number, releases in rounds.items()
+        for is_new, release in zip((False, True), releases)
     )
 
 
+def _row_changes(spark: SparkSession, spec: TableSpec, rounds: Rounds) -> DataFrame:
+    """The ``FIGURES`` of every round and row, each 0 or 1."""
+    identity = [spec.id] if spec in DIMENSIONS else spec.key
+    matched = (
+        _both_sides(spark, spec, identity, rounds)
+        .groupBy("round_number", *identity)
+        .agg(F.expr("max(IF(is_new, NULL, digest)) AS old"), F.expr("max(IF(is_new, digest, NULL)) AS new"))
+    )
+    tests = ("old IS NULL", "old != new", "new IS NULL", "new IS NOT NULL")
+    return matched.selectExpr("round_number", *(f"IF({test}, 1, 0) AS {name}" for name, test in zip(FIGURES, tests)))
+
+
+def _yearly_changes(spark: SparkSession, spec: TableSpec, rounds: Rounds) -> DataFrame:
+    """The ``FIGURES`` of a monthly table, whose twelve rows a year are folded into one before the shuffle.
+
+    A published key is unique, so the digests of a month that both sides have cancel out unless its values changed.
+    """
+    month = f"int({spec.monthly} DIV 100 % 100)"
+    others = (column for column in spec.key if column != spec.monthly)
+    years = (
+        _both_sides(spark, spec, spec.key, rounds)
+        .selectExpr("*", f"{month} AS month", f"{spec.monthly} - 100 * {month} AS year")
+        .groupBy("round_number", "year", *others)
+        .agg(
+            F.expr("bit_or(IF(is_new, 0, shiftleft(1, month))) AS old"),
+            F.expr("bit_or(IF(is_new, shiftleft(1, month), 0)) AS new"),
+            *(F.expr(f"bit_xor(IF(month = {number}, digest, 0)) AS rest_{number}") for number in MONTHS),
+        )
+    )
+    differing = " + ".join(f"IF(rest_{number} = 0, 0, {1 << number})" for number in MONTHS)
+    masks = ("new & ~old", f"old & new & ({differing})", "old & ~new", "new")
+    return years.selectExpr("round_number", *(f"bit_count({mask}) AS {name}" for name, mask in zip(FIGURES, masks)))
+
+
+def _table_changes(spark: SparkSession, spec: TableSpec, rounds: Rounds) -> DataFrame:
+    """Rows whose ``FIGURES`` add up to those of a table in each round. Where it was empty, it is only counted."""
+    compared = {number: releases for number, releases in rounds.items() if releases[0].files(spec).rows}
+    parts = [
+        after.read(spark, spec).selectExpr(f"{number} AS round_number", "count(*) AS added", "count(*) AS row_count")
+        for number, (_, after) in rounds.items()
+        if number not in compared
+    ]
+    parts = [part.selectExpr("*", "0 AS changed", "0 AS removed") for part in parts]
+    if compared:
+        parts.append((_yearly_changes if spec.monthly else _row_changes)(spark, spec, compared))
+    return stack(parts).withColumn("table_name", F.lit(spec.name))
+
+
 def warehouse_changes(site: Site) -> DataFrame:
     """The rows that each complete refresh of a site added, changed and removed, counted on the written tables."""
     history = site.warehouse.history()
     refreshes = {release.note["store_release"]: release for release in history if "store_release" in release.note}
-    tables, compared = [], []
-    for number, (before, after) in enumerate(pairwise([history[0], *refreshes.values()])):
-        for spec in WAREHOUSE:
-            compared.append(_compared_rows(site.spark, spec, before, after).withColumn("entry", F.lit(len(tables))))
-            tables.append((len(tables), number, refreshed_on(after), spec.name))
-    tests = {"added": "old IS NULL", "changed": "old != new", "removed": "new IS NULL", "row_count": "new IS NOT NULL"}
-    matched = stack(compared).groupBy("entry", "identity").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    counts = matched.groupBy("entry").agg(*(F.count_if(F.expr(test)).alias(name) for name, test in tests.items()))
-    listed = small_table(site.spark, tables, "entry int, round_number int, run_date date, table_name string")
-    return listed.join(counts, "entry", "left").drop("entry").fillna(0)
+    rounds = dict(enumerate(pairwise([history[0], *refreshes.values()])))
+    entry = ["round_number", "table_name"]
+    changes = stack(_table_changes(site.spark, spec, rounds) for spec in WAREHOUSE)
+    counts = changes.groupBy(entry).agg(*(F.sum(name).alias(name) for name in FIGURES))
+    tables = [(number, refreshed_on(after), spec.name) for number, (_, after) in rounds.items() for spec in WAREHOUSE]
+    listed = small_table(site.spark, tables, "round_number int, run_date date, table_name string")
+    return listed.join(counts, entry, "left").select(*listed.columns, *FIGURES).fillna(0)
 
 
 def run_scheduled_steps(
