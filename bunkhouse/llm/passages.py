@@ -6,14 +6,15 @@ sentence, so a run of sentences also takes in the words beside it that have stoo
 """
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.bloom import split_by_filter
 from bunkhouse.llm.corpus import KEY, id_of, keyed_texts, let, with_findings
-from bunkhouse.session import run_together
-from bunkhouse.sources.scratch import materialize
+from bunkhouse.operators.bloom import split_by_keys
+from bunkhouse.session import run_steps
+from bunkhouse.sources.scratch import materialize_compact
 
 # The matches of each pattern, with the white space that follows them, add up to the whole text.
 UNITS = {
@@ -24,6 +25,7 @@ UNITS = {
 }
 LETTERS = r"\p{L}\p{M}\p{N}"
 WORD_CODES = 4096
+NEAREST_WORDS = 2
 CUTS = "array<struct<start: long, end: long, kept_in: long, longest: long>>"
 
 
@@ -42,11 +44,23 @@ def _word_count(normal: Column) -> Column:
 
 
 def _digests(docs: DataFrame, unit: str) -> DataFrame:
-    """The ``place``, ``digest`` and number of ``words`` of every unit. Where it has none, its signs count as one."""
-    units = keyed_texts(docs).select(*KEY, F.posexplode(_units_of_text(unit)).alias("place", "written"))
-    normal = units.withColumn("unit", _normal("written"))
-    content = F.when(F.col("unit") == "", F.regexp_replace("written", r"\s+", "")).otherwise(F.col("unit"))
-    return normal.select(*KEY, "place", F.xxhash64(content).alias("digest"), _word_count(content).alias("words"))
+    """The ``place``, ``digest`` and number of ``words`` of every unit. Where it has none, its signs count as one.
+
+    The whole document has the place -1. Its words are those of its units, so it is not normalized a second time.
+    """
+
+    def with_whole(normal: Column) -> Column:
+        return F.array_prepend(normal, F.array_join(F.array_remove(normal, ""), " "))
+
+    def both_forms(written: Column) -> Column:
+        forms = F.arrays_zip(F.array_prepend(written, F.col("text")), let(F.transform(written, _normal), with_whole))
+        return forms.cast("array<struct<written: string, normal: string>>")
+
+    texts, part = keyed_texts(docs).filter("text != ''"), F.col("unit")
+    units = texts.select(*KEY, F.posexplode(let(_units_of_text(unit), both_forms)).alias("place", "unit"))
+    content = F.when(part["normal"] == "", F.regexp_replace(part["written"], r"\s+", "")).otherwise(part["normal"])
+    digest, words = F.xxhash64(content).alias("digest"), _word_count(content).alias("words")
+    return units.select(*KEY, F.expr("place - 1 AS place"), digest, words)
 
 
 def _sentence_digests(docs: DataFrame) -> DataFrame:
@@ -75,13 +89,18 @@ def _seams() -> Column:
     return F.array(*(F.xxhash64("digest", F.lit(side), F.col(side) % WORD_CODES) for side in ("left", "right")))
 
 
+def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without a shuffle, the rows that equal one of some written keys, and a few others."""
+    return split_by_keys(rows, keys, keys.count())[0]
+
+
 def _occurrences(digests: DataFrame) -> DataFrame:
-    """The rows whose digest occurs more than once, and whether each ``is_later`` than another one."""
-    digests = materialize(digests, "unit-digests")
+    """The written rows whose digest occurs more than once, and whether each ``is_later`` than another one."""
     holders = digests.groupBy("digest", "words").agg(F.min("doc_rank").alias("earliest"), F.count("*").alias("copies"))
-    repeated = materialize(holders.filter("copies > 1").drop("copies"), "repeated-units")
+    repeated = materialize_compact(holders.filter("copies > 1").drop("copies"), "repeated-units")
+    suspects = _likely_among(digests, repeated.select("digest"))
     # Repeated rows are merged without the digest. Grouping by it too would stop Spark from splitting a hot one.
-    found = digests.join(repeated, ["digest", "words"]).repartition(*KEY).groupBy(*KEY, "place", "words")
+    found = suspects.join(repeated, ["digest", "words"]).repartition(*KEY).groupBy(*KEY, "place", "words")
     rest = [*digests.drop(*KEY, "place", "words").columns, "earliest"]
     occurrences = found.agg(*(F.min(name).alias(name) for name in rest))
     first_place = F.min("place").over(Window.partitionBy(*KEY, "digest"))
@@ -102,45 +121,63 @@ def _runs(occurrences: DataFrame, *more: Column) -> DataFrame:
     ).filter("words > 0")
 
 
-def _margin_digests(docs: DataFrame, occurrences: DataFrame, runs: DataFrame) -> DataFrame:
-    """Wherever the seam at the end of some run is repeated, its digests with the 1, 2, ... ``words`` beyond it.
+def _margins(docs: DataFrame, occurrences: DataFrame, runs: DataFrame) -> DataFrame:
+    """Wherever the ``seam`` at the end of some run is repeated, the ``margin`` of words beyond it, nearest first.
 
     The margin before sentence n has the ``place`` 2n, and the one after it 2n + 1.
     """
     seams = occurrences.select(*KEY, "place", F.posexplode(_seams()).alias("side", "seam"))
     # A seam that passes a filter by chance only costs work: its words are compared like all others.
-    at_ends, _ = split_by_filter(seams, runs.selectExpr("explode(array(opening, closing)) AS seam"), "seam")
-    repeated = materialize(at_ends.groupBy("seam").count().filter("count > 1").drop("count"), "repeated-seams")
-    edges = split_by_filter(seams, repeated, "seam")[0].select(*KEY, F.struct("place", "side", "seam").alias("edge"))
-    wanted = materialize(edges.groupBy(*KEY).agg(F.collect_list("edge").alias("edges")), "run-edges")
+    at_ends = _likely_among(seams, runs.selectExpr("explode(array(opening, closing)) AS seam"))
+    repeated = materialize_compact(at_ends.groupBy("seam").count().filter("count > 1").drop("count"), "repeated-seams")
+    edges = materialize_compact(_likely_among(seams, repeated), "run-edges")
+    edges = edges.selectExpr("*", "place + 2 * side - 1 AS beyond")
+
+    texts = _likely_among(keyed_texts(docs), edges.select("doc_rank"))
+    sentences = texts.select(*KEY, F.posexplode(_units_of_text("sentence")).alias("beyond", "beside"))
+    margins = _likely_among(sentences, edges.select(*KEY, "beyond")).join(edges.hint("merge"), [*KEY, "beyond"])
+    beside = F.array_remove(F.split(_normal("beside"), " "), "")
+    outwards = F.array_join(F.when(F.col("side") == 0, F.reverse(beside)).otherwise(beside), " ").alias("margin")
+    placed = margins.select(*KEY, F.expr("2 * place + side AS place"), "seam", outwards)
+    return materialize_compact(placed, "margins").filter("margin != ''")
 
-    def columns(finding: Column) -> dict[str, Column]:
-        def with_neighbours(units: Column) -> Column:
-            return F.transform(
-                finding["edges"], lambda edge: edge.withField("beside", F.get(units, edge.place + 2 * edge.side - 1))
-            )
 
-        return {"edges": F.when(finding.isNotNull(), let(_units_of_text("sentence"), with_neighbours))}
+def _repeated_words(margins: DataFrame) -> DataFrame:
+    """For each margin, how many of its first ``words`` an earlier margin of the same seam starts with, if any.
 
-    margins = keyed_texts(with_findings(docs.select("doc_id", "text"), wanted, columns), F.inline_outer("edges"))
-    once = margins.drop("text").filter("beside IS NOT NULL").repartition(*KEY).distinct()
-    beside = F.array_remove(F.split(_normal("beside"), " "), "")
-    outwards = F.posexplode(F.when(F.col("side") == 0, F.reverse(beside)).otherwise(beside)).alias("nth", "word")
-    words = once.select(*KEY, F.expr("2 * place + side AS place"), "seam", outwards)
-    so_far = Window.partitionBy(*KEY, "place").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
-    digest = F.bit_xor(F.xxhash64("seam", "nth", "word")).over(so_far)
-    return words.select(*KEY, "place", digest.alias("digest"), F.expr("nth + 1 AS words"))
+    Most margins are copies, or part from all others within their ``NEAREST_WORDS``. Only the rest take a row per word.
+    """
+    where = [*KEY, "place"]
+    sized = margins.withColumn("size", _word_count(F.col("margin")))
+    lengths = F.expr(f"explode(array_union(sequence(1, least(size, {NEAREST_WORDS})), array(size))) AS words")
+    start = F.expr("xxhash64(seam, substring_index(margin, ' ', words)) AS digest")
+    outlines = materialize_compact(sized.select("*", lengths).select(*where, start, "words"), "margin-outlines")
+    matched = F.expr("max(IF(is_later, words, 0)) AS words"), F.max("words").alias("shared")
+    known = materialize_compact(_occurrences(outlines).groupBy(*where).agg(*matched), "matched-outlines")
+
+    # A copy is settled, and is no help to other margins either, since its original is earlier still.
+    unsettled = known.filter(f"shared >= {NEAREST_WORDS} AND words <= {NEAREST_WORDS}").select(*where)
+    longer = _likely_among(sized.filter(F.col("size") > NEAREST_WORDS), unsettled)
+    once = longer.join(unsettled.hint("merge"), where, "left_semi").distinct()
+    words = once.select(*where, "seam", F.posexplode(F.split("margin", " ")).alias("nth", "word"))
+    so_far = Window.partitionBy(*where).orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    digest = F.bit_xor(F.xxhash64("seam", "nth", "word")).over(so_far).alias("digest")
+    starts = words.select(*where, digest, F.expr("nth + 1 AS words")).filter(F.col("words") > NEAREST_WORDS)
+    further = _occurrences(materialize_compact(starts, "margin-starts")).filter("is_later").select(*where, "words")
+    found = known.filter("words > 0").select(*where, "words").union(further)
+    return found.groupBy(*where).agg(F.max("words").alias("words"))
 
 
 def _sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of sentences that reach ``min_words`` together with the repeated words ``before`` and ``after`` them."""
-    occurrences = materialize(_occurrences(_sentence_digests(docs)), "repeated-sentences")
+    sentences = materialize_compact(_sentence_digests(docs), "sentence-digests")
+    occurrences = materialize_compact(_occurrences(sentences), "repeated-sentences")
     seams = F.min_by(_seams()[0], "place").alias("opening"), F.max_by(_seams()[1], "place").alias("closing")
     beside = F.expr(f"min_by(`left`, place) DIV {WORD_CODES} + max_by(`right`, place) DIV {WORD_CODES} AS beside")
     # Margins cannot help a run that is too short even with all the words of the sentences beside it.
-    runs = materialize(_runs(occurrences, *seams, beside).filter(f"words + beside >= {min_words}"), "sentence-runs")
-    matching = _occurrences(_margin_digests(docs, occurrences, runs)).filter("is_later")
-    margins = materialize(matching.groupBy(*KEY, "place").agg(F.max("words").alias("words")), "run-margins")
+    promising = _runs(occurrences, *seams, beside).filter(f"words + beside >= {min_words}")
+    runs = materialize_compact(promising, "sentence-runs")
+    margins = materialize_compact(_repeated_words(_margins(docs, occurrences, runs)), "run-margins")
     before = margins.filter("place % 2 = 0").selectExpr(*KEY, "int(place DIV 2) AS first", "words AS before")
     after = margins.filter("place % 2 = 1").selectExpr(*KEY, "int(place DIV 2) + 1 AS stop", "words AS after")
     extended = runs.join(before, [*KEY, "first"], "left").join(after, [*KEY, "stop"], "left")
@@ -208,14 +245,21 @@ def remove_repeated_passages(docs: DataFrame, unit: str = "sentence", min_words:
     """
     kinds = ["document", "line", unit] if unit == "sentence" else sorted({"document", unit})
 
-    def runs_of(kind: str) -> DataFrame:
-        if kind == "sentence":
-            runs = _sentence_runs(docs, min_words)
-        else:
-            runs = _runs(_occurrences(_digests(docs, kind))).withColumns({"before": F.lit(0), "after": F.lit(0)})
+    def packed(runs: DataFrame, kind: str) -> DataFrame:
         return runs.select(*KEY, F.struct("first", "stop", "kept_in", "longest", "before", "after").alias(kind))
 
-    found = run_together(docs.sparkSession, runs_of, kinds)
+    def whole_units() -> list[DataFrame]:
+        smallest = "line" if unit == "sentence" else unit
+        digests = materialize_compact(_digests(docs, smallest), "unit-digests")
+        documents = digests.filter("place < 0").withColumn("place", F.lit(0))
+        by_kind = {smallest: digests.filter("place >= 0"), "document": documents}
+        no_margins = {"before": F.lit(0), "after": F.lit(0)}
+        return [packed(_runs(_occurrences(rows)).withColumns(no_margins), kind) for kind, rows in by_kind.items()]
+
+    def sentences() -> list[DataFrame]:
+        return [packed(_sentence_runs(docs, min_words), unit)] if unit == "sentence" else []
+
+    found = chain.from_iterable(run_steps(docs.sparkSession, whole_units, sentences))
     together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found).groupBy(*KEY)
     runs = together.agg(*(F.sort_array(F.collect_list(kind)).alias(kind) for kind in kinds))
 
@@ -226,7 +270,7 @@ def remove_repeated_passages(docs: DataFrame, unit: str = "sentence", min_words:
     def columns(finding: Column) -> dict[str, Column]:
         return {"removed_spans": _merged_spans(F.concat(*(cuts_of(kind, finding[kind]) for kind in kinds)))}
 
-    marked = with_findings(docs, materialize(runs, "repeated-runs"), columns)
+    marked = with_findings(docs, materialize_compact(runs, "repeated-runs"), columns)
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
     remaining = _remaining_text(F.col("text"), F.col("removed_spans"))
     return marked.withColumns({"text": remaining, "removed_chars": removed})

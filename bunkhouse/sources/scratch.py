@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from bunkhouse.sources.parquet import write_parquet
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,6 +43,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compact(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, with stronger compression for jobs whose intermediate tables rival their input."""
+    path = scratch_folder(rows.sparkSession, label)
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
     """Like :func:`materialize`, and also return one aggregate of the rows without reading them again."""
     path = scratch_folder(rows.sparkSession, label)
