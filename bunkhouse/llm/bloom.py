@@ -1,5 +1,13 @@
 """The Bloom filter that keeps texts and digests that cannot match out of a shuffle."""
 
-from bunkhouse.operators.bloom import split_by_filter
+from pyspark.sql import DataFrame
 
-__all__ = ["split_by_filter"]
+from bunkhouse.operators import bloom
+
+# The number of hashes is not known beforehand, so these filters have the largest size.
+CELL_BITS = bloom.CELL_BITS
+
+
+def split_by_filter(rows: DataFrame, known: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit hash in ``column`` may be among the known ones, and those whose certainly is not."""
+    return bloom.split_by_filter(rows, known, column, CELL_BITS)
