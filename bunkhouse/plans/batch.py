@@ -224,10 +224,16 @@ class Batch:
         """
         spec, before = staged.spec, self.base.files(staged.spec)
         stored, kept = read_table(self.spark, spec, paths), None
-        gathers = staged.only_inserts and buckets == before.buckets
-        if not gathers and buckets <= OPEN_FILES * before.buckets:
-            stored, kept = self.split(spec, stored, staged.rows.select(*staged.identity))
-        return write_buckets(self.area, spec, staged.applied_to(stored), buckets, kept)
+        few_cuts = buckets <= OPEN_FILES * before.buckets
+        if not staged.only_inserts:
+            if few_cuts:
+                stored, kept = self.split(spec, stored, staged.rows.select(*staged.identity))
+            rows = staged.applied_to(stored)
+        elif few_cuts and buckets > before.buckets:
+            rows, kept = staged.rows.drop(CHANGE), stored
+        else:
+            rows = stored.unionByName(staged.rows.drop(CHANGE))
+        return write_buckets(self.area, spec, rows, buckets, kept)
 
     def _final_files(self, staged: _Staged) -> TableFiles:
         if staged.replaces:
