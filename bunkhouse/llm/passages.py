@@ -5,15 +5,14 @@ occurrences are cut out, and reported by their offsets in the original text. A p
 sentence, so a run of sentences also takes in the words beside it that have stood there before.
 """
 
-from functools import reduce
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunkhouse.llm.corpus import KEY, id_of, keyed_texts, let, with_findings
+from bunkhouse.llm.corpus import KEY, id_of, keyed_texts, with_findings
+from bunkhouse.llm.text_units import MARGIN_ROWS, UNIT_ROWS, margin_rows, prefix_digests, unit_rows
 from bunkhouse.operators.bloom import split_by_keys
-from bunkhouse.session import run_steps
 from bunkhouse.sources.scratch import materialize_compact
 
 # The matches of each pattern, with the white space that follows them, add up to the whole text.
@@ -23,70 +22,41 @@ UNITS = {
     "line": r"[^\n]+\n*|\n+",
     "sentence": r"[^.!?。\n]+[.!?。\s]*|[.!?。\s]+",
 }
-LETTERS = r"\p{L}\p{M}\p{N}"
 WORD_CODES = 4096
 NEAREST_WORDS = 2
-CUTS = "array<struct<start: long, end: long, kept_in: long, longest: long>>"
+CUT = "struct<start: long, end: long, kept_in: long, longest: long>"
+CUTS = f"array<{CUT}>"
 
 
-def _units_of_text(unit: str) -> Column:
-    return F.regexp_extract_all("text", F.lit(UNITS[unit]), 0)
+def _digests(docs: DataFrame, kinds: list[str]) -> DataFrame:
+    """The ``kind``, ``place``, ``size``, ``digest`` and number of ``words`` of every unit, all found in one pass.
 
-
-def _normal(unit: Column | str) -> Column:
-    # A single blank between two words is left as it is, which saves most replacements.
-    return F.lower(F.trim(F.regexp_replace(unit, f"(?! [a-z])[^{LETTERS}]+", " ")))
-
-
-def _word_count(normal: Column) -> Column:
-    blanks = F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" ")))
-    return F.when(normal == "", 0).otherwise(blanks + 1)
-
-
-def _digests(docs: DataFrame, unit: str) -> DataFrame:
-    """The ``place``, ``digest`` and number of ``words`` of every unit. Where it has none, its signs count as one.
-
-    The whole document has the place -1. Its words are those of its units, so it is not normalized a second time.
+    Sentences have sketches of those to their ``left`` and ``right``: the number of words times ``WORD_CODES``, plus a
+    code of the nearest word. Where another unit has no words, its signs count as one.
     """
+    units = keyed_texts(docs).mapInArrow(partial(unit_rows, [UNITS[kind] for kind in kinds]), UNIT_ROWS)
+    is_sentence = F.col("kind") == kinds.index("sentence") if "sentence" in kinds else F.lit(False)
 
-    def with_whole(normal: Column) -> Column:
-        return F.array_prepend(normal, F.array_join(F.array_remove(normal, ""), " "))
-
-    def both_forms(written: Column) -> Column:
-        forms = F.arrays_zip(F.array_prepend(written, F.col("text")), let(F.transform(written, _normal), with_whole))
-        return forms.cast("array<struct<written: string, normal: string>>")
+    def sketch(side: str) -> Column:
+        code = F.pmod(F.hash(f"{side}_word"), WORD_CODES)
+        return F.when(is_sentence, F.col(f"{side}_words").cast("long") * WORD_CODES + code).alias(side)
 
-    texts, part = keyed_texts(docs).filter("text != ''"), F.col("unit")
-    units = texts.select(*KEY, F.posexplode(let(_units_of_text(unit), both_forms)).alias("place", "unit"))
-    content = F.when(part["normal"] == "", F.regexp_replace(part["written"], r"\s+", "")).otherwise(part["normal"])
-    digest, words = F.xxhash64(content).alias("digest"), _word_count(content).alias("words")
-    return units.select(*KEY, F.expr("place - 1 AS place"), digest, words)
+    signs = F.when(~is_sentence, F.regexp_replace("signs", r"\s+", ""))
+    digest = F.xxhash64("kind", F.coalesce(signs, "normal")).alias("digest")
+    words = F.when(signs != "", 1).otherwise(F.col("words")).alias("words")
+    return units.select(*KEY, "kind", "place", "size", digest, words, sketch("left"), sketch("right"))
 
 
-def _sentence_digests(docs: DataFrame) -> DataFrame:
-    """The ``place``, ``digest`` and ``words`` of every sentence, and sketches of those to its ``left`` and ``right``.
+def _seams() -> Column:
+    """Digests of a sentence with the word before it, and with the word after it. Margins match only where these do.
 
-    A sketch is the number of words times ``WORD_CODES``, plus a code of the nearest word.
+    A side without words has no seam.
     """
 
-    def with_neighbours(own: Column) -> Column:
-        left = F.slice(F.array_prepend(own, ""), 1, F.size(own))
-        right = F.slice(F.array_append(own, ""), 2, F.size(own))
-        return F.arrays_zip(left, own, right).cast("array<struct<left: string, own: string, right: string>>")
-
-    def sketch(side: str, nearest: int) -> Column:
-        code = F.pmod(F.hash(F.substring_index(unit[side], " ", nearest)), WORD_CODES)
-        return (_word_count(unit[side]).cast("long") * WORD_CODES + code).alias(side)
+    def seam(side: str) -> Column:
+        return F.when(F.col(side) >= WORD_CODES, F.xxhash64("digest", F.lit(side), F.col(side) % WORD_CODES))
 
-    sentences = let(F.transform(_units_of_text("sentence"), _normal), with_neighbours)
-    units, unit = keyed_texts(docs).select(*KEY, F.posexplode(sentences).alias("place", "unit")), F.col("unit")
-    digest, words = F.xxhash64(unit["own"]).alias("digest"), _word_count(unit["own"]).alias("words")
-    return units.select(*KEY, "place", digest, words, sketch("left", -1), sketch("right", 1))
-
-
-def _seams() -> Column:
-    """Digests of a sentence with the word before it, and with the word after it. Margins match only where these do."""
-    return F.array(*(F.xxhash64("digest", F.lit(side), F.col(side) % WORD_CODES) for side in ("left", "right")))
+    return F.array(seam("left"), seam("right"))
 
 
 def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -94,119 +64,121 @@ def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return split_by_keys(rows, keys, keys.count())[0]
 
 
-def _occurrences(digests: DataFrame) -> DataFrame:
-    """The written rows whose digest occurs more than once, and whether each ``is_later`` than another one."""
+def _occurrences(digests: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The written rows whose digest occurs more than once, with the rank of its ``earliest`` document.
+
+    Rows that have none of the ``wanted`` keys, if those are given, still count but need not be returned.
+    """
     holders = digests.groupBy("digest", "words").agg(F.min("doc_rank").alias("earliest"), F.count("*").alias("copies"))
-    repeated = materialize_compact(holders.filter("copies > 1").drop("copies"), "repeated-units")
-    suspects = _likely_among(digests, repeated.select("digest"))
-    # Repeated rows are merged without the digest. Grouping by it too would stop Spark from splitting a hot one.
-    found = suspects.join(repeated, ["digest", "words"]).repartition(*KEY).groupBy(*KEY, "place", "words")
-    rest = [*digests.drop(*KEY, "place", "words").columns, "earliest"]
-    occurrences = found.agg(*(F.min(name).alias(name) for name in rest))
+    repeated = materialize_compact(holders.filter("copies > 1").drop("copies"), "repeated-digests")
+    suspects = _likely_among(digests if wanted is None else _likely_among(digests, wanted), repeated.select("digest"))
+    return materialize_compact(suspects.join(repeated, ["digest", "words"]), "occurrences")
+
+
+def _later(occurrences: DataFrame) -> DataFrame:
+    """The occurrences that follow another one. Places need comparing only within the earliest document."""
     first_place = F.min("place").over(Window.partitionBy(*KEY, "digest"))
-    return occurrences.withColumn("is_later", F.expr("doc_rank > earliest") | (F.col("place") > first_place))
+    at_home = occurrences.filter("doc_rank = earliest").withColumn("first_place", first_place)
+    return occurrences.filter("doc_rank > earliest").union(at_home.filter("place > first_place").drop("first_place"))
 
 
-def _runs(occurrences: DataFrame, *more: Column) -> DataFrame:
-    """The runs of units that occurred before, from place ``first`` up to ``stop``, with any ``more`` aggregates."""
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*KEY).orderBy("place"))
-    grouped = occurrences.filter("is_later").withColumn("run", run).groupBy(*KEY, "run")
+def _runs(occurrences: DataFrame) -> DataFrame:
+    """The runs of units of one ``kind`` that occurred before, from offset ``start`` up to ``end``.
+
+    A run of sentences has an ``opening`` and a ``closing`` seam, and so many words in the sentences ``beside`` it.
+    """
+    in_text, end = Window.partitionBy(*KEY, "kind").orderBy("place"), F.col("place") + F.col("size")
+    # A document that fills several rows has each of its units as often.
+    once = _later(occurrences).withColumn("previous", F.lag("place", 1, -1).over(in_text)).filter("place > previous")
+    uncut = end - F.sum("size").over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    grouped = once.withColumn("run", uncut).groupBy(*KEY, "kind", "run")
     return grouped.agg(
-        F.min("place").alias("first"),
-        (F.max("place") + 1).alias("stop"),
+        F.min("place").alias("start"),
+        F.max(end).alias("end"),
         id_of(F.expr("max_by(earliest, shiftleft(bigint(words), 32) - place)")).alias("kept_in"),
         F.max("words").alias("longest"),
         F.sum("words").alias("words"),
-        *more,
+        F.min_by(_seams()[0], "place").alias("opening"),
+        F.max_by(_seams()[1], "place").alias("closing"),
+        F.expr(f"min_by(`left`, place) DIV {WORD_CODES} + max_by(`right`, place) DIV {WORD_CODES} AS beside"),
     ).filter("words > 0")
 
 
-def _margins(docs: DataFrame, occurrences: DataFrame, runs: DataFrame) -> DataFrame:
-    """Wherever the ``seam`` at the end of some run is repeated, the ``margin`` of words beyond it, nearest first.
+def _edges(occurrences: DataFrame, ends: DataFrame) -> DataFrame:
+    """The ``ends`` of runs whose ``seam`` may have occurred before, and those occurrences, with the ``words`` beyond.
 
-    The margin before sentence n has the ``place`` 2n, and the one after it 2n + 1.
+    The edge where a sentence starts at offset n has the ``place`` 2n, and the one where it ends there 2n + 1.
     """
-    seams = occurrences.select(*KEY, "place", F.posexplode(_seams()).alias("side", "seam"))
-    # A seam that passes a filter by chance only costs work: its words are compared like all others.
-    at_ends = _likely_among(seams, runs.selectExpr("explode(array(opening, closing)) AS seam"))
-    repeated = materialize_compact(at_ends.groupBy("seam").count().filter("count > 1").drop("count"), "repeated-seams")
-    edges = materialize_compact(_likely_among(seams, repeated), "run-edges")
-    edges = edges.selectExpr("*", "place + 2 * side - 1 AS beyond")
-
-    texts = _likely_among(keyed_texts(docs), edges.select("doc_rank"))
-    sentences = texts.select(*KEY, F.posexplode(_units_of_text("sentence")).alias("beyond", "beside"))
-    margins = _likely_among(sentences, edges.select(*KEY, "beyond")).join(edges.hint("merge"), [*KEY, "beyond"])
-    beside = F.array_remove(F.split(_normal("beside"), " "), "")
-    outwards = F.array_join(F.when(F.col("side") == 0, F.reverse(beside)).otherwise(beside), " ").alias("margin")
-    placed = margins.select(*KEY, F.expr("2 * place + side AS place"), "seam", outwards)
-    return materialize_compact(placed, "margins").filter("margin != ''")
-
-
-def _repeated_words(margins: DataFrame) -> DataFrame:
-    """For each margin, how many of its first ``words`` an earlier margin of the same seam starts with, if any.
+    sides = occurrences.select("*", F.posexplode(_seams()).alias("side", "seam")).dropna(subset="seam")
+    place, words = "2 * bigint(place + side * size) + side", f"IF(side = 0, `left`, `right`) DIV {WORD_CODES}"
+    edges = sides.selectExpr(*KEY, "seam", f"{place} AS place", f"{words} AS words")
+    suspects = materialize_compact(_likely_among(edges, ends.select("seam")), "run-edges")
+
+    both = suspects.selectExpr("doc_rank", "seam", "false AS is_end").union(ends.withColumn("is_end", F.lit(True)))
+    by_rank = both.groupBy("seam", "doc_rank").agg(F.expr("any(is_end) AS has_end"), F.expr("count_if(!is_end) AS n"))
+    by_seam = by_rank.groupBy("seam").agg(
+        F.min("doc_rank").alias("earliest"),
+        F.expr("max(IF(has_end, doc_rank, NULL)) AS last_end"),
+        F.expr("any(has_end AND n > 1) AS is_repeated_at_home"),
+    )
+    known = by_seam.filter("last_end > earliest OR is_repeated_at_home").select("seam", "last_end")
+    known = materialize_compact(known, "repeated-seams")
+    return _likely_among(suspects, known.select("seam")).join(known, "seam").filter("doc_rank <= last_end")
+
+
+def _margins(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``margin`` of words beyond each edge, nearest first, and how far into the text each of them ``reaches``."""
+    listed = edges.groupBy(*KEY).agg(F.collect_set(F.struct("place", "seam", "words")).alias("edges"))
+    listed = materialize_compact(listed, "document-edges")
+    texts = _likely_among(keyed_texts(docs), listed.select("doc_rank")).join(listed.hint("merge"), list(KEY))
+    return materialize_compact(texts.mapInArrow(margin_rows, MARGIN_ROWS), "margins")
+
+
+def _repeated_words(margins: DataFrame, ends: DataFrame) -> DataFrame:
+    """How many ``words`` a margin at the ``ends`` shares with an earlier one of its seam, if any, and their ``reach``.
 
     Most margins are copies, or part from all others within their ``NEAREST_WORDS``. Only the rest take a row per word.
     """
-    where = [*KEY, "place"]
-    sized = margins.withColumn("size", _word_count(F.col("margin")))
-    lengths = F.expr(f"explode(array_union(sequence(1, least(size, {NEAREST_WORDS})), array(size))) AS words")
-    start = F.expr("xxhash64(seam, substring_index(margin, ' ', words)) AS digest")
-    outlines = materialize_compact(sized.select("*", lengths).select(*where, start, "words"), "margin-outlines")
-    matched = F.expr("max(IF(is_later, words, 0)) AS words"), F.max("words").alias("shared")
-    known = materialize_compact(_occurrences(outlines).groupBy(*where).agg(*matched), "matched-outlines")
-
-    # A copy is settled, and is no help to other margins either, since its original is earlier still.
-    unsettled = known.filter(f"shared >= {NEAREST_WORDS} AND words <= {NEAREST_WORDS}").select(*where)
-    longer = _likely_among(sized.filter(F.col("size") > NEAREST_WORDS), unsettled)
-    once = longer.join(unsettled.hint("merge"), where, "left_semi").distinct()
-    words = once.select(*where, "seam", F.posexplode(F.split("margin", " ")).alias("nth", "word"))
-    so_far = Window.partitionBy(*where).orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
-    digest = F.bit_xor(F.xxhash64("seam", "nth", "word")).over(so_far).alias("digest")
-    starts = words.select(*where, digest, F.expr("nth + 1 AS words")).filter(F.col("words") > NEAREST_WORDS)
-    further = _occurrences(materialize_compact(starts, "margin-starts")).filter("is_later").select(*where, "words")
-    found = known.filter("words > 0").select(*where, "words").union(further)
-    return found.groupBy(*where).agg(F.max("words").alias("words"))
-
-
-def _sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """The runs of sentences that reach ``min_words`` together with the repeated words ``before`` and ``after`` them."""
-    sentences = materialize_compact(_sentence_digests(docs), "sentence-digests")
-    occurrences = materialize_compact(_occurrences(sentences), "repeated-sentences")
-    seams = F.min_by(_seams()[0], "place").alias("opening"), F.max_by(_seams()[1], "place").alias("closing")
-    beside = F.expr(f"min_by(`left`, place) DIV {WORD_CODES} + max_by(`right`, place) DIV {WORD_CODES} AS beside")
-    # Margins cannot help a run that is too short even with all the words of the sentences beside it.
-    promising = _runs(occurrences, *seams, beside).filter(f"words + beside >= {min_words}")
-    runs = materialize_compact(promising, "sentence-runs")
-    margins = materialize_compact(_repeated_words(_margins(docs, occurrences, runs)), "run-margins")
-    before = margins.filter("place % 2 = 0").selectExpr(*KEY, "int(place DIV 2) AS first", "words AS before")
-    after = margins.filter("place % 2 = 1").selectExpr(*KEY, "int(place DIV 2) + 1 AS stop", "words AS after")
-    extended = runs.join(before, [*KEY, "first"], "left").join(after, [*KEY, "stop"], "left")
-    return extended.fillna(0, ["before", "after"]).filter(F.expr("before + words + after") >= min_words)
+    where, furthest = [*KEY, "place"], (F.max("words").alias("words"), F.max("reach").alias("reach"))
+    # All margins of one seam and document are looked up together, because their places decide which are later.
+    lookup = F.hash("doc_rank", "seam").alias("lookup")
 
+    def stem(words: str | int) -> Column:
+        return F.expr(f"xxhash64(seam, substring_index(margin, ' ', {words}))")
 
-def _cuts(units: Column, runs: Column) -> Column:
-    """Where sorted runs lie in the original text, with the words that they take from the units beside them."""
+    def repeats(starts: DataFrame, label: str) -> DataFrame:
+        written = materialize_compact(starts.select(*where, lookup, "digest", "words", "reach"), label)
+        return _later(_occurrences(written, ends.select(lookup)))
 
-    def length(parts: Column, first: Column | int, count: Column) -> Column:
-        return F.length(F.array_join(F.slice(parts, first, count), ""))
-
-    def add_cut(cuts: Column, run: Column) -> Column:
-        previous = F.size(cuts) - 1
-        passed = F.coalesce(F.get(runs, previous)["stop"], F.lit(0))
-        start = F.coalesce(F.get(cuts, previous)["end"], F.lit(0)) + length(units, passed + 1, run["first"] - passed)
-        end = start + length(units, run["first"] + 1, run["stop"] - run["first"])
-        return F.concat(cuts, F.array(F.struct(start, end, run["kept_in"], run["longest"])).cast(CUTS))
+    sized = margins.withColumn("size", F.size("reaches"))
+    lengths = F.expr(f"explode(array_union(sequence(1, least(size, {NEAREST_WORDS})), array(size))) AS words")
+    outlines = sized.select("*", lengths).withColumns({"digest": stem("words"), "reach": F.expr("reaches[words - 1]")})
+    matched = repeats(outlines, "margin-outlines").groupBy(*where)
+    known = materialize_compact(matched.agg(*furthest, F.max_by("digest", "words").alias("digest")), "matched-outlines")
 
-    def margin(place: Column, word: str, first: Column | int, count: Column) -> Column:
-        words = F.regexp_extract_all(F.get(units, place), F.lit(word), 0)
-        return F.when(count > 0, length(words, first, count)).otherwise(0)
+    longer = sized.filter(F.col("size") > NEAREST_WORDS).withColumn("digest", stem(NEAREST_WORDS))
+    unsettled = _likely_among(longer, known.filter(F.col("words") == NEAREST_WORDS).select("digest"))
+    unsettled = unsettled.withColumn("digest", stem("size"))
+    # A copy is settled, and is no help to other margins either, since its original is earlier still.
+    originals = materialize_compact(unsettled.groupBy("digest").agg(F.min("doc_rank").alias("doc_rank")), "originals")
+    steps = F.arrays_zip(F.arrow_udf(prefix_digests, "array<long>")("seam", "margin").alias("digest"), "reaches")
+    words = _likely_among(unsettled, originals).select(*where, "seam", F.posexplode(steps).alias("nth", "step"))
+    starts = words.selectExpr(*where, "seam", "step.digest", "nth + 1 AS words", "step.reaches AS reach")
+    further = repeats(starts.filter(F.col("words") > NEAREST_WORDS), "margin-starts")
+    return known.union(further.select(*known.columns)).groupBy(*where).agg(*furthest)
 
-    def widen(cut: Column, run: Column) -> Column:
-        before = margin(run["first"] - 1, f"[{LETTERS}]+[^{LETTERS}]*", -run["before"], run["before"])
-        after = margin(run["stop"], rf"\G[^{LETTERS}]*[{LETTERS}]+[.!?。\s]*", 1, run["after"])
-        return cut.withField("start", cut["start"] - before).withField("end", cut["end"] + after)
 
-    return F.zip_with(F.aggregate(runs, F.array().cast(CUTS), add_cut), runs, widen)
+def _extended(docs: DataFrame, occurrences: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """Widen runs of sentences by the repeated words before and after them, and keep those that then have enough."""
+    # Margins cannot help a run that is too short even with all the words of the sentences beside it.
+    runs = runs.filter(F.col("words") + F.col("beside") >= min_words)
+    ends = runs.select("doc_rank", F.explode(F.array("opening", "closing")).alias("seam")).dropna(subset="seam")
+    margins = materialize_compact(_repeated_words(_margins(docs, _edges(occurrences, ends)), ends), "run-margins")
+    left = margins.filter("place % 2 = 0").selectExpr(*KEY, "place DIV 2 AS start", "words AS before", "reach AS back")
+    right = margins.filter("place % 2 = 1").selectExpr(*KEY, "place DIV 2 AS end", "words AS after", "reach AS ahead")
+    joined = runs.join(left, [*KEY, "start"], "left").join(right, [*KEY, "end"], "left")
+    kept = joined.fillna(0, ["before", "after", "back", "ahead"]).filter(F.expr("before + words + after") >= min_words)
+    return kept.withColumns({"start": F.col("start") - F.col("back"), "end": F.col("end") + F.col("ahead")})
 
 
 def _merged_spans(cuts: Column) -> Column:
@@ -244,33 +216,16 @@ def remove_repeated_passages(docs: DataFrame, unit: str = "sentence", min_words:
     with an empty text, and a null text stays null. Other odd rows: see :mod:`bunkhouse.llm.corpus`.
     """
     kinds = ["document", "line", unit] if unit == "sentence" else sorted({"document", unit})
-
-    def packed(runs: DataFrame, kind: str) -> DataFrame:
-        return runs.select(*KEY, F.struct("first", "stop", "kept_in", "longest", "before", "after").alias(kind))
-
-    def whole_units() -> list[DataFrame]:
-        smallest = "line" if unit == "sentence" else unit
-        digests = materialize_compact(_digests(docs, smallest), "unit-digests")
-        documents = digests.filter("place < 0").withColumn("place", F.lit(0))
-        by_kind = {smallest: digests.filter("place >= 0"), "document": documents}
-        no_margins = {"before": F.lit(0), "after": F.lit(0)}
-        return [packed(_runs(_occurrences(rows)).withColumns(no_margins), kind) for kind, rows in by_kind.items()]
-
-    def sentences() -> list[DataFrame]:
-        return [packed(_sentence_runs(docs, min_words), unit)] if unit == "sentence" else []
-
-    found = chain.from_iterable(run_steps(docs.sparkSession, whole_units, sentences))
-    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found).groupBy(*KEY)
-    runs = together.agg(*(F.sort_array(F.collect_list(kind)).alias(kind) for kind in kinds))
-
-    def cuts_of(kind: str, runs: Column) -> Column:
-        cuts = let(_units_of_text(kind), lambda units: _cuts(units, runs))
-        return F.when(F.size(runs) > 0, cuts).otherwise(F.array().cast(CUTS))
-
-    def columns(finding: Column) -> dict[str, Column]:
-        return {"removed_spans": _merged_spans(F.concat(*(cuts_of(kind, finding[kind]) for kind in kinds)))}
-
-    marked = with_findings(docs, materialize_compact(runs, "repeated-runs"), columns)
+    occurrences = _occurrences(materialize_compact(_digests(docs, kinds), "unit-digests"))
+    runs = _runs(occurrences)
+    if unit == "sentence":
+        runs, of_sentences = materialize_compact(runs, "unit-runs"), F.col("kind") == kinds.index(unit)
+        passages = _extended(docs, occurrences, runs.filter(of_sentences), min_words)
+        runs = runs.filter(~of_sentences).union(passages.select(*runs.columns))
+
+    cuts = F.collect_list(F.struct("start", "end", "kept_in", "longest").cast(CUT))
+    spans = materialize_compact(runs.groupBy(*KEY).agg(_merged_spans(cuts).alias("spans")), "repeated-spans")
+    marked = with_findings(docs, spans, lambda finding: {"removed_spans": F.coalesce(finding["spans"], F.array())})
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
     remaining = _remaining_text(F.col("text"), F.col("removed_spans"))
     return marked.withColumns({"text": remaining, "removed_chars": removed})
